@@ -4,8 +4,9 @@ from collections.abc import Iterable
 
 
 def literal(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal in which neither quotes nor ``${variables}`` have any effect."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{")
+    return f"'{escaped}'"
 
 
 def identifier(name: str) -> str:
@@ -16,3 +17,8 @@ def identifier(name: str) -> str:
 def one_of(text: str, values: Iterable[str]) -> str:
     """Whether ``text`` equals one of ``values``."""
     return f"{text} IN ({', '.join(map(literal, values))})"
+
+
+def array_of(values: Iterable[str]) -> str:
+    """An array of string literals."""
+    return f"array({', '.join(map(literal, values))})"

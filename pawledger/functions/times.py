@@ -1,6 +1,6 @@
 """Event times. Every timestamp is a ``TIMESTAMP_NTZ`` that means UTC."""
 
-from pawledger.functions.quoting import literal
+from pawledger.functions.quoting import array_of
 from pawledger.functions.text import matches, strip_column, substitute
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -57,12 +57,12 @@ def _us_time(text: str) -> str:
 
 def day_name(weekday: str) -> str:
     """The English name of a day of the week, Monday being 0."""
-    return f"get(array({', '.join(map(literal, DAY_NAMES))}), {weekday})"
+    return f"get({array_of(DAY_NAMES)}, {weekday})"
 
 
 def season(month: str) -> str:
     """The season of a month number."""
-    return f"get(array({', '.join(map(literal, SEASONS))}), int({month} % 12 DIV 3))"
+    return f"get({array_of(SEASONS)}, int({month} % 12 DIV 3))"
 
 
 def calendar_parts(time: str, prefix: str) -> dict[str, str]:

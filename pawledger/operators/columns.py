@@ -25,17 +25,25 @@ def derive_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
     return frame.withColumn(name, F.expr(f"explode(array({expression}))"))
 
 
+def code_break(frame: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow compiled into a method of their own.
+
+    Whole-stage code puts a chain of projections into one Java method, and the JVM only
+    interprets methods of more than 8,000 bytes, several times slower. A generator starts a new
+    method, and unused columns are still pruned through it.
+    """
+    return frame.selectExpr("*", "explode(array(0)) AS __break").drop("__break")
+
+
 def with_time(frame: DataFrame, source: str, target: str) -> DataFrame:
     """Parse the time text in ``source`` into ``target``, which is null where it is unusable."""
     return derive_once(derive(frame, **{target: time_text(source)}), target, parse_time(target))
 
 
-def markers_to_null(frame: DataFrame) -> DataFrame:
-    """Turn the missing markers of every text column into null."""
-    quoted = [(identifier(name), kind) for name, kind in frame.dtypes]
-    return frame.selectExpr(
-        *(f"{null_if_missing(name)} AS {name}" if kind == "string" else name for name, kind in quoted)
-    )
+def markers_to_null(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn the missing markers of every text column, except those to ``keep``, into null."""
+    is_text = {identifier(name): kind == "string" and name not in keep for name, kind in frame.dtypes}
+    return frame.selectExpr(*(f"{null_if_missing(name)} AS {name}" if is_text[name] else name for name in is_text))
 
 
 def select_available(frame: DataFrame, wanted: Iterable[str]) -> DataFrame:

@@ -85,12 +85,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def with_overall(frame: DataFrame, source: DataFrame, /, **aggregates: str) -> DataFrame:
+    """Add aggregates over the whole of ``source`` as columns that are the same in every row."""
+    return frame.withColumns({name: source.selectExpr(text).scalar() for name, text in aggregates.items()})
+
+
 def pivot_or_zero(
-    frame: DataFrame, index: str, spread: str, value: str, columns: Mapping[str, str]
+    frame: DataFrame, index: Sequence[str], spread: str, value: str, columns: Mapping[str, str]
 ) -> DataFrame:
     """Long to wide: ``columns`` maps values of ``spread`` to column names; absent cells are 0."""
     cells = {
         name: f"coalesce(sum({value}) FILTER (WHERE {spread} = {literal(label)}), 0)"
         for label, name in columns.items()
     }
-    return summarize(frame, [index], **cells)
+    return summarize(frame, index, **cells)

@@ -12,7 +12,7 @@ from pawledger.feeds import INTAKES, OUTCOMES, Feed
 from pawledger.functions import animals, text
 from pawledger.functions.quoting import identifier
 from pawledger.functions.times import calendar_parts
-from pawledger.operators.columns import derive, make_room, markers_to_null, with_time
+from pawledger.operators.columns import code_break, derive, make_room, markers_to_null, with_time
 
 INTAKE_FEATURES = (
     "neuter_status_intake",
@@ -114,4 +114,5 @@ def _dated_events(
     events = markers_to_null(events.where(f"{feed.time_column} IS NOT NULL"))
     titled = {name: text.title_case(name) for name in labels}
     events = derive(events, **titled, **from_raw_labels)
-    return derive(events, **{name: text.null_if_missing(name) for name in labels}, **calendar), columns
+    events = derive(events, **{name: text.null_if_missing(name) for name in labels}, **calendar)
+    return code_break(events), columns

@@ -1,12 +1,11 @@
 """The warehouse's tables: the fact, two summaries and three dimensions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pawledger.functions.animals import is_live_outcome
 from pawledger.operators.columns import derive, markers_to_null, select_available
 from pawledger.operators.numbering import number_rows
-from pawledger.operators.relational import summarize, with_position
+from pawledger.operators.relational import summarize, with_overall, with_position
 from pawledger.storage.scratch import materialize
 
 FACT = "fact_animal"
@@ -64,8 +63,8 @@ SCHEMAS = {
 
 def fact_animal(stays: DataFrame) -> DataFrame:
     """The fact columns that the stays have, with flags as 0 or 1 and leftover markers as null."""
-    flags = {name: f"int({name})" for name in ("has_name", "is_mix", "is_live_outcome")}
-    return derive(markers_to_null(select_available(stays, FACT_COLUMNS)), **flags)
+    fact = markers_to_null(select_available(stays, FACT_COLUMNS))
+    return derive(fact, **{name: f"int({name})" for name, kind in fact.dtypes if kind == "boolean"})
 
 
 def monthly_intake(intakes: DataFrame) -> DataFrame:
@@ -90,8 +89,8 @@ def new_members(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     key, value = dimension.columns
     seen = fact.select(value).where(f"{value} IS NOT NULL").distinct()
     unknown = materialize(seen.join(dimension, value, "anti"))
-    last_id = dimension.selectExpr(f"coalesce(max({key}), 0)").scalar()
-    return number_rows(unknown, value).select((F.col("row_no") + last_id).alias(key), value)
+    numbered = with_overall(number_rows(unknown, value), dimension, last_id=f"max({key})")
+    return numbered.selectExpr(f"coalesce(last_id, 0) + row_no AS {key}", value)
 
 
 def category_dimension(fact: DataFrame) -> DataFrame:

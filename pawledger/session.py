@@ -41,3 +41,8 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for actions that have nothing in common."""
+    return concurrently(spark, lambda action: action(), actions)

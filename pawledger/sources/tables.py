@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pawledger.feeds import FEEDS, Feed
 from pawledger.storage.files import Files
 
-MAX_BYTES_PER_BATCH = "256g"
+MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
 def _text_columns(feed: Feed) -> str:
@@ -37,7 +37,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: str = MAX_BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its files, oldest first, with its declared columns."""
     path = f"{data_dir}/{name}.parquet"
