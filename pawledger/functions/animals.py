@@ -23,6 +23,7 @@ OUTCOME_KEYWORDS = {
 }
 OTHER_OUTCOME = "Other"
 OUTCOME_CATEGORIES = (*dict.fromkeys(OUTCOME_KEYWORDS.values()), OTHER_OUTCOME)
+CATEGORY_COLUMNS = {category: category.lower().replace(" ", "_") for category in OUTCOME_CATEGORIES}
 LIVE_OUTCOMES = ("Adoption", "Transfer", "Return to Owner")
 
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"

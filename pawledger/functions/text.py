@@ -3,7 +3,7 @@
 Nearly all values are tidy already, so each rule makes a cheap check before it rewrites anything.
 """
 
-from pawledger.functions.quoting import literal, one_of
+from pawledger.functions.quoting import array_of, literal, one_of
 
 # What spreadsheets and export tools write for "no value". Case and padding must match exactly.
 MISSING_MARKERS = (
@@ -42,7 +42,7 @@ _TIDY_TITLE = r"\*?+[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+"
 def matches(text: str, pattern: str) -> str:
     """Whether the whole of ``text`` matches a regular expression."""
     anchored = rf"\A(?:{pattern})\z"
-    return f"{text} RLIKE {literal(anchored)}"
+    return f"({text} RLIKE {literal(anchored)})"
 
 
 def substitute(text: str, pattern: str, replacement: str) -> str:
@@ -79,14 +79,21 @@ def squeeze(text: str) -> str:
 
 
 def title_case(text: str) -> str:
-    """Strip, then capitalise every run of cased letters: ``o'MALLEY`` gives ``O'Malley``.
+    """Strip, then capitalise every run of cased letters: ``o'MALLEY`` gives ``O'Malley``."""
+    return f"IF({matches(text, _TIDY_TITLE)}, {text}, {_retitled(text)})"
 
-    ``initcap`` starts a word only after a space, so each run borrows a space for it. U+0149 is
-    the one letter whose title case, U+02BC followed by N, does not begin with a cased letter.
-    """
+
+def label(text: str) -> str:
+    """``title_case`` of a value that is not missing, or null if that makes it a missing marker."""
+    unless_marker = f"get(array_except(array({_retitled(text)}), {array_of(MISSING_MARKERS)}), 0)"
+    return f"IF({matches(text, _TIDY_TITLE)} IS NOT FALSE, {text}, {unless_marker})"
+
+
+def _retitled(text: str) -> str:
+    # initcap starts a word only after a space, so each run borrows a space for it. U+0149 is the
+    # one letter whose title case, U+02BC followed by N, does not begin with a cased letter.
     spaced = substitute(strip(text), f"{_CASED}+", " $0")
-    titled = substitute(f"initcap({spaced})", f" (?={_CASED}|\u02bcN)", "")
-    return f"IF({matches(text, _TIDY_TITLE)}, {text}, {titled})"
+    return substitute(f"initcap({spaced})", f" (?={_CASED}|\u02bcN)", "")
 
 
 def place(location: str) -> str:

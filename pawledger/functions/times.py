@@ -42,8 +42,8 @@ def _iso_time(text: str) -> str:
     sign = f"substr({text}, -6, 1)"
     offset = f"make_dt_interval(0, int(substr({text}, -6, 3)), int({sign} || substr({text}, -2)))"
     return f"""IF(
-        {sign} IN ('+', '-') AND length({text}) > 10,
-        try_cast(substr({text}, 1, length({text}) - 6) AS timestamp_ntz) - {offset},
+        {sign} IN ('+', '-') AND octet_length({text}) > 10,
+        try_cast(substr({text}, 1, octet_length({text}) - 6) AS timestamp_ntz) - {offset},
         try_cast(replace({text}, 'Z') AS timestamp_ntz))"""
 
 

@@ -73,16 +73,19 @@ def resume_landing(store: Store, responses: DataFrame) -> DataFrame:
         store.create(table, SCHEMAS["feed_pages"])
     before, waiting = store.read(PROGRESS), store.read(UNFINISHED_PAGES)
 
-    done_with = f"{paging.COMPLETE} OR page_offset <= last_offset"
-    unseen = responses.join(before, FEED_KEY, "left").where(f"({done_with}) IS NOT TRUE")
-    index = materialize(paging.page_index(unseen))
+    # Feeds are joined with page keys only; bodies are joined by page, which no portal can skew.
+    judged = responses.select(*PAGE_KEY, "response_id").join(before, FEED_KEY, "left")
+    unseen = judged.where(f"({paging.COMPLETE} OR page_offset <= last_offset) IS NOT TRUE")
+    index = materialize(paging.page_index(paging.responses_of(responses, unseen)))
     moved = materialize(paging.walk_feeds(index, so_far=before.where(f"NOT {paging.COMPLETE}")))
 
-    accepted = paging.responses_of(responses, paging.accepted_pages(index, moved))
-    finished = moved.where(paging.COMPLETE)
+    def accepted_by(feeds: DataFrame) -> DataFrame:
+        return paging.responses_of(responses, paging.accepted_pages(index, feeds))
+
+    finished, unfinished = moved.where(paging.COMPLETE), moved.where(f"NOT {paging.COMPLETE}")
     released = waiting.join(finished, FEED_KEY, "semi")
-    store.merge(LANDED_PAGES, stack([released, accepted.join(finished, FEED_KEY, "semi")]), PAGE_KEY)
-    held = stack([derive(released, released="true"), accepted.join(finished, FEED_KEY, "anti")])
+    store.merge(LANDED_PAGES, stack([released, accepted_by(finished)]), PAGE_KEY)
+    held = stack([derive(released, released="true"), accepted_by(unfinished)])
     store.merge(UNFINISHED_PAGES, held, PAGE_KEY, delete_when="released")
     store.merge(PROGRESS, moved, FEED_KEY)
     return store.read(PROGRESS)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, Row
 
 from pawledger.functions.quoting import literal
@@ -44,13 +44,15 @@ MAX_LOG_ODDS = 12
 def predict_adoption(fact: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """Each recent stay's chance of ending in adoption, by a logistic regression on earlier years."""
     earlier, recent = _split(fact, ADOPTION_TERMS, f"{ADOPTED} AS adopted", first_scored_year)
-    cells = _cells(summarize(earlier, [*_traits(ADOPTION_TERMS), "double(adopted) AS label"], weight="count(*)"))
+    cells = _cells(summarize(earlier, _traits(ADOPTION_TERMS), label="avg(int(adopted))", weight="count(*)"))
     animals, adopted = _totals(cells)
     if not 0 < adopted < animals:
         return recent.selectExpr("animal_id", "adopted", f"{(adopted + 1) / (animals + 2)}D AS probability")
 
     levels = _levels(cells, ADOPTION_TERMS, PREDICTOR_LEVELS)
-    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_ANIMALS / animals, standardization=False, tol=1e-4)
+    # This learner takes a few Newton steps, and scales the penalty by the variance of the labels.
+    penalty = PRIOR_ANIMALS / (adopted * (1 - adopted / animals))
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
     model = learner.fit(_with_indicators(cells, ADOPTION_TERMS, levels))
     log_odds = f"least(greatest({_score(model, ADOPTION_TERMS, levels)}, {-MAX_LOG_ODDS}), {MAX_LOG_ODDS})"
     return recent.selectExpr("animal_id", "adopted", f"1 / (1 + exp(-{log_odds})) AS probability")
@@ -87,8 +89,8 @@ def live_outcome_factors(fact: DataFrame, penalty: float = 0.0005) -> DataFrame:
     levels = _levels(cells, FACTORS, MAX_FACTOR_LEVELS + 1)
     if len(levels) > MAX_FACTOR_LEVELS:
         raise ValueError(f"the factors have more than {MAX_FACTOR_LEVELS} different values")
-    learner = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=2000)
-    model = learner.fit(_with_indicators(cells, FACTORS, levels))
+    learner = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False)
+    model = learner.setTol(1e-13).setMaxIter(2000).fit(_with_indicators(cells, FACTORS, levels))
     effects = [
         (*level.token.split("=", 1), level.animals, math.exp(coefficient))
         for level, coefficient in zip(levels, model.coefficients.toArray())
@@ -142,7 +144,8 @@ def _score(model: Model, terms: Sequence[str], levels: Sequence[Row]) -> str:
     coefficients = dict(zip((level.token for level in levels), model.coefficients.toArray()))
     summands = [f"{model.intercept}D"]
     for term in terms:
-        effects = [f"{literal(token)}, {value}D" for token, value in coefficients.items() if token.startswith(f"{term}=")]
-        if effects:
-            summands.append(f"coalesce(try_element_at(map({', '.join(effects)}), {_token(term)}), 0)")
+        tokens = [token for token in coefficients if token.startswith(f"{term}=")]
+        if tokens:
+            effects = ", ".join(f"{literal(token)}, {coefficients[token]}D" for token in tokens)
+            summands.append(f"coalesce(try_element_at(map({effects}), {_token(term)}), 0)")
     return " + ".join(summands)

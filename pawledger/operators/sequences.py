@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.numbers import stable_uniform
-from pawledger.operators.columns import derive
+from pawledger.operators.columns import code_break, derive
 from pawledger.operators.relational import summarize
 
 BLOCK_ROWS_SETTING = "spark.pawledger.sequenceBlockRows"
@@ -34,39 +34,44 @@ class Sequences:
         self._key = list(key)
         self._order = ", ".join(order)
         self._place = f"struct({self._order})"
-        self._cuts, self._most_cuts = self._choose_cuts(rows, order[-1])
+        cuts = self._choose_cuts(rows, order[-1])
+        fixed = cuts.toArrow()
+        self._long_keys = sorted(set(fixed[self._key[0]].to_pylist()))
+        self.rows = rows
+        if self._long_keys:
+            self._cuts = F.broadcast(rows.sparkSession.createDataFrame(fixed, cuts.schema))
+            self.rows = self._with_block(rows, most_cuts=max(map(len, fixed["__cuts"])))
 
     def scan(
         self,
-        rows: DataFrame,
+        rows: DataFrame | None = None,
         totals: Mapping[str, str] | None = None,
         before: Mapping[str, str] | None = None,
         after: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Add columns computed along the sequences, each given as a name and an expression.
 
-        ``totals`` sum a non-null number up to and including the row. ``before`` and ``after``
-        take the nearest non-null value among the earlier or later rows. ``rows`` are the rows
-        the sequences were made from, or a part of them with any further columns.
+        ``totals`` sum a non-null number up to and including the row. ``before`` and ``after`` take
+        the nearest non-null value among the earlier or later rows. The result may have a helper
+        column, with which it, or a part of it, can be scanned again as ``rows`` without a shuffle.
         """
-        totals, before, after = totals or {}, before or {}, after or {}
-        if self._cuts is None:
-            return derive(rows, **_windows(self._key, self._order, totals, before, after))
+        rows = self.rows if rows is None else rows
+        wanted = totals, before, after = totals or {}, before or {}, after or {}
+        if not self._long_keys:
+            return derive(rows, **_windows(self._key, self._order, *wanted))
 
         block_key = [*self._key, "__block"]
-        within = derive(self._with_block(rows), **_windows(block_key, self._order, totals, before, after))
-        carried = self._carried_in(rows, totals, before, after)
+        within = derive(rows, **_windows(block_key, self._order, *wanted))
         completed = derive(
-            within.join(F.broadcast(carried), block_key, "left"),
+            within.join(F.broadcast(self._carried_in(rows, *wanted)), block_key, "left"),
             **{name: f"{name} + coalesce(__carried.{name}, 0)" for name in totals},
             **{name: f"coalesce({name}, __carried.{name})" for name in (*before, *after)},
         )
-        return completed.selectExpr(*rows.columns, *totals, *before, *after)
+        return completed.drop("__carried")
 
-    def _choose_cuts(self, rows: DataFrame, row_id: str) -> tuple[DataFrame | None, int]:
-        """Each long sequence's ascending cut places, and the greatest number that one has."""
-        spark = rows.sparkSession
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    def _choose_cuts(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """The key of each long sequence with ``__cuts``, the ascending places where blocks begin."""
+        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         draw = stable_uniform(*self._key, row_id)
         sample = (
             rows.selectExpr(*self._key, f"{self._place} AS place", f"{draw} AS draw")
@@ -75,38 +80,31 @@ class Sequences:
             .limit(MAX_CUTS * SAMPLES_PER_BLOCK)
         )
         number = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY place)"
-        block_ends = derive(sample, number=number).where(f"number % {SAMPLES_PER_BLOCK} = 0")
-        cuts = summarize(block_ends, self._key, __cuts="sort_array(collect_list(place))")
-        fixed = cuts.toArrow()
-        if not fixed.num_rows:
-            return None, 0
-        return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["__cuts"]))
-
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Add ``__block``, the number of cuts up to the row, found by binary search."""
-        found = derive(rows.join(F.broadcast(self._cuts), self._key, "left"), __block="0")
-        for bit in reversed(range(self._most_cuts.bit_length())):
+        block_starts = derive(sample, number=number).where(f"number % {SAMPLES_PER_BLOCK} = 0")
+        return summarize(block_starts, self._key, __cuts="sort_array(collect_list(place))")
+
+    def _with_block(self, rows: DataFrame, most_cuts: int) -> DataFrame:
+        """Add ``__block``, the number of cuts up to the row by binary search; null if there are none."""
+        found = derive(rows.join(self._cuts, self._key, "left"), __block="nvl2(__cuts, 0, NULL)", __place=self._place)
+        found = code_break(found)
+        for bit in reversed(range(most_cuts.bit_length())):
             further = f"__block + {1 << bit}"
-            passed = f"get(__cuts, {further} - 1) <= {self._place}"
-            found = derive(found, __block=f"IF({passed}, {further}, __block)")
-        return found.drop("__cuts")
+            found = derive(found, __block=f"IF(get(__cuts, {further} - 1) <= __place, {further}, __block)")
+        return found.drop("__cuts", "__place")
 
     def _carried_in(
-        self,
-        rows: DataFrame,
-        totals: Mapping[str, str],
-        before: Mapping[str, str],
-        after: Mapping[str, str],
+        self, rows: DataFrame, totals: Mapping[str, str], before: Mapping[str, str], after: Mapping[str, str]
     ) -> DataFrame:
         """What each block of a long sequence takes over from the blocks around it."""
 
         def edge(pick: str, value: str) -> str:
             return f"{pick}({value}, {self._place}) FILTER (WHERE ({value}) IS NOT NULL)"
 
-        long_rows = rows.join(F.broadcast(self._cuts.select(self._key)), self._key, "semi")
+        # The filter on the key reaches the scan, so only the long sequences are computed twice.
+        long_rows = rows.where(F.col(self._key[0]).isin(self._long_keys))
         blocks = summarize(
-            self._with_block(long_rows),
-            [*self._key, "__block"],
+            long_rows.join(self._cuts.select(self._key), self._key, "semi"),
+            ["__block", *self._key],
             **{name: f"sum({value})" for name, value in totals.items()},
             **{name: edge("max_by", value) for name, value in before.items()},
             **{name: edge("min_by", value) for name, value in after.items()},

@@ -4,12 +4,14 @@ A tracked feed remembers the last change of each row, and keeps withdrawn rows a
 older change that arrives later can be recognised and has no effect.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from pawledger.functions.text import null_if_missing
 from pawledger.operators.relational import latest_per_key, stack, summarize
+from pawledger.operators.sequences import Sequences
 from pawledger.storage.scratch import materialize
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -89,3 +91,37 @@ def compare_months(old: DataFrame, new: DataFrame) -> DataFrame:
         new_count=new_count,
         difference=f"{new_count} - {old_count}",
     )
+
+
+def change_effects(raw: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What each change does to its row when all are applied in their true order.
+
+    ``effect`` is ``insert``, ``correct``, ``withdraw``, ``republish`` or ``none``; a correction
+    lists its ``changed_columns``. ``is_final`` marks the change that the feed ends up with.
+    """
+    content = f"struct({', '.join(columns)}) AS content"
+    once = latest_per_key(changes, ["change_id"], ["changed_at"])
+    log = materialize(once.selectExpr("source_seq", *CHANGE_ORDER, "is_deleted", content))
+    steps = Sequences(log, ["source_seq"], CHANGE_ORDER).scan(
+        before={"earlier": "struct(is_deleted, content)"}, after={"later_id": "change_id"}
+    )
+
+    # Only a row's first change meets the raw row, so a row that changed very often skews no join.
+    first = summarize(log, ["source_seq"], change_id=f"min(struct({', '.join(CHANGE_ORDER)})).change_id")
+    published = raw.join(first, "source_seq").selectExpr("change_id", f"struct(false AS is_deleted, {content}) AS raw")
+    steps = steps.join(published, "change_id", "left").selectExpr("*", "coalesce(earlier, raw) AS was")
+    effect = """CASE
+        WHEN is_deleted THEN IF(NOT was.is_deleted, 'withdraw', 'none')
+        WHEN was IS NULL THEN 'insert'
+        WHEN was.is_deleted THEN 'republish'
+        ELSE IF(content <=> was.content, 'none', 'correct')
+    END"""
+    differing = ", ".join(f"IF(content.{name} <=> was.content.{name}, NULL, '{name}')" for name in columns)
+    return steps.selectExpr(
+        "change_id",
+        "source_seq",
+        "changed_at",
+        f"{effect} AS effect",
+        f"IF(effect = 'correct', array_compact(array({differing})), array()) AS changed_columns",
+        "later_id IS NULL AS is_final",
+    )

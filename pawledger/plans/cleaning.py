@@ -108,11 +108,8 @@ def _dated_events(
     calendar = calendar_parts(feed.time_column, feed.event)
     events = make_room(raw, [*renames.values(), *calendar, *features]).withColumnsRenamed(renames)
     columns = [*map(identifier, events.columns), *calendar, *features]
-    labels = [name for name in feed.labels if name in events.columns]
+    labels = {name: text.label(name) for name in feed.labels if name in events.columns}
 
     events = with_time(events, feed.time_column, feed.time_column)
     events = markers_to_null(events.where(f"{feed.time_column} IS NOT NULL"))
-    titled = {name: text.title_case(name) for name in labels}
-    events = derive(events, **titled, **from_raw_labels)
-    events = derive(events, **{name: text.null_if_missing(name) for name in labels}, **calendar)
-    return code_break(events), columns
+    return code_break(derive(events, **labels, **calendar, **from_raw_labels)), columns

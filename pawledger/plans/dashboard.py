@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pawledger.functions.animals import OUTCOME_CATEGORIES
+from pawledger.functions.animals import CATEGORY_COLUMNS
 from pawledger.functions.quoting import one_of
 from pawledger.functions.times import month_start
 from pawledger.operators.columns import derive
@@ -26,9 +26,9 @@ def outcome_matrix(distribution: DataFrame) -> DataFrame:
     cells = derive(distribution.where(_IS_PET), total="sum(outcome_count) OVER (PARTITION BY outcome_category)")
     largest_first = "sort_array(collect_set(struct(-total, outcome_category)) OVER ())"
     cells = derive(cells, category_order=f"{largest_first}.outcome_category")
-    columns = {category: category.lower().replace(" ", "_") for category in OUTCOME_CATEGORIES}
-    wide = pivot_or_zero(cells, ["animal_type", "category_order"], "outcome_category", "outcome_count", columns)
-    return wide.select("animal_type", *columns.values(), "category_order")
+    index = ["animal_type", "category_order"]
+    wide = pivot_or_zero(cells, index, "outcome_category", "outcome_count", CATEGORY_COLUMNS)
+    return wide.select("animal_type", *CATEGORY_COLUMNS.values(), "category_order")
 
 
 def live_rate_target(rates: DataFrame, target: float = LIVE_RATE_TARGET) -> DataFrame:

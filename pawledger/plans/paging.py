@@ -54,7 +54,6 @@ def walk_feeds(index: DataFrame, record_cap: int | None = None, so_far: DataFram
         steps = stack([steps, earlier])
 
     walked = Sequences(steps, FEED_KEY, ["page_offset"]).scan(
-        steps,
         totals={"records_through": "coalesce(record_count, 0)", "pages_through": "pages"},
         before={"previous_offset": "page_offset"},
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pawledger.feeds import Feed
-from pawledger.functions.animals import UNKNOWN
+from pawledger.functions.animals import UNKNOWN, age_group
 from pawledger.functions.quoting import literal
 from pawledger.functions.text import is_marker, null_if_missing
 from pawledger.operators.columns import derive, with_time
@@ -91,6 +91,29 @@ def feed_conflicts(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def age_conflicts(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The stays whose age group is not the one that their outcome's date of birth gives.
+
+    Most have an age that could not be read, and ``age_group_by_birth`` is then the repair.
+    """
+    stays = merge_stays(intakes, outcomes, more_from_outcome={"date_of_birth": "date_of_birth"})
+    stays = derive(with_time(stays, "date_of_birth", "born"), age_days_by_birth="date_diff(intake_date, date(born))")
+    problem = f"""CASE
+        WHEN age_days_by_birth < 0 THEN 'born_after_intake'
+        WHEN age_group = '{UNKNOWN}' THEN 'age_unreadable'
+        ELSE 'other_age_group'
+    END"""
+    compared = stays.where("born IS NOT NULL").selectExpr(
+        "animal_id",
+        "age_upon_intake",
+        "age_group",
+        "date(born) AS birth_date",
+        f"IF(age_days_by_birth >= 0, {age_group('age_days_by_birth')}, NULL) AS age_group_by_birth",
+        f"{problem} AS problem",
+    )
+    return compared.where("NOT age_group <=> age_group_by_birth")
+
+
 def check_not_null(table: DataFrame, column: str) -> DataFrame:
     """``rows_checked`` and ``violations``, the rows that are null in ``column``."""
     return summarize(table, [], rows_checked="count(*)", violations=f"count_if({column} IS NULL)")

@@ -52,7 +52,8 @@ def merge_stays(
     last_outcomes = _latest(outcomes, OUTCOMES, entry_order).selectExpr(
         "__animal", *(f"{old} AS {new}" for new, old in (taken | outcome_entry).items())
     )
-    paired = _latest(intakes, INTAKES, entry_order).join(last_outcomes, "__animal")
+    # The windows leave both sides partitioned and sorted by animal, so merging them costs nothing.
+    paired = _latest(intakes, INTAKES, entry_order).join(last_outcomes.hint("merge"), "__animal")
     return paired.where("outcome_datetime >= intake_datetime").selectExpr(
         *(identifier(name) for name in intakes.columns if name not in entry_order),
         *taken,

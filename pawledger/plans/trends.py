@@ -13,23 +13,37 @@ from pawledger.storage.scratch import materialize
 HOURS_PER_WEEK = 7 * 24
 
 
-def dated_months(monthly: DataFrame) -> DataFrame:
-    """The monthly intake summary with ``month_start`` in place of year and month."""
-    return monthly.selectExpr(f"{month_start('year', 'month')} AS month_start", "animal_type", "intake_count")
+def _every_month(monthly: DataFrame) -> DataFrame:
+    """The monthly intake summary by ``month_start``, with a 0 for each month that it skips."""
+    dated = monthly.selectExpr(f"{month_start('year', 'month')} AS month_start", "animal_type", "intake_count")
+    return fill_calendar(materialize(dated), "month_start", "1 MONTH", "animal_type")
 
 
 def monthly_intake_change(monthly: DataFrame) -> DataFrame:
     """Gap-free monthly intakes with a three-month mean and the change on the year before."""
-    months = fill_calendar(materialize(dated_months(monthly)), "month_start", "1 MONTH", "animal_type")
     in_order = "PARTITION BY animal_type ORDER BY month_start"
     compared = derive(
-        months,
+        _every_month(monthly),
         avg_3mo=f"avg(intake_count) OVER ({in_order} ROWS 2 PRECEDING)",
         prior_year_count=f"lag(intake_count, 12) OVER ({in_order})",
     )
     return derive(compared, change_pct=percent("intake_count - prior_year_count", "prior_year_count"))
 
 
+def unusual_months(monthly: DataFrame, years: int = 3, min_change: float = 0.25, min_score: float = 3) -> DataFrame:
+    """The months whose intakes broke with the median of the same month in the ``years`` before.
+
+    A month must differ by the share ``min_change``, which matters for common species, and by
+    ``min_score`` Poisson standard deviations, which keeps the noise of rare ones out.
+    """
+    same_month = "PARTITION BY animal_type, month(month_start) ORDER BY month_start"
+    earlier = f"collect_list(intake_count) OVER ({same_month} ROWS BETWEEN {years} PRECEDING AND 1 PRECEDING)"
+    months = derive(_every_month(monthly), earlier=f"sort_array({earlier})").where(f"size(earlier) = {years}")
+    months = derive(months, usual_count=f"(get(earlier, {(years - 1) // 2}) + get(earlier, {years // 2})) / 2")
+    scored = derive(months.drop("earlier"), score="(intake_count - usual_count) / sqrt(usual_count + 1)")
+    return scored.where(f"abs(score) >= {min_score} AND abs(intake_count - usual_count) >= {min_change} * usual_count")
+
+
 def weekday_hour_load(events: DataFrame) -> DataFrame:
     """Arrivals and departures in each of the week's 168 hours."""
     busy_hours = summarize(

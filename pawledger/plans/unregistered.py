@@ -84,13 +84,13 @@ def _bracket_pairs(events: DataFrame) -> DataFrame:
 
     of_outcome = ", ".join(birth_bin("born_by", unit) for unit in DAYS_PER_UNIT.values())
     of_intake = ", ".join(birth_bin(day, "age_unit") for day in ("born_from", "born_by"))
-    bins = f"CASE WHEN born_by IS NULL THEN array() WHEN is_outcome THEN array({of_outcome}) ELSE array({of_intake}) END"
+    bins = f"IF(born_by IS NULL, array(), IF(is_outcome, array({of_outcome}), array({of_intake})))"
     queued = events.selectExpr("*", f"explode(array_union(array(xxhash64(looks)), {bins})) AS queue")
 
-    nested = Sequences(queued, ["queue"], EVENT_ORDER).scan(queued, totals={"depth": "IF(is_outcome, -1, 1)"})
+    nested = Sequences(queued, ["queue"], EVENT_ORDER).scan(totals={"depth": "IF(is_outcome, -1, 1)"})
     nested = materialize(derive(nested.drop("animal_type", "primary_breed"), depth="depth + int(is_outcome)"))
     closer = "struct(is_outcome, source_seq, event_time, outcome_category, looks, called, born_by)"
-    paired = Sequences(nested, ["queue", "depth"], EVENT_ORDER).scan(nested, after={"closer": closer})
+    paired = Sequences(nested, ["queue", "depth"], EVENT_ORDER).scan(after={"closer": closer})
     return paired.where("NOT is_outcome AND closer.is_outcome AND closer.looks = looks")
 
 
@@ -101,9 +101,8 @@ def _plausible(pairs: DataFrame, max_days: int) -> DataFrame:
         name_fits="called = closer.called",
         birth_fits="closer.born_by >= born_from AND closer.born_by <= born_by",
     )
-    return checked.where(
-        f"name_fits IS NOT FALSE AND birth_fits IS NOT FALSE AND closer.event_time <= event_time + INTERVAL {max_days} DAYS"
-    ).selectExpr(
+    in_time = f"closer.event_time <= event_time + INTERVAL {max_days} DAYS"
+    return checked.where(f"name_fits IS NOT FALSE AND birth_fits IS NOT FALSE AND {in_time}").selectExpr(
         "source_seq AS intake_seq",
         "closer.source_seq AS outcome_seq",
         "closer.event_time AS outcome_datetime",

@@ -8,6 +8,8 @@ length, which is why everything here runs on ``Sequences`` rather than plain win
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pawledger.feeds import PLACEHOLDER_ID
+from pawledger.functions.animals import CATEGORY_COLUMNS
 from pawledger.functions.numbers import percent
 from pawledger.functions.times import whole_days
 from pawledger.operators.columns import derive
@@ -24,7 +26,11 @@ def event_log(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Both clean feeds as one table of events."""
     shared = ("animal_id", "source_seq", "animal_type", "primary_breed")
     arrivals = intakes.selectExpr(
-        *shared, "intake_datetime AS event_time", "false AS is_outcome", "neuter_status_intake AS neuter_status"
+        *shared,
+        "intake_datetime AS event_time",
+        "false AS is_outcome",
+        "neuter_status_intake AS neuter_status",
+        "intake_type",
     )
     departures = outcomes.selectExpr(
         *shared,
@@ -36,16 +42,13 @@ def event_log(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     return stack([arrivals, departures])
 
 
-def _by_animal(events: DataFrame) -> tuple[DataFrame, Sequences]:
-    identified = events.where("animal_id IS NOT NULL")
-    return identified, Sequences(identified, ["animal_id"], EVENT_ORDER)
+def _by_animal(events: DataFrame) -> Sequences:
+    return Sequences(events.where("animal_id IS NOT NULL"), ["animal_id"], EVENT_ORDER)
 
 
 def pair_visits(events: DataFrame) -> DataFrame:
     """Every intake as a visit: closed by the next event, superseded by it, or still open."""
-    events, sequences = _by_animal(events)
-    scanned = sequences.scan(
-        events,
+    scanned = _by_animal(events).scan(
         totals={"visit_no": "int(NOT is_outcome)"},
         after={"next": "struct(is_outcome, source_seq, event_time, outcome_category)"},
     )
@@ -68,10 +71,8 @@ def animal_history(events: DataFrame) -> DataFrame:
     """A version of each animal for every run of events with one species, breed and neuter status."""
     traits = ("animal_type", "primary_breed", "neuter_status")
     state = f"struct({', '.join(traits)})"
-    events, sequences = _by_animal(events)
-    scanned = sequences.scan(
-        events, totals={"event_no": "1"}, before={"earlier": state}, after={"next_seq": "source_seq"}
-    )
+    sequences = _by_animal(events)
+    scanned = sequences.scan(totals={"event_no": "1"}, before={"earlier": state}, after={"next_seq": "source_seq"})
 
     # A version's size follows from the number of the next start, or of the animal's last event.
     borders = derive(scanned, starts=f"NOT earlier <=> {state}").where("starts OR next_seq IS NULL")
@@ -90,8 +91,7 @@ def animal_history(events: DataFrame) -> DataFrame:
 
 def adoption_returns(events: DataFrame) -> DataFrame:
     """Adoptions per year and species, and how many were back within 30 and 365 days."""
-    events, sequences = _by_animal(events)
-    scanned = sequences.scan(events, after={"back_at": "IF(is_outcome, NULL, event_time)"})
+    scanned = _by_animal(events).scan(after={"back_at": "IF(is_outcome, NULL, event_time)"})
     returns = summarize(
         scanned.where(ADOPTED),
         ["year(event_time) AS outcome_year", "animal_type"],
@@ -102,6 +102,24 @@ def adoption_returns(events: DataFrame) -> DataFrame:
     return derive(returns, return_rate_pct=percent("returned_365", "adoptions"))
 
 
+def readmission_paths(events: DataFrame) -> DataFrame:
+    """Per species and outcome category: how the animals came back, if at all, and after how long.
+
+    An outcome is followed up if it is the animal's last event or the next is an intake. The
+    placeholder is left out, since its next intake is another animal.
+    """
+    registered = _by_animal(events.where(f"animal_id != '{PLACEHOLDER_ID}'"))
+    scanned = registered.scan(after={"next": "struct(is_outcome, event_time, intake_type)"})
+    paths = summarize(
+        scanned.where("is_outcome AND next.is_outcome IS NOT TRUE"),
+        ["animal_type", "outcome_category", "next IS NOT NULL AS came_back", "next.intake_type AS next_intake_type"],
+        outcome_count="count(*)",
+        avg_days_away=f"avg({whole_days('event_time', 'next.event_time')})",
+    )
+    share = percent("outcome_count", "sum(outcome_count) OVER (PARTITION BY animal_type, outcome_category)")
+    return derive(paths, pct_of_category=share)
+
+
 def _countable_visits(events: DataFrame) -> DataFrame:
     """A superseded visit ended at an unknown time, so it cannot count towards occupancy."""
     return pair_visits(events).where("status != 'superseded' AND animal_type IS NOT NULL")
@@ -122,25 +140,32 @@ def daily_census(events: DataFrame) -> DataFrame:
     return derive(days, in_care="sum(arrivals - departures) OVER (PARTITION BY animal_type ORDER BY census_date)")
 
 
-def survival_curve(events: DataFrame) -> DataFrame:
+def survival_curve(events: DataFrame, **more_counts: str) -> DataFrame:
     """The Kaplan-Meier chance of still being in care after each length of stay, per species.
 
     Open visits are censored at the feeds' latest event. The windows see one row per length.
+    ``more_counts`` are further aggregates over the visits of each length.
     """
     visits = with_overall(_countable_visits(events), events, observed_until="max(event_time)")
     days = f"coalesce(length_of_stay_days, {whole_days('intake_datetime', 'observed_until')})"
-    lengths = summarize(
-        derive(visits, stay_days=days),
-        ["animal_type", "stay_days"],
-        departures="count_if(status = 'closed')",
-        censored="count_if(status = 'open')",
-    )
-    lengths = lengths.selectExpr(
+    counts = {"departures": "count_if(status = 'closed')", "censored": "count_if(status = 'open')", **more_counts}
+    lengths = summarize(derive(visits, stay_days=days), ["animal_type", "stay_days"], **counts).selectExpr(
         "animal_type",
         "stay_days",
         "sum(departures + censored) OVER (PARTITION BY animal_type ORDER BY stay_days DESC) AS at_risk",
-        "departures",
-        "censored",
+        *counts,
     )
     so_far = Window.partitionBy("animal_type").orderBy("stay_days")
     return lengths.withColumn("still_in_care", F.product(F.expr("1 - departures / at_risk")).over(so_far))
+
+
+def outcome_incidence_curve(events: DataFrame) -> DataFrame:
+    """The Aalen-Johansen chance of having left in each way after each length of stay, per species.
+
+    The ways compete, so with ``still_in_care`` the six chances add up to 1.
+    """
+    exits = {column: f"count_if(outcome_category = '{category}')" for category, column in CATEGORY_COLUMNS.items()}
+    so_far = "OVER (PARTITION BY animal_type ORDER BY stay_days)"
+    curve = derive(survival_curve(events, **exits), share_per_animal=f"lag(still_in_care, 1, 1) {so_far} / at_risk")
+    chances = (f"sum({column} * share_per_animal) {so_far} AS {column}" for column in exits)
+    return curve.selectExpr("animal_type", "stay_days", "still_in_care", *chances)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pawledger.functions.animals import is_live_outcome
-from pawledger.operators.columns import derive, markers_to_null, select_available
+from pawledger.functions.text import null_if_missing
 from pawledger.operators.numbering import number_rows
 from pawledger.operators.relational import summarize, with_overall, with_position
 from pawledger.storage.scratch import materialize
@@ -63,8 +63,10 @@ SCHEMAS = {
 
 def fact_animal(stays: DataFrame) -> DataFrame:
     """The fact columns that the stays have, with flags as 0 or 1 and leftover markers as null."""
-    fact = markers_to_null(select_available(stays, FACT_COLUMNS))
-    return derive(fact, **{name: f"int({name})" for name, kind in fact.dtypes if kind == "boolean"})
+    stored = {
+        name: null_if_missing(name) if kind == "string" else f"{kind}({name})" for name, kind in FACT_COLUMNS.items()
+    }
+    return stays.selectExpr(*(f"{value} AS {name}" for name, value in stored.items() if name in stays.columns))
 
 
 def monthly_intake(intakes: DataFrame) -> DataFrame:

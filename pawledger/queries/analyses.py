@@ -32,6 +32,21 @@ def stay_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.survival_curve(inputs.events(spark, data_dir))
 
 
+def outcome_incidence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of having been adopted, transferred and so on after each number of days in care."""
+    return visits.outcome_incidence_curve(inputs.events(spark, data_dir))
+
+
+def readmission_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each way of leaving, how many animals came back, by which intake type and how soon."""
+    return visits.readmission_paths(inputs.events(spark, data_dir))
+
+
+def unusual_intake_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a species' intakes fell or rose far beyond their seasonal level."""
+    return trends.unusual_months(inputs.monthly_intake(spark, data_dir))
+
+
 def monthly_intake_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free monthly intakes with a three-month mean and the change on the year before."""
     return trends.monthly_intake_change(inputs.monthly_intake(spark, data_dir))

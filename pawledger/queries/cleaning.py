@@ -24,7 +24,7 @@ def clean_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each animal's latest intake with its latest outcome and the days between them."""
-    return Store.scratch(spark).replace(STAYS, inputs.stays(spark, data_dir))
+    return Store.scratch(spark).replace(STAYS, inputs.whole_stays(spark, data_dir))
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

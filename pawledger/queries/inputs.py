@@ -12,7 +12,7 @@ from pawledger.jobs.loading import load_warehouse
 from pawledger.operators.relational import stack
 from pawledger.plans import cleaning, visits, warehouse
 from pawledger.plans.stays import merge_stays
-from pawledger.sources.tables import read_table
+from pawledger.sources.tables import read_feed, read_table
 from pawledger.storage.store import Store
 
 # The fact columns that the standard reports and the audit read.
@@ -47,12 +47,13 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.event_log(intakes(spark, data_dir), outcomes(spark, data_dir))
 
 
-def stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_stays(intakes(spark, data_dir), outcomes(spark, data_dir))
+def whole_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays for storing, with the columns that the feeds really have."""
+    return merge_stays(*(cleaning.clean(read_feed(spark, data_dir, feed), feed) for feed in FEEDS))
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.fact_animal(stays(spark, data_dir))
+    return warehouse.fact_animal(merge_stays(intakes(spark, data_dir), outcomes(spark, data_dir)))
 
 
 def monthly_intake(spark: SparkSession, data_dir: str) -> DataFrame:

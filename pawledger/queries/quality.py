@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.feeds import FEEDS
+from pawledger.feeds import FEEDS, Feed
 from pawledger.jobs.cleaning import quarantine_records
-from pawledger.plans import quality
+from pawledger.plans import changes, quality
 from pawledger.queries import inputs
-from pawledger.sources.tables import read_feed
+from pawledger.sources.tables import read_feed, read_table
 from pawledger.storage.store import Store
 
 
@@ -34,3 +34,18 @@ def pairing_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays whose intake and outcome disagree about species, breed or sex."""
     return quality.feed_conflicts(inputs.intakes(spark, data_dir), inputs.outcomes(spark, data_dir))
+
+
+def age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays whose age group is unknown or wrong by the date of birth that their outcome gives."""
+    return quality.age_conflicts(inputs.intakes(spark, data_dir), inputs.outcomes(spark, data_dir))
+
+
+def feed_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each published change does to its row, and which columns a correction alters."""
+
+    def effects(feed: Feed) -> DataFrame:
+        published = read_table(spark, data_dir, feed.changes_table)
+        return changes.change_effects(inputs.raw(spark, data_dir, feed), published, feed.columns)
+
+    return inputs.per_feed(effects)

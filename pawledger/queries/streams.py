@@ -1,4 +1,8 @@
-"""The streams, each run over the files that have arrived; returns the table it leaves."""
+"""The streams, each run over the files that have arrived; returns the table it leaves.
+
+Given a ``store``, a stream goes on from where it stopped there. Given an ``interval``, such as
+``"5 minutes"``, it keeps looking for new files instead of ending.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,62 +16,78 @@ from pawledger.streaming import bursts, ingest, long_stays, summaries
 from pawledger.streaming.running import finish
 
 
-def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_pages(
+    spark: SparkSession, data_dir: str, store: Store | None = None, interval: str | None = None
+) -> DataFrame:
     """Land portal pages as they arrive; a newer good copy of a page replaces the older one."""
-    store = Store.scratch(spark)
-    finish(ingest.start_page_landing(store, stream_table(spark, data_dir, "feed_pages")))
+    store = store or Store.scratch(spark)
+    finish(ingest.start_page_landing(store, stream_table(spark, data_dir, "feed_pages"), interval))
     return ingest.landed_records(store)
 
 
-def stream_clean_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_intakes(
+    spark: SparkSession, data_dir: str, store: Store | None = None, interval: str | None = None
+) -> DataFrame:
     """Clean intakes as they arrive, with a quarantine for unusable times."""
-    store = Store.scratch(spark)
-    finish(*ingest.start_cleaning(store, INTAKES, stream_table(spark, data_dir, INTAKES.raw_table)))
+    store = store or Store.scratch(spark)
+    finish(*ingest.start_cleaning(store, INTAKES, stream_table(spark, data_dir, INTAKES.raw_table), interval))
     return spark.read.parquet(ingest.clean_folder(store, INTAKES))
 
 
-def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_changes(
+    spark: SparkSession, data_dir: str, store: Store | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the outcome feed current from changes that arrive twice or out of order."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     changes = stream_table(spark, data_dir, OUTCOMES.changes_table)
-    finish(ingest.start_change_merge(store, OUTCOMES, inputs.raw(spark, data_dir, OUTCOMES), changes))
-    return store.read(ingest.current_table(OUTCOMES))
+    finish(ingest.start_change_merge(store, OUTCOMES, inputs.raw(spark, data_dir, OUTCOMES), changes, interval))
+    return ingest.current_feed(store, OUTCOMES)
 
 
-def stream_monthly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_intake(
+    spark: SparkSession, data_dir: str, store: Store | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the intakes per month and species current, late records included."""
-    store = Store.scratch(spark)
-    finish(summaries.start_monthly_intake(store, _clean_stream(spark, data_dir, INTAKES)))
+    store = store or Store.scratch(spark)
+    finish(summaries.start_monthly_intake(store, _clean_stream(spark, data_dir, INTAKES), interval))
     return store.read(summaries.MONTHLY_INTAKE)
 
 
-def stream_live_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_rate_alerts(
+    spark: SparkSession, data_dir: str, store: Store | None = None, interval: str | None = None
+) -> DataFrame:
     """Watch the four-week live outcome rate of dogs and cats, and flag periods under 90%."""
-    store = Store.scratch(spark)
-    finish(summaries.start_live_rates(store, _clean_stream(spark, data_dir, OUTCOMES)))
+    store = store or Store.scratch(spark)
+    finish(summaries.start_live_rates(store, _clean_stream(spark, data_dir, OUTCOMES), interval))
     return store.read(summaries.LIVE_RATES)
 
 
-def stream_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stays(
+    spark: SparkSession, data_dir: str, store: Store | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep each animal's current stay up to date from both feeds."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     intakes, outcomes = _clean_stream(spark, data_dir, INTAKES), _clean_stream(spark, data_dir, OUTCOMES)
-    finish(summaries.start_stays(store, intakes, outcomes))
+    finish(summaries.start_stays(store, intakes, outcomes, interval))
     return store.read(summaries.STAYS)
 
 
-def stream_long_stay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_long_stay_alerts(
+    spark: SparkSession, data_dir: str, store: Store | None = None, interval: str | None = None
+) -> DataFrame:
     """Raise an alert for each intake without an outcome in 30 days; a late outcome withdraws it."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     events = event_log(_clean_stream(spark, data_dir, INTAKES), _clean_stream(spark, data_dir, OUTCOMES))
-    finish(long_stays.start_alerts(store, events))
+    finish(long_stays.start_alerts(store, events, interval))
     return store.read(long_stays.ALERTS)
 
 
-def stream_group_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_intakes(
+    spark: SparkSession, data_dir: str, store: Store | None = None, interval: str | None = None
+) -> DataFrame:
     """Detect litters and mass arrivals: three or more of a species from one place, in a burst."""
-    store = Store.scratch(spark)
-    finish(bursts.start_bursts(store, _clean_stream(spark, data_dir, INTAKES)))
+    store = store or Store.scratch(spark)
+    finish(bursts.start_bursts(store, _clean_stream(spark, data_dir, INTAKES), interval))
     return bursts.intake_groups(store)
 
 

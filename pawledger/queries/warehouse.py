@@ -7,9 +7,7 @@ from pawledger.jobs import loading, updating
 from pawledger.operators.relational import with_overall
 from pawledger.plans import warehouse
 from pawledger.plans.changes import FeedUpdate, tracked
-from pawledger.plans.cleaning import clean
-from pawledger.plans.stays import merge_stays
-from pawledger.plans.warehouse import BREEDS, CATEGORIES, FACT, MONTHLY_INTAKE, OUTCOME_SUMMARY, SPECIES
+from pawledger.plans.warehouse import BREEDS, CATEGORIES, MONTHLY_INTAKE, OUTCOME_SUMMARY, SPECIES
 from pawledger.queries import inputs
 from pawledger.session import concurrently, together
 from pawledger.sources.tables import read_feed, read_table
@@ -23,8 +21,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_animal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, a row per animal with a finished stay, which the reports read."""
-    intakes, outcomes = (clean(read_feed(spark, data_dir, feed), feed) for feed in FEEDS)
-    return loading.load_fact(Store.scratch(spark), merge_stays(intakes, outcomes))
+    return loading.load_fact(Store.scratch(spark), inputs.whole_stays(spark, data_dir))
 
 
 def agg_monthly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +79,7 @@ def upsert_fact_animal(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     _, intakes, outcomes = together(
         spark,
-        lambda: store.replace(FACT, inputs.fact(spark, data_dir)),
+        lambda: loading.load_fact(store, inputs.whole_stays(spark, data_dir)),
         lambda: _update(spark, data_dir, INTAKES),
         lambda: _update(spark, data_dir, OUTCOMES),
     )

@@ -14,9 +14,9 @@ from pawledger.functions.text import matches, substitute
 from pawledger.operators.columns import derive, derive_once
 
 # A quote is special only at the start of a field, and a carriage return only before a line feed.
-_BYTE_ORDER_MARK = r"(?:\A﻿)?+"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_BYTE_ORDER_MARK = r"(?:\A\ufeff)?+"
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]+|\r(?!\n))*+'
 _LINE_END = r"\r?\n"
 _RECORD = rf"\G{_BYTE_ORDER_MARK}(?:{_LINE_END})*+(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:{_LINE_END}|\z)"
 
@@ -39,8 +39,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     record = f"{_FIELD}(?:,{_FIELD}){{0,%1$s}}+"
     file_of_width = literal(rf"\A{_BYTE_ORDER_MARK}{record}(?:{_LINE_END}{record})*+\z")
     reason = f"""CASE
-        WHEN {matches("csv_text", _BLANK_FILE)} THEN 'no_header'
-        WHEN names IS NULL THEN 'unclosed_quote'
+        WHEN names IS NULL THEN IF({matches("csv_text", _BLANK_FILE)}, 'no_header', 'unclosed_quote')
         WHEN csv_text RLIKE format_string({file_of_width}, size(names) - 1) THEN NULL
         WHEN {matches("csv_text", _FILE_OF_ANY_WIDTH)} THEN 'too_many_fields'
         ELSE 'unclosed_quote'
@@ -65,6 +64,7 @@ def accepted_records(inspected: DataFrame) -> DataFrame:
 def _fields(line: str) -> str:
     """A record's fields without their quoting."""
     written = f"regexp_extract_all(',' || {line}, {literal(f',({_FIELD})')})"
-    opened = substitute("field", rf'\A"({_QUOTED_TEXT})"', "$1")
-    unquoted = f"""IF(startswith(field, '"'), replace({opened}, '""', '"'), field)"""
+    quoted_part = rf'\A"({_QUOTED_TEXT})"'
+    inside = f"""replace(regexp_extract(field, {literal(quoted_part)}), '""', '"')"""
+    unquoted = f"""IF(startswith(field, '"'), {inside} || {substitute("field", quoted_part, "")}, field)"""
     return f"""IF(contains({line}, '"'), transform({written}, field -> {unquoted}), split({line}, ','))"""

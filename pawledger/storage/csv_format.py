@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pawledger.storage.files import Files, OwnFolder
+from pawledger.storage.files import Files
 
 # A file with quoted line breaks cannot be split between tasks, so files are kept short.
 MAX_RECORDS_PER_FILE = 500_000
@@ -14,6 +14,7 @@ MAX_RECORDS_PER_FILE = 500_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
@@ -32,7 +33,7 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 def write_csv_file(frame: DataFrame, order: Sequence[Column], path: str) -> None:
     """Write one new, ordered CSV file. One task writes it, so this is for aggregated results."""
     files = Files(frame.sparkSession, path)
-    staging = OwnFolder(files, path.rpartition("/")[0], "_staging")
+    staging = files.new_folder(path.rpartition("/")[0], "_staging")
     try:
         ordered = frame.repartition(1).sortWithinPartitions(*order)
         ordered.write.options(**_DIALECT, maxRecordsPerFile=0).csv(staging.path)

@@ -2,9 +2,27 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class OwnPath:
+    """A file or folder that this run has made. The library can remove nothing else."""
+
+    def __init__(self, path: str, system: JavaObject, handle: JavaObject):
+        self.path = path
+        self.name = path.rpartition("/")[2]
+        self._system = system
+        self._handle = handle
+
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.mkdirs(self._handle)
+        self._system.deleteOnExit(self._handle)
+
+
 class Files:
     """The Hadoop file system that holds ``location``: HDFS, an object store or a mounted disk."""
 
@@ -36,8 +54,8 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Make a small new file, which appears whole or not at all."""
+    def write_text(self, path: str, text: str) -> OwnPath:
+        """Make a small new file, which appears whole or not at all. It is an error if it exists."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
@@ -45,6 +63,12 @@ class Files:
         finally:
             stream.close()
         self.rename(draft, path)
+        return OwnPath(path, self._system, self._path(path))
+
+    def new_folder(self, parent: str, prefix: str) -> OwnPath:
+        """A unique name in ``parent`` for a folder that is about to be written."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex[:16]}"
+        return OwnPath(path, self._system, self._path(path))
 
     def rename(self, source: str, target: str) -> None:
         """Rename a file, never over another one."""
@@ -52,20 +76,3 @@ class Files:
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
-
-
-class OwnFolder:
-    """A folder of a new, unique name. Only such folders are ever removed by this library."""
-
-    def __init__(self, files: Files, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
-        self.path = f"{parent}/{self.name}"
-        self._system = files._system
-        self._handle = files._path(self.path)
-
-    def remove(self) -> None:
-        self._system.delete(self._handle, True)
-
-    def remove_at_exit(self) -> None:
-        self._system.mkdirs(self._handle)
-        self._system.deleteOnExit(self._handle)

@@ -6,7 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.storage.files import Files, OwnFolder
+from pawledger.storage.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = OwnFolder(Files(spark, parent), parent, "pawledger")
+    folder = Files(spark, parent).new_folder(parent, "pawledger")
     folder.remove_at_exit()
     return folder.path
 

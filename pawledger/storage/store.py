@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from pawledger.functions.quoting import identifier
 from pawledger.operators.relational import join_null_safe, small_table, stack
 from pawledger.storage.csv_format import read_csv, write_csv
-from pawledger.storage.files import Files, OwnFolder
+from pawledger.storage.files import Files, OwnPath
 from pawledger.storage.scratch import scratch_path
 
 # With more patches than this, a merge folds them into one, or into the data if they have grown
@@ -44,7 +44,7 @@ class MissingDataset(LookupError):
 class Version:
     """One state of a dataset."""
 
-    number: int = 0
+    number: int
     schema: dict | None = None
     csv: bool = False
     data: str | None = None
@@ -54,7 +54,10 @@ class Version:
 
     @property
     def folders(self) -> list[str]:
-        return [self.data, *self.patches] if self.data else self.patches
+        return [self.data, *self.patches] if self.data else []
+
+    def next(self, **changes) -> "Version":
+        return replace(self, number=self.number + 1, **changes)
 
 
 class Store:
@@ -64,7 +67,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
-        self._last_used: dict[str, dict[OwnFolder, int]] = defaultdict(dict)
+        self._last_used: dict[str, dict[OwnPath, int]] = defaultdict(dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -72,12 +75,14 @@ class Store:
         return cls(spark, scratch_path(spark))
 
     def exists(self, name: str) -> bool:
-        return bool(self._version_files(name))
+        return self._last_number(name) > 0
+
+    def datasets(self) -> list[str]:
+        return [name for name in self.files.names(self.root) if self.exists(name)]
 
     def tables(self) -> list[str]:
         """The names of the datasets that ``read`` can read."""
-        present = filter(self.exists, self.files.names(self.root))
-        return [name for name in present if self._current(name).schema]
+        return [name for name in self.datasets() if self._current(name).schema]
 
     def folder(self, name: str) -> str:
         """The folder that the last ``replace`` or ``publish`` filled, for other tools to read."""
@@ -89,6 +94,10 @@ class Store:
         found = self.files.names(f"{self.root}/{name}")
         return [f"{self.root}/{name}/{folder}" for folder in found if folder not in in_use]
 
+    def last_batch(self, name: str) -> int | None:
+        """The ``batch_id`` that came with the last merge."""
+        return self._current(name).batch_id
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change the frame."""
         version = self._current(name)
@@ -96,17 +105,14 @@ class Store:
         if not version.patches:
             return data
         patched = self._read_patches(name, version)
-        current = patched.where("NOT __deleted").drop("__deleted")
-        if not version.data:
-            return current
         untouched = join_null_safe(data, patched.select(version.key), version.key, "anti")
-        return untouched.union(current)
+        return untouched.union(patched.where("NOT __deleted").drop("__deleted"))
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Make an empty table, unless there is one of that name."""
         if not self.exists(name):
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(name, Version(schema=struct.toNullable().jsonValue()))
+            self._commit(name, Version(1, struct.toNullable().jsonValue()))
 
     def replace(self, name: str, frame: DataFrame, csv: bool = False) -> DataFrame:
         """Replace a table, schema included, as Parquet or CSV. Returns it as stored."""
@@ -115,7 +121,7 @@ class Store:
             write_csv(frame, folder.path)
         else:
             frame.write.parquet(folder.path)
-        version = Version(schema=frame.schema.toNullable().jsonValue(), csv=csv, data=folder.name)
+        version = Version(self._last_number(name) + 1, frame.schema.toNullable().jsonValue(), csv, folder.name)
         self._commit(name, version, folder)
         return self._read_data(name, version)
 
@@ -124,46 +130,43 @@ class Store:
         """Yield a new folder to fill with files; they replace the dataset if the block succeeds."""
         folder = self._new_folder(name, "data")
         yield folder.path
-        self._commit(name, Version(data=folder.name), folder)
+        self._commit(name, Version(self._last_number(name) + 1, data=folder.name), folder)
 
     def merge(
-        self,
-        name: str,
-        changes: DataFrame,
-        key: Sequence[str],
-        delete_when: str = "false",
-        batch_id: int | None = None,
-    ) -> None:
+        self, name: str, changes: DataFrame, key: Sequence[str], delete_when: str = "false", batch_id: int | None = None
+    ) -> DataFrame:
         """Give every key in ``changes`` the rows it has there, less those that meet ``delete_when``.
 
         Null is a key like any other. Only the changes are written, so the cost does not depend on
-        the table's size. A stream passes its ``batch_id`` to have a repeated batch ignored.
+        the table's size. Returns the rows that were put in, as stored.
         """
-        version = self._current(name)
-        if batch_id is not None and batch_id == version.batch_id:
-            return
-        if version.patches and version.key != list(key):
-            raise ValueError(f"{name} is merged by {version.key}, not by {list(key)}")
-        columns = map(identifier, StructType.fromJson(version.schema).names)
-        folder = self._new_folder(name, "patch")
-        changes.selectExpr(*columns, f"({delete_when}) IS TRUE AS __deleted").write.parquet(folder.path)
-        patches = [*version.patches, folder.name]
-        version = replace(version, patches=patches, key=list(key), batch_id=batch_id)
+        before = self._current(name)
+        if before.patches and before.key != list(key):
+            raise ValueError(f"{name} is merged by {before.key}, not by {list(key)}")
+        schema = StructType.fromJson(before.schema)
+        rows = changes.selectExpr(*map(identifier, schema.names), f"({delete_when}) IS TRUE AS __deleted")
+        if before.data:
+            folder = self._new_folder(name, "patch")
+            version = before.next(patches=[*before.patches, folder.name], key=list(key), batch_id=batch_id)
+        else:
+            folder, rows = self._new_folder(name, "data"), rows.where("NOT __deleted")
+            version = before.next(data=folder.name, batch_id=batch_id)
+        rows.write.parquet(folder.path)
         self._commit(name, version, folder)
-        if len(patches) > MAX_PATCHES:
+        if len(version.patches) > MAX_PATCHES:
             self._compact(name, version)
+        return self.spark.read.schema(rows.schema).parquet(folder.path).where("NOT __deleted").drop("__deleted")
 
     def _compact(self, name: str, version: Version) -> None:
-        sizes = {part: self.files.size(f"{self.root}/{name}/{part}") for part in version.folders}
-        data_size = sizes.pop(version.data, 0)
-        if sum(sizes.values()) >= REWRITE_SHARE * data_size:
+        data_size, *patch_sizes = (self.files.size(f"{self.root}/{name}/{part}") for part in version.folders)
+        if sum(patch_sizes) >= REWRITE_SHARE * data_size:
             folder = self._new_folder(name, "data")
             self.read(name).write.parquet(folder.path)
-            self._commit(name, replace(version, csv=False, data=folder.name, patches=[]), folder)
+            self._commit(name, version.next(csv=False, data=folder.name, patches=[]), folder)
         else:
             folder = self._new_folder(name, "patch")
             self._read_patches(name, version).write.parquet(folder.path)
-            self._commit(name, replace(version, patches=[folder.name]), folder)
+            self._commit(name, version.next(patches=[folder.name]), folder)
 
     def _read_data(self, name: str, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -184,30 +187,30 @@ class Store:
         age = f"rank() OVER (PARTITION BY {', '.join(version.key)} ORDER BY __patch DESC)"
         return numbered.selectExpr("*", f"{age} AS __age").where("__age = 1").drop("__patch", "__age")
 
-    def _new_folder(self, name: str, kind: str) -> OwnFolder:
-        return OwnFolder(self.files, f"{self.root}/{name}", kind)
+    def _new_folder(self, name: str, kind: str) -> OwnPath:
+        return self.files.new_folder(f"{self.root}/{name}", kind)
 
-    def _version_files(self, name: str) -> list[str]:
+    def _version_file(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/_versions/{number:08d}.json"
+
+    def _last_number(self, name: str) -> int:
         found = self.files.names(f"{self.root}/{name}/_versions")
-        return [file for file in found if file.endswith(".json")]
+        return max((int(file.removesuffix(".json")) for file in found if file.endswith(".json")), default=0)
 
     def _current(self, name: str) -> Version:
-        found = self._version_files(name)
-        if not found:
+        number = self._last_number(name)
+        if not number:
             raise MissingDataset(f"there is no dataset {name} in {self.root}")
-        return Version(**json.loads(self.files.read_text(f"{self.root}/{name}/_versions/{found[-1]}")))
-
-    def _commit(self, name: str, version: Version, written: OwnFolder | None = None) -> None:
-        number = self._current(name).number + 1 if self.exists(name) else 1
-        text = json.dumps(asdict(replace(version, number=number)))
-        self.files.write_text(f"{self.root}/{name}/_versions/{number:08d}.json", text)
+        return Version(**json.loads(self.files.read_text(self._version_file(name, number))))
 
+    def _commit(self, name: str, version: Version, written: OwnPath | None = None) -> None:
+        """Show a version, which fails if another writer took its number, and tidy up after older ones."""
+        file = self.files.write_text(self._version_file(name, version.number), json.dumps(asdict(version)))
         last_used = self._last_used[name]
-        if written:
-            last_used[written] = number
-        for folder in list(last_used):
-            if folder.name in version.folders:
-                last_used[folder] = number
-            elif number - last_used[folder] > GRACE_VERSIONS:
-                folder.remove()
-                del last_used[folder]
+        last_used.update({own: version.number for own in (file, written) if own})
+        for own in list(last_used):
+            if own.name in version.folders:
+                last_used[own] = version.number
+            elif version.number - last_used[own] > GRACE_VERSIONS:
+                own.remove()
+                del last_used[own]

@@ -11,7 +11,7 @@ from pawledger.operators.columns import derive
 from pawledger.operators.relational import stack, summarize
 from pawledger.plans.trends import with_place
 from pawledger.storage.store import Store
-from pawledger.streaming.running import start
+from pawledger.streaming.running import cached, once_per_batch, start
 
 BURSTS = "intake_bursts"
 
@@ -36,13 +36,14 @@ def start_bursts(
             last_intake="max(intake_datetime)",
             intake_count="count(*)",
         )
-        known = store.read(BURSTS).join(batch.select(_SOURCE).distinct(), _SOURCE, "semi")
-        changes = _unite(stack([derive(known, stored="true"), derive(slots, stored="false")]), gap)
-        store.merge(BURSTS, changes, [*_SOURCE, "first_intake"], delete_when="absorbed", batch_id=batch_id)
+        with cached(slots):
+            known = store.read(BURSTS).join(slots.select(_SOURCE).distinct(), _SOURCE, "semi")
+            changes = _unite(stack([derive(known, stored="true"), derive(slots, stored="false")]), gap)
+            store.merge(BURSTS, changes, [*_SOURCE, "first_intake"], delete_when="absorbed", batch_id=batch_id)
 
     store.create(BURSTS, _SCHEMA)
     located = with_place(intakes).where("animal_type IS NOT NULL").select(*_SOURCE, "intake_datetime")
-    return start(located.writeStream.foreachBatch(update), store, BURSTS, interval)
+    return start(located.writeStream.foreachBatch(once_per_batch(store, BURSTS, update)), store, BURSTS, interval)
 
 
 def intake_groups(store: Store, min_intakes: int = 3) -> DataFrame:

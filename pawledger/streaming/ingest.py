@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pawledger.feeds import RECORD_COLUMNS, Feed
+from pawledger.operators.columns import derive
 from pawledger.operators.relational import latest_per_key, stack, summarize
-from pawledger.plans.changes import CHANGE_ORDER
+from pawledger.plans.changes import CHANGE_ORDER, surviving, tracked
 from pawledger.plans.cleaning import clean, rejected_records
 from pawledger.plans.paging import responses_of
 from pawledger.session import together
 from pawledger.sources.pages import PAGE_KEY, RECENCY, explode_records, with_records
 from pawledger.sources.records import as_columns
 from pawledger.storage.store import Store
-from pawledger.streaming.running import cached, start
+from pawledger.streaming.running import cached, once_per_batch, start
 
 PAGE_RECORDS = "page_records"
 FAILED_RESPONSES = "failed_responses"
@@ -79,20 +80,31 @@ def current_table(feed: Feed) -> str:
 def start_change_merge(
     store: Store, feed: Feed, raw: DataFrame, changes: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``current_table``, which begins as ``raw``, up to date from a stream of changes.
+    """Keep ``current_table``, a tracked feed that begins as ``raw``, up to date from a change stream.
 
-    The stream's state has every change id, to count a repeated delivery once, and each changed
-    row's newest change, so that an older one neither overwrites nor revives it.
+    A log of the changes seen, each with the batch that first brought it, makes a repeated delivery
+    count once. Unlike ``dropDuplicates`` on a stream, it sheds copies before they are shuffled.
     """
-    table = current_table(feed)
+    table, log = current_table(feed), f"{feed.name}_change_log"
     if not store.exists(table):
-        untouched = "cast(NULL AS timestamp_ntz) AS changed_at", "0L AS change_count"
-        store.replace(table, raw.selectExpr("source_seq", *untouched, *feed.columns))
-
+        store.replace(table, derive(tracked(raw), change_count="0L"))
+    store.create(log, derive(changes, batch_id="0L").schema)
     newest = f"max(struct({', '.join([*CHANGE_ORDER, 'is_deleted', *feed.columns])}))"
-    rows = summarize(changes.dropDuplicates(["change_id"]), ["source_seq"], newest=newest, change_count="count(*)")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(table, batch.select("*", "newest.*"), ["source_seq"], delete_when="is_deleted")
+        delivered = derive(latest_per_key(batch, ["change_id"], ["changed_at"]), batch_id=f"{batch_id}L")
+        seen = store.read(log).where(f"batch_id != {batch_id}")
+        new = store.merge(log, delivered.join(seen, "change_id", "anti"), ["change_id"])
+
+        changed_before = store.read(table).where("change_count > 0")
+        touched = changed_before.join(new.select("source_seq").distinct(), "source_seq", "semi")
+        versions = stack([touched, derive(new, change_count="1L")])
+        rows = summarize(versions, ["source_seq"], newest=newest, change_count="sum(change_count)")
+        store.merge(table, rows.select("*", "newest.*"), ["source_seq"], batch_id=batch_id)
+
+    return start(changes.writeStream.foreachBatch(once_per_batch(store, table, merge)), store, table, interval)
+
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(merge), store, table, interval, large_state=True)
+def current_feed(store: Store, feed: Feed) -> DataFrame:
+    """The feed as ``start_change_merge`` has left it, with each row's last change and their number."""
+    return surviving(store.read(current_table(feed))).select("source_seq", "changed_at", "change_count", *feed.columns)

@@ -1,8 +1,9 @@
 """Alerts for intakes that see no outcome in time, judged by the feeds' own latest event.
 
 Time is cut into slots as long as the limit. An intake's deadline falls in the slot after its own,
-so only the animal's last outcome in the one and first outcome in the other matter. That makes the
-search two equi-joins with one partner each, however many events an id has.
+so only the animal's last outcome in the one and first outcome in the other matter. A table keeps
+these two per animal and slot, which makes the search an equi-join with one partner, however many
+events an id has.
 """
 
 from functools import partial
@@ -17,7 +18,7 @@ from pawledger.storage.store import Store
 from pawledger.streaming.running import cached, start
 
 ALERTS = "long_stay_alerts"
-NOT_YET_DUE = "long_stay_watchlist"
+WATCHLIST = "long_stay_watchlist"
 OUTCOME_SLOTS = "long_stay_outcome_slots"
 CLOCK = "long_stay_clock"
 
@@ -30,8 +31,8 @@ _SLOT_KEY = ["animal_id", "slot"]
 def start_alerts(store: Store, events: DataFrame, interval: str | None = None, days: int = 30) -> StreamingQuery:
     """Keep ``ALERTS`` from a stream of events. An outcome that arrives late withdraws its alert."""
     store.create(ALERTS, _ALERT_SCHEMA)
-    store.create(NOT_YET_DUE, _ALERT_SCHEMA)
-    store.create(OUTCOME_SLOTS, "animal_id string, slot bigint, first_left timestamp_ntz, last_left timestamp_ntz")
+    store.create(WATCHLIST, _ALERT_SCHEMA)
+    store.create(OUTCOME_SLOTS, "animal_id string, slot bigint, last_here timestamp_ntz, first_next timestamp_ntz")
     store.create(CLOCK, "event_time timestamp_ntz")
     needed = events.select("animal_id", "source_seq", "animal_type", "event_time", "is_outcome")
     return start(needed.writeStream.foreachBatch(partial(_update, store, days)), store, ALERTS, interval)
@@ -41,14 +42,14 @@ def _update(store: Store, days: int, batch: DataFrame, batch_id: int) -> None:
     """Every step can be repeated, and the watchlist lets go of an intake only at the end."""
     with cached(batch):
         times = store.read(CLOCK).union(batch.select("event_time"))
-        together(
+        _, touched = together(
             store.spark,
             lambda: store.replace(CLOCK, summarize(times, [], event_time="max(event_time)")),
             lambda: store.merge(OUTCOME_SLOTS, _touched_slots(store, days, batch), _SLOT_KEY),
         )
-        with cached(_reconsider(store, days, batch).where("alerted OR NOT cleared")) as watched:
-            store.merge(ALERTS, watched.where("IF(alerted, cleared, overdue)"), ["intake_seq"], delete_when="cleared")
-            store.replace(NOT_YET_DUE, watched.where("NOT overdue").drop("alerted", "cleared", "overdue"))
+        verdicts = store.replace("long_stay_verdicts", _reconsider(store, days, batch, touched))
+    store.merge(ALERTS, verdicts.where("IF(alerted, cleared, overdue)"), ["intake_seq"], delete_when="cleared")
+    store.replace(WATCHLIST, verdicts.where("NOT overdue").drop("alerted", "cleared", "overdue"))
 
 
 def _slot(time: str, days: int) -> str:
@@ -56,15 +57,17 @@ def _slot(time: str, days: int) -> str:
 
 
 def _touched_slots(store: Store, days: int, batch: DataFrame) -> DataFrame:
-    new = batch.where("is_outcome AND animal_id IS NOT NULL").selectExpr(
-        "animal_id", f"{_slot('event_time', days)} AS slot", "event_time AS first_left", "event_time AS last_left"
+    outcomes = derive(batch.where("is_outcome AND animal_id IS NOT NULL"), own=_slot("event_time", days))
+    new = outcomes.selectExpr(
+        "animal_id", "stack(2, own, event_time, NULL, own - 1, NULL, event_time) AS (slot, last_here, first_next)"
     )
     known = store.read(OUTCOME_SLOTS).join(new.select(_SLOT_KEY).distinct(), _SLOT_KEY, "semi")
-    return summarize(stack([known, new]), _SLOT_KEY, first_left="min(first_left)", last_left="max(last_left)")
+    return summarize(stack([known, new]), _SLOT_KEY, last_here="max(last_here)", first_next="min(first_next)")
 
 
-def _reconsider(store: Store, days: int, batch: DataFrame) -> DataFrame:
-    """The intakes whose standing the batch may change, with ``alerted``, ``cleared`` and ``overdue``."""
+def _reconsider(store: Store, days: int, batch: DataFrame, touched: DataFrame) -> DataFrame:
+    """The new, watched and touched intakes that are ``alerted`` or not ``cleared``, and if ``overdue``."""
+    slot = _slot("intake_datetime", days)
     arrived = batch.where("NOT is_outcome AND animal_id IS NOT NULL").selectExpr(
         "source_seq AS intake_seq",
         "animal_id",
@@ -72,18 +75,14 @@ def _reconsider(store: Store, days: int, batch: DataFrame) -> DataFrame:
         "event_time AS intake_datetime",
         f"event_time + INTERVAL {days} DAYS AS due_at",
     )
-    waiting = store.read(NOT_YET_DUE).join(arrived, "intake_seq", "anti")
-    leavers = batch.where("is_outcome").select("animal_id").distinct()
-    alerted = derive(store.read(ALERTS).join(leavers, "animal_id", "semi"), alerted="true")
-
-    slots = store.read(OUTCOME_SLOTS)
-    watched = (
-        derive(stack([waiting, arrived, alerted]), slot=_slot("intake_datetime", days))
-        .join(slots.drop("first_left"), _SLOT_KEY, "left")
-        .join(slots.selectExpr("animal_id", "slot - 1 AS slot", "first_left"), _SLOT_KEY, "left")
+    watched = derive(stack([store.read(WATCHLIST).join(arrived, "intake_seq", "anti"), arrived]), slot=slot)
+    alerted = derive(store.read(ALERTS), slot=slot, alerted="true").join(touched, _SLOT_KEY, "semi")
+
+    intakes = stack([watched, alerted]).join(store.read(OUTCOME_SLOTS), _SLOT_KEY, "left")
+    verdicts = with_overall(intakes, store.read(CLOCK), clock="max(event_time)").selectExpr(
+        *arrived.columns,
+        "alerted",
+        "(last_here >= intake_datetime OR first_next <= due_at) IS TRUE AS cleared",
+        "due_at < clock AS overdue",
     )
-    return derive(
-        with_overall(watched, store.read(CLOCK), clock="max(event_time)"),
-        cleared="(last_left >= intake_datetime OR first_left <= due_at) IS TRUE",
-        overdue="due_at < clock",
-    ).drop("slot", "first_left", "last_left", "clock")
+    return verdicts.where("alerted OR NOT cleared")

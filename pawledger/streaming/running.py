@@ -1,6 +1,7 @@
 """Starting streams so that they can be resumed, and waiting for them."""
 
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ LARGE_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def start(
@@ -25,15 +29,27 @@ def start(
     writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
+    # A stream copies the session's settings when it starts, so they are changed only that long.
     settings = store.spark.conf
-    borrowed = [key for key in LARGE_STATE_SETTINGS if large_state and settings.get(key, None) is None]
-    for key in borrowed:
-        settings.set(key, LARGE_STATE_SETTINGS[key])
-    try:
-        return writer.start()
-    finally:
+    with _STARTING:
+        borrowed = [key for key in LARGE_STATE_SETTINGS if large_state and settings.get(key, None) is None]
         for key in borrowed:
-            settings.unset(key)
+            settings.set(key, LARGE_STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in borrowed:
+                settings.unset(key)
+
+
+def once_per_batch(store: Store, table: str, handle: BatchHandler) -> BatchHandler:
+    """Skip a batch that Spark repeats after a stop, if ``handle`` had merged it into ``table``."""
+
+    def handle_if_new(batch: DataFrame, batch_id: int) -> None:
+        if store.last_batch(table) != batch_id:
+            handle(batch, batch_id)
+
+    return handle_if_new
 
 
 def finish(*streams: StreamingQuery) -> None:

@@ -18,14 +18,17 @@ VALUES = {
     "monthyear": (["2019-05"], ["May"]),
     "found_location": (
         ["Fenby (ZQ)", "1 Elm St in Fenby (ZQ)"],
-        ["FENBY  (ZQ) ", 'a "b", c\\', "two\nlines", "two\r\nlines", "ends in\r", '"', "#1", "x" * 20_000],
+        ["FENBY\u00a0 (ZQ) ", 'a "b", c\\', "two\nlines", "two\r\nlines", "ends in\r", '"', "#1", "x" * 20_000],
     ),
     "intake_type": (["Found Stray", "found STRAY", "Owner Handover"], ["\tWild-rescue", "NONE"]),
-    "intake_condition": (["Healthy", "Injured"], ["sick "]),
-    "animal_type": (["Dog", "Dog", "dog", "Cat"], [" CAT ", "Bird", "n/A", 'Odd, "One"']),
+    "intake_condition": (["Healthy", "Injured"], ["sick\u2003"]),
+    "animal_type": (["Dog", "Dog", "dog", "Cat"], [" CAT\u00a0", "Bird", "n/A", 'Odd, "One"']),
     "sex_upon_intake": (["Intact Male", "Spayed Female"], ["Unknown", "intact\tfemale", "Male", "a b c", "None NA"]),
     "sex_upon_outcome": (["Neutered Male", "Spayed Female"], ["UNKNOWN", "SPAYED  FEMALE", "null Male"]),
-    "age_upon_intake": (["2 years", "3 Months", "9 years"], ["-1 days", "1.5 weeks old", ".25 year", "2 yrs", "1e3 days"]),
+    "age_upon_intake": (
+        ["2 years", "3 Months", "9 years"],
+        ["-1 days", "1.5 weeks old", ".25 year", "2 yrs", "1e3 days"],
+    ),
     "age_upon_outcome": (["2 years"], ["adult"]),
     "breed": (["Fen Hound Mix", "Fen Hound", "Softcoat/Lop"], ["/Fen", "Fen Mixed", "fen hound", "Fen Hond", "NA/Lop"]),
     "color": (["Soot", "Oat"], [" Soot"]),
@@ -35,7 +38,7 @@ VALUES = {
 }
 BLANKS = [None, "", " ", "NULL", "n/a", "\t"]
 BAD_TIMES = ["junk", "2019-02-30", "18:20:00", "0219-05-08", "5/8/9999", "2019-05-08T24:00", *BLANKS]
-TIME_FORMATS = ["%Y-%m-%dT%H:%M:%S.000", "%Y-%m-%d %H:%MZ", "%m/%d/%Y %I:%M:%S %p", " %Y-%m-%dt%H:%M:%S+00:00 "]
+TIME_FORMATS = ["%Y-%m-%dT%H:%M:%S.000", "%Y-%m-%d %H:%MZ", "%m/%d/%Y %I:%M:%S %p", " %Y-%m-%dt%H:%M:%S+00:00\u00a0"]
 
 # On the second of these days the test session's zone has no midnight.
 BUSY_DAYS = [datetime(2017, 12, 31), datetime(2019, 3, 10), datetime(2023, 12, 1), datetime(2025, 1, 6)]
@@ -50,14 +53,16 @@ def odd_record(chance, feed):
     ids = [[PLACEHOLDER_ID], [f"A{chance.randrange(900):010d}"], [*BLANKS, "a0000000001", " A0000000001"]]
     record["animal_id"] = chance.choice(chance.choices(ids, [3, 12, 1])[0])
     moment = chance.choice(BUSY_DAYS) + sum(chance.choices(STEPS, k=chance.randrange(4)), timedelta())
-    record["datetime"] = chance.choice(BAD_TIMES) if chance.random() < 0.05 else moment.strftime(chance.choice(TIME_FORMATS))
+    is_bad = chance.random() < 0.05
+    record["datetime"] = chance.choice(BAD_TIMES) if is_bad else moment.strftime(chance.choice(TIME_FORMATS))
     return record
 
 
 def odd_feed(chance, feed, size=1800):
     copied = odd_record(chance, feed) | {"animal_id": PLACEHOLDER_ID, "datetime": "2019-03-10"}
     numbers = chance.sample(range(-5, 2 * size), size)
-    return [(copied if chance.random() < 1 / 6 else odd_record(chance, feed)) | {"source_seq": n << 31} for n in numbers]
+    records = [copied if chance.random() < 1 / 6 else odd_record(chance, feed) for _ in numbers]
+    return [record | {"source_seq": number << 31} for number, record in zip(numbers, records)]
 
 
 def odd_changes(chance, feed):
@@ -79,7 +84,7 @@ def odd_changes(chance, feed):
 def odd_page(chance, feed, size):
     extras = [{}, {}, {"weight.kg": 2.5, "ward": {"pens": [1]}}, {"Name": "x", "feed": "y", "": "z"}, {"color": 7}]
     records = [odd_record(chance, feed) | chance.choice(extras) for _ in range(size)]
-    sent = [{key: value for key, value in record.items() if value is not None or chance.random() < 0.3} for record in records]
+    sent = [{k: v for k, v in record.items() if v is not None or chance.random() < 0.3} for record in records]
     return json.dumps(sent, ensure_ascii=chance.random() < 0.5)
 
 
@@ -110,7 +115,7 @@ def odd_file(chance, feed):
     text = io.StringIO()
     line_end = chance.choice(["\n", "\r\n"])
     writer = csv.writer(text, lineterminator=line_end, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    text.write(chance.choice(["", "", "﻿", line_end]))
+    text.write(chance.choice(["", "", "\ufeff", line_end]))
     writer.writerow(header)
     for _ in range(chance.randrange(25)):
         record = odd_record(chance, feed)
@@ -122,7 +127,7 @@ def odd_file(chance, feed):
 def write_odd_tables(folder, seed=7):
     chance = random.Random(seed)
     files = [(feed.name, odd_file(chance, feed)) for feed in FEEDS for _ in range(40)]
-    files += [("intakes", ""), ("intakes", "﻿\r\n"), ("NULL", odd_file(chance, FEEDS[0]))]
+    files += [("intakes", ""), ("intakes", "\ufeff\r\n"), ("NULL", odd_file(chance, FEEDS[0]))]
     breeds = {3: "Fen Hound", 40: "Fen Hound", 41: "Gone", 2**40: "fen HOUND"}
     tables = {
         **{feed.raw_table: odd_feed(chance, feed) for feed in FEEDS},

@@ -15,8 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pawledger.operators.relational import small_table
+from pawledger.plans import warehouse
 from pawledger.sources.tables import SCHEMAS
-from pawledger.storage.files import Files
+from pawledger.storage.store import Store
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -112,29 +113,73 @@ def physical_plan(frame):
 
 @contextmanager
 def settings(spark, values):
+    earlier = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-class Stopped(BaseException):
-    """Stands for the application being killed, so no job may catch it."""
+def stop_before_commit(dataset):
+    """Expect the block to break off when it has written rows of ``dataset`` but not yet shown them."""
+    return _stop_at_commit(dataset, commit=False)
 
 
-@contextmanager
-def stop_before_commit(dataset, error=Stopped):
-    """Expect the block to end just before it makes a new version of ``dataset`` visible."""
-    write_text = Files.write_text
+def stop_after_commit(dataset):
+    """Expect the block to break off right after it has made new rows of ``dataset`` visible."""
+    return _stop_at_commit(dataset, commit=True)
 
-    def stopping(files, path, text):
-        if f"/{dataset}/_versions/" in path and '"data": null, "patches": []' not in text:
-            raise error(f"stopped before {dataset}")
-        write_text(files, path, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(BaseException, match="stopped before"):
-        patch.setattr(Files, "write_text", stopping)
+@contextmanager
+def _stop_at_commit(dataset, commit):
+    real_commit = Store._commit
+
+    def stopping(store, name, version, written=None):
+        stops = name == dataset and written
+        if commit or not stops:
+            real_commit(store, name, version, written)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Store, "_commit", stopping)
         yield
+
+
+def fact_of(spark, stays):
+    """A fact of adopted stray dogs, each differing from that as its dictionary says."""
+    usual = {
+        "animal_type": "Dog",
+        "primary_breed": "Fen Hound",
+        "has_name": 1,
+        "age_group": "1-3 years",
+        "age_days_intake": 365.0,
+        "intake_type": "Found Stray",
+        "intake_year": 2020,
+        "outcome_year": 2020,
+        "outcome_category": "Adoption",
+        "is_live_outcome": 1,
+        "length_of_stay_days": 1,
+    }
+    filled = [usual | {"animal_id": f"A{number}"} | stay for number, stay in enumerate(stays)]
+    values = [[stay.get(column) for column in warehouse.FACT_COLUMNS] for stay in filled]
+    return small_table(spark, values, warehouse.SCHEMAS[warehouse.FACT])
+
+
+def groups_by_search(nodes, linked):
+    """Connected groups the slow way, by asking ``linked`` about every pair."""
+    left, groups = set(nodes), []
+    while left:
+        group = [left.pop()]
+        for member in group:
+            found = {node for node in left if linked(member, node)}
+            left -= found
+            group.extend(found)
+        groups.append(group)
+    return groups
