@@ -1,18 +1,21 @@
 """Recovering the stays of animals that have no id, or only the placeholder.
 
-Events that look alike are put in one sequence and paired like brackets: an outcome closes the
-latest intake that is still open. That pairs a whole litter without listing its pairs, and an intake
-whose outcome was never recorded stays open without shifting the others. Each event joins a few
-sequences, by its looks alone and by its looks and time of birth. The proposed pairs are checked
-against name, age and time, and each event goes to the best pair that is left for it.
+Events that look alike are put in one queue and paired like brackets: an outcome closes the latest
+intake that is still open. That pairs a whole litter without listing its pairs, and an intake whose
+outcome was never recorded stays open without shifting the others. Each event joins a few queues, by
+its looks and its time of birth. The proposed pairs are checked against name, age and time, and made
+one-to-one. What is left gets a second try, in which one of the looks may differ.
 """
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 
 from pawledger.feeds import PLACEHOLDER_ID
 from pawledger.functions.animals import DAYS_PER_UNIT, age_unit_days
 from pawledger.functions.text import squeeze, strip_column
-from pawledger.operators.columns import derive, with_time
+from pawledger.operators.columns import code_break, derive, with_time
 from pawledger.operators.relational import latest_per_key, stack
 from pawledger.operators.sequences import Sequences
 from pawledger.plans.linkage import plain_name
@@ -22,6 +25,8 @@ from pawledger.storage.scratch import materialize
 
 UNREGISTERED = f"animal_id IS NULL OR upper({strip_column('animal_id')}) IN ('', '{PLACEHOLDER_ID}')"
 
+LOOKS = ("animal_type", "breed", "color", "sex")
+
 
 def match_visits(intakes: DataFrame, outcomes: DataFrame, max_days: int = 365) -> DataFrame:
     """Every unregistered clean intake, with the outcome that most likely ended it, if any.
@@ -30,7 +35,13 @@ def match_visits(intakes: DataFrame, outcomes: DataFrame, max_days: int = 365) -
     the age at intake, ``looks`` where one of the two is unknown, and null without a match.
     """
     events = materialize(_unregistered_events(intakes, outcomes))
-    matches = _one_to_one(_plausible(_bracket_pairs(events), max_days))
+    alike = materialize(_one_to_one(_plausible(_bracket_pairs(_queued(events, [LOOKS])), max_days)))
+
+    taken = alike.selectExpr("stack(2, intake_seq, false, outcome_seq, true) AS (source_seq, is_outcome)")
+    left = materialize(events.where("born_by IS NOT NULL").join(taken, ["source_seq", "is_outcome"], "anti"))
+    similar = _plausible(_bracket_pairs(_queued(left, list(combinations(LOOKS, len(LOOKS) - 1)))), max_days)
+    matches = alike.union(_one_to_one(similar.where("birth_fits")))
+
     arrivals = events.where("NOT is_outcome").selectExpr(
         "source_seq AS intake_seq", "animal_type", "primary_breed", "event_time AS intake_datetime"
     )
@@ -46,52 +57,48 @@ def match_visits(intakes: DataFrame, outcomes: DataFrame, max_days: int = 365) -
 
 def _unregistered_events(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Events with their ``looks``, and the days from ``born_from`` to ``born_by`` for the birth."""
-
-    def shared(sex: str) -> list[str]:
-        looks = ", ".join(f"coalesce(lower({squeeze(field)}), '')" for field in ("animal_type", "breed", "color", sex))
-        called = f"nullif({plain_name('name')}, '') AS called"
-        return ["source_seq", "animal_type", "primary_breed", called, f"concat_ws('\\n', {looks}) AS looks"]
+    looks = ", ".join(f"xxhash64(lower({strip_column(field)})) AS {field}" for field in LOOKS)
+    called = f"nullif({plain_name('name')}, '')"
+    shared = "source_seq", "animal_type", "primary_breed", f"{called} AS called", f"struct({looks}) AS looks"
 
     # An age is given in whole units, so the animal may be up to one unit older.
-    aged = derive(
-        intakes.where(UNREGISTERED), age=squeeze("age_upon_intake"), born_by="unix_date(intake_date) - age_days_intake"
-    )
-    arrivals = aged.selectExpr(
-        *shared("sex"),
-        "intake_datetime AS event_time",
-        "false AS is_outcome",
-        f"born_by - {age_unit_days('age')} + 1 AS born_from",
-        "born_by",
-        f"{age_unit_days('age')} AS age_unit",
-    )
-    departures = with_time(outcomes.where(UNREGISTERED), "date_of_birth", "born").selectExpr(
-        *shared("sex_outcome"),
-        "outcome_datetime AS event_time",
-        "true AS is_outcome",
-        "unix_date(date(born)) AS born_from",
-        "unix_date(date(born)) AS born_by",
-        "outcome_category",
-    )
-    return stack([arrivals, departures])
-
-
-def _bracket_pairs(events: DataFrame) -> DataFrame:
-    """Intakes, each with the ``closer`` that pairs with it in one of its sequences."""
+    aged = derive(code_break(intakes.where(UNREGISTERED)), age=squeeze("age_upon_intake"))
+    arrivals = derive(aged, age_unit=age_unit_days("age"), born_by="unix_date(intake_date) - age_days_intake")
+    departures = with_time(outcomes.where(UNREGISTERED), "date_of_birth", "born")
+    departures = derive(departures, sex="sex_outcome", born_by="unix_date(date(born))")
+    return stack(
+        [
+            arrivals.selectExpr(*shared, "intake_datetime AS event_time", "false AS is_outcome", "born_by", "age_unit"),
+            departures.selectExpr(
+                *shared, "outcome_datetime AS event_time", "true AS is_outcome", "born_by", "outcome_category"
+            ),
+        ]
+    ).selectExpr("*", "born_by - age_unit + 1 AS born_from")
+
+
+def _queued(events: DataFrame, descriptions: Sequence[Sequence[str]]) -> DataFrame:
+    """Each event once per ``queue``: one for each description, alone and with the time of birth."""
 
     # Births are binned by the unit of the age. An intake's span touches at most two bins.
     def birth_bin(day: str, unit: str | int) -> str:
-        return f"xxhash64(looks, {unit}, floor({day} / {unit}))"
+        return f"xxhash64({unit}, floor({day} / {unit}))"
 
     of_outcome = ", ".join(birth_bin("born_by", unit) for unit in DAYS_PER_UNIT.values())
     of_intake = ", ".join(birth_bin(day, "age_unit") for day in ("born_from", "born_by"))
     bins = f"IF(born_by IS NULL, array(), IF(is_outcome, array({of_outcome}), array({of_intake})))"
-    queued = events.selectExpr("*", f"explode(array_union(array(xxhash64(looks)), {bins})) AS queue")
+    queues = (f"xxhash64(birth, {', '.join(f'looks.{field}' for field in fields)})" for fields in descriptions)
+    binned = events.selectExpr("*", f"explode(array_union(array(0L), {bins})) AS birth")
+    queued = binned.selectExpr("*", f"explode(array_distinct(array({', '.join(queues)}))) AS queue")
+    return queued.drop("animal_type", "primary_breed", "looks", "birth")
+
 
+def _bracket_pairs(queued: DataFrame) -> DataFrame:
+    """Intakes, each with the ``closer`` that is next in its queue at the same depth of nesting."""
     nested = Sequences(queued, ["queue"], EVENT_ORDER).scan(totals={"depth": "IF(is_outcome, -1, 1)"})
-    nested = materialize(derive(nested.drop("animal_type", "primary_breed"), depth="depth + int(is_outcome)"))
-    closer = "struct(is_outcome, source_seq, event_time, outcome_category, looks, called, born_by)"
+    nested = materialize(nested.selectExpr(*queued.columns, "depth + int(is_outcome) AS depth"))
+    closer = "struct(is_outcome, source_seq, event_time, outcome_category, called, born_by)"
     paired = Sequences(nested, ["queue", "depth"], EVENT_ORDER).scan(after={"closer": closer})
-    return paired.where("NOT is_outcome AND closer.is_outcome AND closer.looks = looks")
+    return paired.where("NOT is_outcome AND closer.is_outcome")
 
 
 def _plausible(pairs: DataFrame, max_days: int) -> DataFrame:

@@ -1,45 +1,46 @@
 """Starting streams so that they can be resumed, and waiting for them."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pawledger.session import changed_settings
 from pawledger.storage.store import Store
 
-# Without a watermark, state grows with the animals seen, so it belongs on disk and not the heap.
-# These apply only where the session has made no choice of its own.
-LARGE_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+
+# Every shuffle partition has a state store to commit, which a few thousand rows do not repay.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 _STARTING = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep growing state off the heap, where the session has made no choice itself."""
+    return {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) in (None, value)}
+
+
 def start(
-    writer: DataStreamWriter, store: Store, name: str, interval: str | None, large_state: bool = False
+    writer: DataStreamWriter, store: Store, name: str, interval: str | None, settings: Mapping[str, str] | None = None
 ) -> StreamingQuery:
-    """Start a stream with its checkpoint in the store, next to the tables that it maintains."""
+    """Start a stream with its checkpoint in the store, next to the tables that it maintains.
+
+    A stream copies the session when it starts, so ``settings`` are in force only for that moment.
+    """
     writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-    # A stream copies the session's settings when it starts, so they are changed only that long.
-    settings = store.spark.conf
-    with _STARTING:
-        borrowed = [key for key in LARGE_STATE_SETTINGS if large_state and settings.get(key, None) is None]
-        for key in borrowed:
-            settings.set(key, LARGE_STATE_SETTINGS[key])
-        try:
-            return writer.start()
-        finally:
-            for key in borrowed:
-                settings.unset(key)
+    with _STARTING, changed_settings(store.spark, settings or {}):
+        return writer.start()
 
 
 def once_per_batch(store: Store, table: str, handle: BatchHandler) -> BatchHandler:

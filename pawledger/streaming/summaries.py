@@ -12,7 +12,7 @@ from pawledger.plans.reports import PETS
 from pawledger.plans.stays import LENGTH_OF_STAY
 from pawledger.plans.warehouse import monthly_intake
 from pawledger.storage.store import Store
-from pawledger.streaming.running import start
+from pawledger.streaming.running import SMALL_STATE, large_state, start
 
 MONTHLY_INTAKE = "monthly_intake_current"
 LIVE_RATES = "live_rate_periods"
@@ -72,7 +72,8 @@ def start_stays(store: Store, intakes: DataFrame, outcomes: DataFrame, interval:
         store.merge(STAYS, batch, ["animal_id"], delete_when="length_of_stay_days IS NULL OR length_of_stay_days < 0")
 
     store.create(STAYS, stays.schema)
-    return start(stays.writeStream.outputMode("update").foreachBatch(merge), store, STAYS, interval, large_state=True)
+    writer = stays.writeStream.outputMode("update").foreachBatch(merge)
+    return start(writer, store, STAYS, interval, large_state(store.spark))
 
 
 def _start_small_table(store: Store, table: str, aggregate: DataFrame, interval: str | None) -> StreamingQuery:
@@ -82,4 +83,5 @@ def _start_small_table(store: Store, table: str, aggregate: DataFrame, interval:
         store.replace(table, batch)
 
     store.create(table, aggregate.schema)
-    return start(aggregate.writeStream.outputMode("complete").foreachBatch(replace), store, table, interval)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
+    return start(writer, store, table, interval, SMALL_STATE)

@@ -3,10 +3,10 @@ import os
 import pytest
 
 from pawledger.operators.sequences import BLOCK_ROWS_SETTING
-from pawledger.session import start_session
+from pawledger.session import changed_settings, start_session
 from pawledger.storage.store import Store
 from tests.odd_tables import write_odd_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +35,7 @@ def store(spark, tmp_path):
 @pytest.fixture
 def tiny_blocks(spark):
     """Make even short sequences count as long, so that they are cut into blocks."""
-    with settings(spark, {BLOCK_ROWS_SETTING: "8"}):
+    with changed_settings(spark, {BLOCK_ROWS_SETTING: "8"}):
         yield
 
 

@@ -11,7 +11,8 @@ from pawledger.plans.cleaning import clean_intakes, clean_outcomes
 from pawledger.plans.stays import merge_stays
 from pawledger.plans.warehouse import FACT_COLUMNS, fact_animal
 from pawledger.queries import inputs, reports
-from tests.support import event, physical_plan, rows, settings, table
+from pawledger.session import changed_settings
+from tests.support import event, physical_plan, rows, table
 
 # An animal's intake times, its outcome times, and the stay that follows, in days.
 VISITS = {
@@ -101,6 +102,6 @@ def test_a_report_reads_only_the_columns_it_needs(spark, data_dir):
 
 @pytest.mark.parametrize("build", [inputs.intakes, inputs.outcomes, inputs.whole_stays, inputs.fact])
 def test_generated_methods_are_short_enough_to_be_compiled(spark, data_dir, capsys, build):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         build(spark, data_dir).explain("codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -11,7 +11,7 @@ from pawledger.functions.quoting import literal
 from pawledger.operators.columns import with_time
 from pawledger.operators.relational import small_table
 from pawledger.plans import vocabulary
-from tests.support import settings
+from pawledger.session import changed_settings
 
 TIMES = {
     "2019-05-08T18:20:00.000": "2019-05-08 18:20",
@@ -53,7 +53,7 @@ def readings(spark, read, values):
 def test_times(spark, ansi):
     expected = {written: datetime.fromisoformat(time) for written, time in TIMES.items()}
     expected |= dict.fromkeys([None, *NOT_TIMES.replace("\n", "|").split("|")])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert dict(with_time(column_of(spark, expected), "value", "time").collect()) == expected
 
 

@@ -13,7 +13,8 @@ from pawledger.operators.numbering import number_rows
 from pawledger.operators.raking import rake
 from pawledger.operators.relational import small_table
 from pawledger.operators.sequences import BLOCK_ROWS_SETTING, Sequences
-from tests.support import assert_same_rows, groups_by_search, rows, settings
+from pawledger.session import changed_settings
+from tests.support import assert_same_rows, groups_by_search, rows
 
 
 @pytest.mark.parametrize("block_rows", ["8", "100", "1000000"])
@@ -23,7 +24,7 @@ def test_sequences_give_the_same_for_any_block_size(spark, block_rows):
     keys = [chance.choice(["hot", "hot", "warm", f"k{n % 90}"]) for n in range(1500)]
     events = [(key, chance.choice(moments), n, chance.choice([None] * 30 + [n])) for n, key in enumerate(keys)]
     frame = small_table(spark, events, "key string, time timestamp_ntz, id int, rare int")
-    with settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
+    with changed_settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
         sequences = Sequences(frame, ["key"], ["time", "id"])
     scanned = sequences.scan(totals={"total": "id"}, before={"earlier": "rare"}, after={"later": "rare"})
 
@@ -41,7 +42,7 @@ def test_sequences_give_the_same_for_any_block_size(spark, block_rows):
 
 def test_copies_of_one_event_are_spread_over_blocks(spark):
     frame = spark.range(60_000).selectExpr("IF(id < 20000, -1, id) AS key", "0 AS time", "id")
-    with settings(spark, {BLOCK_ROWS_SETTING: "500"}):
+    with changed_settings(spark, {BLOCK_ROWS_SETTING: "500"}):
         blocks = Sequences(frame, ["key"], ["time", "id"]).rows.groupBy("key", "__block").count()
     assert blocks.agg({"count": "max"}).first()[0] < 1500
 

@@ -9,6 +9,7 @@ import pytest
 from pawledger.feeds import INTAKES
 from pawledger.queries import streams
 from pawledger.queries.definitions import complete, definition
+from pawledger.session import changed_settings
 from pawledger.storage.store import Store
 from pawledger.streaming import bursts, ingest, long_stays, summaries
 from tests.support import (
@@ -17,7 +18,6 @@ from tests.support import (
     event,
     read_records,
     rows,
-    settings,
     stop_after_commit,
     write_tables,
 )
@@ -38,7 +38,7 @@ STREAMS = {
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
