@@ -105,7 +105,12 @@ def run(store: Store, run_id: str, data: str | None = None) -> None:
 
 def refresh(store: Store, data: str) -> DataFrame:
     """Clean and load the raw feed tables of a data folder."""
-    return loading.refresh_warehouse(store, {feed: read_feed(store.spark, data, feed) for feed in FEEDS})
+    raw = {feed: read_feed(store.spark, data, feed) for feed in FEEDS}
+    # The rebuilt warehouse has seen no changes, so the next update must find them all new.
+    for feed in FEEDS:
+        if store.exists(updating.tracked_table(feed)):
+            updating.track_feed(store, feed, raw[feed], afresh=True)
+    return loading.refresh_warehouse(store, raw)
 
 
 def update(store: Store, data: str) -> None:

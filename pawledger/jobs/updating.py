@@ -20,9 +20,9 @@ def tracked_table(feed: Feed) -> str:
     return f"{feed.name}_tracked"
 
 
-def track_feed(store: Store, feed: Feed, raw: DataFrame) -> None:
-    """Store a raw feed as the start for later changes, unless it is tracked already."""
-    if not store.exists(tracked_table(feed)):
+def track_feed(store: Store, feed: Feed, raw: DataFrame, afresh: bool = False) -> None:
+    """Store a raw feed as the start for later changes. One that is tracked already stays, unless ``afresh``."""
+    if afresh or not store.exists(tracked_table(feed)):
         store.replace(tracked_table(feed), changes.tracked(raw))
 
 
@@ -60,7 +60,7 @@ def restate_monthly_intake(store: Store, intakes: FeedUpdate) -> DataFrame:
 
 
 def absorb_changes(store: Store, published: Mapping[Feed, DataFrame]) -> None:
-    """Update the fact, both summaries and both tracked feeds.
+    """Update the fact, both summaries and both tracked feeds, but not the cleaning stage's tables.
 
     The feeds come last: until they have a change, running again finds it and finishes the rest.
     """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from pawledger.operators.columns import derive
 from pawledger.operators.relational import summarize
+from pawledger.storage.scratch import materialize
 
 BUCKET_BITS = 12
 
@@ -22,7 +23,7 @@ def number_rows(
     Rows are ordered by a hash of ``identity``, a column that is unique within a group. The hash's
     leading bits split each group into buckets; a row's number is its rank in its bucket plus the
     sizes of the buckets before. ``keep`` is an expression over ``group_rows`` that says how many
-    rows of each group to return; buckets beyond it are never sorted.
+    rows of each group to return; buckets beyond it are never ranked.
 
     ``rows`` is read twice, so it should be stored or cheap.
     """
@@ -33,7 +34,7 @@ def number_rows(
         __earlier="sum(__rows) OVER (PARTITION BY __group ORDER BY __bucket) - __rows",
         group_rows="sum(__rows) OVER (PARTITION BY __group)",
     )
-    needed = hashed.join(buckets.where(f"__earlier < {keep}"), ["__group", "__bucket"])
+    needed = hashed.join(materialize(buckets.where(f"__earlier < {keep}")), ["__group", "__bucket"])
     rank = f"row_number() OVER (PARTITION BY __group, __bucket ORDER BY __hash, {identity})"
     numbered = needed.selectExpr(*rows.columns, f"__earlier + {rank} AS row_no", "group_rows")
     return numbered.where(f"row_no <= {keep}")

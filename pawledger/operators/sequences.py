@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.numbers import stable_uniform
 from pawledger.operators.columns import code_break, derive
-from pawledger.operators.relational import summarize
+from pawledger.operators.relational import summarize, with_position
 
 BLOCK_ROWS_SETTING = "spark.pawledger.sequenceBlockRows"
 DEFAULT_BLOCK_ROWS = 200_000
@@ -22,6 +22,9 @@ DEFAULT_BLOCK_ROWS = 200_000
 MAX_CUTS = 8192
 SAMPLES_PER_BLOCK = 8
 
+# A sample that is too large is thinned in this many lots, so that no task sees all of it.
+SAMPLE_LOTS = 256
+
 
 class Sequences:
     """The rows of a table as one ordered sequence per key.
@@ -73,12 +76,10 @@ class Sequences:
         """The key of each long sequence with ``__cuts``, the ascending places where blocks begin."""
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         draw = stable_uniform(*self._key, row_id)
-        sample = (
-            rows.selectExpr(*self._key, f"{self._place} AS place", f"{draw} AS draw")
-            .where(f"draw < {SAMPLES_PER_BLOCK} / {block_rows}")
-            .orderBy("draw")
-            .limit(MAX_CUTS * SAMPLES_PER_BLOCK)
-        )
+        drawn = rows.selectExpr(*self._key, f"{self._place} AS place", f"{draw} AS draw")
+        lots = derive(drawn.where(f"draw < {SAMPLES_PER_BLOCK} / {block_rows}"), lot=f"pmod(hash(draw), {SAMPLE_LOTS})")
+        per_lot = MAX_CUTS * SAMPLES_PER_BLOCK // SAMPLE_LOTS
+        sample = with_position(lots, ["draw"], within=["lot"]).where(f"position <= {per_lot}")
         number = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY place)"
         block_starts = derive(sample, number=number).where(f"number % {SAMPLES_PER_BLOCK} = 0")
         return summarize(block_starts, self._key, __cuts="sort_array(collect_list(place))")

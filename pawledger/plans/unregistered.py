@@ -94,8 +94,9 @@ def _queued(events: DataFrame, descriptions: Sequence[Sequence[str]]) -> DataFra
 
 def _bracket_pairs(queued: DataFrame) -> DataFrame:
     """Intakes, each with the ``closer`` that is next in its queue at the same depth of nesting."""
-    nested = Sequences(queued, ["queue"], EVENT_ORDER).scan(totals={"depth": "IF(is_outcome, -1, 1)"})
-    nested = materialize(nested.selectExpr(*queued.columns, "depth + int(is_outcome) AS depth"))
+    counts = {"opened": "int(NOT is_outcome)", "closed": "int(is_outcome)"}
+    counted = Sequences(queued, ["queue"], EVENT_ORDER).scan(totals=counts).where("opened > 0")
+    nested = materialize(counted.selectExpr(*queued.columns, "opened - closed + int(is_outcome) AS depth"))
     closer = "struct(is_outcome, source_seq, event_time, outcome_category, called, born_by)"
     paired = Sequences(nested, ["queue", "depth"], EVENT_ORDER).scan(after={"closer": closer})
     return paired.where("NOT is_outcome AND closer.is_outcome")

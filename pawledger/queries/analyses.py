@@ -131,4 +131,4 @@ def standardize_found_locations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def match_unregistered_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays of animals without a real id, recovered by description and time."""
-    return unregistered.match_visits(inputs.intakes(spark, data_dir), inputs.outcomes(spark, data_dir))
+    return unregistered.match_visits(*inputs.both_feeds(spark, data_dir))

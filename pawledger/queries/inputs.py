@@ -12,6 +12,7 @@ from pawledger.jobs.loading import load_warehouse
 from pawledger.operators.relational import stack
 from pawledger.plans import cleaning, visits, warehouse
 from pawledger.plans.stays import merge_stays
+from pawledger.session import concurrently
 from pawledger.sources.tables import read_feed, read_table
 from pawledger.storage.store import Store
 
@@ -36,24 +37,29 @@ def raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def intakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_intakes(raw(spark, data_dir, INTAKES))
+    return cleaning.clean_intakes(read_table(spark, data_dir, INTAKES.raw_table, spread=True))
 
 
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_outcomes(raw(spark, data_dir, OUTCOMES))
+    return cleaning.clean_outcomes(read_table(spark, data_dir, OUTCOMES.raw_table, spread=True))
+
+
+def both_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The clean intakes and outcomes, with their files listed and their plans built side by side."""
+    return concurrently(spark, lambda feed: feed(spark, data_dir), [intakes, outcomes])
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.event_log(intakes(spark, data_dir), outcomes(spark, data_dir))
+    return visits.event_log(*both_feeds(spark, data_dir))
 
 
 def whole_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays for storing, with the columns that the feeds really have."""
-    return merge_stays(*(cleaning.clean(read_feed(spark, data_dir, feed), feed) for feed in FEEDS))
+    return merge_stays(*concurrently(spark, lambda feed: cleaning.clean(read_feed(spark, data_dir, feed), feed), FEEDS))
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.fact_animal(merge_stays(intakes(spark, data_dir), outcomes(spark, data_dir)))
+    return warehouse.fact_animal(merge_stays(*both_feeds(spark, data_dir)))
 
 
 def monthly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +72,9 @@ def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_warehouse(spark: SparkSession, data_dir: str) -> Store:
     """A scratch warehouse whose fact has the ``REPORTED_COLUMNS``, for running several reports."""
-    store, clean_intakes = Store.scratch(spark), intakes(spark, data_dir)
-    paired = merge_stays(clean_intakes, outcomes(spark, data_dir))
-    load_warehouse(store, clean_intakes, paired.selectExpr(*REPORTED_COLUMNS))
+    store = Store.scratch(spark)
+    arrivals, departures = both_feeds(spark, data_dir)
+    load_warehouse(store, arrivals, merge_stays(arrivals, departures).selectExpr(*REPORTED_COLUMNS))
     return store
 
 

@@ -33,12 +33,12 @@ def pairing_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays whose intake and outcome disagree about species, breed or sex."""
-    return quality.feed_conflicts(inputs.intakes(spark, data_dir), inputs.outcomes(spark, data_dir))
+    return quality.feed_conflicts(*inputs.both_feeds(spark, data_dir))
 
 
 def age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays whose age group is unknown or wrong by the date of birth that their outcome gives."""
-    return quality.age_conflicts(inputs.intakes(spark, data_dir), inputs.outcomes(spark, data_dir))
+    return quality.age_conflicts(*inputs.both_feeds(spark, data_dir))
 
 
 def feed_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,14 +36,14 @@ def field_names(sources: DataFrame) -> dict[str, list[str]]:
     return names
 
 
-def as_columns(records: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns, then a column per field name.
+def as_columns(records: DataFrame, keep: Sequence[str], names: Sequence[str], others: bool = False) -> DataFrame:
+    """The ``keep`` columns, a column per field name and, if there may be ``others``, the overflow.
 
     An unknown name gets a number if it is taken, or differs from a usual one only in case.
     """
     columns = list(names[:MAX_COLUMNS])
     values = [field_value(name) for name in columns]
-    if len(names) > MAX_COLUMNS:
+    if others or len(names) > MAX_COLUMNS:
         rest = f"filter(arrays_zip(names, values), field -> NOT {one_of('field.names', columns)})"
         values.append(f"to_json(transform({rest}, field -> map(field.names, field.values)))")
         columns.append(OVERFLOW_COLUMN)

@@ -23,13 +23,13 @@ def start_page_landing(store: Store, responses: DataFrame, interval: str | None
     """Keep the records of each page's newest good response; bad ones go to ``FAILED_RESPONSES``.
 
     Bodies are too large for stream state, so the table itself says which response holds a page.
-    For that, an empty page keeps one row without a ``record_no``.
+    For that, an empty page keeps one row without a ``record_no``. Unknown keys are kept as JSON.
     """
     response_key = [*PAGE_KEY, *RECENCY]
 
     def records_of(pages: DataFrame) -> DataFrame:
         records = explode_records(with_records(pages), response_key, keep_empty=True)
-        return as_columns(records, [*response_key, "record_no"], RECORD_COLUMNS)
+        return as_columns(records, [*response_key, "record_no"], RECORD_COLUMNS, others=True)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(with_records(batch).selectExpr(*response_key, "records IS NOT NULL AS good")) as verdicts:
