@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.feeds import FEEDS, INTAKES, OUTCOMES
 from pawledger.jobs import landing, loading, reporting, stages, updating
-from pawledger.jobs.cleaning import clean_files
-from pawledger.operators.relational import small_table
+from pawledger.jobs.cleaning import FILE_ORDER, clean_feeds, clean_files
+from pawledger.operators.relational import small_table, stack
 from pawledger.queries import analyses, cleaning, ingestion, models, quality, reports, streams, warehouse
 from pawledger.session import start_session
-from pawledger.sources.csv_files import read_files
+from pawledger.sources.csv_files import read_files, read_uniform_files
 from pawledger.sources.portal import Paging
 from pawledger.sources.tables import read_feed, read_table
 from pawledger.storage.store import Store
@@ -41,6 +41,7 @@ OPTIONS = {
     "data": {"help": "the folder with the input tables"},
     "intakes": {"help": "where the intake feed is"},
     "outcomes": {"help": "where the outcome feed is"},
+    "uniform": {"help": "a feed's files share one header, and may be of any size", "action": "store_true"},
     "record_cap": {"help": "end each feed at the page that reaches this many records", "type": int},
     "run_id": {"help": "names the run; give the same again to go on after a stop"},
     "exports": {"help": "a folder of report files, if not the store's own"},
@@ -74,10 +75,13 @@ def clean(store: Store) -> None:
     stages.clean_landed(store)
 
 
-def clean_csv(store: Store, intakes: str, outcomes: str) -> None:
+def clean_csv(store: Store, intakes: str, outcomes: str, uniform: bool = False) -> None:
     """Clean raw CSV files and pair the stays, as CSV."""
-    spark = store.spark
-    clean_files(store, read_files(spark, intakes, INTAKES.name).union(read_files(spark, outcomes, OUTCOMES.name)))
+    paths = {INTAKES: intakes, OUTCOMES: outcomes}
+    if uniform:
+        clean_feeds(store, {feed: read_uniform_files(store.spark, paths[feed]) for feed in FEEDS}, FILE_ORDER, csv=True)
+    else:
+        clean_files(store, stack(read_files(store.spark, paths[feed], feed.name) for feed in FEEDS))
 
 
 def load(store: Store) -> None:

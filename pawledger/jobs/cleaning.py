@@ -22,6 +22,11 @@ STAYS = "animals_merged"
 QUARANTINE = "quarantine"
 FILE_REPORT = "file_report"
 
+# The order of entry of records that come from files.
+FILE_ORDER = ("file_id", "record_no")
+
+MIN_OUTSIZE_BYTES = 2**20
+
 
 def store_clean_feed(store: Store, feed: Feed, raw: DataFrame, csv: bool = False) -> dict[str, int]:
     """Replace a feed's clean table. Returns the raw and clean row counts, taken while writing."""
@@ -55,25 +60,32 @@ def clean_files(store: Store, files: DataFrame) -> dict[str, int]:
         WHEN size(lacking) > 0 THEN 'missing_columns: ' || array_join(lacking, ', ')
     END"""
     inspected = derive(derive(inspect_files(files), lacking=f"CASE feed {lacking} END"), reason=reason)
-    names = field_names(report_files(store, inspected).where("reason IS NULL"))
+    accepted = report_files(store, inspected).where("reason IS NULL")
+    names, rebalance = field_names(accepted), has_outsize_file(accepted)
 
-    entry_order = ("file_id", "record_no")
     raw = {}
     for feed in FEEDS:
-        records = accepted_records(inspected.where(f"feed = '{feed.name}'"))
-        raw[feed] = as_columns(records, entry_order, list(dict.fromkeys([*feed.columns, *names[feed.name]])))
-    return clean_feeds(store, raw, entry_order, csv=True)
+        records = accepted_records(inspected.where(f"feed = '{feed.name}'"), rebalance)
+        raw[feed] = as_columns(records, FILE_ORDER, list(dict.fromkeys([*feed.columns, *names[feed.name]])))
+    return clean_feeds(store, raw, FILE_ORDER, csv=True)
 
 
 def report_files(store: Store, inspected: DataFrame) -> DataFrame:
-    """Replace ``FILE_REPORT`` with each file's header and, if it is rejected, the reason."""
-    report, rejected = _counting(inspected.select("file_id", "feed", "names", "reason"), "reason")
+    """Replace ``FILE_REPORT`` with each file's size, header and, if it is rejected, the reason."""
+    report = inspected.selectExpr("file_id", "feed", "octet_length(csv_text) AS bytes", "names", "reason")
+    report, rejected = _counting(report, "reason")
     stored = store.replace(FILE_REPORT, report)
     if rejected.get["rows"]:
         log.warning("%d files were rejected; see the table %s", rejected.get["rows"], FILE_REPORT)
     return stored
 
 
+def has_outsize_file(report: DataFrame) -> bool:
+    """Whether one file is so much more than a core's share that its lines are worth a shuffle."""
+    cores = report.sparkSession.sparkContext.defaultParallelism
+    return bool(report.selectExpr(f"max(bytes) > greatest(2 * sum(bytes) / {cores}, {MIN_OUTSIZE_BYTES})").first()[0])
+
+
 def quarantine_records(store: Store, raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """Replace ``QUARANTINE`` with the raw rows that cleaning drops, and check that none is lost."""
 

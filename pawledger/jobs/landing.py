@@ -84,7 +84,8 @@ def resume_landing(store: Store, responses: DataFrame) -> DataFrame:
 
     finished, unfinished = moved.where(paging.COMPLETE), moved.where(f"NOT {paging.COMPLETE}")
     released = waiting.join(finished, FEED_KEY, "semi")
-    store.merge(LANDED_PAGES, stack([released, accepted_by(finished)]), PAGE_KEY)
+    # A stopped run may have left pages waiting that are now accepted a second time.
+    store.merge(LANDED_PAGES, stack([released.join(index, PAGE_KEY, "anti"), accepted_by(finished)]), PAGE_KEY)
     held = stack([derive(released, released="true"), accepted_by(unfinished)])
     store.merge(UNFINISHED_PAGES, held, PAGE_KEY, delete_when="released")
     store.merge(PROGRESS, moved, FEED_KEY)

@@ -62,10 +62,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     near = materialize(summarize(arcs, ["node"], best=best_near))
     offers = arcs.join(near.toDF("neighbour", "best"), "neighbour")
     return materialize(summarize(offers, ["node"], leader=f"min({ranked('best')}).id"))
-
-
-def with_group_totals(members: DataFrame, group: str, /, **aggregates: str) -> DataFrame:
-    """Add aggregates over each row's ``group``, which may be far too large for a window."""
-    members = materialize(members)
-    totals = materialize(summarize(members, [group], **aggregates))
-    return members.join(totals, group).selectExpr(*members.columns, *aggregates)

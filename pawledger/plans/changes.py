@@ -5,7 +5,7 @@ older change that arrives later can be recognised and has no effect.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -34,9 +34,10 @@ def surviving(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeedUpdate:
-    """A tracked feed and the changes that are going to replace some of its rows."""
+    """A tracked feed, changes to it, and the winners among them, which are going to replace rows."""
 
     feed: DataFrame
+    changes: DataFrame
     winners: DataFrame
 
     @classmethod
@@ -46,20 +47,23 @@ class FeedUpdate:
         applied = feed.where("changed_at IS NOT NULL").selectExpr("source_seq", f"{age} AS applied")
         newest = latest_per_key(changes, ["source_seq"], CHANGE_ORDER).join(applied, "source_seq", "left")
         winners = newest.where(f"applied IS NULL OR {age} > applied").drop("applied")
-        return cls(feed, materialize(stack([feed.limit(0), winners])))
+        return cls(feed, changes, materialize(stack([feed.limit(0), winners])))
 
     def result(self) -> DataFrame:
         """The raw feed after the update."""
         return surviving(stack([self.feed.join(self.winners, "source_seq", "anti"), self.winners]))
 
     def touched_animals(self) -> DataFrame:
-        """``__animal`` of every changed row, before and after: a correction can alter the id."""
-        replaced = self.feed.join(self.winners, "source_seq", "semi")
-        return stack(surviving(rows).selectExpr(ANIMAL) for rows in (replaced, self.winners))
+        """``__animal`` of every version of the changed rows.
+
+        A correction can alter the id, and a stopped run may have applied a change that now loses.
+        """
+        versions = stack(surviving(rows).select("source_seq", "animal_id") for rows in (self.feed, self.changes))
+        return versions.join(self.winners, "source_seq", "semi").selectExpr(ANIMAL)
 
     def result_for(self, animals: DataFrame) -> DataFrame:
         """``result`` for some animals, which must include the touched ones."""
-        return FeedUpdate(of_animals(self.feed, animals), self.winners).result()
+        return replace(self, feed=of_animals(self.feed, animals)).result()
 
 
 def of_animals(rows: DataFrame, animals: DataFrame, how: str = "semi") -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from pawledger.functions.text import strip
 from pawledger.operators.columns import derive, with_time
-from pawledger.operators.components import components_by_shared_key, with_group_totals
-from pawledger.operators.relational import summarize
+from pawledger.operators.components import components_by_shared_key
+from pawledger.operators.relational import summarize, with_group_totals
 from pawledger.plans.reports import KNOWN_BREED
 from pawledger.storage.scratch import materialize
 

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pawledger.functions.quoting import literal
 from pawledger.functions.text import squeeze, strip_column, substitute
 from pawledger.operators.columns import derive
-from pawledger.operators.components import with_group_totals
-from pawledger.operators.relational import summarize
+from pawledger.operators.relational import summarize, with_group_totals
 
 # Short forms of street types and compass points, and the words they stand for.
 ABBREVIATIONS = {

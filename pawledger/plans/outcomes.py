@@ -109,13 +109,20 @@ def trait_outcome_rules(
     The subsets of traits are few enough to count them all in one pass, as grouping sets. The
     thresholds are compared in decimal arithmetic, so a rule that lies exactly on one is kept.
     """
-    cells = materialize(summarize(fact, [*RULE_TRAITS, "outcome_category"], size="count(*)"))
+    keys = [*RULE_TRAITS, "outcome_category"]
+    cells = materialize(summarize(fact, keys, size="count(*)"))
+
+    # No rule can name a breed that lacks the support by itself, so the long tail becomes one null.
+    breeds = with_overall(summarize(cells, ["primary_breed"], support="sum(size)"), cells, animals="sum(size)")
+    common = cells.join(breeds.where(f"support >= {min_support}BD * animals"), "primary_breed", "left")
+    folded = summarize(derive(common, primary_breed="nvl2(support, primary_breed, NULL)"), keys, size="sum(size)")
+
     subsets = [
         [*traits, "outcome_category"]
         for length in range(1, max_traits + 1)
         for traits in combinations(RULE_TRAITS, length)
     ]
-    counted = cells.groupingSets(subsets, *RULE_TRAITS, "outcome_category").agg(
+    counted = folded.groupingSets(subsets, *keys).agg(
         *measures(left_out="bit_count(grouping_id())", hit_count="sum(size)")
     )
     nulls = " + ".join(f"int({trait} IS NULL)" for trait in RULE_TRAITS)

@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds all files of a read to one header by position and judges single records.
 Here a file is a row, with its content in ``csv_text``, and regular expressions split it. They
-never backtrack, so a file takes linear time, and nothing is shuffled.
+never backtrack, so a file takes linear time.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.functions.quoting import literal
 from pawledger.functions.text import matches, substitute
-from pawledger.operators.columns import derive, derive_once
+from pawledger.operators.columns import derive, derive_once, make_room
 
 # A quote is special only at the start of a field, and a carriage return only before a line feed.
 _BYTE_ORDER_MARK = r"(?:\A\ufeff)?+"
@@ -31,6 +31,17 @@ def read_files(spark: SparkSession, path: str | list[str], feed: str = "") -> Da
     )
 
 
+def read_uniform_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of files that share one header, as text, with ``file_id`` and a rising ``record_no``.
+
+    This is Spark's own reader, so files may be of any size, and one with another header is an error.
+    """
+    records = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    return make_room(records, ["file_id", "record_no"]).selectExpr(
+        "_metadata.file_path AS file_id", "monotonically_increasing_id() AS record_no", "*"
+    )
+
+
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add the header's ``names`` and the ``reason`` to reject the file, null if there is none."""
     headed = derive(files, names=f"regexp_extract(csv_text, {literal(_RECORD)})")
@@ -47,17 +58,20 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return derive_once(headed, "reason", reason)
 
 
-def explode_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns with each record's ``values`` and ``record_no``; the header's is 0."""
-    lines = f"posexplode(regexp_extract_all(csv_text, {literal(_RECORD)})) AS (record_no, line)"
-    return files.selectExpr(*keep, lines).selectExpr(
-        *keep, "bigint(record_no) AS record_no", f"{_fields('line')} AS values"
-    )
+def explode_lines(files: DataFrame, keep: Sequence[str], rebalance: bool = False) -> DataFrame:
+    """The ``keep`` columns with each record's ``values`` and ``record_no``; the header's is 0.
+
+    With ``rebalance`` the lines are dealt out to all tasks before they are split into fields.
+    """
+    lines = files.selectExpr(*keep, f"posexplode(regexp_extract_all(csv_text, {literal(_RECORD)})) AS (number, line)")
+    if rebalance:
+        lines = lines.repartition("file_id", "number")
+    return lines.selectExpr(*keep, "bigint(number) AS record_no", f"{_fields('line')} AS values")
 
 
-def accepted_records(inspected: DataFrame) -> DataFrame:
+def accepted_records(inspected: DataFrame, rebalance: bool = False) -> DataFrame:
     """The data records of the files without a ``reason``, with their ``names`` and ``values``."""
-    lines = explode_lines(inspected.where("reason IS NULL"), ["file_id", "feed", "names"])
+    lines = explode_lines(inspected.where("reason IS NULL"), ["file_id", "feed", "names"], rebalance)
     return lines.where("record_no > 0")
 
 

@@ -40,22 +40,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _on_all_cores(table, path) if spread else table
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, feed: Feed, spread: bool = True) -> DataFrame:
     """A raw feed for cleaning, with the columns it really has, unknown ones included."""
     path = f"{data_dir}/{feed.raw_table}.parquet"
-    return _on_all_cores(spark.read.parquet(path, mergeSchema=True), path)
+    table = spark.read.parquet(path, mergeSchema=True)
+    return _on_all_cores(table, path) if spread else table
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MAX_BYTES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A table as a stream of its files, oldest first, with its declared columns."""
     path = f"{data_dir}/{name}.parquet"
-    if Files(spark, path).is_file(path):
-        # A file stream takes a folder or a pattern, so a single file is written as a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # A file stream takes a folder or a pattern, so a single file is written as a pattern.
+    source = f"{data_dir}/{{{name}.parquet}}" if Files(spark, path).is_file(path) else path
+    table = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(source)
+    return _on_all_cores(table, path) if spread else table
 
 
 def _on_all_cores(table: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pawledger import cli
 from pawledger.feeds import INTAKES, OUTCOMES
 from pawledger.jobs.cleaning import STAYS
 from pawledger.plans.reports import REPORTS
-from tests.support import rows
+from pawledger.plans.warehouse import FACT
+from pawledger.queries.definitions import definition
+from tests.support import assert_equals_sql, rows
 
 
 @pytest.fixture
@@ -37,11 +39,21 @@ def test_the_stages_one_by_one(command, store, small_dir, tmp_path):
     assert rows(store.read("result_animals")) == [(store.read(STAYS).count(),)]
 
 
-def test_cleaning_csv_files_on_disk(command, store, tmp_path):
-    (tmp_path / "in.csv").write_text(",".join(INTAKES.required) + "\na,pip,2020-01-01\n", encoding="utf-8-sig")
-    (tmp_path / "out.csv").write_text(",".join(OUTCOMES.required) + "\na,2020-01-08,RTO\n")
-    command("clean-csv", "--intakes", tmp_path / "in.csv", "--outcomes", tmp_path / "out.csv")
-    assert rows(store.read(STAYS), "name", "outcome_category", "length_of_stay_days") == [("Pip", "Return to Owner", 7)]
+@pytest.mark.parametrize("flags", [[], ["--uniform"]])
+def test_cleaning_csv_files_on_disk(command, store, tmp_path, flags):
+    intakes = ",".join(INTAKES.required) + '\na,wob,2020-01-01\na,"pip, jr",2020-01-01,NULL\n'
+    (tmp_path / "in.csv").write_text(intakes, encoding="utf-8-sig")
+    (tmp_path / "out.csv").write_text(",".join(OUTCOMES.required) + "\r\na,2020-01-08,RTO\r\n")
+    command("clean-csv", "--intakes", tmp_path / "in.csv", "--outcomes", tmp_path / "out.csv", *flags)
+    stays = rows(store.read(STAYS), "name", "sex_upon_intake", "outcome_type", "length_of_stay_days")
+    assert stays == [("Pip, Jr", None, "Rto", 7)]
+
+
+def test_an_update_after_a_second_refresh_applies_the_changes_again(command, store, small_dir):
+    for name in ("refresh", "update", "refresh", "update"):
+        command(name, "--data", small_dir)
+    assert_equals_sql(store.read(FACT), small_dir, definition(FACT, records="changed_records"))
+    assert f"{store.root}/{FACT}/data-" in command("superseded")
 
 
 def test_listing_and_asking_queries(command, small_dir):

@@ -10,7 +10,7 @@ from pawledger.jobs.cleaning import FILE_REPORT, STAYS, clean_files
 from pawledger.queries import ingestion
 from pawledger.queries.definitions import complete
 from pawledger.sources.csv_files import accepted_records, inspect_files
-from tests.support import assert_equals_sql, assert_same_rows, read_records, rows, table, write_tables
+from tests.support import assert_equals_sql, assert_same_rows, physical_plan, read_records, rows, table, write_tables
 
 
 def parse_slowly(text):
@@ -105,3 +105,11 @@ def test_the_file_stage_reports_rejects_keeps_unknown_columns_and_replaces(spark
 
     assert clean_files(store, frame.where("file_id > 1")) == dict.fromkeys(counts, 0)
     assert all(store.read(name).isEmpty() for name in (INTAKES.clean_table, OUTCOMES.clean_table, STAYS))
+
+
+def test_the_lines_of_an_outsize_file_are_dealt_out(spark, tmp_path):
+    sizes = [300_000, 2]
+    files = [{"file_id": n, "feed": "intakes", "csv_text": "name\n" + "Pip\n" * size} for n, size in enumerate(sizes)]
+    records = ingestion.read_raw_csv(spark, write_tables(tmp_path, raw_files=files))
+    assert "Exchange hashpartitioning(file_id" in physical_plan(records)
+    assert rows(records.groupBy("file_id", "name").count()) == [(n, "Pip", size) for n, size in enumerate(sizes)]

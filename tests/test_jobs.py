@@ -192,3 +192,23 @@ def test_what_changes_do_to_animals_and_that_they_do_it_once(spark, store):
     assert rows(updating.upsert_fact(store, *updates), "action") == [("unchanged",)] * 3
     assert rows(updating.restate_monthly_intake(store, updates[0]), "month", "difference") == [(1, 0), (2, 1)]
     assert rows(updating.restate_monthly_intake(store, updates[0]), "month", "difference") == [(1, 0), (2, 0)]
+
+
+def test_a_change_that_is_overtaken_after_a_stop_leaves_no_trace(spark, store):
+    raw = {
+        INTAKES: table(spark, INTAKES.raw_table, [event(1, "a", "2020-01-01")]),
+        OUTCOMES: table(spark, OUTCOMES.raw_table, [event(n, animal, "2020-01-05") for n, animal in enumerate("abc")]),
+    }
+    loading.refresh_warehouse(store, raw)
+    for feed in FEEDS:
+        updating.track_feed(store, feed, raw[feed])
+
+    def absorb(*new_ids):
+        corrections = [change(n, n, event(1, animal, "2020-01-01")) for n, animal in enumerate(new_ids, start=1)]
+        published = {INTAKES: corrections, OUTCOMES: []}
+        updating.absorb_changes(store, {feed: table(spark, feed.changes_table, published[feed]) for feed in FEEDS})
+
+    with stop_before_commit(OUTCOME_SUMMARY):
+        absorb("b")
+    absorb("b", "c")
+    assert rows(store.read(FACT), "animal_id") == [("c",)]

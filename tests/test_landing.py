@@ -95,6 +95,15 @@ def test_resuming_needs_only_the_new_pages(spark, store):
     assert landing.land_feeds(store, store.read(landing.LANDED_PAGES))["intakes"].count() == 6
 
 
+def test_pages_that_arrive_after_a_stop_are_not_stored_twice(spark, store):
+    pages = [(1, 0, pets(5)), (1, 5, pets(1))]
+    with stop_before_commit(landing.PROGRESS):
+        landing.resume_landing(store, responses(spark, pages[0]))
+    landing.resume_landing(store, responses(spark, *pages))
+    assert rows(store.read(landing.LANDED_PAGES), "page_offset") == [(0,), (5,)]
+    assert store.read(landing.UNFINISHED_PAGES).isEmpty()
+
+
 def endpoints(spark, *sizes):
     listed = [(size, "intakes", f"https://portal.example/feed?size={size}") for size in sizes]
     return small_table(spark, listed, "portal_id bigint, feed string, url string")
