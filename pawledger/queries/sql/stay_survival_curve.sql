@@ -11,5 +11,6 @@ WITH lengths AS (
         departures, censored
     FROM lengths
 )
-SELECT *, product(1 - departures / at_risk) OVER (PARTITION BY animal_type ORDER BY stay_days) AS still_in_care
+SELECT *,
+    list_product(list(1 - departures / at_risk) OVER (PARTITION BY animal_type ORDER BY stay_days)) AS still_in_care
 FROM risks
