@@ -45,7 +45,7 @@ def land_feeds(store: Store, responses: DataFrame, record_cap: int | None = None
     lands nothing and stops no other; ``LANDING_REPORT`` says where it broke off. ``record_cap``
     ends each feed early, after a whole page. Returns the datasets as stored, by feed name.
     """
-    index = materialize(paging.page_index(responses))
+    index = materialize(paging.page_index(responses, record_cap))
     progress = materialize(paging.walk_feeds(index, record_cap))
     pages = paging.accepted_pages(index, progress.where(paging.COMPLETE))
     feeds = _feed_names(store, progress)

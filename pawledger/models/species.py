@@ -33,7 +33,8 @@ def impute_species(intakes: DataFrame, first_scored_year: int = FIRST_SCORED_YEA
     votes = summarize(_with_clues(taught), ["clue", "species"], votes="sum(size)")
     # Two imagined misses keep a clue seen once from outranking one that is nearly always right.
     rules = materialize(summarize(votes, ["clue"], guess=_WINNER, reliability="max(votes) / (sum(votes) + 2)"))
-    guesses = summarize(_with_clues(asked).join(rules, "clue"), EVIDENCE, guess="max(struct(reliability, guess)).guess")
+    opinions = _with_clues(asked).join(rules, "clue", "left")
+    guesses = summarize(opinions, EVIDENCE, guess="max(struct(reliability, guess)).guess")
 
     guessed = join_null_safe(intakes.where("species IS NULL"), materialize(guesses), EVIDENCE, "left")
     return with_overall(guessed, summarize(taught, ["species"], votes="sum(size)"), commonest=_WINNER).selectExpr(

@@ -15,7 +15,7 @@ from pawledger.storage.scratch import materialize
 def components_by_shared_key(memberships: DataFrame) -> DataFrame:
     """Group the nodes that share a key, directly or through a chain of other nodes.
 
-    Takes ``node`` and ``key``, both non-null, and reads them twice. Returns ``node`` and
+    Takes a stored table of ``node`` and ``key``, both non-null. Returns ``node`` and
     ``component`` for the nodes that have company; the component is named after one of its nodes.
     """
     ends = summarize(memberships, ["key"], hub="min(node)", last="max(node)")

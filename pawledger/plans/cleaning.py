@@ -99,6 +99,7 @@ def _dated_events(
     """The steps both feeds share: missing values, the event time, its parts and the labels.
 
     Also returns the columns of the finished table, which ends with ``features``.
+    ``from_raw_labels`` are helper columns that read a label without waiting for its title case.
     """
     absent = [name for name in feed.required if name not in raw.columns]
     if absent:

@@ -45,7 +45,7 @@ def breed_spelling_groups(intakes: DataFrame) -> DataFrame:
     """Each breed spelling with the commonest one that single-letter edits lead to, ignoring case."""
     counted = materialize(summarize(intakes, ["primary_breed"], intake_count="count(*)"))
     spellings = derive(counted.where(KNOWN_BREED), node="lower(primary_breed)")
-    components = components_by_shared_key(_one_edit_keys(spellings.select("node").distinct()))
+    components = components_by_shared_key(materialize(_one_edit_keys(spellings.select("node").distinct())))
     grouped = with_group_totals(
         derive(spellings.join(components, "node", "left"), component="coalesce(component, node)"),
         "component",

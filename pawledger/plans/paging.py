@@ -20,8 +20,13 @@ PROGRESS_SCHEMA = (
 COMPLETE = "state = 'complete'"
 
 
-def page_index(responses: DataFrame) -> DataFrame:
-    """Each page's newest response with its ``record_count``, null if bad, and its field ``names``."""
+def page_index(responses: DataFrame, record_cap: int | None = None) -> DataFrame:
+    """Each page's newest response with its ``record_count``, null if bad, and its field ``names``.
+
+    No walk can accept a page that begins at or beyond ``record_cap``, so those are not parsed.
+    """
+    if record_cap:
+        responses = derive(responses, body=f"IF(page_offset < {record_cap}, body, NULL)")
     described = with_records(responses).selectExpr(
         *PAGE_KEY,
         *RECENCY,

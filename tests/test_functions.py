@@ -31,6 +31,8 @@ TIMES = {
     "5/8/2019 0:05:09": "2019-05-08 00:05:09",
     "5/8/2019": "2019-05-08",
 }
+
+# Broken times, made up for the test and separated by bars or line breaks.
 NOT_TIMES = """|NULL|junk|now|18:20:00|2019|2019-05|2019-5-8|2019-02-29|2019-05-08T|2019-05-08T18|2019-05-08Z|1677-12-31
 2262-01-01|0219-05-08|2019-05-08T24:00|2019-05-08T23:59:60|2019-05-08T18:20.5|2019-05-08T18:20:00.1234567890
 2019-05-08  18:20|2019-05-08T18:20+18:01|2019-05-08T18:20+05:60|2019-05-08T18:20+0500|2019-05-08T18:20:00 UTC

@@ -67,6 +67,7 @@ def test_reregistered_animals_equal_a_search_over_descriptions(spark, request, t
 
 
 def test_spellings_of_a_place_fall_together_and_other_places_do_not(spark):
+    # The addresses are made up for the test.
     places = {
         ("12 elm street in fenby (zq)", "address"): [
             "12 Elm St in Fenby (ZQ)",
