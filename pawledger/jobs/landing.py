@@ -11,7 +11,7 @@ from pawledger.functions.quoting import literal
 from pawledger.operators.columns import derive
 from pawledger.operators.relational import stack, summarize
 from pawledger.plans import paging
-from pawledger.session import concurrently
+from pawledger.session import concurrently, together
 from pawledger.sources.pages import FEED_KEY, PAGE_KEY
 from pawledger.sources.portal import Paging, Transport, fetch_pages, http_get
 from pawledger.sources.records import as_columns, field_names
@@ -48,8 +48,7 @@ def land_feeds(store: Store, responses: DataFrame, record_cap: int | None = None
     index = materialize(paging.page_index(responses, record_cap))
     progress = materialize(paging.walk_feeds(index, record_cap))
     pages = paging.accepted_pages(index, progress.where(paging.COMPLETE))
-    feeds = _feed_names(store, progress)
-    names = field_names(pages)
+    feeds, names = together(store.spark, lambda: _feed_names(store, progress), lambda: field_names(pages))
 
     def land(feed: str) -> DataFrame:
         records = paging.feed_records(paging.responses_of(responses.where(f"feed = {literal(feed)}"), pages))

@@ -16,7 +16,7 @@ from pawledger.operators.columns import code_break, derive
 from pawledger.operators.relational import summarize, with_position
 
 BLOCK_ROWS_SETTING = "spark.pawledger.sequenceBlockRows"
-DEFAULT_BLOCK_ROWS = 200_000
+DEFAULT_BLOCK_ROWS = 50_000
 
 # Bounds the cuts, and with them both broadcasts. Larger inputs get larger blocks.
 MAX_CUTS = 8192
