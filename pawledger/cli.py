@@ -61,7 +61,7 @@ def fetch(store: Store, intakes: str, outcomes: str, record_cap: int | None = No
 
 
 def land(store: Store, data: str | None = None, record_cap: int | None = None) -> None:
-    """Land the downloaded pages, or those of a data folder, as raw CSV."""
+    """Land the pages of a data folder, or else those that 'fetch' or 'resume' stored, as raw CSV."""
     landing.land_feeds(store, _pages(store, data), record_cap)
 
 
@@ -222,4 +222,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _pages(store: Store, data: str | None) -> DataFrame:
-    return read_table(store.spark, data, "feed_pages") if data else store.read(landing.DOWNLOADED_PAGES)
+    if data:
+        return read_table(store.spark, data, "feed_pages")
+    resumed_only = store.exists(landing.LANDED_PAGES) and not store.exists(landing.DOWNLOADED_PAGES)
+    return store.read(landing.LANDED_PAGES if resumed_only else landing.DOWNLOADED_PAGES)

@@ -73,8 +73,8 @@ def resume_landing(store: Store, responses: DataFrame) -> DataFrame:
     before, waiting = store.read(PROGRESS), store.read(UNFINISHED_PAGES)
 
     # Feeds are joined with page keys only; bodies are joined by page, which no portal can skew.
-    judged = responses.select(*PAGE_KEY, "response_id").join(before, FEED_KEY, "left")
-    unseen = judged.where(f"({paging.COMPLETE} OR page_offset <= last_offset) IS NOT TRUE")
+    page_keys = responses.select(*PAGE_KEY, "response_id").join(before, FEED_KEY, "left")
+    unseen = page_keys.where(f"({paging.COMPLETE} OR page_offset <= last_offset) IS NOT TRUE")
     index = materialize(paging.page_index(paging.responses_of(responses, unseen)))
     moved = materialize(paging.walk_feeds(index, so_far=before.where(f"NOT {paging.COMPLETE}")))
 

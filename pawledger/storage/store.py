@@ -106,7 +106,7 @@ class Store:
             return data
         patched = self._read_patches(name, version)
         untouched = join_null_safe(data, patched.select(version.key), version.key, "anti")
-        return untouched.union(patched.where("NOT __deleted").drop("__deleted"))
+        return untouched.union(_kept(patched))
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Make an empty table, unless there is one of that name."""
@@ -145,17 +145,19 @@ class Store:
             raise ValueError(f"{name} is merged by {before.key}, not by {list(key)}")
         schema = StructType.fromJson(before.schema)
         rows = changes.selectExpr(*map(identifier, schema.names), f"({delete_when}) IS TRUE AS __deleted")
-        if before.data:
-            folder = self._new_folder(name, "patch")
-            version = before.next(patches=[*before.patches, folder.name], key=list(key), batch_id=batch_id)
-        else:
-            folder, rows = self._new_folder(name, "data"), rows.where("NOT __deleted")
-            version = before.next(data=folder.name, batch_id=batch_id)
+        if not before.data:
+            folder = self._new_folder(name, "data")
+            _kept(rows).write.parquet(folder.path)
+            self._commit(name, before.next(data=folder.name, batch_id=batch_id), folder)
+            return self.read(name)
+
+        folder = self._new_folder(name, "patch")
         rows.write.parquet(folder.path)
+        version = before.next(patches=[*before.patches, folder.name], key=list(key), batch_id=batch_id)
         self._commit(name, version, folder)
         if len(version.patches) > MAX_PATCHES:
             self._compact(name, version)
-        return self.spark.read.schema(rows.schema).parquet(folder.path).where("NOT __deleted").drop("__deleted")
+        return _kept(self.spark.read.schema(rows.schema).parquet(folder.path))
 
     def _compact(self, name: str, version: Version) -> None:
         data_size, *patch_sizes = (self.files.size(f"{self.root}/{name}/{part}") for part in version.folders)
@@ -214,3 +216,7 @@ class Store:
             elif version.number - last_used[own] > GRACE_VERSIONS:
                 own.remove()
                 del last_used[own]
+
+
+def _kept(patch: DataFrame) -> DataFrame:
+    return patch.where("NOT __deleted").drop("__deleted")

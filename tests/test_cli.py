@@ -10,6 +10,7 @@ from pawledger.jobs.cleaning import STAYS
 from pawledger.plans.reports import REPORTS
 from pawledger.plans.warehouse import FACT
 from pawledger.queries.definitions import definition
+from pawledger.queries.ingestion import pooled_records
 from tests.support import assert_equals_sql, rows
 
 
@@ -56,6 +57,13 @@ def test_an_update_after_a_second_refresh_applies_the_changes_again(command, sto
     assert f"{store.root}/{FACT}/data-" in command("superseded")
 
 
+def test_landing_what_a_resumed_run_has_completed(command, store, odd_dir):
+    assert "failed" in command("resume", "--data", odd_dir)
+    command("land")
+    landed = pooled_records(store.read(name) for name in store.tables() if name.endswith("_raw"))
+    assert_equals_sql(landed, odd_dir, definition("landed_records"))
+
+
 def test_listing_and_asking_queries(command, small_dir):
     assert "outcome_categories" in command("list")
     assert "Return to Owner" in command("ask", "--data", small_dir, "--query", "outcome_categories")

@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from pawledger.feeds import INTAKES
+from pawledger.plans.cleaning import clean_intakes
 from pawledger.queries import streams
 from pawledger.queries.definitions import complete, definition
 from pawledger.session import changed_settings
+from pawledger.sources.tables import stream_table
 from pawledger.storage.store import Store
 from pawledger.streaming import bursts, ingest, long_stays, summaries
 from tests.support import (
@@ -104,3 +106,23 @@ def test_large_state_is_kept_on_disk_without_changing_the_session(spark, store,
     streams.stream_stays(spark, small_dir, store)
     assert list(Path(store.root).glob("_checkpoints/*/state/**/*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_running_stream_outlives_compactions_and_its_own_clean_up(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("pawledger.storage.store.MAX_PATCHES", 1)
+    monkeypatch.setattr("pawledger.storage.store.GRACE_VERSIONS", 2)
+    folder = write_tables(tmp_path / "arrived")
+    intakes = clean_intakes(stream_table(spark, folder, INTAKES.raw_table))
+    stream = bursts.start_bursts(store, intakes, interval="100 milliseconds")
+    try:
+        for hour in range(15, 10, -1):
+            staged = tmp_path / f"staged{hour}"
+            add_file(staged, INTAKES.raw_table, [event(hour, None, f"2020-01-01 {hour}:00", found_location="Fenby")])
+            (file,) = staged.glob("*/*.parquet")
+            file.rename(Path(folder) / file.relative_to(staged))
+            stream.processAllAvailable()
+        # A look for new files that began before the last one arrived may have ended the wait above.
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows(store.read(bursts.BURSTS), "first_intake", "intake_count") == [(datetime(2020, 1, 1, 11), 5)]
