@@ -2,8 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pawledger.llm import top_k
+from pawledger.llm.decontamination import find_leaks, flag_contamination
+from pawledger.llm.licenses import scan_licenses
+from pawledger.llm.main_text import extract_main_text
+from pawledger.llm.mixing import Recipe, plan_mix, weights_in_turn
 from pawledger.llm.near_duplicates import find_near_duplicates
+from pawledger.llm.quality import fit_quality_model, score_quality
+from pawledger.llm.sharding import assign_shards
 from pawledger.llm.shingles import Similarity
+from pawledger.llm.toxicity import learn_lexicon, score_toxicity
+
+RECIPE = Recipe(weights_in_turn(5, 2, 1))
+SHARDS = 16
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,6 +23,62 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is, or carries a notice of."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars", "n_blocks")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes of each document, with the sources weighing 5, 2 and 1 in turn."""
+    return plan_mix(read_corpus_table(spark, data_dir, "documents"), RECIPE).usage()
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies, linked where five-word shingles are 85% alike or more."""
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(percent=85))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return flag_contamination(documents, find_leaks(documents, read_corpus_table(spark, data_dir, "benchmark")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes that keep equal texts together."""
+    return assign_shards(read_corpus_table(spark, data_dir, "documents"), shards=SHARDS).selectExpr(
+        "doc_id",
+        "size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten greatest inner products, among all other vectors, of each vector whose id is divisible by 100."""
+    vectors = top_k.quantize(read_corpus_table(spark, data_dir, "embeddings"))
+    return top_k.search(top_k.build_index(vectors), vectors.where("id % 100 = 0"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned without labels, and whether to keep it."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return score_quality(documents, fit_quality_model(documents)).select("doc_id", "quality_score", "keep")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a lexicon learned from four fifths of the labels; the rest are held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    lexicon = learn_lexicon(documents, read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return score_toxicity(documents, lexicon).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "hits"
+    )
