@@ -45,9 +45,9 @@ class _Folding(dict):
     """A table for ``str.translate`` that works out each character when it first meets it."""
 
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(code)).casefold()
-        visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Cf"))
-        self[code] = "".join(_LATIN.get(part, part) if part.isalnum() else " " for part in visible)
+        parts = unicodedata.normalize("NFKC", chr(code)).lower()
+        visible = (part for part in parts if unicodedata.category(part) != "Cf" and not unicodedata.combining(part))
+        self[code] = "".join(_LATIN.get(part, part) if unicodedata.category(part)[0] in "LMN" else " " for part in visible)
         return self[code]
 
 
@@ -55,8 +55,11 @@ _FOLDING = _Folding()
 
 
 def fold(text: str | None) -> str:
-    """The words of a text without case, accents, invisible characters and disguises, each between spaces."""
-    text = text or ""
+    """The words of a text without case, invisible characters and disguises, each between spaces.
+
+    Accented letters stay as they are, since many languages tell words apart by them.
+    """
+    text = unicodedata.normalize("NFC", text or "")
     if any(sign in text for sign in SIGNS):
         text = _SIGNS_AS_LETTERS.sub(lambda signs: "".join(map(SIGNS.get, signs[0])), text)
     return " ".join(("", *text.translate(_FOLDING).split(), ""))
