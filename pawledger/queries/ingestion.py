@@ -64,16 +64,16 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all well-formed CSV files in one schema, with missing markers as null."""
-    inspected = csv_files.inspect_files(read_table(spark, data_dir, "raw_files", spread=True))
-    report = cleaning.report_files(Store.scratch(spark), inspected)
-    records = csv_files.accepted_records(inspected, rebalance=cleaning.has_outsize_file(report))
+    inspected = csv_files.inspect_files(read_table(spark, data_dir, "raw_files"))
+    cleaning.report_files(Store.scratch(spark), inspected)
+    records = csv_files.accepted_records(inspected)
     return markers_to_null(as_columns(records, ["file_id", "feed", "record_no"], RECORD_COLUMNS), keep=["feed"])
 
 
 def clean_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and pair the CSV files into CSV, and return the stays' main columns as read back."""
     store = Store.scratch(spark)
-    cleaning.clean_files(store, read_table(spark, data_dir, "raw_files", spread=True))
+    cleaning.clean_files(store, read_table(spark, data_dir, "raw_files"))
     return store.read(cleaning.STAYS).selectExpr(*STAY_OVERVIEW)
 
 

@@ -16,32 +16,17 @@ from pawledger.session import concurrently
 from pawledger.sources.tables import read_feed, read_table
 from pawledger.storage.store import Store
 
-# The fact columns that the standard reports and the audit read.
-REPORTED_COLUMNS = (
-    "animal_id",
-    "has_name",
-    "intake_month",
-    "intake_season",
-    "intake_type",
-    "animal_type",
-    "primary_breed",
-    "outcome_year",
-    "outcome_category",
-    "is_live_outcome",
-    "length_of_stay_days",
-)
-
 
 def raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, feed.raw_table)
 
 
 def intakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_intakes(read_table(spark, data_dir, INTAKES.raw_table, spread=True))
+    return cleaning.clean_intakes(read_table(spark, data_dir, INTAKES.raw_table))
 
 
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_outcomes(read_table(spark, data_dir, OUTCOMES.raw_table, spread=True))
+    return cleaning.clean_outcomes(read_table(spark, data_dir, OUTCOMES.raw_table))
 
 
 def both_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -71,10 +56,10 @@ def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_warehouse(spark: SparkSession, data_dir: str) -> Store:
-    """A scratch warehouse whose fact has the ``REPORTED_COLUMNS``, for running several reports."""
+    """A scratch warehouse with the fact and both summaries, for running several reports."""
     store = Store.scratch(spark)
     arrivals, departures = both_feeds(spark, data_dir)
-    load_warehouse(store, arrivals, merge_stays(arrivals, departures).selectExpr(*REPORTED_COLUMNS))
+    load_warehouse(store, arrivals, merge_stays(arrivals, departures))
     return store
 
 

@@ -12,7 +12,7 @@ from pawledger.storage.store import Store
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw records that cleaning drops, and list them with the reason."""
-    raw = {feed: read_feed(spark, data_dir, feed, spread=False) for feed in FEEDS}
+    raw = {feed: read_feed(spark, data_dir, feed) for feed in FEEDS}
     stored = quarantine_records(Store.scratch(spark), raw)
     return stored.select("feed", "source_seq", "animal_id", "datetime", "reason")
 

@@ -30,7 +30,7 @@ def stream_clean_intakes(
 ) -> DataFrame:
     """Clean intakes as they arrive, with a quarantine for unusable times."""
     store = store or Store.scratch(spark)
-    raw = stream_table(spark, data_dir, INTAKES.raw_table, spread=True)
+    raw = stream_table(spark, data_dir, INTAKES.raw_table)
     finish(*ingest.start_cleaning(store, INTAKES, raw, interval))
     return spark.read.parquet(ingest.clean_folder(store, INTAKES))
 
@@ -93,4 +93,4 @@ def stream_group_intakes(
 
 
 def _clean_stream(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return clean(stream_table(spark, data_dir, feed.raw_table, spread=True), feed)
+    return clean(stream_table(spark, data_dir, feed.raw_table), feed)

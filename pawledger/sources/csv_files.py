@@ -58,21 +58,19 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return derive_once(headed, "reason", reason)
 
 
-def explode_lines(files: DataFrame, keep: Sequence[str], rebalance: bool = False) -> DataFrame:
+def explode_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns with each record's ``values`` and ``record_no``; the header's is 0.
 
-    With ``rebalance`` the lines are dealt out to all tasks before they are split into fields.
+    One file may be far longer than the rest, so the lines are dealt out before they are split into fields.
     """
     lines = files.selectExpr(*keep, f"posexplode(regexp_extract_all(csv_text, {literal(_RECORD)})) AS (number, line)")
-    if rebalance:
-        lines = lines.repartition("file_id", "number")
-    return lines.selectExpr(*keep, "bigint(number) AS record_no", f"{_fields('line')} AS values")
+    dealt = lines.repartition("file_id", "number")
+    return dealt.selectExpr(*keep, "bigint(number) AS record_no", f"{_fields('line')} AS values")
 
 
-def accepted_records(inspected: DataFrame, rebalance: bool = False) -> DataFrame:
+def accepted_records(inspected: DataFrame) -> DataFrame:
     """The data records of the files without a ``reason``, with their ``names`` and ``values``."""
-    lines = explode_lines(inspected.where("reason IS NULL"), ["file_id", "feed", "names"], rebalance)
-    return lines.where("record_no > 0")
+    return explode_lines(inspected.where("reason IS NULL"), ["file_id", "feed", "names"]).where("record_no > 0")
 
 
 def _fields(line: str) -> str:

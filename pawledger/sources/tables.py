@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.feeds import FEEDS, Feed
-from pawledger.functions.quoting import identifier
 from pawledger.storage.files import Files
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
-# Spark cuts no file into splits smaller than this.
-SMALLEST_SPLIT = 4 * 2**20
-
 
 def _text_columns(feed: Feed) -> str:
     return ", ".join(f"{name} string" for name in feed.columns)
@@ -30,35 +26,19 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """A table with its declared columns; one that the files lack is null.
-
-    Ask to ``spread`` it if much work per row follows.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _on_all_cores(table, path) if spread else table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared columns; one that the files lack is null."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Feed, spread: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A raw feed for cleaning, with the columns it really has, unknown ones included."""
-    path = f"{data_dir}/{feed.raw_table}.parquet"
-    table = spark.read.parquet(path, mergeSchema=True)
-    return _on_all_cores(table, path) if spread else table
+    return spark.read.parquet(f"{data_dir}/{feed.raw_table}.parquet", mergeSchema=True)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, oldest first, with its declared columns."""
     path = f"{data_dir}/{name}.parquet"
     # A file stream takes a folder or a pattern, so a single file is written as a pattern.
     source = f"{data_dir}/{{{name}.parquet}}" if Files(spark, path).is_file(path) else path
-    table = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(source)
-    return _on_all_cores(table, path) if spread else table
-
-
-def _on_all_cores(table: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a single file that would leave most cores idle. Nothing larger is shuffled."""
-    files, cores = Files(table.sparkSession, path), table.sparkSession.sparkContext.defaultParallelism
-    if files.is_file(path) and SMALLEST_SPLIT / 8 < files.size(path) < SMALLEST_SPLIT * cores / 2:
-        return table.repartition(cores, identifier(table.columns[0]))
-    return table
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(source)

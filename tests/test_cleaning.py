@@ -85,8 +85,9 @@ def test_every_raw_row_is_clean_or_quarantined_whole(spark, store):
     ]
 
 
-def test_the_fact_takes_one_shuffle_per_feed_with_hot_ids_reduced_before_it(spark, data_dir):
-    plan = physical_plan(inputs.fact(spark, data_dir))
+@pytest.mark.parametrize("folder", ["data_dir", "large_dir"])
+def test_the_fact_takes_one_shuffle_per_feed_with_hot_ids_reduced_before_it(spark, request, folder):
+    plan = physical_plan(inputs.fact(spark, request.getfixturevalue(folder)))
     assert plan.count("Exchange") == 2
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
     assert "Python" not in plan

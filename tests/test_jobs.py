@@ -38,6 +38,11 @@ def raw_feeds(spark, folder):
     return {feed: inputs.raw(spark, folder, feed) for feed in FEEDS}
 
 
+def test_the_reports_run_over_the_whole_fact(loaded, data_dir):
+    assert len(loaded.read(FACT).columns) == 31
+    assert_equals_sql(loaded.read(FACT), data_dir, definition(FACT))
+
+
 def test_a_refresh_replaces_whatever_was_stored_also_after_a_stop(spark, store, odd_dir):
     store.replace(FACT, spark.range(3))
     with stop_before_commit(OUTCOME_SUMMARY):
