@@ -11,7 +11,7 @@ from pawledger.jobs.cleaning import STAYS, clean_feeds
 from pawledger.operators.relational import row_counts, small_table, stack
 from pawledger.plans import quality, warehouse
 from pawledger.plans.warehouse import BREEDS, CATEGORIES, FACT, MONTHLY_INTAKE, OUTCOME_SUMMARY, SCHEMAS, SPECIES
-from pawledger.session import together
+from pawledger.session import concurrently, together
 from pawledger.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -21,8 +21,7 @@ LOADED_TABLES = (FACT, MONTHLY_INTAKE, OUTCOME_SUMMARY)
 
 def create_tables(store: Store) -> None:
     """Make those of the six warehouse tables that are absent, empty."""
-    for name, schema in SCHEMAS.items():
-        store.create(name, schema)
+    concurrently(store.spark, lambda name: store.create(name, SCHEMAS[name]), SCHEMAS)
 
 
 def load_fact(store: Store, stays: DataFrame) -> DataFrame:
@@ -43,8 +42,8 @@ def load_warehouse(store: Store, intakes: DataFrame, stays: DataFrame) -> None:
 
 def load_cleaned(store: Store) -> None:
     """``load_warehouse`` from what the cleaning stage has stored."""
-    create_tables(store)
     load_warehouse(store, store.read(INTAKES.clean_table), store.read(STAYS))
+    create_tables(store)
 
 
 def refresh_warehouse(store: Store, raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -56,11 +55,10 @@ def refresh_warehouse(store: Store, raw: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def extend_dimension(store: Store, name: str, fact: DataFrame) -> DataFrame:
-    """Add the fact's new values to the species or breed dimension. No id ever changes."""
+    """Add the fact's new values to a dimension whose ids others rely on, as the breeds' are. No id ever changes."""
     store.create(name, SCHEMAS[name])
     known = store.read(name)
-    store.merge(name, warehouse.new_members(fact, known), key=known.columns[1:])
-    return store.read(name)
+    return store.replace(name, known.union(warehouse.new_members(fact, known)))
 
 
 def load_dimensions(store: Store) -> None:
@@ -68,7 +66,7 @@ def load_dimensions(store: Store) -> None:
     fact = store.read(FACT)
     together(
         store.spark,
-        lambda: extend_dimension(store, SPECIES, fact),
+        lambda: store.replace(SPECIES, warehouse.species_dimension(fact)),
         lambda: extend_dimension(store, BREEDS, fact),
         lambda: store.replace(CATEGORIES, warehouse.category_dimension(fact)),
     )

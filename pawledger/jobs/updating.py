@@ -29,8 +29,7 @@ def track_feed(store: Store, feed: Feed, raw: DataFrame, afresh: bool = False) -
 def apply_changes(store: Store, feed: Feed, published: DataFrame) -> DataFrame:
     """Merge changes into a tracked feed, in any order and any number of times, and return it."""
     update = FeedUpdate.plan(store.read(tracked_table(feed)), published)
-    store.merge(tracked_table(feed), update.winners, ["source_seq"])
-    return changes.surviving(store.read(tracked_table(feed)))
+    return changes.surviving(store.merge(tracked_table(feed), update.winners, ["source_seq"]))
 
 
 def upsert_fact(store: Store, intakes: FeedUpdate, outcomes: FeedUpdate) -> DataFrame:

@@ -86,6 +86,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str], delete_when: str = "false") -> DataFrame:
+    """The table in which every key of ``changes``, null too, has its rows there, less those that meet ``delete_when``."""
+    put_in = changes.where(f"({delete_when}) IS NOT TRUE").selectExpr(*map(identifier, table.columns))
+    return join_null_safe(table, changes.select(*key), key, "anti").union(put_in)
+
+
 def with_overall(frame: DataFrame, source: DataFrame, /, **aggregates: str) -> DataFrame:
     """Add aggregates over the whole of ``source`` as columns that are the same in every row."""
     return frame.withColumns({name: source.selectExpr(text).scalar() for name, text in aggregates.items()})

@@ -1,5 +1,7 @@
 """The warehouse's tables: the fact, two summaries and three dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from pawledger.functions.animals import is_live_outcome
@@ -61,12 +63,12 @@ SCHEMAS = {
 }
 
 
-def fact_animal(stays: DataFrame) -> DataFrame:
-    """The fact columns that the stays have, with flags as 0 or 1 and leftover markers as null."""
+def fact_animal(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and the fact columns that the stays have, with flags as 0 or 1 and leftover markers as null."""
     stored = {
         name: null_if_missing(name) if kind == "string" else f"{kind}({name})" for name, kind in FACT_COLUMNS.items()
     }
-    return stays.selectExpr(*(f"{value} AS {name}" for name, value in stored.items() if name in stays.columns))
+    return stays.selectExpr(*keep, *(f"{value} AS {name}" for name, value in stored.items() if name in stays.columns))
 
 
 def monthly_intake(intakes: DataFrame) -> DataFrame:
@@ -95,6 +97,12 @@ def new_members(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return numbered.selectExpr(f"coalesce(last_id, 0) + row_no AS {key}", value)
 
 
+def species_dimension(fact: DataFrame) -> DataFrame:
+    """The species in use, numbered from 1 in an order that depends on nothing but their names."""
+    species = materialize(fact.select("animal_type").dropna().distinct())
+    return number_rows(species, "animal_type").selectExpr("row_no AS animal_type_id", "animal_type")
+
+
 def category_dimension(fact: DataFrame) -> DataFrame:
     """The outcome categories in use, six at most, numbered by name."""
     numbered = with_position(fact.select("outcome_category").distinct(), ["outcome_category"])

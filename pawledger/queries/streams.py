@@ -13,7 +13,7 @@ from pawledger.queries import inputs
 from pawledger.sources.tables import stream_table
 from pawledger.storage.store import Store
 from pawledger.streaming import bursts, ingest, long_stays, summaries
-from pawledger.streaming.running import finish
+from pawledger.streaming.running import SMALL_STATE, finish, large_state, own_session
 
 
 def stream_land_pages(
@@ -50,7 +50,8 @@ def stream_monthly_intake(
 ) -> DataFrame:
     """Keep the intakes per month and species current, late records included."""
     store = store or Store.scratch(spark)
-    finish(summaries.start_monthly_intake(store, _clean_stream(spark, data_dir, INTAKES), interval))
+    intakes = _clean_stream(own_session(spark, SMALL_STATE), data_dir, INTAKES)
+    finish(summaries.start_monthly_intake(store, intakes, interval))
     return store.read(summaries.MONTHLY_INTAKE)
 
 
@@ -59,7 +60,8 @@ def stream_live_rate_alerts(
 ) -> DataFrame:
     """Watch the four-week live outcome rate of dogs and cats, and flag periods under 90%."""
     store = store or Store.scratch(spark)
-    finish(summaries.start_live_rates(store, _clean_stream(spark, data_dir, OUTCOMES), interval))
+    outcomes = _clean_stream(own_session(spark, SMALL_STATE), data_dir, OUTCOMES)
+    finish(summaries.start_live_rates(store, outcomes, interval))
     return store.read(summaries.LIVE_RATES)
 
 
@@ -68,7 +70,8 @@ def stream_stays(
 ) -> DataFrame:
     """Keep each animal's current stay up to date from both feeds."""
     store = store or Store.scratch(spark)
-    intakes, outcomes = _clean_stream(spark, data_dir, INTAKES), _clean_stream(spark, data_dir, OUTCOMES)
+    session = own_session(spark, large_state(spark))
+    intakes, outcomes = _clean_stream(session, data_dir, INTAKES), _clean_stream(session, data_dir, OUTCOMES)
     finish(summaries.start_stays(store, intakes, outcomes, interval))
     return store.read(summaries.STAYS)
 

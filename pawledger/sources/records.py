@@ -5,14 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pawledger.feeds import RECORD_COLUMNS
-from pawledger.functions.quoting import array_of, literal, one_of
-from pawledger.operators.columns import derive, free_names
-from pawledger.operators.relational import summarize, with_position
+from pawledger.feeds import FEEDS, RECORD_COLUMNS
+from pawledger.functions.quoting import literal, one_of
+from pawledger.operators.columns import free_names
 
-# A feed's commonest fields get columns. Any beyond this number share one column, as JSON.
-MAX_COLUMNS = 500
-OVERFLOW_COLUMN = "other_fields"
+IS_KNOWN_FEED = one_of("feed", (feed.name for feed in FEEDS))
 
 
 def field_value(name: str) -> str:
@@ -20,33 +17,30 @@ def field_value(name: str) -> str:
     return f"get(values, int(array_position(names, {literal(name)})) - 1)"
 
 
-def field_names(sources: DataFrame) -> dict[str, list[str]]:
-    """The field names of each feed, from pages or files that list their ``feed`` and ``names``.
+def other_fields(names: Sequence[str]) -> str:
+    """The fields that have none of the names, as JSON text."""
+    rest = f"filter(arrays_zip(names, values), field -> NOT {one_of('field.names', names)})"
+    return f"to_json(transform({rest}, field -> map(field.names, field.values)))"
 
-    The usual columns come first, then the others by frequency. One name more than
-    ``MAX_COLUMNS`` is fetched, which tells ``as_columns`` that there is an overflow.
+
+def field_names(sources: DataFrame) -> dict[str | None, list[str]]:
+    """All field names of each known feed, and under ``None`` those of any other, the usual ones first.
+
+    ``sources`` are pages or files that list their ``feed`` and ``names``.
     """
-    uses = summarize(sources.selectExpr("feed", "explode(names) AS name"), ["feed", "name"], uses="count(*)")
-    usual_place = f"array_position({array_of(RECORD_COLUMNS)}, name)"
-    uses = derive(uses, usual_place=f"coalesce(nullif({usual_place}, 0), {len(RECORD_COLUMNS) + 1})")
-    ranked = with_position(uses, ["usual_place", "-uses", "name"], within=["feed"])
+    found = sources.selectExpr(f"IF({IS_KNOWN_FEED}, feed, NULL) AS feed", "explode(names) AS name").distinct()
+    places = {name: place for place, name in enumerate(RECORD_COLUMNS)}
     names = defaultdict(list)
-    for row in sorted(ranked.where(f"position <= {MAX_COLUMNS + 1}").collect(), key=lambda row: row.position):
-        names[row.feed].append(row.name)
+    for feed, name in sorted(found.collect(), key=lambda row: (places.get(row.name, len(places)), row.name)):
+        names[feed].append(name)
     return names
 
 
-def as_columns(records: DataFrame, keep: Sequence[str], names: Sequence[str], others: bool = False) -> DataFrame:
-    """The ``keep`` columns, a column per field name and, if there may be ``others``, the overflow.
+def as_columns(records: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and a column per field name.
 
     An unknown name gets a number if it is taken, or differs from a usual one only in case.
     """
-    columns = list(names[:MAX_COLUMNS])
-    values = [field_value(name) for name in columns]
-    if others or len(names) > MAX_COLUMNS:
-        rest = f"filter(arrays_zip(names, values), field -> NOT {one_of('field.names', columns)})"
-        values.append(f"to_json(transform({rest}, field -> map(field.names, field.values)))")
-        columns.append(OVERFLOW_COLUMN)
-    unknown = iter(free_names([name for name in columns if name not in RECORD_COLUMNS], [*keep, *RECORD_COLUMNS]))
-    headers = [name if name in RECORD_COLUMNS else next(unknown) for name in columns]
-    return records.selectExpr(*keep, *values).toDF(*keep, *headers)
+    unknown = iter(free_names([name for name in names if name not in RECORD_COLUMNS], [*keep, *RECORD_COLUMNS]))
+    headers = [name if name in RECORD_COLUMNS else next(unknown) for name in names]
+    return records.selectExpr(*keep, *map(field_value, names)).toDF(*keep, *headers)

@@ -21,9 +21,12 @@ _DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files. Null is an empty field and empty text a quoted one."""
-    frame.write.options(
+def write_csv(frame: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV files. Null is an empty field and empty text a quoted one.
+
+    The columns in ``subfolders`` go into the names of folders and not into the files.
+    """
+    frame.write.partitionBy(*subfolders).options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=MAX_RECORDS_PER_FILE,
@@ -43,11 +46,11 @@ def write_csv_file(frame: DataFrame, order: Sequence[Column], path: str) -> None
         staging.remove()
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what was written here. A header or value that does not fit the schema is an error."""
     # Spark takes quoted empty text for null unless null is given a spelling that no value has.
     return (
         spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
         .csv(path, nullValue=uuid.uuid4().hex)
     )

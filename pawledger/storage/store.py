@@ -1,12 +1,11 @@
-"""Named datasets in one folder, replaced or merged into without ever showing half a result.
+"""Named datasets in one folder, replaced without ever showing half a result.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a stop in between loses
-it, and a job cannot replace the table it reads. Here every write goes to a new folder, and then a
-small numbered JSON file says which folders make up the dataset. Readers take the highest number::
+it, and a job cannot replace the table it reads. Here every write goes to a new folder of plain
+Parquet or CSV, and then a small numbered JSON file points to it. Readers take the highest number::
 
     fact_animal/_versions/00000002.json
-    fact_animal/data-5f0c.../part-*.parquet      all rows, as of the last replacement
-    fact_animal/patch-91ab.../part-*.parquet     the rows of the keys merged since
+    fact_animal/data-5f0c.../part-*.parquet
 
 A dataset has one writer at a time. A store removes only outdated folders that it wrote itself;
 ``superseded`` lists those of earlier runs for the site's retention rules.
@@ -16,48 +15,37 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pawledger.functions.quoting import identifier
-from pawledger.operators.relational import join_null_safe, small_table, stack
+from pawledger.operators.relational import small_table, upsert
 from pawledger.storage.csv_format import read_csv, write_csv
 from pawledger.storage.files import Files, OwnPath
 from pawledger.storage.scratch import scratch_path
 
-# With more patches than this, a merge folds them into one, or into the data if they have grown
-# to the given share of its size.
-MAX_PATCHES = 8
-REWRITE_SHARE = 0.25
-
 # An outdated folder stays for this many further versions, for readers that are still at it.
-GRACE_VERSIONS = 10
+GRACE_VERSIONS = 3
 
 
 class MissingDataset(LookupError):
     """The store holds no dataset of that name."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class Version:
-    """One state of a dataset."""
+    """One state of a dataset: its folders, its columns if it is a table, and the stream batch that wrote it."""
 
     number: int
+    folders: list[str]
     schema: dict | None = None
     csv: bool = False
-    data: str | None = None
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
     @property
-    def folders(self) -> list[str]:
-        return [self.data, *self.patches] if self.data else []
-
-    def next(self, **changes) -> "Version":
-        return replace(self, number=self.number + 1, **changes)
+    def top_folders(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
 
 
 class Store:
@@ -82,115 +70,63 @@ class Store:
 
     def tables(self) -> list[str]:
         """The names of the datasets that ``read`` can read."""
-        return [name for name in self.datasets() if self._current(name).schema]
+        return [name for name in self.datasets() if self.version(name).schema]
+
+    def version(self, name: str) -> Version:
+        number = self._last_number(name)
+        if not number:
+            raise MissingDataset(f"there is no dataset {name} in {self.root}")
+        return Version(**json.loads(self.files.read_text(self._version_file(name, number))))
+
+    def folders(self, name: str) -> list[str]:
+        """The folders whose files are exactly the dataset, for other tools to read."""
+        return [f"{self.root}/{name}/{folder}" for folder in self.version(name).folders]
 
     def folder(self, name: str) -> str:
-        """The folder that the last ``replace`` or ``publish`` filled, for other tools to read."""
-        return f"{self.root}/{name}/{self._current(name).data}"
+        """The one folder of a dataset that is not kept in partitions."""
+        (folder,) = self.folders(name)
+        return folder
 
     def superseded(self, name: str) -> list[str]:
         """The dataset's folders that its current version does not use."""
-        in_use = {"_versions", *self._current(name).folders}
+        in_use = {"_versions", *self.version(name).top_folders}
         found = self.files.names(f"{self.root}/{name}")
         return [f"{self.root}/{name}/{folder}" for folder in found if folder not in in_use]
 
-    def last_batch(self, name: str) -> int | None:
-        """The ``batch_id`` that came with the last merge."""
-        return self._current(name).batch_id
+    def read(self, name: str, version: Version | None = None) -> DataFrame:
+        """The table as it is now, or as ``version`` says. Later writes do not change the frame."""
+        version = version or self.version(name)
+        schema, paths = StructType.fromJson(version.schema), [f"{self.root}/{name}/{part}" for part in version.folders]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return read_csv(self.spark, paths, schema) if version.csv else self.spark.read.schema(schema).parquet(*paths)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the frame."""
-        version = self._current(name)
-        data = self._read_data(name, version)
-        if not version.patches:
-            return data
-        patched = self._read_patches(name, version)
-        untouched = join_null_safe(data, patched.select(version.key), version.key, "anti")
-        return untouched.union(_kept(patched))
+    @contextmanager
+    def publish(self, name: str, schema: StructType | None = None) -> Iterator[tuple[str, Version]]:
+        """Yield a new folder to fill, and the version that makes it the dataset if the block succeeds."""
+        folder = self.files.new_folder(f"{self.root}/{name}", "data")
+        version = Version(self._last_number(name) + 1, [folder.name], schema and schema.toNullable().jsonValue())
+        yield folder.path, version
+        self._commit(name, version, folder)
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Make an empty table, unless there is one of that name."""
         if not self.exists(name):
-            struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(name, Version(1, struct.toNullable().jsonValue()))
+            self.replace(name, small_table(self.spark, [], schema))
 
     def replace(self, name: str, frame: DataFrame, csv: bool = False) -> DataFrame:
         """Replace a table, schema included, as Parquet or CSV. Returns it as stored."""
-        folder = self._new_folder(name, "data")
-        if csv:
-            write_csv(frame, folder.path)
-        else:
-            frame.write.parquet(folder.path)
-        version = Version(self._last_number(name) + 1, frame.schema.toNullable().jsonValue(), csv, folder.name)
-        self._commit(name, version, folder)
-        return self._read_data(name, version)
-
-    @contextmanager
-    def publish(self, name: str) -> Iterator[str]:
-        """Yield a new folder to fill with files; they replace the dataset if the block succeeds."""
-        folder = self._new_folder(name, "data")
-        yield folder.path
-        self._commit(name, Version(self._last_number(name) + 1, data=folder.name), folder)
-
-    def merge(
-        self, name: str, changes: DataFrame, key: Sequence[str], delete_when: str = "false", batch_id: int | None = None
-    ) -> DataFrame:
-        """Give every key in ``changes`` the rows it has there, less those that meet ``delete_when``.
-
-        Null is a key like any other. Only the changes are written, so the cost does not depend on
-        the table's size. Returns the rows that were put in, as stored.
-        """
-        before = self._current(name)
-        if before.patches and before.key != list(key):
-            raise ValueError(f"{name} is merged by {before.key}, not by {list(key)}")
-        schema = StructType.fromJson(before.schema)
-        rows = changes.selectExpr(*map(identifier, schema.names), f"({delete_when}) IS TRUE AS __deleted")
-        if not before.data:
-            folder = self._new_folder(name, "data")
-            _kept(rows).write.parquet(folder.path)
-            self._commit(name, before.next(data=folder.name, batch_id=batch_id), folder)
-            return self.read(name)
-
-        folder = self._new_folder(name, "patch")
-        rows.write.parquet(folder.path)
-        version = before.next(patches=[*before.patches, folder.name], key=list(key), batch_id=batch_id)
-        self._commit(name, version, folder)
-        if len(version.patches) > MAX_PATCHES:
-            self._compact(name, version)
-        return _kept(self.spark.read.schema(rows.schema).parquet(folder.path))
-
-    def _compact(self, name: str, version: Version) -> None:
-        data_size, *patch_sizes = (self.files.size(f"{self.root}/{name}/{part}") for part in version.folders)
-        if sum(patch_sizes) >= REWRITE_SHARE * data_size:
-            folder = self._new_folder(name, "data")
-            self.read(name).write.parquet(folder.path)
-            self._commit(name, version.next(csv=False, data=folder.name, patches=[]), folder)
-        else:
-            folder = self._new_folder(name, "patch")
-            self._read_patches(name, version).write.parquet(folder.path)
-            self._commit(name, version.next(patches=[folder.name]), folder)
-
-    def _read_data(self, name: str, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not version.data:
-            return small_table(self.spark, [], schema)
-        path = f"{self.root}/{name}/{version.data}"
-        if version.csv:
-            return read_csv(self.spark, path, schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _read_patches(self, name: str, version: Version) -> DataFrame:
-        """Each merged key's rows from the newest patch that has it, deletions included."""
-        reader = self.spark.read.schema(StructType.fromJson(version.schema).add("__deleted", "boolean"))
-        patches = [reader.parquet(f"{self.root}/{name}/{patch}") for patch in version.patches]
-        if len(patches) == 1:
-            return patches[0]
-        numbered = stack(patch.selectExpr("*", f"{n} AS __patch") for n, patch in enumerate(patches))
-        age = f"rank() OVER (PARTITION BY {', '.join(version.key)} ORDER BY __patch DESC)"
-        return numbered.selectExpr("*", f"{age} AS __age").where("__age = 1").drop("__patch", "__age")
-
-    def _new_folder(self, name: str, kind: str) -> OwnPath:
-        return self.files.new_folder(f"{self.root}/{name}", kind)
+        with self.publish(name, frame.schema) as (folder, version):
+            version.csv = csv
+            if csv:
+                write_csv(frame, folder)
+            else:
+                frame.write.parquet(folder)
+        return self.read(name, version)
+
+    def merge(self, name: str, changes: DataFrame, key: Sequence[str], delete_when: str = "false") -> DataFrame:
+        """Replace a table with its ``upsert`` of ``changes``, which are read twice. Returns it as stored."""
+        return self.replace(name, upsert(self.read(name), changes, key, delete_when))
 
     def _version_file(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/_versions/{number:08d}.json"
@@ -199,24 +135,14 @@ class Store:
         found = self.files.names(f"{self.root}/{name}/_versions")
         return max((int(file.removesuffix(".json")) for file in found if file.endswith(".json")), default=0)
 
-    def _current(self, name: str) -> Version:
-        number = self._last_number(name)
-        if not number:
-            raise MissingDataset(f"there is no dataset {name} in {self.root}")
-        return Version(**json.loads(self.files.read_text(self._version_file(name, number))))
-
-    def _commit(self, name: str, version: Version, written: OwnPath | None = None) -> None:
+    def _commit(self, name: str, version: Version, written: OwnPath) -> None:
         """Show a version, which fails if another writer took its number, and tidy up after older ones."""
         file = self.files.write_text(self._version_file(name, version.number), json.dumps(asdict(version)))
-        last_used = self._last_used[name]
-        last_used.update({own: version.number for own in (file, written) if own})
+        last_used, in_use = self._last_used[name], version.top_folders
+        last_used.update(dict.fromkeys((file, written), version.number))
         for own in list(last_used):
-            if own.name in version.folders:
+            if own.name in in_use:
                 last_used[own] = version.number
             elif version.number - last_used[own] > GRACE_VERSIONS:
                 own.remove()
                 del last_used[own]
-
-
-def _kept(patch: DataFrame) -> DataFrame:
-    return patch.where("NOT __deleted").drop("__deleted")

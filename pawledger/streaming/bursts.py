@@ -1,7 +1,8 @@
 """Litters and mass arrivals: bursts of intakes of one species from one place.
 
 A session window would hold all intakes of a common town in one task. Here each batch is first
-reduced to one row per slot of the gap's length, so the calendar bounds a place's rows.
+reduced to one row per slot of the gap's length, and meets only the stored bursts of its own
+periods and the few that cross from one period into another.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pawledger.operators.columns import derive
 from pawledger.operators.relational import stack, summarize
 from pawledger.plans.trends import with_place
+from pawledger.storage.partitions import PartitionedTable
 from pawledger.storage.store import Store
 from pawledger.streaming.running import cached, once_per_batch, start
 
@@ -17,16 +19,19 @@ BURSTS = "intake_bursts"
 
 _SCHEMA = "place string, animal_type string, first_intake timestamp_ntz, last_intake timestamp_ntz, intake_count bigint"
 _SOURCE = ["place", "animal_type"]
+_CROSSING_PERIODS = 2**31
 
 
 def start_bursts(
-    store: Store, intakes: DataFrame, interval: str | None = None, gap_minutes: int = 60
+    store: Store, intakes: DataFrame, interval: str | None = None, gap_minutes: int = 60, period_days: int = 90
 ) -> StreamingQuery:
     """Keep ``BURSTS``: the runs of clean intakes of one species and place without a longer gap.
 
     Single intakes are kept too, since a late record may join them; ``intake_groups`` hides them.
     """
     gap = f"INTERVAL {gap_minutes} MINUTES"
+    begins, ends = (f"floor(unix_date(date({time})) / {period_days})" for time in ("first_intake", "last_intake"))
+    table = PartitionedTable(store, BURSTS, _SCHEMA, f"IF({begins} = {ends}, {begins}, {_CROSSING_PERIODS})")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         slots = summarize(
@@ -37,13 +42,14 @@ def start_bursts(
             intake_count="count(*)",
         )
         with cached(slots):
-            known = store.read(BURSTS).join(slots.select(_SOURCE).distinct(), _SOURCE, "semi")
-            changes = _unite(stack([derive(known, stored="true"), derive(slots, stored="false")]), gap)
-            store.merge(BURSTS, changes, [*_SOURCE, "first_intake"], delete_when="absorbed", batch_id=batch_id)
+            reach = slots.selectExpr(f"explode(array(first_intake - {gap}, last_intake + {gap})) AS first_intake")
+            nearby = table.read({_CROSSING_PERIODS, *table.parts_of(derive(reach, last_intake="first_intake"))})
+            known = nearby.join(slots.select(_SOURCE).distinct(), _SOURCE, "semi")
+            with cached(_unite(stack([derive(known, stored="true"), derive(slots, stored="false")]), gap)) as changes:
+                table.merge(changes, [*_SOURCE, "first_intake"], delete_when="absorbed", batch_id=batch_id)
 
-    store.create(BURSTS, _SCHEMA)
     located = with_place(intakes).where("animal_type IS NOT NULL").select(*_SOURCE, "intake_datetime")
-    return start(located.writeStream.foreachBatch(once_per_batch(store, BURSTS, update)), store, BURSTS, interval)
+    return start(located.writeStream.foreachBatch(once_per_batch(table, update)), store, BURSTS, interval)
 
 
 def intake_groups(store: Store, min_intakes: int = 3) -> DataFrame:
@@ -60,11 +66,9 @@ def _unite(pieces: DataFrame, gap: str) -> DataFrame:
     bursts = summarize(
         pieces,
         [*_SOURCE, "burst"],
-        begins="min(first_intake)",
-        last_intake="max(last_intake)",
+        whole="struct(min(first_intake) AS first_intake, max(last_intake) AS last_intake, false AS absorbed)",
         intake_count="sum(intake_count)",
-        stored_starts="collect_list(IF(stored, first_intake, NULL))",
+        inside="collect_list(struct(first_intake, last_intake, true AS absorbed)) FILTER (WHERE stored)",
         grown="NOT bool_and(stored)",
     )
-    rows = bursts.where("grown").selectExpr("*", "explode(array_union(array(begins), stored_starts)) AS first_intake")
-    return derive(rows, absorbed="first_intake != begins")
+    return bursts.where("grown").selectExpr(*_SOURCE, "intake_count", "inline(array_append(inside, whole))")

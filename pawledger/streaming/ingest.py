@@ -5,21 +5,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pawledger.feeds import RECORD_COLUMNS, Feed
 from pawledger.operators.columns import derive
-from pawledger.operators.relational import latest_per_key, stack, summarize
+from pawledger.operators.relational import latest_per_key, stack, summarize, upsert
 from pawledger.plans.changes import CHANGE_ORDER, surviving, tracked
 from pawledger.plans.cleaning import clean, rejected_records
 from pawledger.plans.paging import responses_of
 from pawledger.session import together
 from pawledger.sources.pages import PAGE_KEY, RECENCY, explode_records, with_records
-from pawledger.sources.records import as_columns
+from pawledger.sources.records import as_columns, other_fields
+from pawledger.storage.partitions import DEFAULT_BUCKETS, PartitionedTable, bucket_of
 from pawledger.storage.store import Store
 from pawledger.streaming.running import cached, once_per_batch, start
 
 PAGE_RECORDS = "page_records"
 FAILED_RESPONSES = "failed_responses"
 
+# Changes mostly concern recent rows, so this many neighbouring row numbers share a bucket.
+NEIGHBOURING_ROWS = 4096
 
-def start_page_landing(store: Store, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
+
+def start_page_landing(
+    store: Store, responses: DataFrame, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
     """Keep the records of each page's newest good response; bad ones go to ``FAILED_RESPONSES``.
 
     Bodies are too large for stream state, so the table itself says which response holds a page.
@@ -28,22 +34,30 @@ def start_page_landing(store: Store, responses: DataFrame, interval: str | None
     response_key = [*PAGE_KEY, *RECENCY]
 
     def records_of(pages: DataFrame) -> DataFrame:
-        records = explode_records(with_records(pages), response_key, keep_empty=True)
-        return as_columns(records, [*response_key, "record_no"], RECORD_COLUMNS, others=True)
+        records = explode_records(pages, response_key, keep_empty=True)
+        records = derive(records, other_fields=other_fields(RECORD_COLUMNS))
+        return as_columns(records, [*response_key, "record_no", "other_fields"], RECORD_COLUMNS)
+
+    bucket = bucket_of(buckets, *PAGE_KEY)
+    landed = PartitionedTable(store, PAGE_RECORDS, records_of(with_records(responses)).schema, bucket)
+    failed = PartitionedTable(store, FAILED_RESPONSES, responses.schema, bucket)
+
+    def land_good(pages: DataFrame) -> None:
+        parts = landed.parts_of(pages)
+        before = landed.read(parts)
+        holders = before.where("record_no IS NULL OR record_no = 0").select(response_key)
+        rivals = stack([pages.selectExpr(*response_key, "true AS is_new"), holders])
+        winners = latest_per_key(rivals, PAGE_KEY, [*RECENCY, "is_new"]).where("is_new")
+        landed.replace(parts, stack([before.join(winners, PAGE_KEY, "anti"), records_of(responses_of(pages, winners))]))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_records(batch).selectExpr(*response_key, "records IS NOT NULL AS good")) as verdicts:
-            holders = store.read(PAGE_RECORDS).where("record_no IS NULL OR record_no = 0")
-            holders = holders.join(verdicts.select(PAGE_KEY).distinct(), PAGE_KEY, "semi").select(response_key)
-            winners = latest_per_key(stack([verdicts.where("good"), holders]), PAGE_KEY, RECENCY).where("good")
+        with cached(derive(with_records(batch), body="IF(records IS NULL, body, NULL)")) as pages:
             together(
                 store.spark,
-                lambda: store.merge(PAGE_RECORDS, records_of(responses_of(batch, winners)), PAGE_KEY),
-                lambda: store.merge(FAILED_RESPONSES, responses_of(batch, verdicts.where("NOT good")), response_key),
+                lambda: land_good(pages.where("records IS NOT NULL")),
+                lambda: failed.merge(pages.where("records IS NULL"), response_key),
             )
 
-    store.create(PAGE_RECORDS, records_of(responses).schema)
-    store.create(FAILED_RESPONSES, responses.schema)
     return start(responses.writeStream.foreachBatch(land), store, PAGE_RECORDS, interval)
 
 
@@ -78,31 +92,38 @@ def current_table(feed: Feed) -> str:
 
 
 def start_change_merge(
-    store: Store, feed: Feed, raw: DataFrame, changes: DataFrame, interval: str | None = None
+    store: Store,
+    feed: Feed,
+    raw: DataFrame,
+    changes: DataFrame,
+    interval: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep ``current_table``, a tracked feed that begins as ``raw``, up to date from a change stream.
 
     A log of the changes seen, each with the batch that first brought it, makes a repeated delivery
     count once. Unlike ``dropDuplicates`` on a stream, it sheds copies before they are shuffled.
     """
-    table, log = current_table(feed), f"{feed.name}_change_log"
-    if not store.exists(table):
-        store.replace(table, derive(tracked(raw), change_count="0L"))
-    store.create(log, derive(changes, batch_id="0L").schema)
+    bucket = bucket_of(buckets, f"source_seq DIV {NEIGHBOURING_ROWS}")
+    unchanged = derive(tracked(raw), change_count="0L")
+    table = PartitionedTable(store, current_table(feed), unchanged.schema, bucket)
+    if table.last_batch is None:
+        table.replace(range(buckets), unchanged, batch_id=-1)
+    log = PartitionedTable(store, f"{feed.name}_change_log", "source_seq long, change_id long, batch_id long", bucket)
     newest = f"max(struct({', '.join([*CHANGE_ORDER, 'is_deleted', *feed.columns])}))"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        parts = table.parts_of(batch)
         delivered = derive(latest_per_key(batch, ["change_id"], ["changed_at"]), batch_id=f"{batch_id}L")
-        seen = store.read(log).where(f"batch_id != {batch_id}")
-        new = store.merge(log, delivered.join(seen, "change_id", "anti"), ["change_id"])
-
-        changed_before = store.read(table).where("change_count > 0")
-        touched = changed_before.join(new.select("source_seq").distinct(), "source_seq", "semi")
-        versions = stack([touched, derive(new, change_count="1L")])
-        rows = summarize(versions, ["source_seq"], newest=newest, change_count="sum(change_count)")
-        store.merge(table, rows.select("*", "newest.*"), ["source_seq"], batch_id=batch_id)
-
-    return start(changes.writeStream.foreachBatch(once_per_batch(store, table, merge)), store, table, interval)
+        seen, before = log.read(parts).where(f"batch_id != {batch_id}"), table.read(parts)
+        with cached(delivered.join(seen, "change_id", "anti")) as new:
+            log.replace(parts, stack([seen, new]))
+            touched = before.where("change_count > 0").join(new.select("source_seq").distinct(), "source_seq", "semi")
+            versions = stack([touched, derive(new, change_count="1L")])
+            rows = summarize(versions, ["source_seq"], newest=newest, change_count="sum(change_count)")
+            table.replace(parts, upsert(before, rows.select("*", "newest.*"), ["source_seq"]), batch_id)
+
+    return start(changes.writeStream.foreachBatch(once_per_batch(table, merge)), store, current_table(feed), interval)
 
 
 def current_feed(store: Store, feed: Feed) -> DataFrame:

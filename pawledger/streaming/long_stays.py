@@ -3,17 +3,17 @@
 Time is cut into slots as long as the limit. An intake's deadline falls in the slot after its own,
 so only the animal's last outcome in the one and first outcome in the other matter. A table keeps
 these two per animal and slot, which makes the search an equi-join with one partner, however many
-events an id has.
+events an id has. The tables are partitioned by slot, so a batch reads only its own time and the
+watchlist of intakes that are not yet due.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pawledger.operators.columns import derive
 from pawledger.operators.relational import stack, summarize, with_overall
 from pawledger.session import together
+from pawledger.storage.partitions import PartitionedTable
 from pawledger.storage.store import Store
 from pawledger.streaming.running import cached, start
 
@@ -25,63 +25,69 @@ CLOCK = "long_stay_clock"
 _ALERT_SCHEMA = (
     "intake_seq bigint, animal_id string, animal_type string, intake_datetime timestamp_ntz, due_at timestamp_ntz"
 )
+_SLOT_SCHEMA = "animal_id string, slot bigint, last_here timestamp_ntz, first_next timestamp_ntz"
 _SLOT_KEY = ["animal_id", "slot"]
 
 
-def start_alerts(store: Store, events: DataFrame, interval: str | None = None, days: int = 30) -> StreamingQuery:
+def start_alerts(
+    store: Store, events: DataFrame, interval: str | None = None, days: int = 30, slots_per_partition: int = 3
+) -> StreamingQuery:
     """Keep ``ALERTS`` from a stream of events. An outcome that arrives late withdraws its alert."""
-    store.create(ALERTS, _ALERT_SCHEMA)
+    intake_slot = _slot("intake_datetime", days)
+    alerts = PartitionedTable(store, ALERTS, _ALERT_SCHEMA, f"floor({intake_slot} / {slots_per_partition})")
+    outcomes = PartitionedTable(store, OUTCOME_SLOTS, _SLOT_SCHEMA, f"floor(slot / {slots_per_partition})")
     store.create(WATCHLIST, _ALERT_SCHEMA)
-    store.create(OUTCOME_SLOTS, "animal_id string, slot bigint, last_here timestamp_ntz, first_next timestamp_ntz")
     store.create(CLOCK, "event_time timestamp_ntz")
-    needed = events.select("animal_id", "source_seq", "animal_type", "event_time", "is_outcome")
-    return start(needed.writeStream.foreachBatch(partial(_update, store, days)), store, ALERTS, interval)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        """Every step can be repeated, and the watchlist lets go of an intake only at the end."""
+        with cached(batch):
+            arrived, new = _arrivals(batch, days), _outcome_slots(batch, days)
+            parts = outcomes.parts_of(stack([derive(arrived, slot=intake_slot), new]))
+            times = store.read(CLOCK).union(batch.select("event_time"))
+            slots = summarize(
+                stack([outcomes.read(parts), new]), _SLOT_KEY, last_here="max(last_here)", first_next="min(first_next)"
+            )
+            clock, _ = together(
+                store.spark,
+                lambda: store.replace(CLOCK, summarize(times, [], event_time="max(event_time)")),
+                lambda: outcomes.replace(parts, slots),
+            )
+            watched = store.read(WATCHLIST).join(arrived, "intake_seq", "anti")
+            intakes = derive(stack([watched, arrived, derive(alerts.read(parts), alerted="true")]), slot=intake_slot)
+            verdicts = store.replace("long_stay_verdicts", _reconsider(intakes, outcomes.read(parts), clock))
+        alerts.merge(verdicts.where("IF(alerted, cleared, overdue)"), ["intake_seq"], delete_when="cleared")
+        store.replace(WATCHLIST, verdicts.where("NOT overdue").select(arrived.columns))
 
-def _update(store: Store, days: int, batch: DataFrame, batch_id: int) -> None:
-    """Every step can be repeated, and the watchlist lets go of an intake only at the end."""
-    with cached(batch):
-        times = store.read(CLOCK).union(batch.select("event_time"))
-        _, touched = together(
-            store.spark,
-            lambda: store.replace(CLOCK, summarize(times, [], event_time="max(event_time)")),
-            lambda: store.merge(OUTCOME_SLOTS, _touched_slots(store, days, batch), _SLOT_KEY),
-        )
-        verdicts = store.replace("long_stay_verdicts", _reconsider(store, days, batch, touched))
-    store.merge(ALERTS, verdicts.where("IF(alerted, cleared, overdue)"), ["intake_seq"], delete_when="cleared")
-    store.replace(WATCHLIST, verdicts.where("NOT overdue").drop("alerted", "cleared", "overdue"))
+    needed = events.select("animal_id", "source_seq", "animal_type", "event_time", "is_outcome")
+    return start(needed.writeStream.foreachBatch(update), store, ALERTS, interval)
 
 
 def _slot(time: str, days: int) -> str:
     return f"floor(unix_date(date({time})) / {days})"
 
 
-def _touched_slots(store: Store, days: int, batch: DataFrame) -> DataFrame:
-    outcomes = derive(batch.where("is_outcome AND animal_id IS NOT NULL"), own=_slot("event_time", days))
-    new = outcomes.selectExpr(
-        "animal_id", "stack(2, own, event_time, NULL, own - 1, NULL, event_time) AS (slot, last_here, first_next)"
-    )
-    known = store.read(OUTCOME_SLOTS).join(new.select(_SLOT_KEY).distinct(), _SLOT_KEY, "semi")
-    return summarize(stack([known, new]), _SLOT_KEY, last_here="max(last_here)", first_next="min(first_next)")
-
-
-def _reconsider(store: Store, days: int, batch: DataFrame, touched: DataFrame) -> DataFrame:
-    """The new, watched and touched intakes that are ``alerted`` or not ``cleared``, and if ``overdue``."""
-    slot = _slot("intake_datetime", days)
-    arrived = batch.where("NOT is_outcome AND animal_id IS NOT NULL").selectExpr(
+def _arrivals(batch: DataFrame, days: int) -> DataFrame:
+    return batch.where("NOT is_outcome AND animal_id IS NOT NULL").selectExpr(
         "source_seq AS intake_seq",
         "animal_id",
         "animal_type",
         "event_time AS intake_datetime",
         f"event_time + INTERVAL {days} DAYS AS due_at",
     )
-    watched = derive(stack([store.read(WATCHLIST).join(arrived, "intake_seq", "anti"), arrived]), slot=slot)
-    alerted = derive(store.read(ALERTS), slot=slot, alerted="true").join(touched, _SLOT_KEY, "semi")
 
-    intakes = stack([watched, alerted]).join(store.read(OUTCOME_SLOTS), _SLOT_KEY, "left")
-    verdicts = with_overall(intakes, store.read(CLOCK), clock="max(event_time)").selectExpr(
-        *arrived.columns,
-        "alerted",
+
+def _outcome_slots(batch: DataFrame, days: int) -> DataFrame:
+    outcomes = derive(batch.where("is_outcome AND animal_id IS NOT NULL"), own=_slot("event_time", days))
+    return outcomes.selectExpr(
+        "animal_id", "stack(2, own, event_time, NULL, own - 1, NULL, event_time) AS (slot, last_here, first_next)"
+    )
+
+
+def _reconsider(intakes: DataFrame, outcomes: DataFrame, clock: DataFrame) -> DataFrame:
+    """The intakes that are ``alerted`` or not ``cleared``, and whether they are ``overdue``."""
+    verdicts = with_overall(intakes.join(outcomes, _SLOT_KEY, "left"), clock, clock="max(event_time)").selectExpr(
+        *intakes.columns,
         "(last_here >= intake_datetime OR first_next <= due_at) IS TRUE AS cleared",
         "due_at < clock AS overdue",
     )

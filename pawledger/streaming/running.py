@@ -1,13 +1,12 @@
 """Starting streams so that they can be resumed, and waiting for them."""
 
-import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pawledger.session import changed_settings
+from pawledger.storage.partitions import PartitionedTable
 from pawledger.storage.store import Store
 
 _STATE_ON_DISK = {
@@ -20,8 +19,6 @@ _STATE_ON_DISK = {
 # Every shuffle partition has a state store to commit, which a few thousand rows do not repay.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-_STARTING = threading.Lock()
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -30,24 +27,26 @@ def large_state(spark: SparkSession) -> dict[str, str]:
     return {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) in (None, value)}
 
 
-def start(
-    writer: DataStreamWriter, store: Store, name: str, interval: str | None, settings: Mapping[str, str] | None = None
-) -> StreamingQuery:
-    """Start a stream with its checkpoint in the store, next to the tables that it maintains.
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with further settings, for a stream's sources, so that no other query gets them."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
+
 
-    A stream copies the session when it starts, so ``settings`` are in force only for that moment.
-    """
+def start(writer: DataStreamWriter, store: Store, name: str, interval: str | None) -> StreamingQuery:
+    """Start a stream with its checkpoint in the store, next to the tables that it maintains."""
     writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _STARTING, changed_settings(store.spark, settings or {}):
-        return writer.start()
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def once_per_batch(store: Store, table: str, handle: BatchHandler) -> BatchHandler:
-    """Skip a batch that Spark repeats after a stop, if ``handle`` had merged it into ``table``."""
+def once_per_batch(table: PartitionedTable, handle: BatchHandler) -> BatchHandler:
+    """Skip a batch that Spark repeats after a stop, if ``handle`` had written it to ``table``."""
 
     def handle_if_new(batch: DataFrame, batch_id: int) -> None:
-        if store.last_batch(table) != batch_id:
+        if table.last_batch != batch_id:
             handle(batch, batch_id)
 
     return handle_if_new

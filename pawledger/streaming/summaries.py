@@ -11,8 +11,9 @@ from pawledger.plans.dashboard import LIVE_RATE_TARGET
 from pawledger.plans.reports import PETS
 from pawledger.plans.stays import LENGTH_OF_STAY
 from pawledger.plans.warehouse import monthly_intake
+from pawledger.storage.partitions import DEFAULT_BUCKETS, PartitionedTable, bucket_of
 from pawledger.storage.store import Store
-from pawledger.streaming.running import SMALL_STATE, large_state, start
+from pawledger.streaming.running import cached, start
 
 MONTHLY_INTAKE = "monthly_intake_current"
 LIVE_RATES = "live_rate_periods"
@@ -45,11 +46,13 @@ def start_live_rates(
     return _start_small_table(store, LIVE_RATES, flagged, interval)
 
 
-def start_stays(store: Store, intakes: DataFrame, outcomes: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_stays(
+    store: Store, intakes: DataFrame, outcomes: DataFrame, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
     """Keep ``STAYS``, each animal's latest clean intake with its latest clean outcome.
 
     The state is two events per animal, reduced within each task before the shuffle. A batch
-    writes only its own animals, and deletes the stay of one that has been readmitted.
+    writes only its own animals' buckets, and deletes the stay of one that has been readmitted.
     """
     intake = "struct(intake_datetime, source_seq AS intake_seq, animal_type, intake_type) AS intake"
     outcome = "struct(outcome_datetime, source_seq AS outcome_seq, outcome_category, is_live_outcome) AS outcome"
@@ -68,12 +71,13 @@ def start_stays(store: Store, intakes: DataFrame, outcomes: DataFrame, interval:
         f"{LENGTH_OF_STAY} AS length_of_stay_days",
     )
 
+    table = PartitionedTable(store, STAYS, stays.schema, bucket_of(buckets, "animal_id"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(STAYS, batch, ["animal_id"], delete_when="length_of_stay_days IS NULL OR length_of_stay_days < 0")
+        with cached(batch):
+            table.merge(batch, ["animal_id"], delete_when="length_of_stay_days IS NULL OR length_of_stay_days < 0")
 
-    store.create(STAYS, stays.schema)
-    writer = stays.writeStream.outputMode("update").foreachBatch(merge)
-    return start(writer, store, STAYS, interval, large_state(store.spark))
+    return start(stays.writeStream.outputMode("update").foreachBatch(merge), store, STAYS, interval)
 
 
 def _start_small_table(store: Store, table: str, aggregate: DataFrame, interval: str | None) -> StreamingQuery:
@@ -84,4 +88,4 @@ def _start_small_table(store: Store, table: str, aggregate: DataFrame, interval:
 
     store.create(table, aggregate.schema)
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
-    return start(writer, store, table, interval, SMALL_STATE)
+    return start(writer, store, table, interval)

@@ -94,9 +94,8 @@ def run_sql(folder, statement):
     """The names, types and rows that DuckDB gives over a data folder."""
     with tempfile.TemporaryDirectory() as spill:
         with duckdb.connect(config={"temp_directory": spill, "max_temp_directory_size": "1GB"}) as database:
-            for name in SCHEMAS:
-                path = Path(folder) / f"{name}.parquet"
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            for path in Path(folder).glob("*.parquet"):
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
             result = database.sql(statement)
             return list(zip(result.columns, map(str, result.types))), result.fetchall()
 
@@ -125,8 +124,8 @@ def stop_after_commit(dataset):
 def _stop_at_commit(dataset, commit):
     real_commit = Store._commit
 
-    def stopping(store, name, version, written=None):
-        stops = name == dataset and written
+    def stopping(store, name, version, written):
+        stops = name == dataset and not (version.number == 1 and store.read(name, version).isEmpty())
         if commit or not stops:
             real_commit(store, name, version, written)
         if stops:

@@ -4,6 +4,7 @@ import csv
 import os
 import random
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,10 +12,11 @@ import pytest
 
 from pawledger.operators.relational import small_table
 from pawledger.storage import store as store_module
+from pawledger.storage.partitions import PartitionedTable, bucket_of
 from pawledger.storage.scratch import materialize, shared_folder
 from pawledger.storage.store import MissingDataset, Store
 from pawledger.streaming.running import once_per_batch
-from tests.support import in_order, rows, stop_before_commit
+from tests.support import in_order, physical_plan, rows, stop_before_commit
 
 
 def test_replace_changes_the_schema_and_may_read_the_old_table(spark, store):
@@ -38,24 +40,31 @@ def test_a_failed_or_stopped_write_leaves_the_old_table(spark, store):
     assert rows(store.read("t")) == [(0,), (1,)]
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000])
-def test_merges_equal_a_dictionary_through_compactions(spark, store, monkeypatch, rewrite_share):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
-    chance, keys = random.Random(4), [None, *range(9)]
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_merges_equal_a_dictionary_and_leave_plain_parquet(spark, store, partitioned):
+    chance, keys, schema = random.Random(4), [None, *range(9)], "key int, value int"
+    merge = PartitionedTable(store, "t", schema, bucket_of(4, "key")).merge if partitioned else partial(store.merge, "t")
+    store.create("t", schema)
     expected = {key: [0] for key in keys}
-    store.replace("t", small_table(spark, [(key, 0) for key in keys], "key int, value int"))
+    merge(small_table(spark, [(key, 0) for key in keys], schema), ["key"])
     for step in range(1, 7):
         changed = {key: [step] * chance.randrange(3) for key in chance.sample(keys, 3)}
         changes = [(key, value) for key, values in changed.items() for value in values or [None]]
-        store.merge("t", small_table(spark, changes, "key int, value int"), ["key"], delete_when="value IS NULL")
+        merge(small_table(spark, changes, schema), ["key"], delete_when="value IS NULL")
         expected |= changed
         assert rows(store.read("t")) == in_order((key, value) for key in keys for value in expected[key])
+    assert rows(spark.read.parquet(*store.folders("t"))) == rows(store.read("t"))
+    assert "Join" not in physical_plan(store.read("t"))
 
 
-def test_a_repeated_batch_is_ignored(spark, store):
+def test_other_tools_can_read_an_empty_table(spark, store):
     store.create("t", "id bigint")
-    merge = once_per_batch(store, "t", lambda batch, batch_id: store.merge("t", batch, ["id"], batch_id=batch_id))
+    assert spark.read.parquet(store.folder("t")).dtypes == [("id", "bigint")]
+
+
+def test_a_repeated_batch_is_ignored(spark, store):
+    table = PartitionedTable(store, "t", "id bigint", "id % 2")
+    merge = once_per_batch(table, lambda batch, batch_id: table.merge(batch, ["id"], batch_id=batch_id))
     merge(spark.range(1), 0)
     merge(spark.range(5), 0)
     assert rows(store.read("t")) == [(0,)]

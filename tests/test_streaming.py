@@ -1,6 +1,7 @@
 """Each stream, fed in shuffled instalments with restarts and a failure, against its SQL definition."""
 
 import random
+import threading
 from datetime import datetime
 from pathlib import Path
 
@@ -70,6 +71,51 @@ def test_batches_restarts_and_a_repeated_batch_change_nothing(spark, store, odd_
         assert_equals_sql(store.read(ingest.FAILED_RESPONSES), odd_dir, complete(failed))
 
 
+@pytest.mark.parametrize(
+    "stream",
+    [
+        streams.stream_land_pages,
+        streams.stream_apply_changes,
+        streams.stream_stays,
+        streams.stream_long_stay_alerts,
+        streams.stream_group_intakes,
+    ],
+    ids=lambda stream: stream.__name__,
+)
+def test_a_batch_of_one_row_reads_only_its_own_partitions(spark, store, small_dir, tmp_path, monkeypatch, stream):
+    followed = STREAMS[stream][1]
+    tables = {name: read_records(small_dir, name)[:150] for name in {*followed, "outcomes_raw"}}
+    for record in (*tables["outcomes_raw"], *tables.get("outcome_changes", ())):
+        record["source_seq"] *= ingest.NEIGHBOURING_ROWS
+    late = tables[followed[0]].pop()
+    folder = write_tables(tmp_path / "arrived", **tables)
+    stream(spark, folder, store)
+    assert max(len(store.folders(name)) for name in store.tables()) > 4
+
+    folders_read, real_read = [], Store.read
+
+    def counting(self, name, version=None):
+        if threading.current_thread() is not threading.main_thread():
+            folders_read.append(len((version or self.version(name)).folders))
+        return real_read(self, name, version)
+
+    monkeypatch.setattr(Store, "read", counting)
+    add_file(folder, followed[0], [late])
+    stream(spark, folder, store)
+    assert 1 <= max(folders_read) <= 2
+
+
+def test_a_burst_grows_across_the_border_of_two_periods(spark, store, tmp_path):
+    def groups_after(*times):
+        add_file(tmp_path, "intakes_raw", [event(0, None, time, found_location="Fenby") for time in times])
+        return rows(streams.stream_group_intakes(spark, str(tmp_path), store), "first_intake", "intake_count")
+
+    assert groups_after("1970-03-31 23:00", "1970-04-01 00:40") == []
+    assert groups_after("1970-03-31 23:50") == [(datetime(1970, 3, 31, 23), 3)]
+    assert groups_after("1970-03-31 22:00") == [(datetime(1970, 3, 31, 22), 4)]
+    assert store.read(bursts.BURSTS).count() == 1
+
+
 def test_each_streamed_intake_is_stored_once_as_clean_or_quarantined(spark, store, odd_dir, tmp_path):
     for instalment in range(3):
         deliver(odd_dir, tmp_path, ["intakes_raw"], instalment)
@@ -108,8 +154,7 @@ def test_large_state_is_kept_on_disk_without_changing_the_session(spark, store,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_running_stream_outlives_compactions_and_its_own_clean_up(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr("pawledger.storage.store.MAX_PATCHES", 1)
+def test_a_running_stream_outlives_its_own_clean_up(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr("pawledger.storage.store.GRACE_VERSIONS", 2)
     folder = write_tables(tmp_path / "arrived")
     intakes = clean_intakes(stream_table(spark, folder, INTAKES.raw_table))
