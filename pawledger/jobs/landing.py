@@ -1,21 +1,20 @@
 """Landing portal pages as raw CSV feeds, in one go or bit by bit."""
 
 import logging
-import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pawledger.feeds import FEEDS
+from pawledger.feeds import FEEDS, Feed
 from pawledger.functions.quoting import literal
-from pawledger.operators.columns import derive
-from pawledger.operators.relational import stack, summarize
+from pawledger.operators.columns import derive, free_names, with_text_columns
+from pawledger.operators.relational import stack
 from pawledger.plans import paging
 from pawledger.session import concurrently, together
 from pawledger.sources.pages import FEED_KEY, PAGE_KEY
 from pawledger.sources.portal import Paging, Transport, fetch_pages, http_get
-from pawledger.sources.records import as_columns, field_names
+from pawledger.sources.records import IS_KNOWN_FEED, as_columns, field_names
 from pawledger.sources.tables import SCHEMAS
+from pawledger.storage.csv_format import write_csv
 from pawledger.storage.scratch import materialize
 from pawledger.storage.store import Store
 
@@ -23,40 +22,57 @@ log = logging.getLogger(__name__)
 
 DOWNLOADED_PAGES = "feed_pages"
 LANDING_REPORT = "landing_report"
+OTHER_FEEDS = "other_feeds_raw"
 PROGRESS = "landing_progress"
 LANDED_PAGES = "landed_pages"
 UNFINISHED_PAGES = "unfinished_pages"
 
 RECORD_KEY = [*FEED_KEY, "record_offset"]
 
-# Every feed name is a dataset with a job of its own, so a flood of names is taken for an error.
-MAX_FEED_NAMES = 200
+# Feed names are data, so a folder is named after the harmless beginning of one and its hash.
+_FEED_FOLDER = "left(regexp_replace(lower(feed), '[^a-z0-9]', ''), 40) || '-' || md5(feed)"
 
 
 def download_feeds(store: Store, endpoints: DataFrame, settings: Paging, get: Transport = http_get) -> DataFrame:
-    """Download the endpoints' feeds and store the responses. A failed request leaves the old ones."""
-    return store.replace(DOWNLOADED_PAGES, fetch_pages(endpoints, settings, get))
+    """Download the endpoints' feeds and store the responses with their cap. A failed request leaves the old ones."""
+    responses = derive(fetch_pages(endpoints, settings, get), record_cap=f"{settings.record_cap or 0}L")
+    return store.replace(DOWNLOADED_PAGES, responses)
 
 
 def land_feeds(store: Store, responses: DataFrame, record_cap: int | None = None) -> dict[str, DataFrame]:
-    """Replace the CSV dataset ``<feed>_raw`` of every feed name with its portals' complete feeds.
+    """Replace the CSV dataset of each known feed with its portals' complete feeds.
 
-    The columns are ``RECORD_KEY`` and every key that the records have. A feed that is incomplete
-    lands nothing and stops no other; ``LANDING_REPORT`` says where it broke off. ``record_cap``
-    ends each feed early, after a whole page. Returns the datasets as stored, by feed name.
+    Feeds of any other names go to ``OTHER_FEEDS``, a folder for each name. The columns are
+    ``RECORD_KEY`` and every key that the records have. A feed that is incomplete lands nothing and
+    stops no other; ``LANDING_REPORT`` says where it broke off. ``record_cap``, by default that of
+    the download, ends each feed early, after a whole page. Returns the datasets as stored, by name.
     """
-    index = materialize(paging.page_index(responses, record_cap))
-    progress = materialize(paging.walk_feeds(index, record_cap))
-    pages = paging.accepted_pages(index, progress.where(paging.COMPLETE))
-    feeds, names = together(store.spark, lambda: _feed_names(store, progress), lambda: field_names(pages))
-
-    def land(feed: str) -> DataFrame:
-        records = paging.feed_records(paging.responses_of(responses.where(f"feed = {literal(feed)}"), pages))
-        return store.replace(raw_dataset(feed), as_columns(records, RECORD_KEY, names[feed]), csv=True)
-
-    landed = dict(zip(feeds, concurrently(store.spark, land, feeds)))
-    store.replace(LANDING_REPORT, progress)
-    return landed
+    if record_cap is None and "record_cap" in responses.columns:
+        record_cap = responses.selectExpr("max(record_cap)").first()[0]
+    parsed = paging.parsed_pages(responses, record_cap)
+    progress = store.replace(LANDING_REPORT, paging.walk_feeds(parsed, record_cap))
+    pages = paging.accepted_pages(parsed, progress.where(paging.COMPLETE))
+    failures, names = together(store.spark, progress.where(f"NOT {paging.COMPLETE}").count, lambda: field_names(pages))
+    if failures:
+        log.warning("%d feeds landed nothing; see the table %s", failures, LANDING_REPORT)
+
+    def land(feed: Feed | None) -> tuple[str, DataFrame]:
+        chosen = pages.where(f"feed = {literal(feed.name)}" if feed else f"NOT {IS_KNOWN_FEED}")
+        records = as_columns(paging.feed_records(chosen), RECORD_KEY, names[feed and feed.name])
+        if feed:
+            return feed.name, store.replace(feed.raw_table, records, csv=True)
+        [subfolder] = free_names(["feed_name"], records.columns)
+        with store.publish(OTHER_FEEDS, records.schema) as (folder, version):
+            version.csv = True
+            write_csv(derive(records, **{subfolder: _FEED_FOLDER}), folder, [subfolder])
+        return OTHER_FEEDS, store.read(OTHER_FEEDS)
+
+    return dict(concurrently(store.spark, land, [*FEEDS, None]))
+
+
+def landed_feed(store: Store, feed: Feed) -> DataFrame:
+    """A landed feed for cleaning. Portals leave null values out, so a column that no record has is null."""
+    return with_text_columns(store.read(feed.raw_table).drop("feed"), feed.columns)
 
 
 def resume_landing(store: Store, responses: DataFrame) -> DataFrame:
@@ -75,37 +91,16 @@ def resume_landing(store: Store, responses: DataFrame) -> DataFrame:
     # Feeds are joined with page keys only; bodies are joined by page, which no portal can skew.
     page_keys = responses.select(*PAGE_KEY, "response_id").join(before, FEED_KEY, "left")
     unseen = page_keys.where(f"({paging.COMPLETE} OR page_offset <= last_offset) IS NOT TRUE")
-    index = materialize(paging.page_index(paging.responses_of(responses, unseen)))
-    moved = materialize(paging.walk_feeds(index, so_far=before.where(f"NOT {paging.COMPLETE}")))
+    parsed = paging.parsed_pages(paging.responses_of(responses, unseen))
+    moved = materialize(paging.walk_feeds(parsed, so_far=before.where(f"NOT {paging.COMPLETE}")))
 
     def accepted_by(feeds: DataFrame) -> DataFrame:
-        return paging.responses_of(responses, paging.accepted_pages(index, feeds))
+        return paging.responses_of(responses, paging.accepted_pages(parsed, feeds))
 
     finished, unfinished = moved.where(paging.COMPLETE), moved.where(f"NOT {paging.COMPLETE}")
     released = waiting.join(finished, FEED_KEY, "semi")
     # A stopped run may have left pages waiting that are now accepted a second time.
-    store.merge(LANDED_PAGES, stack([released.join(index, PAGE_KEY, "anti"), accepted_by(finished)]), PAGE_KEY)
+    store.merge(LANDED_PAGES, stack([released.join(parsed, PAGE_KEY, "anti"), accepted_by(finished)]), PAGE_KEY)
     held = stack([derive(released, released="true"), accepted_by(unfinished)])
     store.merge(UNFINISHED_PAGES, held, PAGE_KEY, delete_when="released")
-    store.merge(PROGRESS, moved, FEED_KEY)
-    return store.read(PROGRESS)
-
-
-def raw_dataset(feed: str) -> str:
-    """The dataset name of a feed. Feed names are data, so all but a-z and digits is escaped."""
-    escaped = re.sub("[^a-z0-9]", lambda match: f"X{ord(match[0]):x}X", feed)
-    return f"{escaped or 'X'}_raw"
-
-
-def _feed_names(store: Store, progress: DataFrame) -> Sequence[str]:
-    """The feed names to write: those seen now, and those whose last landing has to be emptied."""
-    seen = [progress.selectExpr("feed", f"NOT {paging.COMPLETE} AS failed")]
-    if store.exists(LANDING_REPORT):
-        seen.append(store.read(LANDING_REPORT).select("feed"))
-    failures = dict(summarize(stack(seen), ["feed"], failures="count_if(failed)").take(MAX_FEED_NAMES + 1))
-    if len(failures) > MAX_FEED_NAMES:
-        raise ValueError(f"the responses have more than {MAX_FEED_NAMES} feed names")
-    for feed, portals in failures.items():
-        if portals:
-            log.warning("%d portals landed no %s; see the table %s", portals, feed, LANDING_REPORT)
-    return sorted({*failures, *(feed.name for feed in FEEDS)})
+    return store.merge(PROGRESS, moved, FEED_KEY)

@@ -2,7 +2,7 @@
 
 A feed is walked by ascending offset, over the newest response for each. A page is accepted if it
 is good and begins where the pages before it ended; the first short one completes the feed. The walk
-works on an index of the pages, so bodies are neither sorted nor grouped by portal.
+reads only the counts of the parsed pages, so records are neither sorted nor grouped by portal.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pawledger.feeds import FEEDS
 from pawledger.functions.quoting import one_of
 from pawledger.operators.columns import derive
-from pawledger.operators.relational import latest_per_key, stack, summarize
+from pawledger.operators.relational import stack, summarize
 from pawledger.operators.sequences import Sequences
 from pawledger.sources.pages import FEED_KEY, PAGE_KEY, RECENCY, explode_records, with_records
+from pawledger.storage.scratch import materialize
 
 PROGRESS_SCHEMA = (
     "portal_id bigint, feed string, state string, pages_accepted bigint, next_offset bigint, last_offset bigint"
@@ -20,32 +21,37 @@ PROGRESS_SCHEMA = (
 COMPLETE = "state = 'complete'"
 
 
-def page_index(responses: DataFrame, record_cap: int | None = None) -> DataFrame:
-    """Each page's newest response with its ``record_count``, null if bad, and its field ``names``.
+def parsed_pages(responses: DataFrame, record_cap: int | None = None) -> DataFrame:
+    """Each page's newest response, parsed once and stored: its ``records``, ``record_count``, null if bad, and ``names``.
 
-    No walk can accept a page that begins at or beyond ``record_cap``, so those are not parsed.
+    Superseded responses are found from the key columns and never parsed. Nor are pages that begin
+    at or beyond ``record_cap``, which no walk can accept.
     """
+    age = f"row_number() OVER (PARTITION BY {', '.join(PAGE_KEY)} ORDER BY struct({', '.join(RECENCY)}) DESC)"
+    superseded = responses.selectExpr(*PAGE_KEY, "response_id", f"{age} AS age").where("age > 1")
+    newest = responses.join(materialize(superseded), [*PAGE_KEY, "response_id"], "anti")
     if record_cap:
-        responses = derive(responses, body=f"IF(page_offset < {record_cap}, body, NULL)")
-    described = with_records(responses).selectExpr(
+        newest = derive(newest, body=f"IF(page_offset < {record_cap}, body, NULL)")
+    described = with_records(newest).selectExpr(
         *PAGE_KEY,
-        *RECENCY,
+        "response_id",
         "page_limit",
         "bigint(array_size(records)) AS record_count",
         "array_distinct(flatten(transform(records, record -> map_keys(record)))) AS names",
+        "records",
     )
-    return latest_per_key(described, PAGE_KEY, RECENCY)
+    return materialize(described)
 
 
-def walk_feeds(index: DataFrame, record_cap: int | None = None, so_far: DataFrame | None = None) -> DataFrame:
+def walk_feeds(pages: DataFrame, record_cap: int | None = None, so_far: DataFrame | None = None) -> DataFrame:
     """Each feed's progress, as in ``PROGRESS_SCHEMA``.
 
     ``state`` is ``complete``, or ``failed`` if the response at ``next_offset`` is bad, or else
     ``missing``. ``last_offset`` is that of the last accepted page. With ``record_cap`` a feed also
     completes at the page that reaches it. ``so_far`` is the progress of unfinished feeds to go on
-    from; ``index`` must then hold only their later pages. ``index`` should be stored.
+    from; ``pages``, which are ``parsed_pages``, must then be only their later ones.
     """
-    steps = index.selectExpr(*PAGE_KEY, "page_limit", "record_count", "1L AS pages", "false AS settled")
+    steps = pages.selectExpr(*PAGE_KEY, "page_limit", "record_count", "1L AS pages", "false AS settled")
     if so_far is not None:
         # All that a feed has accepted earlier enters its walk as one step.
         earlier = so_far.where("pages_accepted > 0").selectExpr(
@@ -74,7 +80,7 @@ def walk_feeds(index: DataFrame, record_cap: int | None = None, so_far: DataFram
     at_first_stop = f"min_by({standing}, page_offset) FILTER (WHERE complete OR NOT fits)"
     ends = summarize(walked, FEED_KEY, ending=f"coalesce({at_first_stop}, max_by({standing}, page_offset))")
 
-    bad = index.where("record_count IS NULL").selectExpr(*FEED_KEY, "page_offset AS next_offset", "true AS failed")
+    bad = pages.where("record_count IS NULL").selectExpr(*FEED_KEY, "page_offset AS next_offset", "true AS failed")
     ends = ends.select(*FEED_KEY, "ending.*").join(bad, [*FEED_KEY, "next_offset"], "left")
     return ends.selectExpr(
         *FEED_KEY,
@@ -85,20 +91,20 @@ def walk_feeds(index: DataFrame, record_cap: int | None = None, so_far: DataFram
     )
 
 
-def accepted_pages(index: DataFrame, progress: DataFrame) -> DataFrame:
-    """The index rows that the feeds in ``progress`` have accepted."""
+def accepted_pages(pages: DataFrame, progress: DataFrame) -> DataFrame:
+    """The parsed pages that the feeds in ``progress`` have accepted."""
     reach = progress.select(*FEED_KEY, "last_offset")
-    return index.join(reach, FEED_KEY).where("page_offset <= last_offset").drop("last_offset")
+    return pages.join(reach, FEED_KEY).where("page_offset <= last_offset").drop("last_offset")
 
 
 def responses_of(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """The responses that the given index rows stand for."""
+    """The responses that the given pages were parsed from."""
     return responses.join(pages, [*PAGE_KEY, "response_id"], "semi")
 
 
-def feed_records(responses: DataFrame) -> DataFrame:
-    """The records of accepted responses, each with its ``record_offset`` in its feed."""
-    records = explode_records(with_records(responses), PAGE_KEY)
+def feed_records(pages: DataFrame) -> DataFrame:
+    """The records of accepted pages, each with its ``record_offset`` in its feed."""
+    records = explode_records(pages, PAGE_KEY)
     return records.selectExpr(*FEED_KEY, "page_offset + record_no AS record_offset", "names", "values")
 
 

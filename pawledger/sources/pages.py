@@ -1,40 +1,53 @@
 """Saved responses to page requests, whose bodies are JSON arrays of records."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from pawledger.functions.quoting import literal
 from pawledger.operators.columns import derive, derive_once
 
 FEED_KEY = ["portal_id", "feed"]
 PAGE_KEY = [*FEED_KEY, "page_offset"]
 RECENCY = ["fetched_at", "response_id"]
 
-# Spark's parser stops at the end of the first value and would accept any text after it. So the
-# body is read as the first of two arrays: the second arrives only if the body ended cleanly.
-_BODY_AND_END = """from_json(
-    '[' || body || ',[]]',
+# A word that no body holds.
+_MARK = uuid.uuid4().hex
+
+# Spark's parser would send fractions through a double and drop the sign of -0, so they cross it as marked strings.
+_UP_TO_A_FRACTION = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+'
+_FRACTION = rf"\G({_UP_TO_A_FRACTION})(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+_MARKED_FRACTION = rf'"?{_MARK}([^"]++)"?'
+
+# The parser also stops at the end of the first value and would accept any text after it. So the
+# body is read as the first of two arrays: the marked second arrives only if the body ended cleanly.
+_BODY_AND_END = f"""from_json(
+    '[' || regexp_replace(body, {literal(_FRACTION)}, '$1"{_MARK}$2"') || ',[{{"{_MARK}":null}}]]',
     'array<array<map<string, string>>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
 
 def with_records(responses: DataFrame) -> DataFrame:
-    """Add ``records``, null unless the status is 200 and the body a JSON array of objects.
-
-    Strings stay as they are; numbers, booleans and nested values become their JSON text.
-    """
+    """Add ``records``, for ``explode_records``: null unless the status is 200 and the body a JSON array of objects."""
     parsed = derive_once(responses, "records", f"IF(http_status = 200, {_BODY_AND_END}, NULL)")
-    good = "size(records) = 2 AND forall(get(records, 0), record -> record IS NOT NULL)"
+    ends_cleanly = f"map_contains_key(get(get(records, 1), 0), '{_MARK}')"
+    good = f"{ends_cleanly} AND forall(get(records, 0), record -> record IS NOT NULL)"
     return derive(parsed, records=f"IF({good}, get(records, 0), NULL)")
 
 
 def explode_records(pages: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """The ``keep`` columns with each record's ``record_no``, from 0, ``names`` and ``values``.
 
-    The fields are reversed, since of a repeated JSON key the last counts. With ``keep_empty`` a
-    page without records gives one row of nulls.
+    Strings stay as they are; numbers, digit for digit, booleans and nested values become their JSON
+    text. The fields are reversed, since of a repeated JSON key the last counts. With ``keep_empty``
+    a page without records gives one row of nulls.
     """
     generator = "posexplode_outer" if keep_empty else "posexplode"
+    unmarked = f"IF(contains(value, '{_MARK}'), regexp_replace(value, {literal(_MARKED_FRACTION)}, '$1'), value)"
     return pages.selectExpr(*keep, f"{generator}(records) AS (record_no, record)").selectExpr(
-        *keep, "record_no", "reverse(map_keys(record)) AS names", "reverse(map_values(record)) AS values"
+        *keep,
+        "record_no",
+        "reverse(map_keys(record)) AS names",
+        f"transform(reverse(map_values(record)), value -> {unmarked}) AS values",
     )

@@ -3,6 +3,7 @@
 import io
 import json
 from datetime import datetime
+from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -11,7 +12,7 @@ import pytest
 from pawledger.jobs import landing
 from pawledger.operators.relational import small_table
 from pawledger.queries.definitions import complete, definition
-from pawledger.sources import portal, records
+from pawledger.sources import portal
 from pawledger.sources.portal import Paging
 from pawledger.sources.tables import read_table
 from tests.support import assert_equals_sql, rows, stop_before_commit, table
@@ -57,18 +58,42 @@ def test_all_keys_land_and_a_failed_feed_stops_no_other(spark, store):
     assert report == [(1, "complete", 2), (2, "failed", 0), (3, "missing", 5)]
 
 
-def test_keys_beyond_the_column_limit_are_kept_as_json(spark, store, monkeypatch):
-    monkeypatch.setattr(records, "MAX_COLUMNS", 2)
-    landed = landing.land_feeds(store, responses(spark, (1, 0, [{"a": "1", "b": "2", "c": "3", "name": "Pip"}])))
-    (record,) = landed["intakes"].collect()
-    assert (record.name, record.a, json.loads(record.other_fields)) == ("Pip", "1", [{"c": "3"}, {"b": "2"}])
+def test_every_key_gets_a_column_however_many_there_are(spark, store):
+    wide = {f"key{number:03d}": str(number) for number in range(520)}
+    (record,) = landing.land_feeds(store, responses(spark, (1, 0, [wide])))["intakes"].collect()
+    assert record.asDict() == {"portal_id": 1, "feed": "intakes", "record_offset": 0, **wide}
+
+
+def test_numbers_land_digit_for_digit(spark, store):
+    written = ["12345678.5", "12345678901234567890.123", "1e400", "-0", "0.10", "-7", '{"kg":[1.50,"2.0",3E+2]}']
+    texts = ['say \\"1.5\\" \\\\', "2.50"]
+    values = [*written, *(f'"{text}"' for text in texts)]
+    body = "[" + ",".join(f'{{"name": {value} }}' for value in values) + "]"
+    landed = landing.land_feeds(store, responses(spark, (1, 0, body), (1, len(values), [])))["intakes"]
+    assert [row.name for row in landed.orderBy("record_offset").collect()] == [*written, 'say "1.5" \\', "2.50"]
+
+
+def test_a_body_with_anything_but_one_array_of_objects_is_bad(spark, store):
+    # Made-up corrupt bodies.
+    bodies = ['[{"name":"x"}],[]] <html>junk', '[{"name":"x"}],[]', "[{}] x", "[{}][]", '[{"a":01.5}]', "[{1.5:2}]"]
+    landing.land_feeds(store, responses(spark, *((portal_id, 0, body) for portal_id, body in enumerate(bodies))))
+    assert rows(store.read(landing.LANDING_REPORT), "state") == [("failed",)] * len(bodies)
+
+
+def test_no_number_or_length_of_feed_names_stops_a_landing(spark, store):
+    names = ["A" * 300, "../Lost", "", *(f"feed{number}" for number in range(201))]
+    pages = [(1, 0, pets(2)), (2, 0, "oops", "B" * 70), *((1, 0, pets(1), name) for name in names)]
+    landed = landing.land_feeds(store, responses(spark, *pages))
+    assert landed["intakes"].count() == 2
+    assert sorted(rows(landed[landing.OTHER_FEEDS], "feed", "name")) == [(name, "Pip") for name in sorted(names)]
+    assert len(list(Path(store.folder(landing.OTHER_FEEDS)).glob("feed_name=*"))) == len(names)
 
 
 def test_a_second_landing_replaces_the_first(spark, store):
     landing.land_feeds(store, responses(spark, (1, 0, pets(2)), (1, 0, pets(1), "../Lost")))
     landing.land_feeds(store, responses(spark, (1, 0, pets(1), "outcomes")))
     sizes = {name: store.read(name).count() for name in store.tables() if name.endswith("_raw")}
-    assert sizes == {"intakes_raw": 0, "outcomes_raw": 1, landing.raw_dataset("../Lost"): 0}
+    assert sizes == {"intakes_raw": 0, "outcomes_raw": 1, landing.OTHER_FEEDS: 0}
 
 
 @pytest.mark.parametrize("stop_at", [landing.LANDED_PAGES, landing.UNFINISHED_PAGES, landing.PROGRESS])
@@ -145,3 +170,9 @@ def test_requests_keep_their_pause(spark):
 def test_the_http_transport_passes_its_timeout_and_decodes(monkeypatch):
     monkeypatch.setattr(portal, "urlopen", lambda url, timeout: io.BytesIO(f"{url} {timeout} é".encode("utf-8-sig")))
     assert portal.http_get("https://portal.example", 30) == "https://portal.example 30 é"
+
+
+def test_the_http_transport_opens_a_real_url(tmp_path):
+    page = tmp_path / "page.json"
+    page.write_text('[{"name": "Zoé"}]', encoding="utf-8-sig")
+    assert portal.http_get(page.as_uri(), 30) == '[{"name": "Zoé"}]'
