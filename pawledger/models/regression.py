@@ -3,14 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 
-from pawledger.functions.quoting import literal
-from pawledger.operators.relational import small_table, summarize, top_k
+from pawledger.operators.relational import small_table, summarize
 from pawledger.plans.reports import ADOPTED
 from pawledger.storage.scratch import materialize
 
@@ -28,15 +27,12 @@ STAY_TERMS = (
     "intake_type:age_group",
 )
 
-# Predictions give a coefficient to this many of the commonest values; others count as unseen.
-PREDICTOR_LEVELS = 400
+# The predictions hash every value of every term to one of this many coefficients.
+HASHED_FEATURES = 2**16
 
 # The ridge penalty of the predictions, as a number of animals that speak for "no effect".
 PRIOR_ANIMALS = 10
 
-# The most coefficients that the factor model may have, since a model is held in one piece.
-MAX_FACTOR_LEVELS = 1_000_000
-
 # No prediction is certain.
 MAX_LOG_ODDS = 12
 
@@ -44,18 +40,16 @@ MAX_LOG_ODDS = 12
 def predict_adoption(fact: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """Each recent stay's chance of ending in adoption, by a logistic regression on earlier years."""
     earlier, recent = _split(fact, ADOPTION_TERMS, f"{ADOPTED} AS adopted", first_scored_year)
-    cells = _cells(summarize(earlier, _traits(ADOPTION_TERMS), label="avg(int(adopted))", weight="count(*)"))
+    cells = _cells(summarize(earlier, [*_traits(ADOPTION_TERMS), "double(adopted) AS label"], weight="count(*)"))
     animals, adopted = _totals(cells)
     if not 0 < adopted < animals:
         return recent.selectExpr("animal_id", "adopted", f"{(adopted + 1) / (animals + 2)}D AS probability")
 
-    levels = _levels(cells, ADOPTION_TERMS, PREDICTOR_LEVELS)
-    # This learner takes a few Newton steps, and scales the penalty by the variance of the labels.
-    penalty = PRIOR_ANIMALS / (adopted * (1 - adopted / animals))
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
-    model = learner.fit(_with_indicators(cells, ADOPTION_TERMS, levels))
-    log_odds = f"least(greatest({_score(model, ADOPTION_TERMS, levels)}, {-MAX_LOG_ODDS}), {MAX_LOG_ODDS})"
-    return recent.selectExpr("animal_id", "adopted", f"1 / (1 + exp(-{log_odds})) AS probability")
+    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_ANIMALS / animals, standardization=False, tol=1e-4)
+    scored = learner.fit(_with_hashed(cells, ADOPTION_TERMS)).transform(_with_hashed(recent, ADOPTION_TERMS))
+    scored = scored.withColumn("log_odds", vector_to_array("rawPrediction")[1])
+    probability = f"1 / (1 + exp(-least(greatest(log_odds, {-MAX_LOG_ODDS}), {MAX_LOG_ODDS})))"
+    return scored.selectExpr("animal_id", "adopted", f"{probability} AS probability")
 
 
 def predict_length_of_stay(fact: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
@@ -66,12 +60,11 @@ def predict_length_of_stay(fact: DataFrame, first_scored_year: int = FIRST_SCORE
     cells = _cells(summarize(earlier, _traits(STAY_TERMS), label=mean_log, weight="count(*)"))
     animals, shortest, longest = cells.selectExpr("sum(weight)", "min(label)", "max(label)").first()
     if shortest == longest:
-        log_days = f"{shortest or 0}D"
+        scored = recent.selectExpr("*", f"{shortest or 0}D AS prediction")
     else:
-        levels = _levels(cells, STAY_TERMS, PREDICTOR_LEVELS)
-        learner = LinearRegression(weightCol="weight", regParam=PRIOR_ANIMALS / animals, standardization=False)
-        log_days = _score(learner.fit(_with_indicators(cells, STAY_TERMS, levels)), STAY_TERMS, levels)
-    return recent.selectExpr("animal_id", "length_of_stay_days", f"expm1(greatest({log_days}, 0)) AS predicted_days")
+        learner = LinearRegression(weightCol="weight", regParam=PRIOR_ANIMALS / animals, standardization=False, tol=1e-4)
+        scored = learner.fit(_with_hashed(cells, STAY_TERMS)).transform(_with_hashed(recent, STAY_TERMS))
+    return scored.selectExpr("animal_id", "length_of_stay_days", "expm1(greatest(prediction, 0)) AS predicted_days")
 
 
 def live_outcome_factors(fact: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -86,9 +79,7 @@ def live_outcome_factors(fact: DataFrame, penalty: float = 0.0005) -> DataFrame:
     if not 0 < alive < animals:
         return small_table(fact.sparkSession, [], schema)
 
-    levels = _levels(cells, FACTORS, MAX_FACTOR_LEVELS + 1)
-    if len(levels) > MAX_FACTOR_LEVELS:
-        raise ValueError(f"the factors have more than {MAX_FACTOR_LEVELS} different values")
+    levels = _levels(cells, FACTORS)
     learner = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False)
     model = learner.setTol(1e-13).setMaxIter(2000).fit(_with_indicators(cells, FACTORS, levels))
     effects = [
@@ -124,28 +115,22 @@ def _token(term: str) -> str:
 
 
 def _tokens(terms: Sequence[str]) -> str:
-    return f"array({', '.join(map(_token, terms))})"
+    return f"array_remove(array({', '.join(map(_token, terms))}), '')"
+
+
+def _with_hashed(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Add ``features``, a sparse vector of the hashed values of the terms."""
+    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
+    return encoder.transform(rows.selectExpr("*", f"{_tokens(terms)} AS tokens"))
 
 
-def _levels(cells: DataFrame, terms: Sequence[str], most: int) -> list[Row]:
-    """The commonest ``token`` values, each with its number of ``animals``."""
-    tokens = cells.selectExpr(f"explode({_tokens(terms)}) AS token", "weight").where("token != ''")
-    return top_k(summarize(tokens, ["token"], animals="sum(weight)"), ["-animals", "token"], most).collect()
+def _levels(cells: DataFrame, terms: Sequence[str]) -> list[Row]:
+    """Every ``token`` with its number of ``animals``: the model's coefficients and the result's rows."""
+    tokens = cells.selectExpr(f"explode({_tokens(terms)}) AS token", "weight")
+    return sorted(summarize(tokens, ["token"], animals="sum(weight)").collect())
 
 
 def _with_indicators(rows: DataFrame, terms: Sequence[str], levels: Sequence[Row]) -> DataFrame:
     """Add ``features``, a sparse vector with a 0/1 indicator per level."""
     encoder = CountVectorizerModel.from_vocabulary([level.token for level in levels], "tokens", "features")
     return encoder.transform(rows.selectExpr("*", f"{_tokens(terms)} AS tokens"))
-
-
-def _score(model: Model, terms: Sequence[str], levels: Sequence[Row]) -> str:
-    """A fitted linear model as an expression, so that scoring builds no vectors."""
-    coefficients = dict(zip((level.token for level in levels), model.coefficients.toArray()))
-    summands = [f"{model.intercept}D"]
-    for term in terms:
-        tokens = [token for token in coefficients if token.startswith(f"{term}=")]
-        if tokens:
-            effects = ", ".join(f"{literal(token)}, {coefficients[token]}D" for token in tokens)
-            summands.append(f"coalesce(try_element_at(map({effects}), {_token(term)}), 0)")
-    return " + ".join(summands)

@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame
 
 from pawledger.operators.columns import derive
 from pawledger.operators.relational import join_null_safe, summarize
-from pawledger.storage.scratch import materialize
 
-MAX_CELLS_PER_TASK = 1_000_000
 
-
-def rake(
-    cells: DataFrame, group: str, traits: Sequence[str], sweeps: int, max_cells_per_task: int = MAX_CELLS_PER_TASK
-) -> DataFrame:
+def rake(cells: DataFrame, group: str, traits: Sequence[str], sweeps: int) -> DataFrame:
     """Add a ``weight`` to cells, which hold the ``size`` of each combination of group and traits.
 
     A sweep takes the traits in turn and rescales each group's weights so that every value of the
@@ -23,37 +18,20 @@ def rake(
     within a group have a meaning. ``cells`` is read several times, so it should be stored.
 
     Rows with equal traits always have equal weights, so the cells stand for any number of rows.
-    They are few unless the traits are very varied: a group's cells are swept in one task if they
-    are seen to fit, and otherwise by one aggregation and join per step.
+    The traits' vocabularies, not the rows, bound what the task that sweeps a group has to hold.
     """
+
+    def sweep_group(own: pa.Table) -> pa.Table:
+        weight = own["weight"].to_numpy()
+        values = {trait: own[trait].combine_chunks().dictionary_encode("encode").indices.to_numpy() for trait in traits}
+        for trait in list(traits) * sweeps:
+            reached = np.bincount(values[trait], weight)[values[trait]]
+            weight = weight * own[f"target_{trait}"].to_numpy() / reached
+        return own.set_column(own.column_names.index("weight"), "weight", pa.array(weight))
+
     weighted = derive(cells, weight="double(size)")
     for trait in traits:
         targets = summarize(cells, [trait], **{f"target_{trait}": "double(sum(size))"})
         weighted = join_null_safe(weighted, targets, [trait], "inner")
-
-    too_large = cells.groupBy(group).count().where(f"count > {max_cells_per_task}")
-    sweep = _sweep_in_tasks if too_large.isEmpty() else _sweep_by_joins
-    return sweep(weighted, group, list(traits) * sweeps).select(*cells.columns, "weight")
-
-
-def _sweep_in_tasks(weighted: DataFrame, group: str, steps: Sequence[str]) -> DataFrame:
-    def sweep_group(cells: pa.Table) -> pa.Table:
-        weight = cells["weight"].to_numpy()
-        values = {
-            trait: cells[trait].combine_chunks().dictionary_encode("encode").indices.to_numpy() for trait in set(steps)
-        }
-        for trait in steps:
-            reached = np.bincount(values[trait], weight)[values[trait]]
-            weight = weight * cells[f"target_{trait}"].to_numpy() / reached
-        return cells.set_column(cells.column_names.index("weight"), "weight", pa.array(weight))
-
-    return weighted.groupBy(group).applyInArrow(sweep_group, weighted.schema.toNullable())
-
-
-def _sweep_by_joins(weighted: DataFrame, group: str, steps: Sequence[str]) -> DataFrame:
-    for trait in steps:
-        weighted = materialize(weighted)
-        margins = materialize(summarize(weighted, [group, trait], reached="sum(weight)"))
-        joined = join_null_safe(weighted, margins, [group, trait], "inner")
-        weighted = derive(joined, weight=f"weight * target_{trait} / reached").drop("reached")
-    return weighted
+    swept = weighted.groupBy(group).applyInArrow(sweep_group, weighted.schema.toNullable())
+    return swept.select(*cells.columns, "weight")

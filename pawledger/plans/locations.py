@@ -1,19 +1,21 @@
 """Recognising the same place in differently written found locations.
 
-A location reads ``[<address or crossing> in ]<town>[ (<state>)][<note>]``. Every spelling is
-reduced to a standard form, and spellings with the same form are one place. No two are compared,
-so the work grows with the number of spellings and a common town costs no more than a rare one.
+A location is a site, which is an address, a street or a crossing, or a town, or both, joined by
+``in`` or a comma. A bracketed region and a note may follow. Every spelling is reduced to a standard
+form, and spellings with the same form are one place. No two are compared, so the work grows with
+the number of spellings and a common town costs no more than a rare one.
 """
 
 from pyspark.sql import DataFrame
 
-from pawledger.functions.quoting import literal
+from pawledger.functions.quoting import literal, one_of
 from pawledger.functions.text import squeeze, strip_column, substitute
 from pawledger.operators.columns import derive
 from pawledger.operators.relational import summarize, with_group_totals
+from pawledger.storage.scratch import materialize
 
 # Short forms of street types and compass points, and the words they stand for.
-ABBREVIATIONS = {
+STREET_TYPES = {
     "av": "avenue",
     "ave": "avenue",
     "blvd": "boulevard",
@@ -30,15 +32,15 @@ ABBREVIATIONS = {
     "st": "street",
     "ter": "terrace",
     "trl": "trail",
-    "n": "north",
-    "e": "east",
-    "s": "south",
-    "w": "west",
+    "wy": "way",
 }
+COMPASS_POINTS = {"n": "north", "e": "east", "s": "south", "w": "west"}
 
-_STATE = r"\(([a-z]{2})\)"
-_NOTE = rf"(?sU)(?:(?<={_STATE})|[\r\n;\\]|,(?![^\r\n]*{_STATE})|\s\p{{Pd}}\s|\bnote:).*"
+_NOTE = r"(?sU)(?:[(\r\n;\\]|\s\p{Pd}\s|\bnote:).*"
+_REGION = r"^\(([a-z]{2})\)"
+_FIRST_TWO_PARTS = r"^([^,]*?)( in |,|$)([^,]*)"
 _CROSSING = r" ?(?:&|@|(?<!\d)/|/(?!\d)) ?| (?:and|at) "
+_HOUSE_NUMBER = r"^[0-9]+[a-z]? "
 
 
 def standardize_locations(intakes: DataFrame) -> DataFrame:
@@ -49,33 +51,48 @@ def standardize_locations(intakes: DataFrame) -> DataFrame:
     """
     spellings = summarize(intakes, ["found_location"], intake_count="count(*)")
     places = with_group_totals(
-        _with_standard_place(spellings), "place", place_spellings="count(*)", place_intakes="sum(intake_count)"
+        with_standard_place(spellings), "place", place_spellings="count(*)", place_intakes="sum(intake_count)"
     )
     return places.where("place != ''")
 
 
-def _with_standard_place(spellings: DataFrame) -> DataFrame:
-    rows = derive(spellings, text=substitute(f"lower({strip_column('found_location')})", _NOTE, ""))
-    rows = derive(rows, state=f"regexp_extract(text, {literal(_STATE)})", text=substitute("text", rf" ?{_STATE}", ""))
-    rows = derive(rows, text=squeeze("replace(replace(text, '.'), ',', ' ')"))
-    rows = derive(rows, town="substring_index(text, ' in ', -1)", site="regexp_extract(text, '^(.*) in ')")
+def with_standard_place(spellings: DataFrame) -> DataFrame:
+    """``found_location``, its ``place``, ``place_kind`` and ``town``, and then the other columns.
 
-    long_forms = ", ".join(f"'{short}', '{word}'" for short, word in ABBREVIATIONS.items())
-    spelled_out = f"transform(split(street, ' '), word -> coalesce(try_element_at(map({long_forms}), word), word))"
-    written_streets = f"array_remove(split({substitute('site', _CROSSING, '&')}, '&'), '')"
-    rows = derive(rows, streets=f"sort_array(transform({written_streets}, street -> array_join({spelled_out}, ' ')))")
+    A town without a region gets the one that it has in all spellings which name one.
+    """
+    parsed = materialize(_parse(spellings))
+    regions = summarize(parsed.where("region != '' AND town != ''"), ["town"], only="min(region)", last="max(region)")
+    rows = parsed.join(materialize(regions.where("only = last")), "town", "left")
+    town = "nullif(town, '') || coalesce(' (' || coalesce(nullif(region, ''), only) || ')', '')"
+    others = [name for name in spellings.columns if name != "found_location"]
+    return rows.selectExpr("found_location", f"concat_ws(' in ', site, {town}) AS place", "place_kind", "town", *others)
 
-    site = "nullif(array_join(streets, ' & '), '')"
-    kind = """CASE
+
+def _parse(spellings: DataFrame) -> DataFrame:
+    rows = derive(spellings, text=f"lower({strip_column('found_location')})")
+    rows = derive(
+        rows,
+        region=f"regexp_extract(regexp_extract(text, {literal(_NOTE)}, 0), {literal(_REGION)})",
+        text=squeeze(f"replace({substitute('text', _NOTE, '')}, '.')"),
+    )
+    first, joint, second = (f"trim(regexp_extract(text, {literal(_FIRST_TWO_PARTS)}, {group}))" for group in (1, 2, 3))
+    rows = derive(rows, first=substitute(first, _CROSSING, "&"), joint=joint, second=second)
+
+    # After a town, a comma begins a note; after a site, it begins the town.
+    ends_as_street = one_of("substring_index(first, ' ', -1)", [*STREET_TYPES, *STREET_TYPES.values()])
+    is_site = f"joint = 'in' OR contains(first, '&') OR first RLIKE {literal(_HOUSE_NUMBER)} OR {ends_as_street}"
+    rows = derive(rows, site=f"IF({is_site}, first, '')", town=f"IF({is_site}, second, first)")
+
+    long_forms = ", ".join(f"'{short}', '{word}'" for short, word in (STREET_TYPES | COMPASS_POINTS).items())
+    spelled_out = f"transform(split(street, ' '), word -> coalesce(try_element_at(map({long_forms}), word), word))"
+    streets = f"sort_array(transform(array_remove(split(site, '&'), ''), street -> array_join({spelled_out}, ' ')))"
+    kind = f"""CASE
         WHEN size(streets) = 0 THEN 'town'
         WHEN size(streets) > 1 THEN 'crossing'
-        WHEN site RLIKE '^[0-9]+[a-z]? ' THEN 'address'
+        WHEN site RLIKE {literal(_HOUSE_NUMBER)} THEN 'address'
         ELSE 'street'
     END"""
-    return rows.selectExpr(
-        "found_location",
-        f"trim(concat_ws(' in ', {site}, town) || IF(state = '', '', ' (' || state || ')')) AS place",
-        f"{kind} AS place_kind",
-        "town",
-        "intake_count",
+    return derive(rows, streets=streets).selectExpr(
+        *spellings.columns, "nullif(array_join(streets, ' & '), '') AS site", f"{kind} AS place_kind", "town", "region"
     )

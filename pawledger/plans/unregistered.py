@@ -12,7 +12,6 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from pawledger.feeds import PLACEHOLDER_ID
 from pawledger.functions.animals import DAYS_PER_UNIT, age_unit_days
 from pawledger.functions.text import squeeze, strip_column
 from pawledger.operators.columns import code_break, derive, with_time
@@ -20,26 +19,25 @@ from pawledger.operators.relational import latest_per_key, stack
 from pawledger.operators.sequences import Sequences
 from pawledger.plans.linkage import plain_name
 from pawledger.plans.stays import LENGTH_OF_STAY
-from pawledger.plans.visits import EVENT_ORDER
+from pawledger.plans.visits import EVENT_ORDER, UNREGISTERED
 from pawledger.storage.scratch import materialize
 
-UNREGISTERED = f"animal_id IS NULL OR upper({strip_column('animal_id')}) IN ('', '{PLACEHOLDER_ID}')"
-
 LOOKS = ("animal_type", "breed", "color", "sex")
 
 
-def match_visits(intakes: DataFrame, outcomes: DataFrame, max_days: int = 365) -> DataFrame:
+def match_visits(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every unregistered clean intake, with the outcome that most likely ended it, if any.
 
-    No outcome is used twice. ``evidence`` is ``birth_date`` where the outcome's date of birth fits
-    the age at intake, ``looks`` where one of the two is unknown, and null without a match.
+    A stay may be of any length, and no outcome is used twice. ``evidence`` is ``birth_date`` where
+    the outcome's date of birth fits the age at intake, ``looks`` where one of the two is unknown,
+    and null without a match.
     """
     events = materialize(_unregistered_events(intakes, outcomes))
-    alike = materialize(_one_to_one(_plausible(_bracket_pairs(_queued(events, [LOOKS])), max_days)))
+    alike = _one_to_one(_plausible(_bracket_pairs(_queued(events, [LOOKS]))))
 
     taken = alike.selectExpr("stack(2, intake_seq, false, outcome_seq, true) AS (source_seq, is_outcome)")
     left = materialize(events.where("born_by IS NOT NULL").join(taken, ["source_seq", "is_outcome"], "anti"))
-    similar = _plausible(_bracket_pairs(_queued(left, list(combinations(LOOKS, len(LOOKS) - 1)))), max_days)
+    similar = _plausible(_bracket_pairs(_queued(left, list(combinations(LOOKS, len(LOOKS) - 1)))))
     matches = alike.union(_one_to_one(similar.where("birth_fits")))
 
     arrivals = events.where("NOT is_outcome").selectExpr(
@@ -102,15 +100,14 @@ def _bracket_pairs(queued: DataFrame) -> DataFrame:
     return paired.where("NOT is_outcome AND closer.is_outcome")
 
 
-def _plausible(pairs: DataFrame, max_days: int) -> DataFrame:
+def _plausible(pairs: DataFrame) -> DataFrame:
     """The pairs that nothing speaks against, with what speaks for them."""
     checked = derive(
         pairs,
         name_fits="called = closer.called",
         birth_fits="closer.born_by >= born_from AND closer.born_by <= born_by",
     )
-    in_time = f"closer.event_time <= event_time + INTERVAL {max_days} DAYS"
-    return checked.where(f"name_fits IS NOT FALSE AND birth_fits IS NOT FALSE AND {in_time}").selectExpr(
+    return checked.where("name_fits IS NOT FALSE AND birth_fits IS NOT FALSE").selectExpr(
         "source_seq AS intake_seq",
         "closer.source_seq AS outcome_seq",
         "closer.event_time AS outcome_datetime",
@@ -122,6 +119,12 @@ def _plausible(pairs: DataFrame, max_days: int) -> DataFrame:
 
 
 def _one_to_one(pairs: DataFrame) -> DataFrame:
-    """Each intake asks for its best outcome, and each outcome takes the best that asked for it."""
+    """Each intake asks for its best outcome, which takes the best that asked, until no free pair is left."""
     merit = ["name_fits", "birth_fits", "closeness", "intake_seq", "outcome_seq"]
-    return latest_per_key(latest_per_key(pairs, ["intake_seq"], merit), ["outcome_seq"], merit)
+    free = materialize(pairs.distinct())
+    matches = [free.limit(0)]
+    while not free.isEmpty():
+        taken = materialize(latest_per_key(latest_per_key(free, ["intake_seq"], merit), ["outcome_seq"], merit))
+        matches.append(taken)
+        free = materialize(free.join(taken, "intake_seq", "anti").join(taken, "outcome_seq", "anti"))
+    return stack(matches)

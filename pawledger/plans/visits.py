@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pawledger.feeds import PLACEHOLDER_ID
 from pawledger.functions.animals import CATEGORY_COLUMNS
 from pawledger.functions.numbers import percent
+from pawledger.functions.text import strip_column
 from pawledger.functions.times import whole_days
 from pawledger.operators.columns import derive
 from pawledger.operators.relational import stack, summarize, with_overall
@@ -20,6 +21,9 @@ from pawledger.plans.reports import ADOPTED
 from pawledger.storage.scratch import materialize
 
 EVENT_ORDER = ("event_time", "is_outcome", "source_seq")
+UNREGISTERED = f"animal_id IS NULL OR upper({strip_column('animal_id')}) IN ('', '{PLACEHOLDER_ID}')"
+
+_VISIT_COLUMNS = ("animal_type", "outcome_category")
 
 
 def event_log(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -42,12 +46,21 @@ def event_log(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     return stack([arrivals, departures])
 
 
+def _stored(events: DataFrame, *columns: str) -> DataFrame:
+    """The events' keys and ``columns``, cleaned once; sampling and long sequences read them again."""
+    return materialize(events.select("animal_id", *EVENT_ORDER, *columns))
+
+
 def _by_animal(events: DataFrame) -> Sequences:
     return Sequences(events.where("animal_id IS NOT NULL"), ["animal_id"], EVENT_ORDER)
 
 
 def pair_visits(events: DataFrame) -> DataFrame:
     """Every intake as a visit: closed by the next event, superseded by it, or still open."""
+    return _visits(_stored(events, *_VISIT_COLUMNS))
+
+
+def _visits(events: DataFrame) -> DataFrame:
     scanned = _by_animal(events).scan(
         totals={"visit_no": "int(NOT is_outcome)"},
         after={"next": "struct(is_outcome, source_seq, event_time, outcome_category)"},
@@ -71,7 +84,7 @@ def animal_history(events: DataFrame) -> DataFrame:
     """A version of each animal for every run of events with one species, breed and neuter status."""
     traits = ("animal_type", "primary_breed", "neuter_status")
     state = f"struct({', '.join(traits)})"
-    sequences = _by_animal(events)
+    sequences = _by_animal(_stored(events, *traits))
     scanned = sequences.scan(totals={"event_no": "1"}, before={"earlier": state}, after={"next_seq": "source_seq"})
 
     # A version's size follows from the number of the next start, or of the animal's last event.
@@ -91,7 +104,7 @@ def animal_history(events: DataFrame) -> DataFrame:
 
 def adoption_returns(events: DataFrame) -> DataFrame:
     """Adoptions per year and species, and how many were back within 30 and 365 days."""
-    scanned = _by_animal(events).scan(after={"back_at": "IF(is_outcome, NULL, event_time)"})
+    scanned = _by_animal(_stored(events, *_VISIT_COLUMNS)).scan(after={"back_at": "IF(is_outcome, NULL, event_time)"})
     returns = summarize(
         scanned.where(ADOPTED),
         ["year(event_time) AS outcome_year", "animal_type"],
@@ -105,10 +118,10 @@ def adoption_returns(events: DataFrame) -> DataFrame:
 def readmission_paths(events: DataFrame) -> DataFrame:
     """Per species and outcome category: how the animals came back, if at all, and after how long.
 
-    An outcome is followed up if it is the animal's last event or the next is an intake. The
-    placeholder is left out, since its next intake is another animal.
+    An outcome is followed up if it is the animal's last event or the next is an intake. Blank
+    ids and the placeholder, however written, are left out, since their next intake is another animal.
     """
-    registered = _by_animal(events.where(f"animal_id != '{PLACEHOLDER_ID}'"))
+    registered = _by_animal(_stored(events.where(f"NOT ({UNREGISTERED})"), *_VISIT_COLUMNS, "intake_type"))
     scanned = registered.scan(after={"next": "struct(is_outcome, event_time, intake_type)"})
     paths = summarize(
         scanned.where("is_outcome AND next.is_outcome IS NOT TRUE"),
@@ -122,12 +135,12 @@ def readmission_paths(events: DataFrame) -> DataFrame:
 
 def _countable_visits(events: DataFrame) -> DataFrame:
     """A superseded visit ended at an unknown time, so it cannot count towards occupancy."""
-    return pair_visits(events).where("status != 'superseded' AND animal_type IS NOT NULL")
+    return _visits(events).where("status != 'superseded' AND animal_type IS NOT NULL")
 
 
 def daily_census(events: DataFrame) -> DataFrame:
     """Arrivals, departures and animals in care at the end of every day, per species."""
-    moves = _countable_visits(events).selectExpr(
+    moves = _countable_visits(_stored(events, *_VISIT_COLUMNS)).selectExpr(
         "animal_type", "stack(2, date(intake_datetime), true, date(outcome_datetime), false) AS (census_date, came)"
     )
     busy_days = summarize(
@@ -146,6 +159,7 @@ def survival_curve(events: DataFrame, **more_counts: str) -> DataFrame:
     Open visits are censored at the feeds' latest event. The windows see one row per length.
     ``more_counts`` are further aggregates over the visits of each length.
     """
+    events = _stored(events, *_VISIT_COLUMNS)
     visits = with_overall(_countable_visits(events), events, observed_until="max(event_time)")
     days = f"coalesce(length_of_stay_days, {whole_days('intake_datetime', 'observed_until')})"
     counts = {"departures": "count_if(status = 'closed')", "censored": "count_if(status = 'open')", **more_counts}

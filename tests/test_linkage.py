@@ -71,6 +71,7 @@ def test_spellings_of_a_place_fall_together_and_other_places_do_not(spark):
     places = {
         ("12 elm street in fenby (zq)", "address"): [
             "12 Elm St in Fenby (ZQ)",
+            "12 Elm St, Fenby",
             "\t12  ELM STREET IN FENBY (ZQ)\xa0",
             '12 Elm St. in Fenby (ZQ), by the "blue" gate',
             "12 Elm St in Fenby (ZQ)\nNote: seen in a shed and " + "x " * 9000,
@@ -83,7 +84,9 @@ def test_spellings_of_a_place_fall_together_and_other_places_do_not(spark):
             "Elm Street And Ash Rd in Fenby (ZQ)",
         ],
         ("sandy lane in st ives", "street"): ["Sandy Ln in St Ives", "Sandy Lane in St. Ives, rear lot"],
-        ("fenby (zq)", "town"): ["Fenby (ZQ)", "fenby(zq)"],
+        ("fenby (zq)", "town"): ["Fenby (ZQ)", "fenby(zq)", "Fenby, seen in a shed", "Fenby (near 3 oaks)"],
+        ("12 elm street in oakby", "address"): ["12 Elm St, Oakby", "12 Elm St, Oakby, in the yard and lane"],
+        ("ash road & elm street", "crossing"): ["Elm St/Ash Rd", "Ash Road & Elm Street; in a box, 2 pups"],
     }
     written = [spelling for spellings in places.values() for spelling in spellings]
     result = locations.standardize_locations(intakes_with(spark, "found_location", [*written * 2, None, " ", "N/A"]))
@@ -96,7 +99,11 @@ def test_every_located_intake_of_the_sample_has_a_place(spark, data_dir):
     counted = complete("-- uses: located_intakes\nSELECT count(*), count(DISTINCT place) FROM located_intakes")
     ((located, spellings),) = run_sql(data_dir, counted)[1]
     assert sum(row.intake_count for row in result) == located
-    assert len({row.place for row in result}) < spellings
+    assert 0.8 * spellings < len({row.place for row in result}) < spellings
+    addresses = [row for row in result if row.place_kind == "address"]
+    assert addresses
+    assert all(row.place.split()[0] == row.found_location.split()[0].lower() for row in addresses)
+    assert all(row.town in " ".join(row.found_location.lower().replace(".", "").split()) for row in result)
 
 
 def test_a_litter_is_matched_whole_and_lookalikes_are_told_apart_by_age(spark, tiny_blocks):
@@ -123,6 +130,13 @@ def test_a_litter_is_matched_whole_and_lookalikes_are_told_apart_by_age(spark, t
     assert found == {50: (50, "birth_date"), 51: (51, "birth_date"), 53: (53, "looks")}
 
 
+def test_an_unregistered_stay_of_years_is_matched(spark):
+    came = table(spark, "intakes_raw", [event(1, None, "2020-01-01", age_upon_intake="1 year")])
+    went = table(spark, "outcomes_raw", [event(2, None, "2022-01-01", date_of_birth="2018-06-01")])
+    matched = unregistered.match_visits(clean_intakes(came), clean_outcomes(went))
+    assert rows(matched, "outcome_seq", "length_of_stay_days", "evidence") == [(2, 731, "birth_date")]
+
+
 def test_visits_whose_ids_are_hidden_are_found_again(spark, data_dir):
     intakes, outcomes = inputs.intakes(spark, data_dir), inputs.outcomes(spark, data_dir)
     truth = defaultdict(lambda: ([], []))

@@ -79,8 +79,7 @@ def test_numbering_is_dense_and_ignores_row_order(spark):
     assert rows(kept, "side", "row_no", "group_rows", "id") == [row for row in numbered if row[1] <= row[2] / 10]
 
 
-@pytest.mark.parametrize("max_cells_per_task", [1000, 1])
-def test_raking_in_tasks_and_by_joins(spark, max_cells_per_task):
+def test_raking(spark):
     chance = random.Random(2)
     grid = product([1, 2], ["x", "y", None], "pqr")
     cells = [(*cell, chance.randint(1, 50)) for cell in grid if cell[:2] != (2, "y")]
@@ -93,7 +92,7 @@ def test_raking_in_tasks_and_by_joins(spark, max_cells_per_task):
         weights = {cell: w * target[cell[trait]] / reached[cell[0], cell[trait]] for cell, w in weights.items()}
 
     frame = small_table(spark, cells, "year int, a string, b string, size int")
-    raked = rake(frame, "year", ["a", "b"], 2, max_cells_per_task)
+    raked = rake(frame, "year", ["a", "b"], 2)
     assert_same_rows(raked.collect(), [(*cell, weight) for cell, weight in weights.items()])
 
 
