@@ -9,14 +9,16 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.feeds import FEEDS, INTAKES, OUTCOMES
-from pawledger.jobs import landing, loading, reporting, stages, updating
+from pawledger.feeds import FEEDS, INTAKES, OUTCOMES, Feed
+from pawledger.jobs import comparing, landing, loading, reporting, stages, updating
 from pawledger.jobs.cleaning import FILE_ORDER, clean_feeds, clean_files
+from pawledger.operators.ordering import with_line_numbers
 from pawledger.operators.relational import small_table, stack
 from pawledger.queries import analyses, cleaning, ingestion, models, quality, reports, streams, warehouse
+from pawledger.reports_sql import statements
 from pawledger.session import start_session
 from pawledger.sources.csv_files import read_files, read_uniform_files
-from pawledger.sources.portal import Paging
+from pawledger.sources.portal import Paging, http_get
 from pawledger.sources.tables import read_feed, read_table
 from pawledger.storage.store import Store
 
@@ -49,7 +51,6 @@ OPTIONS = {
     "query": {"help": "one of the names that 'list' shows", "choices": QUERIES, "metavar": "NAME"},
     "stream": {"choices": STREAMS},
     "interval": {"help": "keep looking for new files this often, such as '5 minutes'"},
-    "output": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
 }
 
 
@@ -57,7 +58,7 @@ def fetch(store: Store, intakes: str, outcomes: str, record_cap: int | None = No
     """Download a portal's two feeds from their URLs."""
     urls = [(0, INTAKES.name, intakes), (0, OUTCOMES.name, outcomes)]
     endpoints = small_table(store.spark, urls, "portal_id bigint, feed string, url string")
-    landing.download_feeds(store, endpoints, Paging(record_cap=record_cap))
+    landing.download_feeds(store, endpoints, Paging(record_cap=record_cap), http_get)
 
 
 def land(store: Store, data: str | None = None, record_cap: int | None = None) -> None:
@@ -101,9 +102,9 @@ def dashboard(store: Store, exports: str | None = None) -> DataFrame:
     return reporting.build_dashboard(store, exports)
 
 
-def run(store: Store, run_id: str, data: str | None = None) -> None:
-    """Land, clean, load, export and build the chart datasets."""
-    stages.run_stages(store, _pages(store, data), run_id)
+def run(store: Store, run_id: str, data: str | None = None, record_cap: int | None = None) -> None:
+    """Land, clean, load, export and build the chart datasets. The cap of a capped 'fetch' carries over."""
+    stages.run_stages(store, _pages(store, data), run_id, record_cap)
     print(store.folder(reporting.EXPORTS))
 
 
@@ -119,9 +120,18 @@ def refresh(store: Store, data: str) -> DataFrame:
 
 def update(store: Store, data: str) -> None:
     """Merge a data folder's feed changes into a warehouse that was refreshed from it."""
-    for feed in FEEDS:
-        updating.track_feed(store, feed, read_table(store.spark, data, feed.raw_table))
-    updating.absorb_changes(store, {feed: read_table(store.spark, data, feed.changes_table) for feed in FEEDS})
+    updating.absorb_changes(store, _changes(store, data))
+
+
+def republish(store: Store, data: str, run_id: str) -> DataFrame:
+    """Update an exported warehouse, export it again, and show the report lines that changed."""
+    stages.run_update(store, _changes(store, data), run_id)
+    return store.read(stages.REPORT_CHANGES).where("action != 'unchanged'")
+
+
+def compare(store: Store) -> DataFrame:
+    """Compare the shelters of the portals that have landed."""
+    return comparing.compare_landed(store).orderBy("animal_type", "position")
 
 
 def dimensions(store: Store) -> None:
@@ -139,11 +149,14 @@ def findings(store: Store) -> DataFrame:
     return reporting.key_findings(store)
 
 
-def sql(store: Store, files: Sequence[str]) -> DataFrame:
-    """Run SQL files over the stored tables, and store each result as 'result_<name>' in CSV."""
-    texts = {Path(file).stem: Path(file).read_text(encoding="utf-8") for file in files}
-    ran = reporting.run_queries(store, texts, lambda name, rows: store.replace(f"result_{name}", rows, csv=True))
-    return ran.summary(store.spark)
+def sql(store: Store, files: Sequence[str] | None = None) -> DataFrame:
+    """Run SQL files, or else the standard reports' SQL, and store each result as 'result_<name>' in numbered CSV lines."""
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return store.replace(f"result_{name}", with_line_numbers(rows).orderBy("line_no"), csv=True)
+
+    texts = {Path(file).stem: Path(file).read_text(encoding="utf-8") for file in files} if files else statements()
+    return reporting.run_queries(store, texts, keep).summary(store.spark)
 
 
 def follow(store: Store, data: str, stream: str, interval: str | None = None) -> None:
@@ -158,10 +171,9 @@ def superseded(store: Store) -> None:
             print(folder)
 
 
-def ask(spark: SparkSession, data: str, query: str, output: str | None = None) -> DataFrame | None:
+def ask(spark: SparkSession, data: str, query: str) -> DataFrame:
     """Run one of the named queries over a data folder."""
-    result = QUERIES[query](spark, data)
-    return result.write.parquet(output) if output else result
+    return QUERIES[query](spark, data)
 
 
 def list_queries() -> None:
@@ -182,6 +194,8 @@ COMMANDS = {
     "run": run,
     "refresh": refresh,
     "update": update,
+    "republish": republish,
+    "compare": compare,
     "dimensions": dimensions,
     "audit": audit,
     "findings": findings,
@@ -195,7 +209,7 @@ COMMANDS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    command, master = COMMANDS[options.pop("command")], options.pop("master")
+    command, master, output = COMMANDS[options.pop("command")], options.pop("master"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
@@ -204,8 +218,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "spark" in inspect.signature(command).parameters:
         options["spark"] = start_session(master)
     result = command(**options)
-    if result is not None:
-        result.show(SHOWN_ROWS, truncate=60)
+    if output:
+        result.write.parquet(output)
+    elif result is not None:
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -214,6 +230,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        if function.__annotations__["return"] is DataFrame:
+            command.add_argument("--output", help="a new folder for the whole result as Parquet, instead of a preview")
         for option, parameter in inspect.signature(function).parameters.items():
             if option in OPTIONS:
                 flag = f"--{option.replace('_', '-')}"
@@ -226,3 +244,10 @@ def _pages(store: Store, data: str | None) -> DataFrame:
         return read_table(store.spark, data, "feed_pages")
     resumed_only = store.exists(landing.LANDED_PAGES) and not store.exists(landing.DOWNLOADED_PAGES)
     return store.read(landing.LANDED_PAGES if resumed_only else landing.DOWNLOADED_PAGES)
+
+
+def _changes(store: Store, data: str) -> dict[Feed, DataFrame]:
+    """A data folder's changes, once its feeds are tracked."""
+    for feed in FEEDS:
+        updating.track_feed(store, feed, read_table(store.spark, data, feed.raw_table))
+    return {feed: read_table(store.spark, data, feed.changes_table) for feed in FEEDS}

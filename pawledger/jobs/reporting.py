@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.functions.quoting import identifier, literal
 from pawledger.operators.columns import derive
+from pawledger.operators.ordering import materialize_in_order, numbered_lines
 from pawledger.operators.relational import small_table, sort_keys, stack
 from pawledger.plans import dashboard, findings
 from pawledger.plans.reports import REPORTS, Report
@@ -16,7 +17,6 @@ from pawledger.session import concurrently
 from pawledger.sources.csv_files import explode_lines, read_files
 from pawledger.storage.csv_format import read_csv, write_csv_file
 from pawledger.storage.files import Files
-from pawledger.storage.scratch import materialize
 from pawledger.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -44,15 +44,30 @@ class QueryRun:
         ]
         return stack([failed, *succeeded])
 
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The results as text: ``report``, ``line_no`` and ``cells``, with the column names as line 0."""
+
+        def as_cells(rows: DataFrame) -> DataFrame:
+            plain = _plain_numbers(rows.toDF(*(f"cell_{place}" for place in range(len(rows.columns)))))
+            return plain.selectExpr(f"array({', '.join(f"nvl(string({cell}), '')" for cell in plain.columns)}) AS cells")
+
+        names = [(name, 0, rows.columns) for name, rows in self.results.items()]
+        headers = small_table(spark, names, "report string, line_no int, cells array<string>")
+        if not self.results:
+            return headers
+        lines = numbered_lines({name: as_cells(rows) for name, rows in self.results.items()})
+        return headers.union(derive(lines, line_no="int(line_no)"))
+
 
 def run_queries(
     store: Store,
     queries: Mapping[str, str | Report],
-    deliver: Callable[[str, DataFrame], DataFrame] = lambda name, rows: materialize(rows),
+    deliver: Callable[[str, DataFrame], DataFrame] = lambda name, rows: materialize_in_order(rows),
 ) -> QueryRun:
     """Run SQL texts or reports over the stored tables, side by side; a failure stops no other.
 
     Plans are lazy, so each result is computed here, by ``deliver``, where its errors are caught.
+    By default it comes back in the order that its statement gave it.
     """
 
     def attempt(name: str) -> DataFrame | Exception:
@@ -76,13 +91,10 @@ def run_queries(
 
 def export_reports(store: Store, reports: Mapping[str, Report] = REPORTS) -> QueryRun:
     """Replace ``EXPORTS`` with an ordered file ``<name>.csv`` for each report that succeeds."""
-    with store.publish(EXPORTS) as folder:
+    with store.publish(EXPORTS) as (folder, _):
 
         def export(name: str, rows: DataFrame) -> DataFrame:
-            # As decimals, large numbers are written in full and not with an exponent.
-            doubles = [column for column, kind in rows.dtypes if kind == "double"]
-            plain = derive(rows, **{column: f"cast({identifier(column)} AS decimal(30, 1))" for column in doubles})
-            write_csv_file(plain, sort_keys(reports[name].order), f"{folder}/{name}.csv")
+            write_csv_file(_plain_numbers(rows), sort_keys(reports[name].order), f"{folder}/{name}.csv")
             return read_csv(store.spark, f"{folder}/{name}.csv", reports[name].schema)
 
         return run_queries(store, reports, export)
@@ -122,6 +134,12 @@ def key_findings(store: Store) -> DataFrame:
     return findings.key_findings(store.spark, run_queries(store, needed).results)
 
 
+def _plain_numbers(rows: DataFrame) -> DataFrame:
+    """Doubles with one decimal. As decimals, large numbers are written in full and not with an exponent."""
+    doubles = [column for column, kind in rows.dtypes if kind == "double"]
+    return derive(rows, **{column: f"cast({identifier(column)} AS decimal(30, 1))" for column in doubles})
+
+
 @contextmanager
 def _views(store: Store, tables: list[str]) -> Iterator[None]:
     """Show the tables to SQL for a while, so that no view outlasts the table it was made from."""

@@ -1,50 +1,74 @@
-"""The whole run, from saved portal pages to exported reports and chart datasets.
+"""The whole runs: from saved portal pages, or from feed changes, to exported reports and chart datasets.
 
 Every stage reads what the stage before has stored, so stages can run in one application or each
-in its own.
+in its own. After a stop, call a run with the same id to go on; a new id starts from the beginning.
 """
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from pawledger.feeds import FEEDS
+from pawledger.feeds import FEEDS, Feed
 from pawledger.jobs.cleaning import clean_feeds
-from pawledger.jobs.landing import land_feeds
+from pawledger.jobs.landing import land_feeds, landed_feed
 from pawledger.jobs.loading import load_cleaned
-from pawledger.jobs.reporting import build_dashboard, export_reports
-from pawledger.operators.columns import with_text_columns
+from pawledger.jobs.reporting import build_dashboard, export_reports, exported_lines
+from pawledger.jobs.updating import absorb_changes
+from pawledger.plans.changes import compare_exports
+from pawledger.sources.records import IS_KNOWN_FEED
 from pawledger.storage.store import Store
 
 log = logging.getLogger(__name__)
 
+EARLIER_EXPORTS = "earlier_exports"
+REPORT_CHANGES = "report_changes"
 
-def clean_landed(store: Store) -> dict[str, int]:
-    """Clean and pair the landed feeds of all portals together.
 
-    Portals leave null values out, so a column that no record has is null and not an error.
-    """
-    raw = {feed: with_text_columns(store.read(feed.raw_table).drop("feed"), feed.columns) for feed in FEEDS}
+def clean_landed(store: Store) -> dict[str, int]:
+    """Clean and pair the landed feeds of all portals together."""
+    raw = {feed: landed_feed(store, feed) for feed in FEEDS}
     return clean_feeds(store, raw, entry_order=("portal_id", "record_offset"))
 
 
-def run_stages(store: Store, responses: DataFrame, run_id: str) -> list[str]:
-    """Do the stages that the run ``run_id`` has not finished yet, and return their names.
-
-    After a stop, call it with the same id to go on; a new id starts from the beginning.
-    """
+def run_stages(store: Store, responses: DataFrame, run_id: str, record_cap: int | None = None) -> list[str]:
+    """Land, clean, load, export and chart the two known feeds. Returns the stages that were still to do."""
     stages = {
-        "land": lambda store: land_feeds(store, responses),
+        "land": lambda store: land_feeds(store, responses.where(IS_KNOWN_FEED), record_cap),
         "clean": clean_landed,
         "load": load_cleaned,
         "export": export_reports,
         "dashboard": build_dashboard,
     }
+    return _finish(store, f"_runs/{run_id}", stages)
+
+
+def run_update(store: Store, published: Mapping[Feed, DataFrame], run_id: str) -> list[str]:
+    """Carry changes through the tracked feeds and the warehouse to new exports and ``REPORT_CHANGES``.
+
+    The exports are replaced at once, after every table is up to date, so they never mix old and new.
+    Returns the stages that were still to do.
+    """
+
+    def compare(store: Store) -> None:
+        store.replace(REPORT_CHANGES, compare_exports(store.read(EARLIER_EXPORTS), exported_lines(store)))
+
+    stages = {
+        "remember": lambda store: store.replace(EARLIER_EXPORTS, exported_lines(store)),
+        "absorb": lambda store: absorb_changes(store, published),
+        "export": export_reports,
+        "dashboard": build_dashboard,
+        "compare": compare,
+    }
+    return _finish(store, f"_updates/{run_id}", stages)
+
+
+def _finish(store: Store, run: str, stages: Mapping[str, Callable[[Store], object]]) -> list[str]:
     done_now = []
     for name, stage in stages.items():
-        marker = f"{store.root}/_runs/{run_id}/{name}.done"
+        marker = f"{store.root}/{run}/{name}.done"
         if store.files.exists(marker):
-            log.info("run %s has finished the stage %s before", run_id, name)
+            log.info("%s has finished the stage %s before", run, name)
             continue
         stage(store)
         store.files.write_text(marker, "")

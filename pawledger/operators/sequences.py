@@ -76,13 +76,13 @@ class Sequences:
         """The key of each long sequence with ``__cuts``, the ascending places where blocks begin."""
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         draw = stable_uniform(*self._key, row_id)
-        drawn = rows.selectExpr(*self._key, f"{self._place} AS place", f"{draw} AS draw")
+        drawn = rows.selectExpr(*self._key, f"{self._place} AS __place", f"{draw} AS draw")
         lots = derive(drawn.where(f"draw < {SAMPLES_PER_BLOCK} / {block_rows}"), lot=f"pmod(hash(draw), {SAMPLE_LOTS})")
         per_lot = MAX_CUTS * SAMPLES_PER_BLOCK // SAMPLE_LOTS
         sample = with_position(lots, ["draw"], within=["lot"]).where(f"position <= {per_lot}")
-        number = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY place)"
+        number = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY __place)"
         block_starts = derive(sample, number=number).where(f"number % {SAMPLES_PER_BLOCK} = 0")
-        return summarize(block_starts, self._key, __cuts="sort_array(collect_list(place))")
+        return summarize(block_starts, self._key, __cuts="sort_array(collect_list(__place))")
 
     def _with_block(self, rows: DataFrame, most_cuts: int) -> DataFrame:
         """Add ``__block``, the number of cuts up to the row by binary search; null if there are none."""

@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from pawledger.functions.text import null_if_missing
 from pawledger.operators.relational import latest_per_key, stack, summarize
 from pawledger.operators.sequences import Sequences
+from pawledger.plans.reports import REPORTS
 from pawledger.storage.scratch import materialize
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -75,13 +77,33 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each animal's newest fact row with the ``action`` that leads from ``old`` to ``new``."""
     row = f"struct({', '.join(old.columns)})"
     both = old.selectExpr(ANIMAL, f"{row} AS old").join(new.selectExpr(ANIMAL, f"{row} AS new"), "__animal", "full")
-    action = """CASE
-        WHEN old IS NULL THEN 'insert'
-        WHEN new IS NULL THEN 'delete'
-        WHEN old <=> new THEN 'unchanged'
+    return both.selectExpr("inline(array(coalesce(new, old)))", _action("old", "new"))
+
+
+def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two sets of exported lines side by side, matched by each report's key, with the ``action`` between them."""
+
+    def key_of(name: str) -> str:
+        columns = StructType.fromDDL(REPORTS[name].schema).names
+        return f"WHEN '{name}' THEN array({', '.join(f'cells[{columns.index(key)}]' for key in REPORTS[name].key)})"
+
+    key = f"CASE report {' '.join(map(key_of, REPORTS))} END AS key"
+    old, new = (
+        lines.where("line_no > 0").selectExpr("report", key, f"line_no AS {age}_line_no", f"cells AS {age}_cells")
+        for age, lines in (("old", old), ("new", new))
+    )
+    return old.join(new, ["report", "key"], "full").selectExpr(
+        "report", "old_line_no", "new_line_no", "old_cells", "new_cells", _action("old_cells", "new_cells")
+    )
+
+
+def _action(old: str, new: str) -> str:
+    return f"""CASE
+        WHEN {old} IS NULL THEN 'insert'
+        WHEN {new} IS NULL THEN 'delete'
+        WHEN {old} <=> {new} THEN 'unchanged'
         ELSE 'update'
-    END"""
-    return both.selectExpr("inline(array(coalesce(new, old)))", f"{action} AS action")
+    END AS action"""
 
 
 def compare_months(old: DataFrame, new: DataFrame) -> DataFrame:

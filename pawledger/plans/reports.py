@@ -109,12 +109,13 @@ def named_vs_unnamed(fact: DataFrame, max_days: int = 365) -> DataFrame:
 
 @dataclass(frozen=True)
 class Report:
-    """An exported report: how it is built, from which table, its row order and its columns."""
+    """An exported report: how it is built, from which table, its row order, its columns and its key."""
 
     build: Callable[[DataFrame], DataFrame]
     table: str
     order: tuple[str, ...]
     schema: str
+    key: tuple[str, ...]
 
     def run(self, table: DataFrame) -> DataFrame:
         return self.sort(self.build(table))
@@ -129,47 +130,55 @@ REPORTS = {
         MONTHLY_INTAKE,
         ("year", "month", "animal_type"),
         SCHEMAS[MONTHLY_INTAKE],
+        ("year", "month", "animal_type"),
     ),
     "outcome_distribution": Report(
         outcome_distribution,
         OUTCOME_SUMMARY,
         ("animal_type", "-outcome_count", "outcome_category"),
         "animal_type string, outcome_category string, outcome_count bigint, pct_of_type double",
+        ("animal_type", "outcome_category"),
     ),
     "los_by_intake_type": Report(
         los_by_intake_type,
         FACT,
         ("-avg_los_days", "intake_type", "animal_type"),
         "intake_type string, animal_type string, animal_count bigint, avg_los_days double",
+        ("intake_type", "animal_type"),
     ),
     "top_breeds_by_volume": Report(
         top_breeds_by_volume,
         FACT,
         _MOST_COMMON,
         "primary_breed string, animal_type string, total_intakes bigint",
+        ("primary_breed", "animal_type"),
     ),
     "dog_breed_adoption_rate": Report(
         dog_breed_adoption_rate,
         FACT,
         _MOST_ADOPTED,
         "primary_breed string, total bigint, adoptions bigint, adoption_rate_pct double",
+        ("primary_breed",),
     ),
     "seasonal_intake": Report(
         seasonal_intake,
         FACT,
         ("intake_month", "animal_type"),
         "intake_season string, intake_month int, animal_type string, intake_count bigint",
+        ("intake_month", "animal_type"),
     ),
     "live_outcome_rate_by_year": Report(
         live_outcome_rate_by_year,
         FACT,
         ("year", "animal_type"),
         "year int, animal_type string, total_outcomes bigint, live_outcomes bigint, live_outcome_rate_pct double",
+        ("year", "animal_type"),
     ),
     "named_vs_unnamed": Report(
         named_vs_unnamed,
         FACT,
         ("has_name", "-count", "outcome_category"),
         "has_name int, outcome_category string, count bigint, avg_los_days double",
+        ("has_name", "outcome_category"),
     ),
 }

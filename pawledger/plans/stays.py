@@ -33,6 +33,7 @@ def merge_stays(
     outcomes: DataFrame,
     entry_order: Sequence[str] = ("source_seq",),
     more_from_outcome: Mapping[str, str] | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """One row per animal whose latest clean outcome is not before its latest clean intake.
 
@@ -40,6 +41,7 @@ def merge_stays(
     null ids count as one animal. Of events at the same time the one entered last wins, by the
     ``entry_order`` columns, which the stay keeps for both events: ``source_seq`` becomes
     ``intake_seq`` and ``outcome_seq``. ``more_from_outcome`` maps new names to outcome columns.
+    An id names one animal only among the rows that agree in the non-null columns ``within``.
     """
     taken = {name: name for name in FROM_OUTCOME if name in outcomes.columns}
     taken.update(more_from_outcome or {})
@@ -49,11 +51,11 @@ def merge_stays(
     )
     intakes = make_room(intakes, [*taken, "length_of_stay_days", *intake_entry, *outcome_entry])
 
-    last_outcomes = _latest(outcomes, OUTCOMES, entry_order).selectExpr(
-        "__animal", *(f"{old} AS {new}" for new, old in (taken | outcome_entry).items())
+    last_outcomes = _latest(outcomes, OUTCOMES, entry_order, within).selectExpr(
+        *within, "__animal", *(f"{old} AS {new}" for new, old in (taken | outcome_entry).items())
     )
     # The windows leave both sides partitioned and sorted by animal, so merging them costs nothing.
-    paired = _latest(intakes, INTAKES, entry_order).join(last_outcomes.hint("merge"), "__animal")
+    paired = _latest(intakes, INTAKES, entry_order, within).join(last_outcomes.hint("merge"), [*within, "__animal"])
     return paired.where("outcome_datetime >= intake_datetime").selectExpr(
         *(identifier(name) for name in intakes.columns if name not in entry_order),
         *taken,
@@ -63,7 +65,7 @@ def merge_stays(
     )
 
 
-def _latest(events: DataFrame, feed: Feed, entry_order: Sequence[str]) -> DataFrame:
+def _latest(events: DataFrame, feed: Feed, entry_order: Sequence[str], within: Sequence[str]) -> DataFrame:
     # No clean id is empty. Unlike a null-safe join, this key lets the join reuse the shuffle.
     keyed = events.selectExpr("*", "coalesce(animal_id, '') AS __animal")
-    return latest_per_key(keyed, ["__animal"], [feed.time_column, *entry_order])
+    return latest_per_key(keyed, [*within, "__animal"], [feed.time_column, *entry_order])

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.plans import estimates, linkage, locations, outcomes, trends, unregistered, visits
+from pawledger.plans import estimates, linkage, locations, outcomes, strays, trends, unregistered, visits
 from pawledger.queries import inputs
+from pawledger.sources.tables import read_table
 from pawledger.storage.store import Store
 
 
@@ -132,3 +133,8 @@ def standardize_found_locations(spark: SparkSession, data_dir: str) -> DataFrame
 def match_unregistered_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays of animals without a real id, recovered by description and time."""
     return unregistered.match_visits(*inputs.both_feeds(spark, data_dir))
+
+
+def follow_up_stray_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call about a loose animal with the next intake of its species from the same place."""
+    return strays.follow_up_calls(read_table(spark, data_dir, "stray_calls"), inputs.intakes(spark, data_dir))

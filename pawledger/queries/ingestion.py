@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.feeds import RECORD_COLUMNS
-from pawledger.jobs import cleaning, landing, reporting, stages
+from pawledger.jobs import cleaning, comparing, landing, reporting, stages
 from pawledger.operators.columns import markers_to_null, select_available, with_text_columns
 from pawledger.operators.relational import stack
 from pawledger.plans import paging
@@ -55,11 +55,9 @@ def resume_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys that each complete feed really sends, and which of them are unexpected."""
-    responses = read_table(spark, data_dir, "feed_pages")
-    index = materialize(paging.page_index(responses))
-    complete = materialize(paging.walk_feeds(index).where(paging.COMPLETE))
-    accepted = paging.responses_of(responses, paging.accepted_pages(index, complete))
-    return paging.schema_drift(paging.feed_records(accepted), complete)
+    pages = paging.parsed_pages(read_table(spark, data_dir, "feed_pages"))
+    complete = materialize(paging.walk_feeds(pages).where(paging.COMPLETE))
+    return paging.schema_drift(paging.feed_records(paging.accepted_pages(pages, complete)), complete)
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +82,13 @@ def feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.exported_lines(store)
 
 
+def compare_shelters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse each portal's shelter on its own, and rank their live outcome rates for dogs and cats."""
+    store = Store.scratch(spark)
+    landing.land_feeds(store, read_table(spark, data_dir, "feed_pages"))
+    return comparing.compare_landed(store)
+
+
 def pooled_records(datasets: Iterable[DataFrame]) -> DataFrame:
     """Landed datasets as one frame, with the columns that the two feeds are known to have."""
     columns = [*landing.RECORD_KEY, *RECORD_COLUMNS]

@@ -6,6 +6,7 @@ from pawledger.jobs import reporting
 from pawledger.plans import dashboard, reports
 from pawledger.plans.reports import REPORTS
 from pawledger.queries import inputs
+from pawledger.reports_sql import statements
 
 
 def monthly_intake_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,11 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.exported_lines(store)
 
 
+def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the eight reports from their SQL files over a stored warehouse, and return their lines in order."""
+    return reporting.run_queries(inputs.report_warehouse(spark, data_dir), statements()).lines(spark)
+
+
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading lines of five reports as one summary table."""
     return reporting.key_findings(inputs.report_warehouse(spark, data_dir))

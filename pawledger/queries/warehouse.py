@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.feeds import FEEDS, INTAKES, OUTCOMES, RECORD_COLUMNS, Feed
-from pawledger.jobs import loading, updating
+from pawledger.jobs import loading, reporting, stages, updating
 from pawledger.operators.relational import with_overall
 from pawledger.plans import warehouse
 from pawledger.plans.changes import FeedUpdate, tracked
@@ -36,7 +36,7 @@ def agg_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_animal_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact's species with surrogate ids."""
-    return loading.extend_dimension(Store.scratch(spark), SPECIES, inputs.fact(spark, data_dir))
+    return Store.scratch(spark).replace(SPECIES, warehouse.species_dimension(inputs.fact(spark, data_dir)))
 
 
 def dim_breed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +97,14 @@ def restate_monthly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return updating.restate_monthly_intake(store, intakes)
 
 
+def changes_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a full run, carry the published changes through to new exports, and show which figures moved."""
+    store = inputs.report_warehouse(spark, data_dir)
+    concurrently(spark, lambda feed: updating.track_feed(store, feed, inputs.raw(spark, data_dir, feed)), FEEDS)
+    reporting.export_reports(store)
+    stages.run_update(store, {feed: read_table(spark, data_dir, feed.changes_table) for feed in FEEDS}, run_id="first")
+    return store.read(stages.REPORT_CHANGES)
+
+
 def _update(spark: SparkSession, data_dir: str, feed: Feed) -> FeedUpdate:
     return FeedUpdate.plan(tracked(inputs.raw(spark, data_dir, feed)), read_table(spark, data_dir, feed.changes_table))

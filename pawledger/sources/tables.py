@@ -23,6 +23,7 @@ SCHEMAS = {
     ),
     "raw_files": "file_id bigint, feed string, csv_text string",
     "known_breeds": "breed_id bigint, primary_breed string",
+    "stray_calls": "call_id bigint, called_at timestamp_ntz, animal_type string, found_location string",
 }
 
 

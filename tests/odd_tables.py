@@ -135,6 +135,7 @@ def write_odd_tables(folder, seed=7):
         "feed_pages": odd_responses(chance),
         "raw_files": [{"file_id": n, "feed": feed, "csv_text": text} for n, (feed, text) in enumerate(files)],
         "known_breeds": [{"breed_id": key, "primary_breed": breed} for key, breed in breeds.items()],
+        "stray_calls": [],
     }
     for name, records in tables.items():
         for start in range(3):

@@ -1,5 +1,6 @@
 """The command line, from arguments to stored output."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from pawledger import cli
 from pawledger.feeds import INTAKES, OUTCOMES
 from pawledger.jobs.cleaning import STAYS
+from pawledger.jobs.comparing import COMPARISON
 from pawledger.plans.reports import REPORTS
 from pawledger.plans.warehouse import FACT
 from pawledger.queries.definitions import definition
@@ -33,11 +35,26 @@ def test_the_stages_one_by_one(command, store, small_dir, tmp_path):
     assert {file.stem for file in exports.glob("*.csv")} == set(REPORTS)
     assert command("dashboard").count("built") == 6
     assert "outcome_mix" in command("findings")
+    command("compare", "--output", tmp_path / "comparison")
+    assert rows(store.spark.read.parquet(str(tmp_path / "comparison"))) == rows(store.read(COMPARISON))
 
     query = tmp_path / "animals.sql"
     query.write_text("SELECT count(*) AS animals FROM fact_animal")
     command("sql", "--files", query)
-    assert rows(store.read("result_animals")) == [(store.read(STAYS).count(),)]
+    assert rows(store.read("result_animals")) == [(1, store.read(STAYS).count())]
+
+
+def test_a_capped_fetch_flows_on_to_the_reports(command, store, monkeypatch):
+    def endless_portal(url, timeout):
+        day = "2020-01-01" if "intakes" in url else "2020-01-03"
+        return json.dumps([{"animal_id": f"A{number}", "datetime": day, "animal_type": "Dog"} for number in range(5000)])
+
+    monkeypatch.setattr(cli, "http_get", endless_portal)
+    feeds = "--intakes", "https://portal.example/intakes", "--outcomes", "https://portal.example/outcomes"
+    command("fetch", *feeds, "--record-cap", 1)
+    exports = Path(command("run", "--run-id", "trial").strip())
+    assert store.read(FACT).count() == 5000
+    assert "2020,1,Dog,5000" in (exports / "monthly_intake_trend.csv").read_text()
 
 
 @pytest.mark.parametrize("flags", [[], ["--uniform"]])

@@ -14,6 +14,8 @@ from pawledger.plans.reports import REPORTS
 from pawledger.plans.warehouse import BREEDS, FACT, OUTCOME_SUMMARY, SCHEMAS, SPECIES
 from pawledger.queries import inputs, warehouse
 from pawledger.queries.definitions import complete, definition
+from pawledger.reports_sql import statements
+from pawledger.session import changed_settings
 from pawledger.sources.tables import read_table
 from pawledger.storage.store import MissingDataset, Store
 from tests.support import (
@@ -79,6 +81,22 @@ def test_sql_that_fails_early_or_late_stops_no_other_query(spark, loaded):
     assert not spark.catalog.tableExists(FACT)
 
 
+def test_sql_keeps_its_order_over_many_partitions_and_may_repeat_a_column_name(spark, loaded):
+    days = sorted((days for (days,) in rows(loaded.read(FACT), "length_of_stay_days")), reverse=True)
+    statement = "SELECT length_of_stay_days AS days, 0.25D AS days FROM fact_animal ORDER BY 1 DESC"
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run = reporting.run_queries(loaded, {"longest": statement})
+        assert run.results["longest"].columns == ["days", "days"]
+        assert [row[0] for row in run.results["longest"].collect()] == days
+        lines = sorted(rows(run.lines(spark), "line_no", "cells"))
+    assert lines == list(enumerate([["days", "days"], *([str(stay), "0.3"] for stay in days)]))
+
+
+def test_the_sql_of_the_exported_reports_gives_the_exported_lines(spark, loaded, data_dir):
+    lines = reporting.run_queries(loaded, statements(REPORTS)).lines(spark)
+    assert_equals_sql(lines, data_dir, definition("exported_lines"))
+
+
 def test_a_failing_report_is_left_out_of_the_next_export(spark, loaded):
     def exported():
         return {file.stem for file in Path(loaded.folder(reporting.EXPORTS)).glob("[!.]*")}
@@ -139,6 +157,13 @@ def test_extending_a_dimension_again_changes_no_id(spark, store):
         assert later == [*first, (3, "Bat")]
 
 
+def test_a_corrected_species_leaves_its_dimension(spark, store):
+    for spelling in ("Dgo", "Dog"):
+        store.replace(FACT, fact_of(spark, [{"animal_type": spelling}]))
+        loading.load_dimensions(store)
+    assert rows(store.read(SPECIES)) == [(1, "Dog")]
+
+
 def test_the_audit_counts_every_row_of_a_broken_key(spark, store):
     loading.create_tables(store)
     store.replace(FACT, fact_of(spark, [{"animal_id": None}, {"primary_breed": "Lop"}, {"primary_breed": None}]))
@@ -171,6 +196,22 @@ def test_changes_in_batches_and_with_a_stop_equal_a_full_rebuild(spark, store, o
     assert_equals_sql(outcomes, odd_dir, complete(expected))
 
 
+def test_a_stopped_update_shows_the_old_exports_and_then_compares_with_them(spark, odd_dir):
+    store = inputs.report_warehouse(spark, odd_dir)
+    for feed, raw in raw_feeds(spark, odd_dir).items():
+        updating.track_feed(store, feed, raw)
+    reporting.export_reports(store)
+    published = {feed: read_table(spark, odd_dir, feed.changes_table) for feed in FEEDS}
+
+    with stop_before_commit(reporting.EXPORTS):
+        stages.run_update(store, published, "june")
+    assert_equals_sql(reporting.exported_lines(store), odd_dir, definition("exported_lines"))
+    assert stages.run_update(store, published, "june") == ["export", "dashboard", "compare"]
+    assert_equals_sql(store.read(stages.REPORT_CHANGES), odd_dir, definition("report_changes"))
+    for name in (FACT, *map(updating.tracked_table, FEEDS)):
+        assert rows(spark.read.parquet(store.folder(name))) == rows(store.read(name))
+
+
 def test_what_changes_do_to_animals_and_that_they_do_it_once(spark, store):
     def both_feeds(name_of, intakes, outcomes):
         return {INTAKES: table(spark, name_of(INTAKES), intakes), OUTCOMES: table(spark, name_of(OUTCOMES), outcomes)}
