@@ -92,7 +92,7 @@ def _names() -> Iterator[tuple[str, str]]:
         "CC0-1.0": ("CC0", "CC0 1.0 Universal"),
     }
     for short, name, version in _GNU_LICENSES:
-        spelled_out[f"{short}-only"] = (short, f"{name}, version {version}", f"{name} v{version}")
+        spelled_out[f"{short}-only"] = (short, f"{short} License", f"{name}, version {version}", f"{name} v{version}")
         spelled_out[f"{short}-or-later"] = (f"{name}, version {version} or later",)
     for short, terms in _CREATIVE_COMMONS.items():
         spelled_out[f"{short}-4.0"] = (f"Creative Commons {terms} 4.0 International License",)
@@ -110,6 +110,6 @@ def known_texts() -> Iterator[tuple[str, str]]:
         yield f"{short}-or-later", _GNU_HEADER.format(work=work, name=name, version=version)
     for license_id, name in _names():
         yield license_id, f"SPDX-License-Identifier: {name}"
-        for words in product(_NOTICE_SUBJECTS, _NOTICE_OPENINGS, ("", "the", "a")):
+        for words in product(_NOTICE_SUBJECTS, _NOTICE_OPENINGS, ("", "the")):
             yield license_id, " ".join((*words, name))
     yield RIGHTS_RESERVED, "All rights reserved."

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier, literal
-from pawledger.llm.frames import table_of, text_of
+from pawledger.llm.frames import text_of
 from pawledger.llm.known_licenses import RIGHTS_RESERVED, known_texts
 from pawledger.operators.columns import derive_once
-from pawledger.operators.relational import summarize
+from pawledger.operators.relational import small_table, summarize
 
 # Spellings that licence matching holds equal. Those that differ only by a space or hyphen need no entry.
 EQUIVALENT_SPELLINGS = {
@@ -48,6 +48,8 @@ def canonical_lines(text: str) -> str:
     """SQL for the letters, digits and line breaks that remain of ``text`` in canonical form."""
     lines = f"concat('\\n', replace(replace(lower({text}), '\\r\\n', '\\n'), '\\r', '\\n'))"
     stated = f"regexp_replace({lines}, {literal(_IGNORED_LINE_STARTS)}, '\\n')"
+    # Without its space, "under a GPL" would read as "under AGPL".
+    stated = f"replace({stated}, ' under a ', ' under the ')"
     bare = f"regexp_replace(replace({stated}, ' ', ''), {literal(_PUNCTUATION)}, '')"
     return reduce(lambda sql, pair: f"replace({sql}, '{pair[0]}', '{pair[1]}')", EQUIVALENT_SPELLINGS.items(), bare)
 
@@ -59,7 +61,7 @@ def _digest(lines: str) -> str:
 
 def license_digests(spark: SparkSession, texts: Iterable[tuple[str, str]]) -> DataFrame:
     """``digest`` and ``license`` for pairs of a licence id and a text. Of equal texts the smallest id counts."""
-    known = table_of(spark, texts, "license string, text string")
+    known = small_table(spark, texts, "license string, text string")
     digests = known.selectExpr("license", f"{_digest(canonical_lines('text'))} AS digest")
     return summarize(digests.where("digest != sha2('', 256)"), ["digest"], license="min(license)")
 
