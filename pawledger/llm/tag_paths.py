@@ -72,6 +72,7 @@ class Page(HTMLParser):
         self._open = [_Element("", root, root, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._link_length = 0
         self._after_break = False
         self.feed(_ENDLESS_REFERENCE.sub("&#0", html))
         self.close()
@@ -114,13 +115,16 @@ class Page(HTMLParser):
             self._pieces.append(data)
             self._after_break &= data.isspace()
             if element.in_link:
-                element.own_path.link_length += len(" ".join(data.split()))
+                self._link_length += len(" ".join(data.split()))
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._pieces).split())
-        self._pieces.clear()
+        link_length, self._link_length, self._pieces = self._link_length, 0, []
         if text:
             path = self._open[-1].own_path
+            if 2 * link_length > len(text) and path.tag in ("div", "li", "td"):
+                path = self._step(path.parent, (path, "a"), "a", path.is_furniture, path.within)
+            path.link_length += link_length
             path.blocks += 1
             path.length += len(text)
             path.punctuation += sum(map(text.count, ".,;:!?。，、"))
@@ -138,13 +142,14 @@ class Page(HTMLParser):
         is_page_header = "header" in (tag, *words) and not within
         is_furniture = tag in FURNITURE_TAGS or (tag != "body" and (is_page_header or bool(words & FURNITURE_WORDS)))
         name = "" if tag in PROSE_TAGS else attributes.get("class") or attributes.get("id", "").rstrip("0123456789")
-
-        def step(*label: object) -> TagPath:
-            if label not in parent.children:
-                parent.children[label] = TagPath(tag, parent, is_furniture, within)
-                self.paths.append(parent.children[label])
-            parent.children[label].elements += 1
-            return parent.children[label]
-
-        own = step(tag, name, is_furniture)
-        return own, step(tag, own.elements, is_furniture) if tag in ("div", "td") and not name else own
+        own = self._step(parent, (tag, name, is_furniture), tag, is_furniture, within)
+        if name or tag not in ("div", "td"):
+            return own, own
+        return own, self._step(parent, (own, own.elements), tag, is_furniture, within)
+
+    def _step(self, parent: TagPath, label: tuple, tag: str, is_furniture: bool, within: frozenset[str]) -> TagPath:
+        if label not in parent.children:
+            parent.children[label] = TagPath(tag, parent, is_furniture, within)
+            self.paths.append(parent.children[label])
+        parent.children[label].elements += 1
+        return parent.children[label]
