@@ -85,14 +85,14 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Expectation-maximisation over distinct rows of ``votes``, each cast on ``counts`` documents.
 
     It starts from distrust of every document with a bad vote, which settles which class is which.
-    A few imagined votes, mostly right, keep the estimates defined where there are no real ones.
+    Imagined votes, by which a labeller seldom condemns a good text, steady the estimates on a small corpus.
     """
     good = 0.1 ** (votes == BAD).sum(axis=1)
     for _ in range(MAX_STEPS):
         as_good, as_bad = counts * good, counts * (1 - good)
         model = LabelModel(
             (as_good.sum() + 1) / (counts.sum() + 2),
-            (as_good @ (votes == GOOD) + 9) / (as_good @ (votes != ABSTAIN) + 10),
+            (as_good @ (votes == GOOD) + 99) / (as_good @ (votes != ABSTAIN) + 100),
             (as_bad @ (votes == BAD) + 1) / (as_bad @ (votes != ABSTAIN) + 2),
         )
         earlier, good = good, model.posterior(votes)
