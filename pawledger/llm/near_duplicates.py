@@ -5,11 +5,11 @@ A text gets two collections of ``m`` half keys. Every pair of halves is the key
 share a key are candidates. Their pairs are never listed:
 
 1. Equal sets become one node, so exact copies cost nothing further.
-2. Buckets are cut into blocks. Within them each node picks a few random partners that its bitmap
-   cannot rule out. The confirmed ones join nearly all of a group in linear work, as a random
-   k-out subgraph leaves few edges between its components (Holm and others, 2019).
-3. In buckets that still hold several components, the nodes outside the largest are held against
-   all others, block by block. This finds every link that could still change a group.
+2. The buckets of ``m`` tables are cut into blocks. There each node picks a few random partners that
+   its bitmap cannot rule out. The confirmed ones join nearly all of a group in linear work, as a
+   random k-out subgraph leaves few edges between its components (Holm and others, 2019).
+3. In the buckets of all tables that still hold several components, the nodes outside the largest
+   are held against all others, block by block. This finds every link that could change a group.
 """
 
 import hashlib
@@ -33,6 +33,7 @@ from pawledger.storage.scratch import materialize
 
 BLOCK_NODES = 256
 FIRST_PARTNERS = 2
+PAIRS_PER_BATCH = 2**16
 
 
 def find_near_duplicates(
@@ -87,119 +88,121 @@ def _summarize_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """``node`` and ``component`` for every node that shares a bucket."""
-    members = _bucket_members(nodes, similarity.collection_size)
-    candidates = nodes.join(members.select("node").distinct(), "node")
-    candidates = materialize(candidates.selectExpr("node", "size", "bitmap", "node AS component"))
-
-    proposed = _plausible_pairs(_blocks(members, block_nodes), candidates, similarity, exhaustive=False)
-    order = "row_number() OVER (PARTITION BY a ORDER BY xxhash64(least(a, b), greatest(a, b)), b)"
-    chosen = derive(proposed.distinct(), choice=order).where(f"choice <= {FIRST_PARTNERS}")
-    own_texts = texts.join(candidates.select("node"), "node", "left_semi").distinct()
-    pairs, texts = together(nodes.sparkSession, lambda: _stored_pairs(chosen), lambda: materialize(own_texts))
+    """``node`` and ``component`` for every node that may share a bucket."""
+    candidates = materialize(_with_shared_halves(nodes, similarity.collection_size))
+
+    def first_pairs() -> DataFrame:
+        diagonal = _table_keys(candidates).where(f"table.second - table.first = {similarity.collection_size}")
+        blocks = derive(_open_buckets(diagonal, block_nodes), block="pmod(xxhash64(bucket, node), outer_blocks)")
+        proposed = _plausible_pairs(derive(blocks, met="block"), candidates, similarity, exhaustive=False)
+        order = "row_number() OVER (PARTITION BY a ORDER BY xxhash64(a, b), b)"
+        chosen = derive(proposed.distinct(), choice=order).where(f"choice <= {FIRST_PARTNERS}")
+        once = chosen.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        return materialize(derive(once, component_a="a", component_b="b"))
+
+    def own_texts() -> DataFrame:
+        return materialize(texts.join(candidates.select("node"), "node", "left_semi").distinct())
+
+    pairs, texts = together(nodes.sparkSession, first_pairs, own_texts)
     candidates = _merge(candidates, _confirm(pairs, texts, similarity))
 
-    tiles = _open_tiles(members, candidates, block_nodes)
-    pairs = _stored_pairs(_plausible_pairs(tiles, candidates, similarity, exhaustive=True))
+    tiles = _covering_tiles(_open_buckets(_table_keys(candidates), block_nodes))
+    pairs = materialize(_plausible_pairs(tiles, candidates, similarity, exhaustive=True))
     if not pairs.isEmpty():
         candidates = _merge(candidates, _confirm(pairs, texts, similarity))
     return candidates.select("node", "component")
 
 
-def _bucket_members(nodes: DataFrame, collection_size: int) -> DataFrame:
-    """``bucket``, ``node`` and ``bucket_nodes`` for the buckets of all tables that hold two nodes or more."""
-    # A key is shared only if both its halves are, so most texts never get their m * m keys.
+def _with_shared_halves(nodes: DataFrame, collection_size: int) -> DataFrame:
+    """The nodes that share a half key in both collections, with the places of those halves.
+
+    A key is shared only if both its halves are, so most texts never get their m * m keys.
+    """
     halves = nodes.selectExpr("node", "posexplode(halves) AS (place, half)")
     shared = materialize(summarize(halves, ["half"], nodes="count(*)").where("nodes > 1").select("half"))
-    collections = summarize(
+    places = summarize(
         halves.join(shared, "half"),
         ["node"],
-        firsts=f"collect_list(half) FILTER (WHERE place < {collection_size})",
-        seconds=f"collect_list(half) FILTER (WHERE place >= {collection_size})",
-    )
-    keys = (
-        materialize(collections.where("size(firsts) > 0 AND size(seconds) > 0"))
-        .selectExpr("node", "seconds", "explode(firsts) AS first")
-        .selectExpr("node", "first", "explode(seconds) AS second")
-        .selectExpr("node", "xxhash64(first, second) AS bucket")
+        firsts=f"collect_set(place) FILTER (WHERE place < {collection_size})",
+        seconds=f"collect_set(place) FILTER (WHERE place >= {collection_size})",
     )
-    # Near copies meet in many tables; one bucket is enough for each distinct company.
-    buckets = summarize(keys, ["bucket"], bucket_nodes="count(*)", company="bit_xor(xxhash64(node))")
-    distinct = summarize(buckets.where("bucket_nodes > 1"), ["company", "bucket_nodes"], bucket="min(bucket)")
-    return materialize(keys.join(distinct.drop("company"), "bucket"))
+    in_both = places.where("size(firsts) > 0 AND size(seconds) > 0")
+    return derive(nodes.drop("digest").join(in_both, "node"), component="node")
 
 
-def _blocks(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Each bucket cut at random into blocks, every block a tile of its own."""
-    block = f"pmod(xxhash64(bucket, node), ceil(bucket_nodes / {block_nodes}))"
-    return derive(members, block=block).selectExpr("node", "block", "bucket", "block AS low", "block AS high")
+def _table_keys(candidates: DataFrame) -> DataFrame:
+    """Each node's ``bucket`` in each ``table``, which is a place in the first collection and one in the second."""
+    tables = derive(derive(candidates, first="explode(firsts)"), second="explode(seconds)")
+    return tables.selectExpr(
+        "node", "component", "struct(first, second) AS table", "xxhash64(halves[first], halves[second]) AS bucket"
+    )
 
 
-def _open_tiles(members: DataFrame, candidates: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles of two blocks that cover all pairs of a bucket but those within its largest component."""
-    placed = members.join(candidates.select("node", "component"), "node")
-    parts = summarize(placed, ["bucket", "component"], nodes="count(*)")
+def _open_buckets(keys: DataFrame, block_nodes: int) -> DataFrame:
+    """The members of the buckets that hold several components, with the ``largest`` and the blocks in and outside it."""
+    parts = summarize(keys, ["bucket", "table", "component"], nodes="count(*)", company="bit_xor(xxhash64(node))")
     buckets = summarize(
         parts,
-        ["bucket"],
+        ["bucket", "table"],
+        company="bit_xor(company)",
         largest="max(struct(nodes, component)).component",
         inner_blocks=f"ceil(max(nodes) / {block_nodes})",
         outer_blocks=f"ceil((sum(nodes) - max(nodes)) / {block_nodes})",
     )
+    # Near copies meet in many tables; the first bucket of each distinct company is enough.
+    same = ["company", "largest", "inner_blocks", "outer_blocks"]
+    distinct = summarize(buckets.where("outer_blocks > 0"), same, bucket="min_by(bucket, table)")
+    return keys.join(materialize(distinct.drop("company")), "bucket")
+
+
+def _covering_tiles(members: DataFrame) -> DataFrame:
+    """Each member's ``block`` and the blocks it has ``met`` once all pairs but those in the largest component have."""
     inner = "component = largest"
-    blocked = derive(
-        placed.join(materialize(buckets.where("outer_blocks > 0")), "bucket"),
+    return derive(
+        members,
         block=f"if({inner}, outer_blocks + pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks))",
         met=f"explode(sequence(0, outer_blocks + if({inner}, 0, inner_blocks) - 1))",
     )
-    return blocked.selectExpr("node", "block", "bucket", "least(block, met) AS low", "greatest(block, met) AS high")
 
 
 def _plausible_pairs(tiles: DataFrame, candidates: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
-    """Nodes ``a`` and ``b`` of one tile and different components whose bitmaps allow a link.
+    """Nodes ``a`` and ``b`` of different components, in a tile of two blocks, whose bitmaps allow a link.
 
-    Unless ``exhaustive``, a tile names only one partner ``b`` for each ``a``.
+    If ``exhaustive``, each such pair is named by the first table in which it meets. Otherwise a
+    tile names one random partner ``b`` for each ``a``.
     """
+    collection = similarity.collection_size
 
     def pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        *numbers, bitmaps = batch["entries"].flatten().flatten()
+        *numbers, halves, bitmaps = batch["entries"].flatten().flatten()
         sizes, nodes, components, blocks = (column.to_numpy() for column in numbers)
-        luck = scramble(nodes.view(np.uint64))
+        halves, luck = halves.flatten().to_numpy().reshape(-1, 2, collection), scramble(nodes.view(np.uint64))
         bounds = batch["entries"].offsets.to_numpy()
-        found = [np.empty((4, 0), np.int64)]
-        for (first, end), one_block in zip(pairwise((bounds - bounds[0]).tolist()), batch["one_block"].to_pylist()):
-            tile = slice(first, end)
-            own_bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps[tile].to_pylist()]
-            allowed = similarity.allows(least_differences(sizes[tile], own_bitmaps), sizes[tile, None] + sizes[tile])
-            allowed &= components[tile, None] != components[tile]
+        found, waiting = [np.empty((4, 0), np.int64)], 0
+        for (first, end), tile in zip(pairwise((bounds - bounds[0]).tolist()), batch["tile"].to_pylist()):
+            own = slice(first, end)
+            own_bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps[own].to_pylist()]
+            allowed = similarity.allows(least_differences(sizes[own], own_bitmaps), sizes[own, None] + sizes[own])
+            allowed &= components[own, None] != components[own]
             if exhaustive:
-                side = nodes[tile] if one_block else blocks[tile]
-                a, b = np.nonzero(allowed & (side[:, None] < side))
+                side = nodes[own] if tile["low"] == tile["high"] else blocks[own]
+                a, b = first + np.array(np.nonzero(allowed & (side[:, None] < side)))
+                earliest = (halves[a] == halves[b]).argmax(axis=2) + (0, collection)
+                a, b = np.array([a, b])[:, (earliest == (tile["first"], tile["second"])).all(axis=1)]
             else:
                 a = np.flatnonzero(allowed.any(axis=1))
-                b = (((luck[tile][a, None] ^ luck[tile]) * ODD_MULTIPLIER | 1) * allowed[a]).argmax(axis=1)
-            if len(a):
-                found.append([nodes[tile][a], nodes[tile][b], components[tile][a], components[tile][b]])
-            if len(found) > BLOCK_NODES or len(a) > 2 * BLOCK_NODES:
+                lots = (luck[own][a, None] ^ luck[own]) * ODD_MULTIPLIER | 1
+                a, b = first + a, first + (lots * allowed[a]).argmax(axis=1)
+            found.append([nodes[a], nodes[b], components[a], components[b]])
+            if (waiting := waiting + len(a)) > PAIRS_PER_BATCH:
                 yield np.hstack(found)
-                del found[1:]
+                found, waiting = found[:1], 0
         yield np.hstack(found)
 
-    entries = "sort_array(collect_list(struct(size, node, component, block, bitmap)))"
-    filled = summarize(tiles.join(candidates, "node"), ["bucket", "low", "high"], entries=entries)
-    fields = "a long, b long, component_a long, component_b long"
-    return map_batches(filled.selectExpr("entries", "low = high AS one_block"), pairs, fields)
-
-
-def _stored_pairs(pairs: DataFrame) -> DataFrame:
-    """Each pair once, whichever way round it came."""
-    ordered = pairs.selectExpr(
-        "least(a, b) AS a",
-        "greatest(a, b) AS b",
-        "least(component_a, component_b) AS component_a",
-        "greatest(component_a, component_b) AS component_b",
-    )
-    return materialize(ordered.distinct())
+    tile = "struct(bucket, table.first, table.second, least(block, met) AS low, greatest(block, met) AS high) AS tile"
+    entries = "sort_array(collect_list(struct(size, node, component, block, halves, bitmap)))"
+    filled = summarize(tiles.drop("component").join(candidates, "node"), [tile], entries=entries)
+    return map_batches(filled, pairs, "a long, b long, component_a long, component_b long")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -219,4 +222,4 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 def _merge(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """The candidates after joining the components that ``links`` tie together."""
     merged = candidates.join(connected_components(links).toDF("component", "merged"), "component", "left")
-    return materialize(merged.selectExpr("node", "size", "bitmap", "coalesce(merged, component) AS component"))
+    return materialize(derive(merged, component="coalesce(merged, component)").drop("merged"))
