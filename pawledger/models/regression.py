@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from pawledger.operators.relational import small_table, summarize
+from pawledger.operators.relational import small_table, summarize, with_overall
 from pawledger.plans.reports import ADOPTED
 from pawledger.storage.scratch import materialize
 
@@ -46,9 +47,8 @@ def predict_adoption(fact: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR
         return recent.selectExpr("animal_id", "adopted", f"{(adopted + 1) / (animals + 2)}D AS probability")
 
     learner = LogisticRegression(weightCol="weight", regParam=PRIOR_ANIMALS / animals, standardization=False, tol=1e-4)
-    scored = learner.fit(_with_hashed(cells, ADOPTION_TERMS)).transform(_with_hashed(recent, ADOPTION_TERMS))
-    scored = scored.withColumn("log_odds", vector_to_array("rawPrediction")[1])
-    probability = f"1 / (1 + exp(-least(greatest(log_odds, {-MAX_LOG_ODDS}), {MAX_LOG_ODDS})))"
+    scored = _with_score(recent, ADOPTION_TERMS, learner.fit(_with_hashed(cells, ADOPTION_TERMS)))
+    probability = f"1 / (1 + exp(-least(greatest(score, {-MAX_LOG_ODDS}), {MAX_LOG_ODDS})))"
     return scored.selectExpr("animal_id", "adopted", f"{probability} AS probability")
 
 
@@ -60,11 +60,11 @@ def predict_length_of_stay(fact: DataFrame, first_scored_year: int = FIRST_SCORE
     cells = _cells(summarize(earlier, _traits(STAY_TERMS), label=mean_log, weight="count(*)"))
     animals, shortest, longest = cells.selectExpr("sum(weight)", "min(label)", "max(label)").first()
     if shortest == longest:
-        scored = recent.selectExpr("*", f"{shortest or 0}D AS prediction")
+        scored = recent.selectExpr("*", f"{shortest or 0}D AS score")
     else:
         learner = LinearRegression(weightCol="weight", regParam=PRIOR_ANIMALS / animals, standardization=False, tol=1e-4)
-        scored = learner.fit(_with_hashed(cells, STAY_TERMS)).transform(_with_hashed(recent, STAY_TERMS))
-    return scored.selectExpr("animal_id", "length_of_stay_days", "expm1(greatest(prediction, 0)) AS predicted_days")
+        scored = _with_score(recent, STAY_TERMS, learner.fit(_with_hashed(cells, STAY_TERMS)))
+    return scored.selectExpr("animal_id", "length_of_stay_days", "expm1(greatest(score, 0)) AS predicted_days")
 
 
 def live_outcome_factors(fact: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -124,6 +124,15 @@ def _with_hashed(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
     return encoder.transform(rows.selectExpr("*", f"{_tokens(terms)} AS tokens"))
 
 
+def _with_score(rows: DataFrame, terms: Sequence[str], model: Model) -> DataFrame:
+    """Add a linear model's ``score``. Only its coefficients travel, since a fitted model holds on to its session."""
+    fitted = small_table(rows.sparkSession, [[model.coefficients.toArray().tolist()]], "coefficients array<double>")
+    hashed = with_overall(_with_hashed(rows, terms), fitted, coefficients="first(coefficients)")
+    effects = "zip_with(features.indices, features.values, (slot, count) -> count * coefficients[slot])"
+    score = f"aggregate({effects}, {model.intercept}D, (sum, effect) -> sum + effect) AS score"
+    return hashed.withColumn("features", F.unwrap_udt("features")).selectExpr(*rows.columns, score)
+
+
 def _levels(cells: DataFrame, terms: Sequence[str]) -> list[Row]:
     """Every ``token`` with its number of ``animals``: the model's coefficients and the result's rows."""
     tokens = cells.selectExpr(f"explode({_tokens(terms)}) AS token", "weight")
