@@ -48,18 +48,23 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     """The texts of the blocks on the selected paths."""
     below = _totals_below(page, lambda path: path.length)
     eligible = _eligible(page, below)
-    headlines = [path for path in eligible if path.tag == "h1"]
+    headlines = _headlines(page, eligible)
     nearness = _smooth(page, dict.fromkeys(headlines or eligible, 1.0), below)
     fused = {path: _fuse(path) * max(nearness[path], BORDER**4) for path in eligible if path.tag != "h1"}
     fused = fused or dict.fromkeys(headlines, 1.0)
     if not fused:
         return []
-    smoothed, cut = _smooth(page, fused, below), threshold * max(fused.values())
+    best = max(fused, key=fused.get)
+    if "article" in best.within:
+        # An article's body may be cut into containers that differ in nothing but their names.
+        parts = (path for path in eligible if path.shape == best.shape and path.parent.parent is best.parent.parent)
+        fused |= {path: fused[best] for path in parts if path.parent.tag != "article" and not path.link_length}
+    smoothed, cut = _smooth(page, fused, below), threshold * fused[best]
     selected = [place for place, (path, _) in enumerate(page.blocks) if path in eligible and smoothed[path] >= cut]
 
     def borders_forgiven(place: int, path: TagPath) -> int:
         """A headline may stand apart before the content, and a box without links in its midst."""
-        if path.tag == "h1" and place < selected[-1]:
+        if path in headlines and place < selected[-1]:
             return 2
         return selected[0] < place < selected[-1] and not path.link_length
 
@@ -70,6 +75,14 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     ]
 
 
+def _headlines(page: Page, eligible: dict[TagPath, None]) -> set[TagPath]:
+    """The path of the longest heading that the page's title quotes, or else those of the top-level headings."""
+    headings = [(path, text) for path, text in page.blocks if path.tag in ("h1", "h2", "h3") and path in eligible]
+    if quoted := [(path, text) for path, text in headings if text in page.title]:
+        return {max(quoted, key=lambda heading: len(heading[1]))[0]}
+    return {path for path, _ in headings if path.tag == "h1"}
+
+
 def _fuse(path: TagPath) -> float:
     """The product of a path's text per container, its text and punctuation per block, and its markup's odds."""
     length = path.length - path.link_length

@@ -33,6 +33,8 @@ FURNITURE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*|\d\w*")
+# A name such as "has-sidebar" describes the layout and not the element.
+_LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 # A number this long is no character, and converting it would be refused.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{99,}")
 
@@ -51,6 +53,11 @@ class TagPath:
     link_length: int = 0
     punctuation: int = 0
     children: dict = field(default_factory=dict)
+    shape: int = field(init=False)
+
+    def __post_init__(self) -> None:
+        """Paths of the same tags have the same ``shape``, whatever their elements are called."""
+        self.shape = hash((self.parent and self.parent.shape, self.tag))
 
 
 class _Element(NamedTuple):
@@ -62,11 +69,12 @@ class _Element(NamedTuple):
 
 
 class Page(HTMLParser):
-    """The ``blocks`` of a page in order, and all its ``paths``, parents first. Tags may be left open."""
+    """A page's ``title``, its ``blocks`` in order, and all its ``paths``, parents first. Tags may be left open."""
 
     def __init__(self, html: str):
         super().__init__()
         root = TagPath("", elements=1)
+        self.title = ""
         self.paths = [root]
         self.blocks: list[tuple[TagPath, str]] = []
         self._open = [_Element("", root, root, False, False)]
@@ -111,6 +119,8 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
+        if element.tag == "title":
+            self.title += " ".join(data.split())
         if not element.unseen:
             self._pieces.append(data)
             self._after_break &= data.isspace()
@@ -137,7 +147,7 @@ class Page(HTMLParser):
         """
         parent = self._open[-1].inner_path
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", names))}
         within = parent.within | ({tag} & {"article", "main"}) | ({"content"} if words & CONTENT_WORDS else set())
         is_page_header = "header" in (tag, *words) and not within
         is_furniture = tag in FURNITURE_TAGS or (tag != "body" and (is_page_header or bool(words & FURNITURE_WORDS)))

@@ -77,6 +77,18 @@ def test_paragraphs_made_of_containers_or_breaks():
         assert extracted(f"<div>{MENU}</div><div class=a>{story}</div><div class=b>Imprint</div>") == blocks
 
 
+def test_an_article_cut_into_containers_stays_whole():
+    blocks = ["A lead.", prose(1), prose(2), "The end."]
+    body = "<article><div class=a><p>{}</div><div class=b><p>{}<p>{}</div><div><p>{}</div></article>".format(*blocks)
+    assert extracted(f"<div class='page with-sidebar'>{body}<div><p>{prose(3)}</div></div>") == blocks
+
+
+def test_the_title_tells_the_headline_from_the_name_of_the_site():
+    talk = "".join(f"<div><p>{prose(number, 50)}</div>" for number in range(3))
+    body = f"<div><div><h1>Pets</h1></div>{MENU}</div><div><h2>Lost hen found</h2><p>{prose(9, 30)}</div><div>{talk}</div>"
+    assert extracted(f"<title>Lost hen found | Pets</title>{body}") == ["Lost hen found", prose(9, 30)]
+
+
 def test_references_spaces_and_hidden_text():
     body = "<p>\n Fish&nbsp;&amp;\tch<b>i</b>ps<br>&#233;&lt;p&gt;<!-- no --><span hidden>no</span><style>no</style> "
     assert extracted(body) == ["Fish & chips é<p>"]
