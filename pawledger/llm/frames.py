@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 
 from pawledger.functions.quoting import identifier
 from pawledger.llm.words import slices_of
-from pawledger.operators.columns import derive, make_room
+from pawledger.operators.columns import derive, free_names, make_room
 from pawledger.operators.relational import summarize
 from pawledger.storage.scratch import materialize
 
 ORDER_BUCKET_BITS = 12
 SUM_BLOCK_VALUES = 2**14
 SUM_FAN_IN = 512
+FILTER_WORDS = 2**20
 
 
 def text_of(name: str) -> Column:
@@ -67,6 +68,24 @@ def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def with_possible_match(frame: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, which is false only where ``key`` is surely not among the ``ids``, a table of one column.
+
+    It is a Bloom filter of at most ``FILTER_WORDS`` words, whatever the number of ids. With it, an exact
+    join with a few of the documents has to shuffle only those texts and not the corpus.
+    """
+
+    def place(column: str) -> tuple[str, str]:
+        hashed = f"xxhash64(bigint({identifier(column)}))"
+        return f"pmod(shiftright({hashed}, 6), {FILTER_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+
+    word, bits = free_names(["word", "bits"], [*frame.columns, flag])
+    (listed_word, listed_bit), (own_word, own_bit) = place(ids.columns[0]), place(key)
+    words = summarize(ids, [f"{listed_word} AS {word}"], **{bits: f"bit_or({listed_bit})"})
+    probed = frame.join(F.broadcast(words), F.expr(f"{own_word} = {word}"), "left")
+    return derive(probed, **{flag: f"({bits} & {own_bit} != 0) IS TRUE"}).drop(word, bits)
+
+
 def sum_over_texts(
     texts: DataFrame, add: Callable[[np.ndarray, pa.Array], None], shape: tuple[int, ...], dtype: type
 ) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
-from pawledger.llm.frames import map_batches, text_of, with_fields
+from pawledger.llm.frames import map_batches, text_of, with_fields, with_possible_match
 from pawledger.llm.shingles import Similarity, half_keys, least_differences, parity_bitmap, shingle_sets
 from pawledger.llm.words import ODD_MULTIPLIER, scramble, slices_of
 from pawledger.operators.columns import derive
@@ -101,7 +101,8 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
         return materialize(derive(once, component_a="a", component_b="b"))
 
     def own_texts() -> DataFrame:
-        return materialize(texts.join(candidates.select("node"), "node", "left_semi").distinct())
+        likely = with_possible_match(texts, "node", candidates.select("node"), "likely").where("likely")
+        return materialize(likely.drop("likely").join(candidates, "node", "left_semi").distinct())
 
     pairs, texts = together(nodes.sparkSession, first_pairs, own_texts)
     candidates = _merge(candidates, _confirm(pairs, texts, similarity))
