@@ -150,7 +150,7 @@ def findings(store: Store) -> DataFrame:
 
 
 def sql(store: Store, files: Sequence[str] | None = None) -> DataFrame:
-    """Run SQL files, or else the standard reports' SQL, and store each result as 'result_<name>' in numbered CSV lines."""
+    """Run SQL files, by default the standard reports, and store each as 'result_<name>' in numbered CSV lines."""
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
         return store.replace(f"result_{name}", with_line_numbers(rows).orderBy("line_no"), csv=True)

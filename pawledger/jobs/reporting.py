@@ -49,7 +49,8 @@ class QueryRun:
 
         def as_cells(rows: DataFrame) -> DataFrame:
             plain = _plain_numbers(rows.toDF(*(f"cell_{place}" for place in range(len(rows.columns)))))
-            return plain.selectExpr(f"array({', '.join(f"nvl(string({cell}), '')" for cell in plain.columns)}) AS cells")
+            texts = (f"coalesce(string({cell}), '')" for cell in plain.columns)
+            return plain.selectExpr(f"array({', '.join(texts)}) AS cells")
 
         names = [(name, 0, rows.columns) for name, rows in self.results.items()]
         headers = small_table(spark, names, "report string, line_no int, cells array<string>")

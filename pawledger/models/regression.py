@@ -62,8 +62,8 @@ def predict_length_of_stay(fact: DataFrame, first_scored_year: int = FIRST_SCORE
     if shortest == longest:
         scored = recent.selectExpr("*", f"{shortest or 0}D AS score")
     else:
-        learner = LinearRegression(weightCol="weight", regParam=PRIOR_ANIMALS / animals, standardization=False, tol=1e-4)
-        scored = _with_score(recent, STAY_TERMS, learner.fit(_with_hashed(cells, STAY_TERMS)))
+        learner = LinearRegression(weightCol="weight", regParam=PRIOR_ANIMALS / animals, standardization=False)
+        scored = _with_score(recent, STAY_TERMS, learner.setTol(1e-4).fit(_with_hashed(cells, STAY_TERMS)))
     return scored.selectExpr("animal_id", "length_of_stay_days", "expm1(greatest(score, 0)) AS predicted_days")
 
 

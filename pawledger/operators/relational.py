@@ -87,7 +87,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str], delete_when: str = "false") -> DataFrame:
-    """The table in which every key of ``changes``, null too, has its rows there, less those that meet ``delete_when``."""
+    """The table with each key of ``changes``, null too, given its rows there, less those that meet ``delete_when``."""
     put_in = changes.where(f"({delete_when}) IS NOT TRUE").selectExpr(*map(identifier, table.columns))
     return join_null_safe(table, changes.select(*key), key, "anti").union(put_in)
 

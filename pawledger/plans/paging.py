@@ -22,7 +22,7 @@ COMPLETE = "state = 'complete'"
 
 
 def parsed_pages(responses: DataFrame, record_cap: int | None = None) -> DataFrame:
-    """Each page's newest response, parsed once and stored: its ``records``, ``record_count``, null if bad, and ``names``.
+    """Each page's newest response, parsed once and stored: ``records``, ``record_count`` and ``names``, null if bad.
 
     Superseded responses are found from the key columns and never parsed. Nor are pages that begin
     at or beyond ``record_cap``, which no walk can accept.

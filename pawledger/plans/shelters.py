@@ -28,8 +28,8 @@ def compare(
         live_outcome_rate_pct=percent("sum(is_live_outcome)", "count(*)"),
         avg_los_days=f"round(avg(length_of_stay_days) FILTER (WHERE length_of_stay_days <= {max_days}), 1)",
     )
-    totalled = with_group_totals(shelters, "animal_type", all_live="sum(live_outcomes)", all_animals="sum(animal_count)")
-    ordered = derive(totalled, best_first="0 - live_outcome_rate_pct", largest_first="-animal_count")
+    pooled = with_group_totals(shelters, "animal_type", all_live="sum(live_outcomes)", all_animals="sum(animal_count)")
+    ordered = derive(pooled, best_first="0 - live_outcome_rate_pct", largest_first="-animal_count")
     ranked = Sequences(ordered, ["animal_type"], ["best_first", "largest_first", "portal_id"]).scan(totals={"no": "1"})
     return ranked.selectExpr(
         "portal_id",

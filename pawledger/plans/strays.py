@@ -18,8 +18,9 @@ def follow_up_calls(calls: DataFrame, intakes: DataFrame) -> DataFrame:
     place or species matches nothing. Calls and intakes form one sequence per place and species, so
     the common town costs no join of all its calls with all its intakes.
     """
+    species = f"{label('animal_type')} AS animal_type"
     reported = markers_to_null(calls).selectExpr(
-        "call_id AS id", "called_at AS time", "false AS is_intake", f"{label('animal_type')} AS animal_type", "found_location"
+        "call_id AS id", "called_at AS time", "false AS is_intake", species, "found_location"
     )
     arrived = intakes.selectExpr(
         "source_seq AS id", "intake_datetime AS time", "true AS is_intake", "animal_type", "found_location"

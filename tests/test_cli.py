@@ -47,7 +47,7 @@ def test_the_stages_one_by_one(command, store, small_dir, tmp_path):
 def test_a_capped_fetch_flows_on_to_the_reports(command, store, monkeypatch):
     def endless_portal(url, timeout):
         day = "2020-01-01" if "intakes" in url else "2020-01-03"
-        return json.dumps([{"animal_id": f"A{number}", "datetime": day, "animal_type": "Dog"} for number in range(5000)])
+        return json.dumps([{"animal_id": f"A{n}", "datetime": day, "animal_type": "Dog"} for n in range(5000)])
 
     monkeypatch.setattr(cli, "http_get", endless_portal)
     feeds = "--intakes", "https://portal.example/intakes", "--outcomes", "https://portal.example/outcomes"

@@ -63,7 +63,7 @@ def test_scored_outcomes_and_row_order_change_no_prediction(spark, small_dir, pr
 
 
 def test_the_rarest_of_many_breeds_still_moves_a_prediction(spark):
-    usual = [{"primary_breed": f"Breed {n}", "outcome_category": way} for n in range(500) for way in ("Adoption", "Died")]
+    usual = [{"primary_breed": f"B{n}", "outcome_category": way} for n in range(500) for way in ("Adoption", "Died")]
     scored = [{"primary_breed": breed, "intake_year": 2024, "animal_id": breed} for breed in ("Rare", "Unseen")]
     fact = fact_of(spark, [*usual, {"primary_breed": "Rare"}, *scored])
     chances = dict(rows(regression.predict_adoption(fact), "animal_id", "probability"))

@@ -43,7 +43,8 @@ def test_a_failed_or_stopped_write_leaves_the_old_table(spark, store):
 @pytest.mark.parametrize("partitioned", [False, True])
 def test_merges_equal_a_dictionary_and_leave_plain_parquet(spark, store, partitioned):
     chance, keys, schema = random.Random(4), [None, *range(9)], "key int, value int"
-    merge = PartitionedTable(store, "t", schema, bucket_of(4, "key")).merge if partitioned else partial(store.merge, "t")
+    bucket = bucket_of(4, "key")
+    merge = PartitionedTable(store, "t", schema, bucket).merge if partitioned else partial(store.merge, "t")
     store.create("t", schema)
     expected = {key: [0] for key in keys}
     merge(small_table(spark, [(key, 0) for key in keys], schema), ["key"])

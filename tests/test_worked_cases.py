@@ -10,7 +10,7 @@ from pawledger.plans import changes, quality, shelters, strays, trends, visits
 from pawledger.plans.cleaning import clean_intakes, clean_outcomes
 from pawledger.plans.paging import PROGRESS_SCHEMA
 from pawledger.plans.warehouse import MONTHLY_INTAKE, SCHEMAS
-from pawledger.queries import analyses
+from pawledger.queries import analyses, inputs
 from tests.support import assert_same_rows, change, event, physical_plan, read_records, rows, table
 
 
@@ -24,7 +24,7 @@ def day(number):
 
 @pytest.fixture(scope="module")
 def events(spark):
-    """``a`` is adopted after a day, is back two days later and stays; ``b`` dies after two days; ``c`` leaves after four."""
+    """``a`` is adopted after a day and back two days later; ``b`` dies after two days; ``c`` leaves after four."""
     came = [
         *(event(number, animal, day(1), sex_upon_intake="Intact Male") for number, animal in enumerate("abc")),
         event(3, "a", day(4), sex_upon_intake="Neutered Male", intake_type="Owner Handover"),
@@ -38,7 +38,8 @@ def events(spark):
 
 
 def test_animal_history(events):
-    assert rows(visits.animal_history(events), "animal_id", "version_no", "neuter_status", "valid_to", "event_count") == [
+    history = visits.animal_history(events)
+    assert rows(history, "animal_id", "version_no", "neuter_status", "valid_to", "event_count") == [
         ("a", 1, "Intact", datetime(2020, 1, 2), 1),
         ("a", 2, "Neutered", None, 2),
         ("b", 1, "Intact", None, 2),
@@ -80,9 +81,9 @@ def test_no_spelling_of_the_placeholder_comes_back(spark):
     assert visits.readmission_paths(visits.event_log(*feeds(spark, came, went))).isEmpty()
 
 
-@pytest.mark.parametrize("query", [analyses.pair_visits, analyses.stay_survival_curve, analyses.outcome_incidence_curve])
-def test_long_sequences_read_the_stored_events_and_not_the_feeds_again(spark, small_dir, tiny_blocks, query):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(query(spark, small_dir)))
+@pytest.mark.parametrize("plan", [visits.animal_history, visits.survival_curve, visits.outcome_incidence_curve])
+def test_long_sequences_read_the_stored_events_and_not_the_feeds_again(spark, small_dir, tiny_blocks, plan):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(plan(inputs.events(spark, small_dir))))
     assert len(scans) > 1
     assert all("event_time" in columns for columns in scans)
 
@@ -91,7 +92,7 @@ def test_age_conflicts(spark):
     ages = {"fine": "2 years", "garbled": "2 yrs", "older": "2 months", "unborn": "1 year"}
     came = [event(number, animal, day(1), age_upon_intake=age) for number, (animal, age) in enumerate(ages.items())]
     births = ["2018-01-01", "2018-01-01", "01/01/2010", "2020-01-02"]
-    went = [event(number, animal, day(9), date_of_birth=born) for number, (animal, born) in enumerate(zip(ages, births))]
+    went = [event(n, animal, day(9), date_of_birth=born) for n, (animal, born) in enumerate(zip(ages, births))]
     assert rows(quality.age_conflicts(*feeds(spark, came, went)), "animal_id", "age_group_by_birth", "problem") == [
         ("garbled", "1-3 years", "age_unreadable"),
         ("older", "7+ years", "other_age_group"),
