@@ -123,6 +123,11 @@ def sum_over_texts(
     return total
 
 
+def with_join_key(frame: DataFrame, name: str, key: Column) -> DataFrame:
+    """Add a struct with the type that it has once stored, so a join needs no cast and its shuffle can be reused."""
+    return frame.withColumn(name, key.cast(frame.select(key).schema.toNullable()[0].dataType))
+
+
 def with_offsets(rows: DataFrame, group: str, identity: str, weight: str, seed: int = 0) -> DataFrame:
     """Lay each group's rows end to end in a repeatable random order, and add where each one begins.
 
@@ -131,7 +136,8 @@ def with_offsets(rows: DataFrame, group: str, identity: str, weight: str, seed:
     twice and should be stored.
     """
     hashed = derive(rows, order_hash=f"xxhash64({seed}L, {identity})")
-    hashed = derive(hashed, bucket=f"struct({group} AS of, shiftright(order_hash, {64 - ORDER_BUCKET_BITS}) AS no)")
+    bucket = F.expr(f"struct({group} AS of, shiftright(order_hash, {64 - ORDER_BUCKET_BITS}) AS no)")
+    hashed = with_join_key(hashed, "bucket", bucket)
     buckets = summarize(hashed, ["bucket"], total=f"sum({weight})").selectExpr(
         "bucket", "sum(total) OVER (PARTITION BY bucket.of ORDER BY bucket.no) - total AS earlier"
     )

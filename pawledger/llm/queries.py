@@ -52,14 +52,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes that keep equal texts together."""
-    return assign_shards(read_corpus_table(spark, data_dir, "documents"), shards=SHARDS).selectExpr(
-        "doc_id",
-        "size",
-        "crc32(coalesce(text, '')) AS text_crc32",
-        "'bytes' AS law",
-        "shard",
-        "slot",
-        "int(NULL) AS grown_shard",
+    documents = read_corpus_table(spark, data_dir, "documents")
+    summed = documents.selectExpr("doc_id", "text", "crc32(coalesce(text, '')) AS text_crc32")
+    return assign_shards(summed, shards=SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
 from pawledger.llm.best_fit import capacity_for, pack
-from pawledger.llm.frames import table_of, text_of, with_offsets
+from pawledger.llm.frames import table_of, text_of, with_join_key, with_offsets
 from pawledger.operators.columns import derive, free_names, make_room
 from pawledger.operators.relational import summarize
 from pawledger.storage.scratch import materialize
@@ -53,7 +53,7 @@ def assign_shards(
     slots = with_offsets(materialize(placed.drop("digest")), "shard", "entry", "copies")
 
     [link] = free_names(["entry"], documents.columns)
-    rows = make_room(documents.select("*", identity.alias(link)), ADDED_COLUMNS)
+    rows = make_room(with_join_key(documents, link, identity), ADDED_COLUMNS)
     joined = rows.join(slots.select("entry", "entry.size", "shard", "offset").toDF(link, *ADDED_COLUMNS), link)
     copy = F.row_number().over(Window.partitionBy(link).orderBy("slot")) - 1
     return joined.withColumn("slot", F.col("slot") + copy).drop(link)
