@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
-from pawledger.llm.frames import map_batches, table_of, text_of
+from pawledger.llm.frames import map_batches, text_of, without_ids
 from pawledger.llm.latent import (
     PASSAGE_WORDS,
     Corpus,
@@ -28,7 +28,7 @@ from pawledger.llm.latent import (
     sum_rows,
 )
 from pawledger.llm.words import bounds_of, positions_in, slices_of
-from pawledger.operators.relational import stack, summarize
+from pawledger.operators.relational import small_table, stack, summarize
 from pawledger.storage.scratch import materialize
 
 # A longer item is searched in equal pieces, each of which gives it away.
@@ -81,7 +81,7 @@ def find_leaks(
     answers = text_of(answer) if answer else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text"), answers).toDF("item_id", "text", "answer")
 
-    found = [table_of(documents.sparkSession, [], LEAK_FIELDS)]
+    found = [small_table(documents.sparkSession, [], LEAK_FIELDS)]
     for block in _blocks(items.where("text IS NOT NULL").distinct().orderBy(*items.columns), search.block_chars):
         pieces = _Pieces(block, corpus.weights, search)
         if len(pieces.item_ids):
@@ -105,8 +105,7 @@ def flag_contamination(documents: DataFrame, leaks: DataFrame, *, key: str = "do
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame, *, key: str = "doc_id") -> DataFrame:
     """The rows whose id, null included, has no leak, with all their columns."""
-    ids = materialize(leaks.select("doc_id").distinct())
-    return documents.join(ids, documents[identifier(key)].eqNullSafe(ids["doc_id"]), "left_anti")
+    return without_ids(documents, key, materialize(leaks.select("doc_id").distinct()))
 
 
 def _texts(documents: DataFrame, key: str, text: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,13 +26,6 @@ def text_of(name: str) -> Column:
     return F.col(identifier(name)).cast("string")
 
 
-def table_of(spark: SparkSession, rows: Iterable[Sequence], fields: str) -> DataFrame:
-    """Rows held in memory as a table that tasks read without Python."""
-    schema = StructType.fromDDL(fields)
-    columns = list(zip(*rows)) or [()] * len(schema)
-    return spark.createDataFrame(pa.table(_batch(columns, to_arrow_schema(schema))), schema)
-
-
 def with_fields(frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], fields: str) -> DataFrame:
     """Add the columns declared in ``fields``, which ``compute`` makes from slices of the texts in ``source``.
 
@@ -86,6 +79,14 @@ def with_possible_match(frame: DataFrame, key: str, ids: DataFrame, flag: str) -
     return derive(probed, **{flag: f"({bits} & {own_bit} != 0) IS TRUE"}).drop(word, bits)
 
 
+def without_ids(frame: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``key``, null included, is not among the stored ``ids``. Only those in doubt are shuffled."""
+    [doubt] = free_names(["doubt"], frame.columns)
+    flagged = with_possible_match(frame, key, ids, doubt)
+    cleared = flagged.where(doubt).join(ids, flagged[identifier(key)].eqNullSafe(ids[0]), "left_anti")
+    return flagged.where(f"NOT {doubt}").union(cleared).drop(doubt)
+
+
 def sum_over_texts(
     texts: DataFrame, add: Callable[[np.ndarray, pa.Array], None], shape: tuple[int, ...], dtype: type
 ) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier, literal
 from pawledger.llm.expressions import word_count
-from pawledger.llm.frames import text_of, with_offsets
+from pawledger.llm.frames import text_of, with_join_key, with_offsets
 from pawledger.llm.quota_tree import split_quotas
 from pawledger.operators.columns import derive, free_names, make_room
 from pawledger.operators.relational import summarize
@@ -110,7 +110,7 @@ def mix_sources(
     """
     places = materialize(plan_mix(documents, recipe, key=key, text=text, source=source).places)
     [link] = free_names(["document"], documents.columns)
-    rows = make_room(documents.select("*", _identity(key, text, source).alias(link)), places.columns[1:])
+    rows = make_room(with_join_key(documents, link, _identity(key, text, source)), places.columns[1:])
     return rows.dropDuplicates([link]).join(places.withColumnRenamed("document", link), link).drop(link)
 
 

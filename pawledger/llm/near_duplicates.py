@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
-from pawledger.llm.frames import map_batches, text_of, with_fields, with_possible_match
+from pawledger.llm.frames import map_batches, text_of, with_fields, with_possible_match, without_ids
 from pawledger.llm.shingles import Similarity, half_keys, least_differences, parity_bitmap, shingle_sets
 from pawledger.llm.words import ODD_MULTIPLIER, scramble, slices_of
 from pawledger.operators.columns import derive
@@ -74,8 +74,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns."""
     groups = find_near_duplicates(documents, similarity, key=key, text=text)
-    copies = materialize(groups.where("NOT kept").select("doc_id"))
-    return documents.join(copies, documents[identifier(key)] == copies["doc_id"], "left_anti")
+    return without_ids(documents, key, materialize(groups.where("NOT kept").select("doc_id")))
 
 
 def _summarize_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
 from pawledger.llm.best_fit import capacity_for, pack
-from pawledger.llm.frames import table_of, text_of, with_join_key, with_offsets
+from pawledger.llm.frames import text_of, with_join_key, with_offsets
 from pawledger.operators.columns import derive, free_names, make_room
-from pawledger.operators.relational import summarize
+from pawledger.operators.relational import small_table, summarize
 from pawledger.storage.scratch import materialize
 
 SIZE_BITS = 12
@@ -70,6 +70,6 @@ def _pack_groups(groups: DataFrame, capacity: int | None, shards: int | None) ->
     groups = materialize(derive(groups, size=f"shiftleft(shiftright(size - 1, {dropped}) + 1, {dropped})"))
     counts = dict(summarize(groups, ["size"], groups="count(*)").collect())
     runs = pack(counts, capacity or capacity_for(counts, shards))
-    runs = table_of(groups.sparkSession, runs, "size long, first long, end long, bin int, each long")
+    runs = small_table(groups.sparkSession, runs, "size long, first long, end long, bin int, each long")
     ranked = with_offsets(groups, "size", "digest", "1L").join(runs, "size").where("offset >= first AND offset < end")
     return materialize(ranked.selectExpr("digest", "int(bin + (offset - first) DIV each) AS shard"))
