@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier, literal, one_of
 from pawledger.llm.expressions import let

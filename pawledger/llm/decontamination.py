@@ -152,10 +152,8 @@ class _Pieces:
         self.item_ids = [items[owner].item_id for owner in owners]
         self.passages, _ = passages_of(hashes, counts, PIECE_WORDS)
         self.words = [hashes[first:end] for first, end in pairwise(bounds_of(counts))]
-        self._answers = [
-            given.hashes[given.bounds[owner] : given.bounds[owner + 1]] if given.counts[owner] else own[-len(own) // 4 :]
-            for owner, own in zip(owners, self.words)
-        ]
+        answers = (given.hashes[given.bounds[owner] : given.bounds[owner + 1]] for owner in owners)
+        self._answers = [answer if len(answer) else own[-len(own) // 4 :] for answer, own in zip(answers, self.words)]
         self._all_weights, self._search = all_weights, search
 
     def _shares(self, hashes: np.ndarray) -> np.ndarray:

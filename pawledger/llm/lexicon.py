@@ -47,7 +47,8 @@ class _Folding(dict):
     def __missing__(self, code: int) -> str:
         parts = unicodedata.normalize("NFKC", chr(code)).lower()
         visible = (part for part in parts if unicodedata.category(part) != "Cf" and not unicodedata.combining(part))
-        self[code] = "".join(_LATIN.get(part, part) if unicodedata.category(part)[0] in "LMN" else " " for part in visible)
+        spaced = (part if unicodedata.category(part)[0] in "LMN" else " " for part in visible)
+        self[code] = "".join(_LATIN.get(part, part) for part in spaced)
         return self[code]
 
 

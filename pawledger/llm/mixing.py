@@ -137,7 +137,8 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _identity(key: str, text: str, source: str) -> Column:
-    return F.struct(F.col(identifier(key)).alias("id"), F.xxhash64(text_of(source), F.lit(0), text_of(text)).alias("of"))
+    content = F.xxhash64(text_of(source), F.lit(0), text_of(text))
+    return F.struct(F.col(identifier(key)).alias("id"), content.alias("content"))
 
 
 def _with_source(sizes: DataFrame, sources: DataFrame) -> DataFrame:

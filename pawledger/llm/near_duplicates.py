@@ -139,7 +139,7 @@ def _table_keys(candidates: DataFrame) -> DataFrame:
 
 
 def _open_buckets(keys: DataFrame, block_nodes: int) -> DataFrame:
-    """The members of the buckets that hold several components, with the ``largest`` and the blocks in and outside it."""
+    """The members of the buckets of several components, with the ``largest`` and the blocks in and outside it."""
     parts = summarize(keys, ["bucket", "table", "component"], nodes="count(*)", company="bit_xor(xxhash64(node))")
     buckets = summarize(
         parts,

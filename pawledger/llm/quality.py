@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
 from pawledger.llm.frames import text_of, with_fields
-from pawledger.llm.word_traits import DIGIT, EXCLAMATION, LETTER, LOWER, SYMBOL, UPPER, Traits, hashed_features, traits_of
+from pawledger.llm.word_traits import (
+    DIGIT,
+    EXCLAMATION,
+    LETTER,
+    LOWER,
+    SYMBOL,
+    UPPER,
+    Traits,
+    hashed_features,
+    traits_of,
+)
 from pawledger.operators.relational import summarize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -140,7 +150,9 @@ def fit_quality_model(
     return QualityModel(labels, np.array(weights), bias)
 
 
-def score_quality(documents: DataFrame, model: QualityModel, *, text: str = "text", keep_from: float = 0.5) -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: QualityModel, *, text: str = "text", keep_from: float = 0.5
+) -> DataFrame:
     """Add ``quality_score``, from 0 to 1, and ``keep``, which is true from ``keep_from`` on.
 
     The whole text counts. A null or blank one scores 0. Every row is kept, equal texts score alike,

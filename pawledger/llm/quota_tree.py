@@ -36,7 +36,7 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
     wanted = "half * (total DIV (high - low)) + least(half, total % (high - low))"
     nodes = derive_once(nodes, "drawn", _multivariate_draw("counts", "total", wanted, f"{seed}L, low, high"))
     left = "struct(low, low + half AS high, drawn AS counts, firsts)"
-    rest, after = (f"zip_with({name}, drawn, (n, k) -> n {sign} k)" for name, sign in (("counts", "-"), ("firsts", "+")))
+    rest, after = "zip_with(counts, drawn, (n, k) -> n - k)", "zip_with(firsts, drawn, (n, k) -> n + k)"
     right = f"struct(low + half AS low, high, {rest} AS counts, {after} AS firsts)"
     return nodes.selectExpr(f"inline(array({left}, {right}))").where("low < high")
 

@@ -21,7 +21,7 @@ def test_what_does_not_count_and_what_does(spark):
     cases = {
         f"MIT Licence\r\n\r\nCopyright (c) 2031 Pip Example\r\n\r\n{MIT}\r\n": "MIT",
         textwrap.indent(textwrap.fill(MIT.upper(), 23), " * "): "MIT",
-        "© 2031 Fenby Ltd\n" + MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "“"): "MIT",
+        "© 2031 Fenby\n" + MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "“"): "MIT",
         "Copyright 2031 Wob\nAll rights reserved.\n\n" + re.sub(r"\n\d\.", "\n  *", BSD): "BSD-3-Clause",
         BSD.replace("HOLDER", "OWNER").replace("\n1.", "\n(a)"): "BSD-3-Clause",
         MIT.replace("without restriction", "with restriction"): None,

@@ -16,6 +16,7 @@ from tests.support import read_records, rows
 
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 FORM = "<form><p>Sign up for our letter, it is free.</p><input name=mail><button>Go</button></form>"
+PIECES = "<p> </p> <div> </div> <article> <h1> <li> <td> <nav> <a\thref=x> <br> <![x < &# text.".split(" ")
 PARTS = ("top", "notice", "wrap", "story", "advert", "talk", "remark", "side", "bottom")
 LAYOUTS = {
     "semantic tags": (
@@ -85,7 +86,8 @@ def test_an_article_cut_into_containers_stays_whole():
 
 def test_the_title_tells_the_headline_from_the_name_of_the_site():
     talk = "".join(f"<div><p>{prose(number, 50)}</div>" for number in range(3))
-    body = f"<div><div><h1>Pets</h1></div>{MENU}</div><div><h2>Lost hen found</h2><p>{prose(9, 30)}</div><div>{talk}</div>"
+    story = f"<h2>Lost hen found</h2><p>{prose(9, 30)}"
+    body = f"<div><div><h1>Pets</h1></div>{MENU}</div><div>{story}</div><div>{talk}</div>"
     assert extracted(f"<title>Lost hen found | Pets</title>{body}") == ["Lost hen found", prose(9, 30)]
 
 
@@ -95,7 +97,7 @@ def test_references_spaces_and_hidden_text():
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <td> <nav> <a\thref=x> <br> <![x < &# text.".split(" "))))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_no_markup_is_an_error(pieces):
     assert all(block == block.strip() != "" for block in extracted("".join(pieces)))
 

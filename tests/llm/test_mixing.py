@@ -11,7 +11,7 @@ from pawledger.llm.mixing import Recipe, mix_sources, plan_mix, weights_by_name,
 from pawledger.llm.quota_tree import hypergeometric_draw, split_quotas
 from pawledger.operators.relational import small_table
 from tests.llm.support import prose, with_clashing
-from tests.support import physical_plan, read_records, rows
+from tests.support import physical_plan, read_records
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -63,7 +63,8 @@ def test_odd_sources_and_row_order(spark):
 
 def test_the_mix_holds_whole_rows_in_gapless_shuffled_shards(spark):
     records = [(number, "one two", "web" if number % 10 else "books") for number in range(1000)]
-    table = with_clashing(small_table(spark, [*records, *records[:50], (-1, "spam", "ads")], SCHEMA), "shard", "document")
+    records += [*records[:50], (-1, "spam", "ads")]
+    table = with_clashing(small_table(spark, records, SCHEMA), "shard", "document")
     recipe = Recipe(weights_by_name({"web": 4, "books": 1}), block_words=2, min_shards=5)
     mixed = mix_sources(table, recipe).collect()
     assert Counter(row.source for row in mixed) == {"web": 800, "books": 200}

@@ -58,7 +58,8 @@ def test_groups_equal_those_of_all_pairs(spark, percent, block_nodes):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    table = with_clashing(documents(spark, [prose(1)] * 5 + [None], [7, 7, 9, 9, None, 3]), "kept", "size", "word", "doubt")
+    table = documents(spark, [prose(1)] * 5 + [None], [7, 7, 9, 9, None, 3])
+    table = with_clashing(table, "kept", "size", "word", "doubt")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert rows(kept, "doc_id", "kept", "doubt") == [(doc_id, "mine", "mine") for doc_id in (3, 7, 7, None)]

@@ -80,4 +80,4 @@ def test_the_sample_fills_sixteen_shards_evenly(spark, data_dir):
     assert len(sizes) == 16
     assert max(sizes) <= 1.005 * min(sizes)
     assert len({(texts[row.doc_id], row.shard) for row in sharded}) == len(set(texts.values()))
-    assert sorted(row[:3] for row in sharded) == sorted((n, len(text) + 1, zlib.crc32(text)) for n, text in texts.items())
+    assert sorted(row[:3] for row in sharded) == [(n, len(texts[n]) + 1, zlib.crc32(texts[n])) for n in sorted(texts)]

@@ -34,7 +34,7 @@ def test_the_automaton_finds_what_a_search_per_term_does():
     patterns = {" toad (?!pond )": 1, " siob": 0.5, " big siob ": 0.8}
     for _ in range(300):
         folded = fold(" ".join(chance.choices(["toad", "pond", "big", "slob", "slobs", "toads", "a"], k=9)))
-        expected = {hit.start(): weight for term, weight in patterns.items() for hit in re.finditer(f"(?={term})", folded)}
+        expected = {hit.start(): patterns[term] for term in patterns for hit in re.finditer(f"(?={term})", folded)}
         assert matcher.hits(folded) == expected
 
 

@@ -12,11 +12,11 @@ from pawledger.llm import frames, words
 from tests.llm.support import documents
 from tests.support import rows
 
-TEXTS = st.lists(st.none() | st.text("aAbÉé\0 \t\n\r\x0b\x1c\xa0𝒳", max_size=40) | st.text("ab", max_size=30), max_size=8)
+TEXT = st.none() | st.text("aAbÉé\0 \t\n\r\x0b\x1c\xa0𝒳", max_size=40) | st.text("ab", max_size=30)
 
 
 @settings(database=None, deadline=None)
-@given(TEXTS)
+@given(st.lists(TEXT, max_size=8))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     found = words.split_words(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) for text in texts]
