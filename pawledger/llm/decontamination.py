@@ -41,13 +41,14 @@ LEAK_FIELDS = "doc_id long, item_id long, overlap double, answer_share double, c
 class Search:
     """What counts as a leak, and how it is sought.
 
-    An item has leaked if ``copied`` of its weight appears in order, or ``reworded`` of it together
-    with ``answered`` of its answer, or ``quoted_words`` of its words in a row. Items of fewer than
-    ``min_words`` words occur by chance and are not sought. The benchmark is taken in blocks of
-    ``block_chars`` characters, each with a latent space of its own, which bounds what tasks are sent.
+    An item has leaked if ``copied`` of its weight appears in order; or that much in any order,
+    ``reworded`` of it in order, and ``answered`` of its answer; or ``quoted_words`` of its words in a
+    row. Items of fewer than ``min_words`` words occur by chance and are not sought. The benchmark is
+    taken in blocks of ``block_chars`` characters, each with a latent space of its own, which bounds
+    what tasks are sent.
     """
 
-    min_cosine: float = 0.3
+    min_cosine: float = 0.2
     copied: float = 0.6
     reworded: float = 0.35
     answered: float = 0.8

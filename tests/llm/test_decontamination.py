@@ -36,7 +36,8 @@ def reworded(text, seed):
 def test_planted_leaks_are_found_and_nothing_else(spark, search):
     items = [prose(1000 + number, 15 + number % 50) for number in range(300)] + [prose(999, 200)]
     leaks = [
-        *items[:60],
+        *items[:30],
+        *(" ".join(item.split()[2:15]) for item in items[30:60]),
         *(item.upper().replace(" ", " — ") for item in items[60:80]),
         *(reworded(item, number) for number, item in enumerate(items[80:180])),
     ]
