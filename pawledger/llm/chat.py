@@ -20,6 +20,7 @@ from pawledger.operators.columns import derive, derive_once
 from pawledger.operators.relational import summarize
 
 UNESCAPED, CONTROL_STRINGS, CONTROL_CHARACTERS = range(3)
+TURNS_PER_PART = 4096
 
 
 @dataclass(frozen=True)
@@ -129,15 +130,15 @@ def format_conversations(
     template: Template = Template(),
     *,
     learned_roles: Iterable[str] = ("assistant",),
-    turns_per_part: int | None = None,
+    turns_per_part: int | None = TURNS_PER_PART,
     **columns: str,
 ) -> DataFrame:
     """Per conversation: ``conv_id``, ``part``, ``formatted``, ``loss_spans``, ``escaped_turns``, ``round_trip``.
 
     The loss spans cover the texts of the ``learned_roles`` in ``formatted``, from 0, in code points
     and in UTF-8 bytes. ``round_trip`` tells that the whole transcript parses back to its turns. A
-    transcript is one value; where that would be too long, ``turns_per_part`` spreads a conversation
-    over parts by turn number, which laid end to end are the same transcript.
+    conversation is cut by turn number into parts, which laid end to end are its transcript, so no
+    task gathers an endless one. With ``turns_per_part=None`` each stays whole.
 
     Rows go by turn, null last, then by role and text. Repeated rows are repeated turns, and null
     ids are one conversation. ``columns`` names the input as for ``render_turns``; other columns are
@@ -168,7 +169,7 @@ def format_conversations(
 
 
 def transcript_digests(transcripts: DataFrame, template: Template = Template()) -> DataFrame:
-    """What a reader recovers from ``format_conversations``: counts and SHA-256 of the turns and the loss text."""
+    """What a reader recovers from each row of ``format_conversations``: counts and SHA-256 of turns and loss text."""
     covered = template.unescaped("string(substr(bytes, int(span.byte_start) + 1, span.byte_length))")
     loss_text = let("bytes", "binary(formatted)", f"array_join(transform(loss_spans, span -> {covered}), '')")
     read = derive_once(derive_once(transcripts, "turns", template.parsed("formatted")), "loss_text", loss_text)

@@ -76,5 +76,7 @@ def test_odd_rows(spark):
         *((3, turn, "assistant", "é") for turn in range(20_000)),
     ]
     table = with_clashing(small_table(spark, records, SCHEMA), "body", "head", "part", "formatted", "piece")
-    assert rows(transcript_digests(format_conversations(table)), *DIGEST_COLUMNS) == in_order(source_digests(records))
+    whole = format_conversations(table, turns_per_part=None)
+    assert rows(transcript_digests(whole), *DIGEST_COLUMNS) == in_order(source_digests(records))
+    assert format_conversations(table).where("conv_id = 3 AND round_trip").count() == 5
     assert format_conversations(table.limit(0)).isEmpty()
