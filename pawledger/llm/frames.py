@@ -65,7 +65,7 @@ def with_possible_match(frame: DataFrame, key: str, ids: DataFrame, flag: str) -
     """Add ``flag``, which is false only where ``key`` is surely not among the ``ids``, a table of one column.
 
     It is a Bloom filter of at most ``FILTER_WORDS`` words, whatever the number of ids. With it, an exact
-    join with a few of the documents has to shuffle only those texts and not the corpus.
+    join with a few of the rows has to shuffle only those and not the whole table.
     """
 
     def place(column: str) -> tuple[str, str]:
@@ -79,6 +79,11 @@ def with_possible_match(frame: DataFrame, key: str, ids: DataFrame, flag: str) -
     return derive(probed, **{flag: f"({bits} & {own_bit} != 0) IS TRUE"}).drop(word, bits)
 
 
+def join_few(frame: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join with a stored table that matches few of the rows. The others are dropped before the shuffle."""
+    return with_possible_match(frame, key, few.select(key), "likely").where("likely").drop("likely").join(few, key)
+
+
 def without_ids(frame: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``key``, null included, is not among the stored ``ids``. Only those in doubt are shuffled."""
     [doubt] = free_names(["doubt"], frame.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
-from pawledger.llm.frames import map_batches, text_of, with_fields, with_possible_match, without_ids
+from pawledger.llm.frames import join_few, map_batches, text_of, with_fields, without_ids
 from pawledger.llm.shingles import Similarity, half_keys, least_differences, parity_bitmap, shingle_sets
 from pawledger.llm.words import ODD_MULTIPLIER, scramble, slices_of
 from pawledger.operators.columns import derive
@@ -100,8 +100,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
         return materialize(derive(once, component_a="a", component_b="b"))
 
     def own_texts() -> DataFrame:
-        likely = with_possible_match(texts, "node", candidates.select("node"), "likely").where("likely")
-        return materialize(likely.drop("likely").join(candidates, "node", "left_semi").distinct())
+        return materialize(join_few(texts, candidates.select("node"), "node").distinct())
 
     pairs, texts = together(nodes.sparkSession, first_pairs, own_texts)
     candidates = _merge(candidates, _confirm(pairs, texts, similarity))
@@ -121,13 +120,13 @@ def _with_shared_halves(nodes: DataFrame, collection_size: int) -> DataFrame:
     halves = nodes.selectExpr("node", "posexplode(halves) AS (place, half)")
     shared = materialize(summarize(halves, ["half"], nodes="count(*)").where("nodes > 1").select("half"))
     places = summarize(
-        halves.join(shared, "half"),
+        join_few(halves, shared, "half"),
         ["node"],
         firsts=f"collect_set(place) FILTER (WHERE place < {collection_size})",
         seconds=f"collect_set(place) FILTER (WHERE place >= {collection_size})",
     )
-    in_both = places.where("size(firsts) > 0 AND size(seconds) > 0")
-    return derive(nodes.drop("digest").join(in_both, "node"), component="node")
+    in_both = materialize(places.where("size(firsts) > 0 AND size(seconds) > 0"))
+    return derive(join_few(nodes.drop("digest"), in_both, "node"), component="node")
 
 
 def _table_keys(candidates: DataFrame) -> DataFrame:
@@ -152,7 +151,7 @@ def _open_buckets(keys: DataFrame, block_nodes: int) -> DataFrame:
     # Near copies meet in many tables; the first bucket of each distinct company is enough.
     same = ["company", "largest", "inner_blocks", "outer_blocks"]
     distinct = summarize(buckets.where("outer_blocks > 0"), same, bucket="min_by(bucket, table)")
-    return keys.join(materialize(distinct.drop("company")), "bucket")
+    return join_few(keys, materialize(distinct.drop("company")), "bucket")
 
 
 def _covering_tiles(members: DataFrame) -> DataFrame:
