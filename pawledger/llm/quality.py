@@ -37,6 +37,7 @@ MAX_EXAMPLES = 10_000
 BENEFIT_WORDS = 4
 RIDGE = 0.01
 MAX_STEPS = 200
+ROWS_PER_PRODUCT = 1000
 TOLERANCE = 1e-6
 
 
@@ -176,16 +177,20 @@ def drop_low_quality(documents: DataFrame, *, key: str = "doc_id", text: str = "
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Ridge logistic regression on soft labels by Newton's method; the last coefficient is the bias."""
-    rows = np.hstack((features, np.ones((len(features), 1), features.dtype)))
-    used = np.flatnonzero(rows.any(axis=0))
-    coefficients, rows = np.zeros(rows.shape[1]), rows[:, used].astype(np.float64)
+    used = np.flatnonzero([*features.any(axis=0), True])
+    coefficients = np.zeros(features.shape[1] + 1)
     for _ in range(MAX_STEPS):
-        chances = _sigmoid(rows @ coefficients[used])
-        gradient = (chances - labels) @ rows + RIDGE * coefficients[used]
-        weighted = rows * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(weighted.T @ weighted + RIDGE * np.eye(len(used)), gradient)
+        gradient, curvature = RIDGE * coefficients[used], RIDGE * np.eye(len(used))
+        for first in range(0, len(labels), ROWS_PER_PRODUCT):
+            part = slice(first, first + ROWS_PER_PRODUCT)
+            rows = np.column_stack((features[part], np.ones_like(labels[part]))).take(used, axis=1)
+            chances = _sigmoid(rows @ coefficients[used])
+            gradient += (chances - labels[part]) @ rows
+            rows *= np.sqrt(chances * (1 - chances))[:, None]
+            curvature += rows.T @ rows
+        step = np.linalg.solve(curvature, gradient)
         coefficients[used] -= step
-        if step @ gradient <= TOLERANCE * len(rows):
+        if step @ gradient <= TOLERANCE * len(labels):
             break
     return coefficients
 
