@@ -77,7 +77,7 @@ def find_leaks(
     Null and empty texts neither leak nor hold leaks. Rows that share an id are reported together,
     and equal items are each reported. Other columns are ignored, and either table may be empty.
     """
-    texts = _texts(documents, key, text)
+    texts = documents.select(F.col(identifier(key)).cast("long"), text_of(text)).toDF("doc_id", "text")
     corpus = Corpus.count(texts.select("text"))
     answers = text_of(answer) if answer else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text"), answers).toDF("item_id", "text", "answer")
@@ -109,10 +109,6 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame, *, key: str = "doc
     return without_ids(documents, key, materialize(leaks.select("doc_id").distinct()))
 
 
-def _texts(documents: DataFrame, key: str, text: str) -> DataFrame:
-    return documents.select(F.col(identifier(key)).cast("long").alias("doc_id"), text_of(text).alias("text"))
-
-
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
     block, chars = [], 0
     for item in items.toLocalIterator():
@@ -209,13 +205,13 @@ class _Finder:
     def _candidates(self, passages: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Text, piece, passage within the text, and cosine, where a passage and the next are close to a piece."""
         owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        goes_on = owners[:-1] == owners[1:]
-        windows, squares = self._project(passages), self._vocabulary.squared_lengths(passages)
-        windows[:-1] += windows[1:] * goes_on[:, None]
-        squares[:-1] += squares[1:] * goes_on
-        windows /= np.sqrt(squares)[:, None]
-        for first in range(0, len(windows), WINDOWS_PER_STEP):
-            cosines = windows[first : first + WINDOWS_PER_STEP] @ self._probes
+        for first in range(0, len(passages), WINDOWS_PER_STEP):
+            step = slice(first, first + WINDOWS_PER_STEP + 1)
+            goes_on = np.diff(owners[step]) == 0
+            windows, squares = self._project(passages[step]), self._vocabulary.squared_lengths(passages[step])
+            windows[:-1] += windows[1:] * goes_on[:, None]
+            squares[:-1] += squares[1:] * goes_on
+            cosines = (windows / np.sqrt(squares)[:, None])[:WINDOWS_PER_STEP] @ self._probes
             for cell in np.flatnonzero(cosines >= self._min_cosine).tolist():
                 window, piece = divmod(cell, cosines.shape[1])
                 owner = owners[first + window]

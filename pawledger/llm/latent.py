@@ -21,6 +21,7 @@ PASSAGE_WORDS = 16
 MAX_WEIGHT = 10
 OVERSAMPLING = 16
 CELLS_PER_STEP = 1024
+PASSAGES_PER_STEP = 2**13
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -96,6 +97,10 @@ class Vocabulary:
 
     def add_gram_product(self, total: np.ndarray, passages: np.ndarray, weighted_basis: np.ndarray) -> None:
         """Add ``A' A basis`` to ``total``, where ``A`` holds the unit TF-IDF rows of the passages."""
+        for first in range(0, len(passages), PASSAGES_PER_STEP):
+            self._add_step(total, passages[first : first + PASSAGES_PER_STEP], weighted_basis)
+
+    def _add_step(self, total: np.ndarray, passages: np.ndarray, weighted_basis: np.ndarray) -> None:
         columns = self.columns.take(passages)
         images = np.zeros((len(passages) + 1, total.shape[1]), np.float32)
         images[1:] = sum_rows(weighted_basis, columns) / self.squared_lengths(passages)[:, None]
