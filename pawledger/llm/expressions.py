@@ -4,6 +4,9 @@ from pawledger.functions.quoting import literal
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A prime above any count of rows or blocks, so that multiplying by it is one-to-one modulo the count.
+PERMUTING_PRIME = 618_033_988_749_894_923
+
 
 def word_count(text: str) -> str:
     """The number of words between ASCII white space; 0 for null."""
@@ -13,3 +16,8 @@ def word_count(text: str) -> str:
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is computed once even inside a lambda."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def permuted(number: str, count: str, salt: str) -> str:
+    """Where an affine permutation of ``0 .. count - 1`` sends ``number``; neighbours end up apart."""
+    return f"bigint(pmod(CAST({number} AS decimal(18)) * {PERMUTING_PRIME}BD + xxhash64({salt}), {count}))"

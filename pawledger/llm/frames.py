@@ -22,8 +22,8 @@ FILTER_WORDS = 2**20
 
 
 def text_of(name: str) -> Column:
-    """A column as text, whatever characters its name holds."""
-    return F.col(identifier(name)).cast("string")
+    """A column as text, whatever characters its name holds. Bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(identifier(name)).cast("string"))
 
 
 def with_fields(frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], fields: str) -> DataFrame:
@@ -137,16 +137,18 @@ def with_join_key(frame: DataFrame, name: str, key: Column) -> DataFrame:
 def with_offsets(rows: DataFrame, group: str, identity: str, weight: str, seed: int = 0) -> DataFrame:
     """Lay each group's rows end to end in a repeatable random order, and add where each one begins.
 
-    ``offset`` is the sum of ``weight`` over the rows before. ``identity`` must be unique within a
-    group. Its hash cuts the group into buckets, so no task sorts a whole group. ``rows`` is read
-    twice and should be stored.
+    ``offset`` is the sum of ``weight`` over the rows before, and ``group_total`` that over all.
+    ``identity`` must be unique within a group. Its hash cuts the group into buckets, so no task
+    sorts a whole group. ``rows`` is read twice and should be stored.
     """
     hashed = derive(rows, order_hash=f"xxhash64({seed}L, {identity})")
     bucket = F.expr(f"struct({group} AS of, shiftright(order_hash, {64 - ORDER_BUCKET_BITS}) AS no)")
     hashed = with_join_key(hashed, "bucket", bucket)
-    buckets = summarize(hashed, ["bucket"], total=f"sum({weight})").selectExpr(
-        "bucket", "sum(total) OVER (PARTITION BY bucket.of ORDER BY bucket.no) - total AS earlier"
+    buckets = summarize(hashed, ["bucket", group], total=f"sum({weight})").selectExpr(
+        "bucket",
+        f"sum(total) OVER (PARTITION BY {group} ORDER BY bucket.no) - total AS earlier",
+        f"sum(total) OVER (PARTITION BY {group}) AS group_total",
     )
     through = f"sum({weight}) OVER (PARTITION BY bucket ORDER BY order_hash, {identity} ROWS UNBOUNDED PRECEDING)"
     placed = hashed.join(materialize(buckets), "bucket")
-    return placed.selectExpr(*rows.columns, f"earlier + {through} - {weight} AS offset")
+    return placed.selectExpr(*rows.columns, f"earlier + {through} - {weight} AS offset", "group_total")

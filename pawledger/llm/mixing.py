@@ -14,16 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier, literal
-from pawledger.llm.expressions import word_count
+from pawledger.llm.expressions import permuted, word_count
 from pawledger.llm.frames import text_of, with_join_key, with_offsets
 from pawledger.llm.quota_tree import split_quotas
 from pawledger.operators.columns import derive, free_names, make_room
 from pawledger.operators.relational import summarize
 from pawledger.storage.scratch import materialize
 
-# A prime above any number of blocks: multiplying by it permutes the block numbers.
-PERMUTING_PRIME = 2**61 - 1
-
 
 def weights_by_name(weights: Mapping[str, float], others: float = 0) -> str:
     """A ``Recipe.weight`` that names its sources; the others, null included, weigh ``others``."""
@@ -158,5 +155,5 @@ def _block_shards(sources: DataFrame, shards: int, recipe: Recipe) -> DataFrame:
     quotas = sources.selectExpr("source_no", f"ceil(target / {recipe.block_words}) AS blocks")
     runs = split_quotas(quotas, shards, recipe.seed).join(quotas.toDF("source_no", "quota"), "source_no")
     drawn = derive(runs, draw="explode(sequence(first, first + blocks - 1))")
-    permuted = f"pmod(CAST(draw AS decimal(18)) * {PERMUTING_PRIME}BD + xxhash64({recipe.seed}L, source_no), quota)"
-    return drawn.selectExpr("source_no", f"bigint({permuted}) AS block", "shard")
+    block = permuted("draw", "quota", f"{recipe.seed}L, source_no")
+    return drawn.selectExpr("source_no", f"{block} AS block", "shard")

@@ -5,11 +5,12 @@ the packing back to the groups by their rank within a size. Sizes are rounded up
 significant bits, by less than 0.05%, which keeps the histogram under 110,000 rows for any corpus.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
 from pawledger.llm.best_fit import capacity_for, pack
+from pawledger.llm.expressions import permuted
 from pawledger.llm.frames import text_of, with_join_key, with_offsets
 from pawledger.operators.columns import derive, free_names, make_room
 from pawledger.operators.relational import small_table, summarize
@@ -54,9 +55,10 @@ def assign_shards(
 
     [link] = free_names(["entry"], documents.columns)
     rows = make_room(with_join_key(documents, link, identity), ADDED_COLUMNS)
-    joined = rows.join(slots.select("entry", "entry.size", "shard", "offset").toDF(link, *ADDED_COLUMNS), link)
-    copy = F.row_number().over(Window.partitionBy(link).orderBy("slot")) - 1
-    return joined.withColumn("slot", F.col("slot") + copy).drop(link)
+    slots = slots.selectExpr(f"entry AS {link}", "entry.size", "shard", "struct(offset, group_total) AS slot")
+    numbered = f"slot.offset + row_number() OVER (PARTITION BY {link} ORDER BY shard) - 1"
+    # The copies of a row are numbered in a run, and a reader should not meet them one after another.
+    return derive(rows.join(slots, link), slot=permuted(numbered, "slot.group_total", "shard")).drop(link)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

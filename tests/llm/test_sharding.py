@@ -73,6 +73,12 @@ def test_odd_rows_and_a_group_above_the_capacity(spark):
     assert assign_shards(table.limit(0), shards=6).isEmpty()
 
 
+def test_the_copies_of_a_row_lie_apart(spark):
+    table = documents(spark, [f"text {number}" for number in range(101)])
+    slots = assign_shards(table.union(table), shards=1).groupBy("doc_id").agg({"slot": "collect_list"})
+    assert all(abs(first - second) > 1 for _, (first, second) in slots.collect())
+
+
 def test_the_sample_fills_sixteen_shards_evenly(spark, data_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in read_records(data_dir, "documents")}
     sharded = queries.document_shards(spark, data_dir).collect()

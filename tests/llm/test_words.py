@@ -33,6 +33,13 @@ def test_slices_cover_every_text_once():
     assert all(earlier.stop == later.start for earlier, later in pairwise(slices))
 
 
+def test_broken_utf8_reaches_python_as_text(spark):
+    # Made-up corruption: a byte that UTF-8 never uses.
+    broken = spark.sql("SELECT string(X'61FF62') AS `the.text`")
+    measured = frames.with_fields(broken, "the.text", lambda batch: [batch.to_pylist()], "seen string")
+    assert rows(measured, "seen") == [("a\ufffdb",)]
+
+
 def test_arrays_are_summed_over_all_tasks(spark):
     def add(counts, batch):
         np.add.at(counts.ravel(), [int(text) for text in batch.to_pylist()], 1)
