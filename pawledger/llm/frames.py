@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pawledger.functions.quoting import identifier
-from pawledger.llm.words import slices_of
+from pawledger.llm.words import SLICE_BYTES, slices_of
 from pawledger.operators.columns import derive, free_names, make_room
 from pawledger.operators.relational import summarize
 from pawledger.storage.scratch import materialize
@@ -20,12 +20,22 @@ SUM_BLOCK_VALUES = 2**14
 SUM_FAN_IN = 512
 FILTER_WORDS = 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 
 def text_of(name: str) -> Column:
     """A column as text, whatever characters its name holds. Bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.col(identifier(name)).cast("string"))
 
 
+def _in_small_batches(frame: DataFrame) -> DataFrame:
+    """Unless the session has chosen a size, send Python a few slices at a time; both sides buffer whole batches."""
+    if frame.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return frame
+
+
 def with_fields(frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], fields: str) -> DataFrame:
     """Add the columns declared in ``fields``, which ``compute`` makes from slices of the texts in ``source``.
 
@@ -39,7 +49,7 @@ def with_fields(frame: DataFrame, source: str, compute: Callable[[pa.Array], Seq
         parts = [_batch(compute(texts[rows]), arrow_schema) for rows in slices_of(texts)]
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
-    roomy = make_room(frame, schema.names)
+    roomy = make_room(_in_small_batches(frame), schema.names)
     source = dict(zip(frame.columns, roomy.columns)).get(source, source)
     # A filter cannot pass the generator, so filtering on a field does not compute it twice.
     return roomy.select("*", F.inline(F.array(computed(text_of(source)))))
@@ -53,7 +63,7 @@ def map_batches(frame: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[S
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch(columns, arrow_schema) for batch in batches for columns in compute(batch))
 
-    return frame.mapInArrow(mapped, schema)
+    return _in_small_batches(frame).mapInArrow(mapped, schema)
 
 
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
@@ -121,7 +131,8 @@ def sum_over_texts(
         return as_rows(sums.items())
 
     schema = "first long, values binary"
-    by_task = derive(texts.mapInArrow(count, schema), team=f"spark_partition_id() DIV {SUM_FAN_IN}")
+    counted = _in_small_batches(texts).mapInArrow(count, schema)
+    by_task = derive(counted, team=f"spark_partition_id() DIV {SUM_FAN_IN}")
     by_team = by_task.repartition("first", "team").mapInArrow(merge, schema)
     total = np.zeros(shape, dtype)
     for first, values in by_team.repartition("first").mapInArrow(merge, schema).collect():
