@@ -62,6 +62,48 @@ FULL_TEXTS = {
     "BSD-3-Clause": f"{_BSD_CLAUSES}\n{_BSD_THIRD_CLAUSE}\n{_BSD_DISCLAIMER}",
 }
 
+# What ``license_digests`` gives for the published texts of the long licences. Where there are three: the whole text,
+# the text without its appendix, and the terms without their closing line. A new canonical form needs new digests.
+LONG_LICENSE_DIGESTS = {
+    "Apache-2.0": (
+        "03fd76d9d69405ce18cb041999723430c6bbf9b01ca6e7a545a7d4e0e67b14ed",
+        "847ae0b61b16b5e3e732eceb27d6422fe2216674a86f32addb36a2f14a54285e",
+        "9aea7ea0e5eae240506f81bbce5808e403cbb7b7a468ab550d77090acba17080",
+    ),
+    "Artistic-1.0-Perl": ("04c6140f678f16939dbbdc33c6b6d2a7c4ef25bdf8f18ef3c7d59759a38508b1",),
+    "CC0-1.0": ("2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f",),
+    "GFDL-1.2-only": ("dd6d1819ff4295e7a9946d8b4ee823fb77d4fb177ccff329ad356270c642decc",),
+    "GFDL-1.3-only": ("54cf7852370dfe8e12d1f281289db80c32bb45bd0e9be397d8e0033e9986efbf",),
+    "GPL-1.0-only": (
+        "ef17ed89d0d6d1e1095098319e6b86bd6cffbc0a0557b5c9b81a524181618ac4",
+        "bec796548bad3eedc6aa937243f24fdf5d8148368c109baaf42a4a04986d298d",
+        "1f2212df3479d44ebe3b3a685ba312d4aea5796a604c05133e0b9e495f438cfb",
+    ),
+    "GPL-2.0-only": (
+        "956fe74d3ca427336cd7f70623b03218d40bffe315c3e4379b4641c5903ecbf4",
+        "91431aa61e302dc6b6e8f5f1acdb7dc06c8391f137788a3f96107ddfc3d883c6",
+        "613f714e672039365389821ca6ecd2f1b977216b455f0129a93fc2f904eec943",
+    ),
+    "GPL-3.0-only": (
+        "6f961faa177a811d8c3ff8190aedd28d07ce8ed1105ff14950f7c482cf951783",
+        "34a50beef3338a828353ac47c830bd7d9f660980d4dd340bedcc3a23a243484a",
+        "bb79114d522e00505b2d91dfe9329de090f5280fe33d698e8654f37fbbebee03",
+    ),
+    "LGPL-2.0-only": (
+        "b060b0b01ef14146a1fd17e0fe7a45bbed379a23f49d71b5ef9a799bf3699bee",
+        "0904b25c8ebc9af567ed958ea8e01b58aecd1341558877e316853b04b2677076",
+        "339adb51796b6b2b89ac45601a8513f61d8ec163cec659560d989e6f7a6ea665",
+    ),
+    "LGPL-2.1-only": (
+        "77510436e56ea5665502441451c0b966db23eb2324d75bdad4521ede9dfc44b8",
+        "03c338dde85ef92c234e24f98d607975e0f9472a7c04a0371ebde1634d90c2e6",
+        "1bedc5f3e2d9b7ae038727eec6da031ec4c848381becd115c07d39ad9a213337",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("5ef609736e7cad448207f440f9a9f489c1815e320996fc65d9236a511f2d9293",),
+    "MPL-2.0": ("56e11cee8021bcbe5c416b7f6bae3fee1fe9a208de6864069c3c2fec8abe4e8f",),
+}
+
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),

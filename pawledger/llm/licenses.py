@@ -1,8 +1,8 @@
 """Licence scans by canonical digest: texts are normalised, hashed and joined to known licences.
 
 The canonical form follows the SPDX matching guidelines. Case, white space, punctuation, list
-numbering and copyright lines do not count, and equivalent spellings are equal. One other word makes
-another digest, so a changed licence is never taken for the original. No Python runs in the tasks.
+numbering, copyright lines and the licensor's name do not count, and equivalent spellings are equal.
+Any other changed word makes another digest. No Python runs in the tasks.
 """
 
 from collections.abc import Iterable
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier, literal
 from pawledger.llm.frames import text_of
-from pawledger.llm.known_licenses import RIGHTS_RESERVED, known_texts
+from pawledger.llm.known_licenses import LONG_LICENSE_DIGESTS, RIGHTS_RESERVED, known_texts
 from pawledger.operators.columns import derive_once
 from pawledger.operators.relational import small_table, summarize
 
@@ -43,6 +43,11 @@ _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)](?=[ \t])"
 _IGNORED_LINE_STARTS = rf"\n[^\p{{L}}\p{{N}}\n©]*+(?:{_COPYRIGHT}|{_LIST_NUMBER})"
 _PUNCTUATION = r"[^a-z\n\p{L}\p{N}&]++"
 
+# The canonical words before and after each place where a short licence names its licensor.
+_DISCLAIMER = "innoeventshall"
+_AROUND_NAMES = (("neitherthenameof", "northenames"), ("softwareisprovidedby", "asisand"), (_DISCLAIMER, "beliable"))
+_NAMES = "|".join(f"(?<={before}).{{1,80}}?(?={after})" for before, after in _AROUND_NAMES)
+
 
 def canonical_lines(text: str) -> str:
     """SQL for the letters, digits and line breaks that remain of ``text`` in canonical form."""
@@ -56,7 +61,8 @@ def canonical_lines(text: str) -> str:
 
 def _digest(lines: str) -> str:
     """SQL for the digest of canonical lines. Amid other lines, the reservation of rights is a copyright line."""
-    return f"sha2(replace(replace({lines}, '\\nallrightsreserved\\n', ''), '\\n', ''), 256)"
+    joined = f"replace(replace({lines}, '\\nallrightsreserved\\n', ''), '\\n', '')"
+    return f"sha2(if(contains({joined}, '{_DISCLAIMER}'), regexp_replace({joined}, '{_NAMES}', ''), {joined}), 256)"
 
 
 def license_digests(spark: SparkSession, texts: Iterable[tuple[str, str]]) -> DataFrame:
@@ -66,6 +72,11 @@ def license_digests(spark: SparkSession, texts: Iterable[tuple[str, str]]) -> Da
     return summarize(digests.where("digest != sha2('', 256)"), ["digest"], license="min(license)")
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    listed = [(digest, license_id) for license_id, digests in LONG_LICENSE_DIGESTS.items() for digest in digests]
+    return license_digests(spark, known_texts()).union(small_table(spark, listed, "digest string, license string"))
+
+
 def scan_licenses(
     documents: DataFrame,
     known: Iterable[tuple[str, str]] | None = None,
@@ -83,7 +94,8 @@ def scan_licenses(
     reported together. Other columns are ignored, and an empty table gives an empty result.
     ``known`` is a list held in memory, which bounds what is broadcast.
     """
-    digests = license_digests(documents.sparkSession, known_texts() if known is None else known)
+    spark = documents.sparkSession
+    digests = _built_in_digests(spark) if known is None else license_digests(spark, known)
     texts = documents.select(F.col(identifier(key)).alias("doc_id"), text_of(text).alias("text"))
     canonical = derive_once(texts, "lines", canonical_lines("coalesce(text, '')"))
     paragraphs = "if(contains(lines, '\\n\\n'), split(lines, '\\n\\n+'), array())"

@@ -2,6 +2,9 @@
 
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from pawledger.llm import queries
 from pawledger.llm.known_licenses import APACHE_HEADER, FULL_TEXTS, RIGHTS_RESERVED, known_texts
@@ -11,6 +14,16 @@ from tests.support import physical_plan, read_records, rows
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
 
+# The licence files that Debian and its relatives install, with their ids.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+}
+
 
 def test_every_known_text_is_found_as_its_own_licence(spark):
     ids, texts = zip(*known_texts())
@@ -24,6 +37,9 @@ def test_what_does_not_count_and_what_does(spark):
         "© 2031 Fenby\n" + MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "“"): "MIT",
         "Copyright 2031 Wob\nAll rights reserved.\n\n" + re.sub(r"\n\d\.", "\n  *", BSD): "BSD-3-Clause",
         BSD.replace("HOLDER", "OWNER").replace("\n1.", "\n(a)"): "BSD-3-Clause",
+        BSD.replace("the copyright holder nor", "Wob & Sons,\nLtd. nor"): "BSD-3-Clause",
+        MIT.replace("THE\nAUTHORS OR COPYRIGHT HOLDERS", "PIP EXAMPLE"): "MIT",
+        BSD.replace("the copyright holder nor", f"{prose(1, 60)} nor"): None,
         MIT.replace("without restriction", "with restriction"): None,
         MIT + " Use it for good only.": None,
         MIT[:-20]: None,
@@ -35,6 +51,20 @@ def test_what_does_not_count_and_what_does(spark):
     assert by_id(found, "is_license_text") == {place: bool(name) for place, name in enumerate(cases.values())}
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system has no licence files")
+def test_long_licences_are_known_however_they_are_set(spark):
+    cases = []
+    for name, license_id in SYSTEM_LICENSES.items():
+        text = (SYSTEM_FOLDER / name).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        reset = "Copyright (C) 2031 Wob\r\n" + textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), " * ")
+        cases += [(license_id, variant) for variant in (text, terms, terms + end, reset)]
+        cases.append((None, text.lower().replace(" not ", " ", 1)))
+    ids, texts = zip(*cases)
+    found = scan_licenses(documents(spark, texts)).selectExpr("doc_id", "if(is_license_text, license, NULL) AS whole")
+    assert by_id(found, "whole") == dict(enumerate(ids))
+
+
 def test_notices_count_only_as_whole_lines_or_paragraphs(spark):
     texts = [
         f"All rights reserved.\n{prose(1)}\nReleased under the MIT license!\n// SPDX-License-Identifier: ISC",
