@@ -9,6 +9,7 @@ numbers, and each shard shuffles its own documents. Documents stay whole.
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +40,15 @@ class Recipe:
 
     ``weight`` is SQL over ``source``, ``source_size`` and ``source_no``, the source's place from 0
     by code point, null last. The sources share ``share`` times all words by weight. None gives more
-    than ``max_epochs`` times its size; the excess goes to the others by weight. There are as many
-    shards as keep them near ``shard_words``, and at least ``min_shards``.
+    than ``max_epochs`` times its size; the excess goes to the others by weight. A source may miss
+    its target by the share ``tolerance``. There are as many shards as keep them near ``shard_words``,
+    and at least ``min_shards``.
     """
 
     weight: str
     share: float = 1.0
     max_epochs: int = 3
+    tolerance: float = 0.005
     block_words: int = 2**11
     shard_words: int = 2**22
     min_shards: int = 16
@@ -79,8 +82,9 @@ def plan_mix(
 ) -> Mix:
     """Decide how often, and where, each document appears.
 
-    A source's words taken miss its target by at most half of one document, and its documents are
-    taken equally often, give or take one time. The result depends on the seed but not on row order.
+    A source's words taken miss its target by at most half of one document, and by more than the
+    tolerance only if it lacks documents short enough to close the gap. Its documents are taken
+    equally often, give or take one time. The result depends on the seed but not on row order.
 
     Null is a source like any other. A null or blank text has size 0 and is never taken. Rows equal
     in id, source and text are one document; a null id is allowed. An empty table gives an empty mix.
@@ -143,11 +147,37 @@ def _with_source(sizes: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _copies(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """The passes over each document whose middle lies within the target, with the block they begin in."""
+    """Each pass over each document, with the block of its source's stream that it begins in.
+
+    After the ``whole_passes``, a last one takes the documents whose middle lies within the ``rest`` of the target.
+    """
     streams = with_offsets(_with_source(sizes.where("size > 0"), sources), "source_no", "document", "size", recipe.seed)
-    passes = derive(streams, epoch="explode(sequence(0, int(target / source_size)))")
-    taken = derive(passes, start="epoch * source_size + offset").where("start + size / 2 <= target")
-    return taken.selectExpr("document", "epoch", "source_no", f"start DIV {recipe.block_words} AS block")
+    streams = derive(streams.drop("source", "weight", "group_total"), whole_passes="int(target / source_size)")
+    streams = derive(streams, rest="target - whole_passes * source_size")
+    streams = materialize(derive(streams, last_offset="if(offset + size / 2 <= rest, offset, NULL)"))
+    passes = derive(_evened_out(streams, recipe), epoch="explode(sequence(0, whole_passes))")
+    taken = derive(passes, start="epoch * source_size + if(epoch < whole_passes, offset, last_offset)")
+    block = f"start DIV {recipe.block_words} AS block"
+    return taken.where("start IS NOT NULL").selectExpr("document", "epoch", "source_no", block)
+
+
+def _evened_out(streams: DataFrame, recipe: Recipe) -> DataFrame:
+    """Move short documents into or out of the last pass of the sources that a long one left off their target.
+
+    A step halves a source's miss or uses up the documents short enough to lessen it, so few are needed.
+    """
+    for seed in count(recipe.seed + 1):
+        totals = summarize(streams, ["source_no", "target", "rest"], filled="sum(nvl2(last_offset, size, 0))")
+        misses = derive(totals, miss="rest - filled").where(f"abs(miss) > {float(recipe.tolerance)}D * target")
+        off_target = streams.join(materialize(misses.select("source_no", "filled", "miss")), "source_no")
+        movable = off_target.where("size <= abs(miss) AND (last_offset IS NULL) = (miss > 0)")
+        movable = materialize(movable.select("document", "source_no", "size", "filled", "miss"))
+        if movable.isEmpty():
+            return streams
+        moved = with_offsets(movable, "source_no", "document", "size", seed).where("offset + size / 2 <= abs(miss)")
+        moves = materialize(moved.selectExpr("document", "miss > 0 AS enters", "filled + offset AS new_offset"))
+        last_offset = "CASE WHEN enters THEN new_offset WHEN enters IS NULL THEN last_offset END"
+        streams = derive(streams.join(moves, "document", "left"), last_offset=last_offset).select(streams.columns)
 
 
 def _block_shards(sources: DataFrame, shards: int, recipe: Recipe) -> DataFrame:

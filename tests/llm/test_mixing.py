@@ -76,6 +76,16 @@ def test_the_mix_holds_whole_rows_in_gapless_shuffled_shards(spark):
         assert 5 < sum(source == "books" for _, source in own[:100]) < 40
 
 
+def test_short_documents_make_up_for_a_long_one_at_the_end_of_a_stream(spark):
+    lengths = [3000] * 8 + [400] * 10 + [*range(1, 80)] * 2
+    sized = [(length, source) for source in "abcdefgh" for length in lengths]
+    records = [(number, "word " * length, source) for number, (length, source) in enumerate(sized)]
+    usage = plan_mix(small_table(spark, records, SCHEMA), queries.RECIPE).usage().collect()
+    assert_meets_targets(usage, records)
+    for source, target in {(row.source, row.target) for row in usage}:
+        assert sum(row.taken for row in usage if row.source == source) == pytest.approx(target, rel=0.005)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(small_table(spark, [], SCHEMA), queries.RECIPE).isEmpty()
 
