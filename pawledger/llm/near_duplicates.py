@@ -18,14 +18,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
-from pawledger.llm.frames import join_few, map_batches, text_of, with_fields, without_ids
+from pawledger.llm.frames import join_few, map_batches, text_of, with_fields, with_join_key, with_possible_match
 from pawledger.llm.shingles import Similarity, half_keys, least_differences, parity_bitmap, shingle_sets
 from pawledger.llm.words import ODD_MULTIPLIER, scramble, slices_of
-from pawledger.operators.columns import derive
+from pawledger.operators.columns import derive, free_names
 from pawledger.operators.components import connected_components
 from pawledger.operators.relational import summarize
 from pawledger.session import together
@@ -50,33 +50,54 @@ def find_near_duplicates(
     kept. Words lie between ASCII white space, and A to Z count as lower case.
 
     A null or blank text has no shingles and links with nothing. Nor does a row whose id is null;
-    it is kept, with a null component. A repeated row is returned as often as it came. Other
-    columns are ignored, and an empty table gives an empty result.
+    it is kept, with a null component. A repeated row is returned as often as it came, and different
+    texts under one id are judged each on its own. Other columns are ignored, and an empty table
+    gives an empty result.
     """
-    texts = documents.select(F.col(identifier(key)).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    return _group_rows(documents, similarity, key, text, block_nodes).drop("fingerprint")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows that ``find_near_duplicates`` keeps, with all their columns. Of rows equal in id and text, one stays."""
+    link, doubt = free_names(["row", "doubt"], documents.columns)
+    grouped = _group_rows(documents, similarity, key, text, BLOCK_NODES)
+    tally = summarize(grouped, ["doc_id", "fingerprint"], kept="bool_and(kept)", copies="count(*)")
+    surplus = materialize(tally.where("NOT kept OR copies > 1"))
+    dropped = surplus.where("NOT kept").selectExpr(f"struct(doc_id, fingerprint) AS {link}")
+
+    rows = with_join_key(documents, link, F.struct(*_identity(key, text)))
+    flagged = with_possible_match(rows, key, surplus.select("doc_id"), doubt)
+    cleared = flagged.where(doubt).join(dropped, link, "left_anti").dropDuplicates([link])
+    return flagged.where(f"NOT {doubt}").unionByName(cleared).drop(link, doubt)
+
+
+def _identity(key: str, text: str) -> tuple[Column, Column]:
+    """A row's ``doc_id``, and a ``fingerprint`` that tells it from other texts under that id."""
+    doc_id = F.col(identifier(key)).cast("long")
+    return doc_id.alias("doc_id"), F.xxhash64(doc_id, text_of(text)).alias("fingerprint")
+
+
+def _group_rows(documents: DataFrame, similarity: Similarity, key: str, text: str, block_nodes: int) -> DataFrame:
+    texts = documents.select(*_identity(key, text), text_of(text).alias("text"))
     summaries = materialize(_summarize_sets(texts, similarity).drop("text"))
     linkable = summaries.where("size > 0 AND doc_id IS NOT NULL")
     same_in_all = {name: f"any_value({name})" for name in ("size", "halves", "bitmap")}
-    nodes = materialize(summarize(linkable, ["digest"], node="min(doc_id)", **same_in_all))
-
-    components = _link_nodes(nodes, texts.toDF("node", "text"), similarity, block_nodes)
-    smallest = materialize(summarize(components, ["component"], smallest="min(node)"))
-    named = nodes.join(components.join(smallest, "component"), "node", "left")
-    by_digest = named.selectExpr("digest", "coalesce(smallest, node) AS smallest")
+    sets = summarize(linkable, ["digest"], origin="min(struct(doc_id, fingerprint))", **same_in_all)
+    # The numbers are stored before anything reads them, so a repeated task cannot change them.
+    nodes = materialize(derive(sets, node="monotonically_increasing_id()"))
+
+    components = _link_nodes(nodes, texts, similarity, block_nodes)
+    smallest = materialize(summarize(components, ["component"], smallest="min(origin.doc_id)"))
+    named = nodes.join(components.drop("origin").join(smallest, "component"), "node", "left")
+    by_digest = named.selectExpr("digest", "coalesce(smallest, origin.doc_id) AS smallest")
     grouped = summaries.join(by_digest, "digest", "left").selectExpr(
-        "doc_id", "size AS n_shingles", "if(smallest < doc_id, smallest, doc_id) AS component_id"
+        "doc_id", "fingerprint", "size AS n_shingles", "if(smallest < doc_id, smallest, doc_id) AS component_id"
     )
     return derive(grouped, kept="doc_id <=> component_id")
 
 
-def drop_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all their columns."""
-    groups = find_near_duplicates(documents, similarity, key=key, text=text)
-    return without_ids(documents, key, materialize(groups.where("NOT kept").select("doc_id")))
-
-
 def _summarize_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def summaries(batch: pa.Array) -> list:
         sets = shingle_sets(batch, similarity.shingle_words)
@@ -87,7 +108,7 @@ def _summarize_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """``node`` and ``component`` for every node that may share a bucket."""
+    """``node``, the row that is its ``origin``, and ``component`` for every node that may share a bucket."""
     candidates = materialize(_with_shared_halves(nodes, similarity.collection_size))
 
     def first_pairs() -> DataFrame:
@@ -100,7 +121,9 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
         return materialize(derive(once, component_a="a", component_b="b"))
 
     def own_texts() -> DataFrame:
-        return materialize(join_few(texts, candidates.select("node"), "node").distinct())
+        wanted = candidates.selectExpr("node", "origin.doc_id AS origin_id", "origin.fingerprint")
+        found = join_few(texts, wanted, "fingerprint").where("doc_id = origin_id")
+        return materialize(found.select("node", "text").distinct())
 
     pairs, texts = together(nodes.sparkSession, first_pairs, own_texts)
     candidates = _merge(candidates, _confirm(pairs, texts, similarity))
@@ -109,7 +132,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
     pairs = materialize(_plausible_pairs(tiles, candidates, similarity, exhaustive=True))
     if not pairs.isEmpty():
         candidates = _merge(candidates, _confirm(pairs, texts, similarity))
-    return candidates.select("node", "component")
+    return candidates.select("node", "origin", "component")
 
 
 def _with_shared_halves(nodes: DataFrame, collection_size: int) -> DataFrame:

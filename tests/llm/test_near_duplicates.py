@@ -62,10 +62,18 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     table = with_clashing(table, "kept", "size", "word", "doubt")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert rows(kept, "doc_id", "kept", "doubt") == [(doc_id, "mine", "mine") for doc_id in (3, 7, 7, None)]
+    assert rows(kept, "doc_id", "kept", "doubt") == [(doc_id, "mine", "mine") for doc_id in (3, 7, None)]
     assert find_near_duplicates(table.limit(0)).isEmpty()
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    ids = [1, 5, 5, 9, 2, 6, 6, 8]
+    texts = [prose(1), prose(1), prose(2), prose(2), prose(3), prose(3) + " More.", prose(4), prose(4) + " More."]
+    table = documents(spark, texts, ids)
+    assert rows(find_near_duplicates(table), "doc_id", "component_id") == sorted(zip(ids, [1, 1, 5, 5, 2, 2, 6, 6]))
+    assert rows(drop_near_duplicates(table)) == sorted(zip(ids[::2], texts[::2]))
+
+
 def test_the_sample_equals_its_definition(spark, data_dir):
     assert_equals_sql(queries.near_duplicate_groups(spark, data_dir), data_dir, NEAR_DUPLICATE_GROUPS)
 
