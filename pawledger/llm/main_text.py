@@ -9,12 +9,13 @@ above a share of the best are selected. Pages are independent, so nothing is shu
 import math
 from collections import Counter
 from collections.abc import Callable
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pawledger.llm.frames import with_fields
-from pawledger.llm.tag_paths import PROSE_TAGS, TABLE_TAGS, Page, TagPath
+from pawledger.llm.tag_paths import HEADING_TAGS, PROSE_TAGS, TABLE_TAGS, Page, TagPath
 
 Scores = dict[TagPath, float]
 
@@ -23,6 +24,8 @@ THRESHOLD = 0.5
 BORDER = 0.35
 # How much likelier a path is content for lying in an element of this kind.
 MARKUP_ODDS = {"article": 20, "main": 5, "content": 2}
+# The same for having a block in the section that the headline opens.
+OPENING_ODDS = 4
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html", threshold: float = THRESHOLD) -> DataFrame:
@@ -51,6 +54,7 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     headlines = _headlines(page, eligible)
     nearness = _smooth(page, dict.fromkeys(headlines or eligible, 1.0), below)
     fused = {path: _fuse(path) * max(nearness[path], BORDER**4) for path in eligible if path.tag != "h1"}
+    fused |= {path: fused[path] * OPENING_ODDS for path in _opening(page, headlines) & fused.keys()}
     fused = fused or dict.fromkeys(headlines, 1.0)
     if not fused:
         return []
@@ -83,6 +87,18 @@ def _headlines(page: Page, eligible: dict[TagPath, None]) -> set[TagPath]:
     return {path for path, _ in headings if path.tag == "h1"}
 
 
+def _opening(page: Page, headlines: set[TagPath]) -> set[TagPath]:
+    """The paths from the headline to the first heading that follows a sentence. Comments and teasers come later."""
+    paths, has_begun = set(), False
+    for path, text in dropwhile(lambda block: block[0] not in headlines, page.blocks):
+        if path.tag not in HEADING_TAGS:
+            has_begun |= text.endswith(tuple(".!?。"))
+        elif has_begun:
+            break
+        paths.add(path)
+    return paths
+
+
 def _fuse(path: TagPath) -> float:
     """The product of a path's text per container, its text and punctuation per block, and its markup's odds."""
     length = path.length - path.link_length

@@ -8,8 +8,11 @@ from typing import NamedTuple
 
 # HTML elements by their part in a page.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
-PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split())
+UNSEEN_TAGS = frozenset(
+    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
+)
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | frozenset("blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
 TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 CONTAINER_TAGS = frozenset("address article body center details div fieldset header main section summary".split())
@@ -24,17 +27,18 @@ IMPLIED_ENDS = {
 }
 
 # Words in a class, id or role by which pages name their furniture and their content.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog discussion foot footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
-    teaser toolbar widget""".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog
+    discussion foot footer masthead menu modal nav navbar navigation newsletter notice pagination popup related
+    replies reply share sidebar signup social subscribe teaser toolbar widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*|\d\w*")
 # A name such as "has-sidebar" describes the layout and not the element.
 _LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 # A number this long is no character, and converting it would be refused.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{99,}")
 
@@ -68,6 +72,19 @@ class _Element(NamedTuple):
     unseen: bool
 
 
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words of an element's class, id and role, and of its tag if the page made that up."""
+    names = " ".join((tag if "-" in tag else "", *(attributes.get(name, "") for name in ("class", "id", "role"))))
+    return {word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", names))}
+
+
+def _is_left_out(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element shows no prose, or is an advert inside a block, where it has no path to be judged by."""
+    if tag in UNSEEN_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+        return True
+    return tag not in BLOCK_TAGS and tag != "html" and not ADVERT_WORDS.isdisjoint(_name_words(tag, attributes))
+
+
 class Page(HTMLParser):
     """A page's ``title``, its ``blocks`` in order, and all its ``paths``, parents first. Tags may be left open."""
 
@@ -102,9 +119,8 @@ class Page(HTMLParser):
 
         outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
         paths = self._paths_of(tag, attributes) if tag in BLOCK_TAGS else (outer.own_path, outer.inner_path)
-        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, *paths, in_link, outer.unseen or hidden or tag in UNSEEN_TAGS))
+        self._open.append(_Element(tag, *paths, in_link, outer.unseen or _is_left_out(tag, attributes)))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -146,8 +162,7 @@ class Page(HTMLParser):
         They differ for a container without a name: only its place tells it from its siblings.
         """
         parent = self._open[-1].inner_path
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", names))}
+        words = _name_words(tag, attributes)
         within = parent.within | ({tag} & {"article", "main"}) | ({"content"} if words & CONTENT_WORDS else set())
         is_page_header = "header" in (tag, *words) and not within
         is_furniture = tag in FURNITURE_TAGS or (tag != "body" and (is_page_header or bool(words & FURNITURE_WORDS)))

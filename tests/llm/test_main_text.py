@@ -91,11 +91,34 @@ def test_the_title_tells_the_headline_from_the_name_of_the_site():
     assert extracted(f"<title>Lost hen found | Pets</title>{body}") == ["Lost hen found", prose(9, 30)]
 
 
+def test_the_opening_section_outweighs_a_longer_comment():
+    blocks = ["A headline", prose(1, 30), prose(2, 60)]
+    story = "<div><div><h1>{}</h1><p>{}</div><div><p>{}</div></div>".format(*blocks)
+    assert extracted(f"{story}<div><h3>One reply</h3><div><p>{prose(3, 300)}</div></div>") == blocks
+
+
 def test_references_spaces_and_hidden_text():
     body = "<p>\n Fish&nbsp;&amp;\tch<b>i</b>ps<br>&#233;&lt;p&gt;<!-- no --><span hidden>no</span><style>no</style> "
     assert extracted(body) == ["Fish & chips é<p>"]
 
 
+@pytest.mark.parametrize(
+    "intruder",
+    [
+        '<ins class="ad">Buy a kennel.</ins>',
+        '<span id="sponsoredLink"><b>Buy</b> a kennel.</span>',
+        "<site-ad>Buy a kennel.</site-ad>",
+        "<video>This video cannot be played.</video>",
+        "<label>Your name</label>",
+        '<div style="Visibility : hidden">Buy a kennel.</div>',
+    ],
+)
+def test_inline_adverts_and_unseen_elements_are_left_out(intruder):
+    code = '<pre>a = 1 <span class="comment"># one</span></pre>'
+    markup = f'<html class="ads"><article><p>{prose(1)}</p>{intruder}{code}<p>{prose(2)} {intruder}</article>'
+    assert extracted(markup) == [prose(1), "a = 1 # one", prose(2)]
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from(PIECES)))
 def test_no_markup_is_an_error(pieces):
