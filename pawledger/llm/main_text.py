@@ -7,6 +7,7 @@ above a share of the best are selected. Pages are independent, so nothing is shu
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable
 from itertools import dropwhile
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pawledger.llm.frames import with_fields
-from pawledger.llm.tag_paths import HEADING_TAGS, PROSE_TAGS, TABLE_TAGS, Page, TagPath
+from pawledger.llm.tag_paths import FURNITURE_WORDS, HEADING_TAGS, PROSE_TAGS, TABLE_TAGS, Page, TagPath
 
 Scores = dict[TagPath, float]
 
@@ -63,6 +64,8 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
         # An article's body may be cut into containers that differ in nothing but their names.
         parts = (path for path in eligible if path.shape == best.shape and path.parent.parent is best.parent.parent)
         fused |= {path: fused[best] for path in parts if path.parent.tag != "article" and not path.link_length}
+    if best in (story := _lead_and_body(page, headlines, eligible, below)):
+        fused |= dict.fromkeys(story, fused[best])
     smoothed, cut = _smooth(page, fused, below), threshold * fused[best]
     selected = [place for place, (path, _) in enumerate(page.blocks) if path in eligible and smoothed[path] >= cut]
 
@@ -99,6 +102,30 @@ def _opening(page: Page, headlines: set[TagPath]) -> set[TagPath]:
     return paths
 
 
+def _lead_and_body(
+    page: Page, headlines: set[TagPath], eligible: dict[TagPath, None], below: Counter[TagPath]
+) -> set[TagPath]:
+    """The paths of a lone paragraph beside the headline and of the longer text in the next container, or none.
+
+    The two containers must have a wrapper to themselves. The second holds prose only, and no heading
+    that names furniture, which tells it from the comments or the sidebar of a story of one paragraph.
+    """
+    from_headline = dropwhile(lambda path: path not in headlines, (path for path, _ in page.blocks))
+    paragraphs = (path for path in from_headline if path.tag == "p" and path in eligible)
+    lead, body = next(paragraphs, None), next(paragraphs, None)
+    if body is None or lead.blocks > 1 or body.length <= lead.length:
+        return set()
+    head, rest, wrapper = lead.parent, body.parent, lead.parent.parent
+    if wrapper is None or wrapper.tag in ("", "body") or rest.parent is not wrapper or rest.elements > 1:
+        return set()
+    if headlines.isdisjoint(head.children.values()) or below[head] + below[rest] < below[wrapper]:
+        return set()
+    intruders = _totals_below(page, lambda path: path.blocks * (path not in eligible or path.tag not in PROSE_TAGS))
+    headings = " ".join(text for path, text in page.blocks if path.tag in HEADING_TAGS and path.parent is rest)
+    is_prose = not intruders[rest] and FURNITURE_WORDS.isdisjoint(re.findall(r"\w+", headings.lower()))
+    return {lead, body} if is_prose and lead.within <= body.within else set()
+
+
 def _fuse(path: TagPath) -> float:
     """The product of a path's text per container, its text and punctuation per block, and its markup's odds."""
     length = path.length - path.link_length

@@ -97,6 +97,31 @@ def test_the_opening_section_outweighs_a_longer_comment():
     assert extracted(f"{story}<div><h3>One reply</h3><div><p>{prose(3, 300)}</div></div>") == blocks
 
 
+@pytest.mark.parametrize("wrapper", ["div", "main", "article"])
+@pytest.mark.parametrize("heading", [[], ["First part"]])
+@pytest.mark.parametrize(("lead_words", "lengths"), [(12, (40,)), (12, (60, 80, 50)), (60, (40, 30))])
+def test_a_lead_and_its_body_may_lie_in_two_containers(wrapper, heading, lead_words, lengths):
+    lead, body = prose(1, lead_words), [prose(2 + place, length) for place, length in enumerate(lengths)]
+    rest = "".join(f"<h2>{text}</h2>" for text in heading) + "".join(f"<p>{text}" for text in body)
+    story = f"<{wrapper}><div class=a><h1>A headline</h1><p>{lead}</div><div>{rest}</div></{wrapper}>"
+    assert extracted(f"{MENU}{story}<div><p>{prose(9, 15)}</div>") == ["A headline", lead, *heading, *body]
+
+
+@pytest.mark.parametrize(
+    ("story", "neighbour"),
+    [
+        ("div", "<div><h2>Comments (1)</h2><p>{}</div>"),
+        ("div", "<div><div><p>{}</div></div>"),
+        ("div", f"<div><p>{{}}{MENU}</div>"),
+        ("div", "<div><b>Wob</b><p>{}</div>"),
+        ("article", "<div><p>{}</div>"),
+    ],
+)
+def test_a_story_of_one_paragraph_is_no_lead_for_its_neighbour(story, neighbour):
+    markup = f"<div><{story} class=a><h1>A headline</h1><p>{prose(1, 30)}</{story}>{neighbour.format(prose(2, 40))}"
+    assert extracted(markup) == ["A headline", prose(1, 30)]
+
+
 def test_references_spaces_and_hidden_text():
     body = "<p>\n Fish&nbsp;&amp;\tch<b>i</b>ps<br>&#233;&lt;p&gt;<!-- no --><span hidden>no</span><style>no</style> "
     assert extracted(body) == ["Fish & chips é<p>"]
