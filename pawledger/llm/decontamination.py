@@ -1,9 +1,10 @@
 """Finding benchmark items in a corpus, copied or reworded, by latent semantic retrieval.
 
 Every pair of neighbouring passages is projected into the latent space and held against all items by
+cosine. Word-for-word quotations are looked up by hash as well, and are candidates whatever their
 cosine. Around each candidate, the longest common subsequence with the item and a look for the item's
-answer decide. Words weigh by their rarity throughout, so function words alone prove nothing. The
-corpus is read where it lies and never shuffled.
+answer decide. Words weigh by their rarity, so short of a quotation function words alone prove nothing.
+The corpus is read where it lies and never shuffled.
 """
 
 from collections.abc import Iterator
@@ -27,13 +28,14 @@ from pawledger.llm.latent import (
     right_singular_vectors,
     sum_rows,
 )
-from pawledger.llm.words import bounds_of, positions_in, slices_of
+from pawledger.llm.words import Words, bounds_of, positions_in, slices_of
 from pawledger.operators.relational import small_table, stack, summarize
 from pawledger.storage.scratch import materialize
 
 # A longer item is searched in equal pieces, each of which gives it away.
 PIECE_WORDS = 64
 WINDOWS_PER_STEP = 1024
+RUN_FILTER_BITS = 21
 LEAK_FIELDS = "doc_id long, item_id long, overlap double, answer_share double, cosine double, first_word long"
 
 
@@ -71,7 +73,8 @@ def find_leaks(
     """One row per document and item of ``benchmark``, a table of ``item_id`` and ``text``, that leaked into it.
 
     ``overlap`` is the share of the item found in order, ``answer_share`` that of its answer found
-    nearby, ``cosine`` what made it a candidate, and ``first_word`` where it begins, from 0. ``answer``
+    nearby, ``cosine`` its closeness in the latent space, and ``first_word`` where it begins, from 0; for
+    an item of over ``PIECE_WORDS`` words, they are those of the piece with the greatest overlap. ``answer``
     names the benchmark's column of answers; without one, an item's last quarter stands for its answer.
 
     Null and empty texts neither leak nor hold leaks. Rows that share an id are reported together,
@@ -153,16 +156,28 @@ class _Pieces:
         self._answers = [answer if len(answer) else own[-len(own) // 4 :] for answer, own in zip(answers, self.words)]
         self._all_weights, self._search = all_weights, search
 
+        # A quotation may cross a cut, so it is sought in the piece and the item's words on either side.
+        margin, kept = search.quoted_words - 1, bounds_of(words.counts * (per_item > 0))
+        self.quotable = [
+            hashes[max(first - margin, kept[owner]) : min(end + margin, kept[owner + 1])]
+            for owner, (first, end) in zip(owners, pairwise(bounds_of(counts)))
+        ]
+        self.run_lengths = np.minimum(words.counts[owners], search.quoted_words)
+        self.reaches = np.maximum(counts, self.run_lengths).tolist()
+
     def _shares(self, hashes: np.ndarray) -> np.ndarray:
         weights = self._all_weights[features_of(hashes)].astype(float)
         return weights / weights.sum()
 
-    def leak(self, piece: int, region: np.ndarray) -> tuple[float, float, int] | None:
+    def _is_quoted(self, piece: int, region: np.ndarray) -> bool:
+        return _has_run(self.quotable[piece][:, None] == region, self.run_lengths[piece])
+
+    def leak(self, piece: int, region: np.ndarray, may_quote: bool) -> tuple[float, float, int] | None:
         """The overlap, the answer's share and the first word of the piece's leak into ``region``, if there is one."""
         search, answer = self._search, self._answers[piece]
         matches, shares = self.words[piece][:, None] == region, self._shares(self.words[piece])
         present = matches.any(axis=1)
-        if shares @ present < search.reworded and present.sum() < search.quoted_words:
+        if shares @ present < search.reworded and not may_quote:
             return None
         # Run backwards, the subsequence is complete as soon as it reaches its first word.
         overlaps = heaviest_common_subsequence(matches[::-1, ::-1], shares[::-1]).round(6)
@@ -170,16 +185,51 @@ class _Pieces:
         answer_share = round(self._shares(answer) @ (answer[:, None] == region).any(axis=1), 6)
         is_reworded = overlap >= search.reworded and answer_share >= search.answered
         is_reworded &= shares @ present >= search.copied
-        if overlap >= search.copied or is_reworded or _has_run(matches, search.quoted_words):
+        if overlap >= search.copied or is_reworded or self._is_quoted(piece, region):
             return overlap, answer_share, len(region) - int(overlaps.argmax())
         return None
 
 
+class _Runs:
+    """Every run of ``length`` words that gives a piece away, by the sum of its words' hashes.
+
+    No such run in a text is missed. The sum ignores the order of the words, so a hit has to be checked.
+    """
+
+    def __init__(self, pieces: _Pieces, length: int):
+        self._length = length
+        chosen = np.flatnonzero(pieces.run_lengths == length)
+        per_piece = [np.unique(self._sums_of(pieces.quotable[piece])) for piece in chosen]
+        sums = np.concatenate(per_piece)
+        order = sums.argsort()
+        self._sums, self._pieces = sums[order], np.repeat(chosen, list(map(len, per_piece)))[order]
+        self._filter = np.zeros(2**RUN_FILTER_BITS, bool)
+        self._filter[self._slots_of(sums)] = True
+
+    def _sums_of(self, hashes: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes, out=totals[1:])
+        return totals[self._length :] - totals[: -self._length]
+
+    @staticmethod
+    def _slots_of(sums: np.ndarray) -> np.ndarray:
+        return (sums >> np.uint64(64 - RUN_FILTER_BITS)).view(np.int64)
+
+    def hits(self, hashes: np.ndarray, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and piece of each run of ``hashes`` with a known sum that begins from ``first`` up to ``end``."""
+        sums = self._sums_of(hashes[first : end + self._length - 1])
+        starts = np.flatnonzero(self._filter.take(self._slots_of(sums)))
+        low, high = (np.searchsorted(self._sums, sums[starts], side) for side in ("left", "right"))
+        counts = high - low
+        return first + np.repeat(starts, counts), self._pieces[np.repeat(low, counts) + positions_in(counts)]
+
+
 class _Finder:
     """The latent space of a block of pieces, and the search of a batch of documents in it."""
 
     def __init__(self, pieces: _Pieces, vocabulary: Vocabulary, topics: np.ndarray, min_cosine: float):
         self._pieces, self._vocabulary, self._min_cosine = pieces, vocabulary, min_cosine
+        self._runs = [_Runs(pieces, length) for length in np.unique(pieces.run_lengths).tolist()]
         self._word_vectors = np.ascontiguousarray(vocabulary.weights * topics)
         # A piece loses some length in the projection; this scale gives it cosine 1 with itself again.
         images = self._project(pieces.passages)
@@ -193,18 +243,23 @@ class _Finder:
         for rows in slices_of(batch["text"]):
             words, ids = plain_words(batch["text"][rows]), batch["doc_id"][rows].to_pylist()
             found = []
-            for owner, piece, passage, cosine in self._candidates(*passages_of(words.hashes, words.counts)):
-                reach = len(self._pieces.words[piece])
+            for owner, piece, passage, cosine, may_quote in self._candidates(words):
+                reach = self._pieces.reaches[piece]
                 first = max(0, passage * PASSAGE_WORDS - reach)
                 own = words.hashes[words.bounds[owner] : words.bounds[owner + 1]]
-                if leak := self._pieces.leak(piece, own[first : (passage + 2) * PASSAGE_WORDS + reach]):
+                if leak := self._pieces.leak(piece, own[first : (passage + 2) * PASSAGE_WORDS + reach], may_quote):
                     found.append((ids[owner], self._pieces.item_ids[piece], *leak[:2], cosine, first + leak[2]))
             if found:
                 yield list(zip(*found))
 
-    def _candidates(self, passages: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """Text, piece, passage within the text, and cosine, where a passage and the next are close to a piece."""
-        owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float, bool]]:
+        """Where a passage and the next are close to a piece, or a quotation of it may begin in the passage.
+
+        Each is its text, piece, passage within the text, cosine, and whether a quotation may begin there.
+        """
+        passages, bounds = passages_of(words.hashes, words.counts)
+        owners, places = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), positions_in(np.diff(bounds))
+        word_bounds = np.append(words.bounds[owners] + places * PASSAGE_WORDS, len(words.hashes))
         for first in range(0, len(passages), WINDOWS_PER_STEP):
             step = slice(first, first + WINDOWS_PER_STEP + 1)
             goes_on = np.diff(owners[step]) == 0
@@ -212,7 +267,11 @@ class _Finder:
             windows[:-1] += windows[1:] * goes_on[:, None]
             squares[:-1] += squares[1:] * goes_on
             cosines = (windows / np.sqrt(squares)[:, None])[:WINDOWS_PER_STEP] @ self._probes
-            for cell in np.flatnonzero(cosines >= self._min_cosine).tolist():
+            may_quote, edges = np.zeros(cosines.shape, bool), word_bounds[step]
+            for runs in self._runs:
+                starts, pieces = runs.hits(words.hashes, edges[0], edges[-1])
+                may_quote[np.searchsorted(edges, starts, "right") - 1, pieces] = True
+            for cell in np.flatnonzero((cosines >= self._min_cosine) | may_quote).tolist():
                 window, piece = divmod(cell, cosines.shape[1])
-                owner = owners[first + window]
-                yield owner, piece, first + window - bounds[owner], min(1.0, round(float(cosines[window, piece]), 3))
+                cosine = min(1.0, round(float(cosines[window, piece]), 3))
+                yield owners[first + window], piece, places[first + window], cosine, may_quote[window, piece]

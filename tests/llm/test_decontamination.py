@@ -50,6 +50,26 @@ def test_planted_leaks_are_found_and_nothing_else(spark, search):
     assert len(found & changed) >= 0.95 * len(changed)
 
 
+@pytest.mark.parametrize(("length", "quoted"), [(65, 13), (200, 13), (200, 70)])
+def test_a_quotation_is_found_at_every_offset_of_a_long_item(spark, length, quoted):
+    item = [f"w{number}" for number in range(length)]
+    quotations = [" ".join(item[first : first + quoted]) for first in range(length - quoted + 1)]
+    too_short = [" ".join(item[first : first + 12]) for first in range(length - 11)]
+    texts = [f"{prose(n, n % 40)} {part} {prose(-n, n % 3 * 20)}" for n, part in enumerate(quotations + too_short)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [" ".join(item)]), Search(quoted_words=quoted))
+    found = rows(leaks, "doc_id")
+    assert len(found) == len(quotations)
+    assert set(found) == {(n,) for n in range(len(quotations))}
+
+
+def test_a_quotation_is_in_order_and_within_one_document_and_one_item(spark):
+    first, second = ([f"{letter}{number}" for number in range(100)] for letter in "pq")
+    parts = [first[44:50], first[50:57], first[-6:] + second[:7], first[44:57][::-1], first[44:57]]
+    table = documents(spark, [*map(" ".join, parts), *map(prose, range(30))]).coalesce(1)
+    items = benchmark(spark, [" ".join(first), " ".join(second)])
+    assert rows(find_leaks(table, items), "doc_id", "item_id") == [(4, 0)]
+
+
 def test_a_reordered_question_counts_only_with_its_answer(spark):
     parts = [" ".join(f"{letter}{number}" for number in range(10)) for letter in "pq"]
     items = small_table(spark, [(1, " ".join(parts), "Forty kennels")], "item_id long, text string, solution string")
