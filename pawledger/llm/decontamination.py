@@ -7,6 +7,7 @@ answer decide. Words weigh by their rarity, so short of a quotation function wor
 The corpus is read where it lies and never shuffled.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -32,10 +33,14 @@ from pawledger.llm.words import Words, bounds_of, positions_in, slices_of
 from pawledger.operators.relational import small_table, stack, summarize
 from pawledger.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # A longer item is searched in equal pieces, each of which gives it away.
 PIECE_WORDS = 64
 WINDOWS_PER_STEP = 1024
 RUN_FILTER_BITS = 21
+# With more words between them, an answer no longer belongs to a short question.
+ANSWER_GAP_WORDS = 64
 LEAK_FIELDS = "doc_id long, item_id long, overlap double, answer_share double, cosine double, first_word long"
 
 
@@ -45,9 +50,10 @@ class Search:
 
     An item has leaked if ``copied`` of its weight appears in order; or that much in any order,
     ``reworded`` of it in order, and ``answered`` of its answer; or ``quoted_words`` of its words in a
-    row. Items of fewer than ``min_words`` words occur by chance and are not sought. The benchmark is
-    taken in blocks of ``block_chars`` characters, each with a latent space of its own, which bounds
-    what tasks are sent.
+    row. An item of fewer than ``min_words`` words has leaked if it appears word for word, and its words
+    are so rare that the corpus would hold it at most ``by_chance`` times by chance: alone, or else with
+    its given answer word for word nearby. The benchmark is taken in blocks of ``block_chars``
+    characters, each with a latent space of its own, which bounds what tasks are sent.
     """
 
     min_cosine: float = 0.2
@@ -59,6 +65,7 @@ class Search:
     rank: int = 128
     passes: int = 1
     block_chars: int = 500_000
+    by_chance: float = 0.01
 
 
 def find_leaks(
@@ -87,7 +94,7 @@ def find_leaks(
 
     found = [small_table(documents.sparkSession, [], LEAK_FIELDS)]
     for block in _blocks(items.where("text IS NOT NULL").distinct().orderBy(*items.columns), search.block_chars):
-        pieces = _Pieces(block, corpus.weights, search)
+        pieces = _Pieces(block, corpus, search)
         if len(pieces.item_ids):
             vocabulary = Vocabulary(pieces.passages, corpus.weights)
             topics = right_singular_vectors(corpus, pieces.passages, vocabulary, search.rank, search.passes)
@@ -132,19 +139,38 @@ def heaviest_common_subsequence(matches: np.ndarray, weights: np.ndarray) -> np.
     return best
 
 
-def _has_run(matches: np.ndarray, length: int) -> bool:
+def _run_starts(sought: np.ndarray, region: np.ndarray, length: int) -> np.ndarray:
+    """The places in ``region`` where ``length`` words in a row of ``sought`` begin."""
+    matches = sought[:, None] == region
     for _ in range(length - 1):
         matches = matches[:-1, :-1] & matches[1:, 1:]
-    return bool(matches.any())
+    return np.flatnonzero(matches.any(axis=0))
+
+
+def _chances(words: Words, corpus: Corpus) -> np.ndarray:
+    """For each text, the chance that as many words, drawn by their frequencies in the corpus, spell it."""
+    # A weight is 1 less the logarithm of the share of passages that hold the word.
+    rarities = corpus.weights[features_of(words.hashes)] - 1 + np.log(PASSAGE_WORDS)
+    return np.exp(-np.bincount(words.owners, rarities, len(words.counts)))
 
 
 class _Pieces:
     """A block of items as pieces of at most ``PIECE_WORDS`` words, and the exact checks of a candidate."""
 
-    def __init__(self, items: list[Row], all_weights: np.ndarray, search: Search):
+    def __init__(self, items: list[Row], corpus: Corpus, search: Search):
         words = plain_words(pa.array([item.text for item in items], pa.string()))
         given = plain_words(pa.array([item.answer for item in items], pa.string()))
-        per_item = -(-words.counts // PIECE_WORDS) * (words.counts >= search.min_words)
+        is_short = (words.counts > 0) & (words.counts < search.min_words)
+        # How often chance would put an item into the corpus, and how often with its answer right before or after it.
+        alone = corpus.passages * PASSAGE_WORDS * _chances(words, corpus)
+        answered = 2 * alone * _chances(given, corpus)
+        needs_answer = is_short & (alone > search.by_chance)
+        too_common = needs_answer & (answered > search.by_chance)
+        if too_common.any():
+            ids = [items[owner].item_id for owner in np.flatnonzero(too_common)]
+            log.warning("items %s are so short and common that a leak of them cannot be told from chance", ids)
+
+        per_item = np.where(is_short, ~too_common, -(-words.counts // PIECE_WORDS))
         owners = np.repeat(np.arange(len(items)), per_item)
         counts = (words.counts[owners] + positions_in(per_item)) // per_item[owners]
         hashes = words.hashes[np.repeat(per_item > 0, words.counts)]
@@ -154,7 +180,8 @@ class _Pieces:
         self.words = [hashes[first:end] for first, end in pairwise(bounds_of(counts))]
         answers = (given.hashes[given.bounds[owner] : given.bounds[owner + 1]] for owner in owners)
         self._answers = [answer if len(answer) else own[-len(own) // 4 :] for answer, own in zip(answers, self.words)]
-        self._all_weights, self._search = all_weights, search
+        self._all_weights, self._search = corpus.weights, search
+        self.is_short, self._needs_answer, self._answered = is_short[owners], needs_answer[owners], answered[owners]
 
         # A quotation may cross a cut, so it is sought in the piece and the item's words on either side.
         margin, kept = search.quoted_words - 1, bounds_of(words.counts * (per_item > 0))
@@ -162,15 +189,24 @@ class _Pieces:
             hashes[max(first - margin, kept[owner]) : min(end + margin, kept[owner + 1])]
             for owner, (first, end) in zip(owners, pairwise(bounds_of(counts)))
         ]
-        self.run_lengths = np.minimum(words.counts[owners], search.quoted_words)
-        self.reaches = np.maximum(counts, self.run_lengths).tolist()
+        self.run_lengths = np.where(is_short, words.counts, np.minimum(words.counts, search.quoted_words))[owners]
+        to_answer = needs_answer * (ANSWER_GAP_WORDS + given.counts)
+        self.reaches = (np.maximum(counts, self.run_lengths) + to_answer[owners]).tolist()
 
     def _shares(self, hashes: np.ndarray) -> np.ndarray:
         weights = self._all_weights[features_of(hashes)].astype(float)
         return weights / weights.sum()
 
-    def _is_quoted(self, piece: int, region: np.ndarray) -> bool:
-        return _has_run(self.quotable[piece][:, None] == region, self.run_lengths[piece])
+    def _quotations(self, piece: int, region: np.ndarray) -> np.ndarray:
+        """Where in ``region`` the quotations begin that give the piece away."""
+        length, answer = self.run_lengths[piece], self._answers[piece]
+        starts = _run_starts(self.quotable[piece], region, length)
+        if not self._needs_answer[piece]:
+            return starts
+        ahead = _run_starts(answer, region, len(answer))[:, None] - starts
+        gaps = np.maximum(ahead - length, -ahead - len(answer))
+        unlikely = self._answered[piece] * (gaps + 1) <= self._search.by_chance
+        return starts[(unlikely & (gaps >= 0) & (gaps <= ANSWER_GAP_WORDS)).any(axis=0)]
 
     def leak(self, piece: int, region: np.ndarray, may_quote: bool) -> tuple[float, float, int] | None:
         """The overlap, the answer's share and the first word of the piece's leak into ``region``, if there is one."""
@@ -179,13 +215,16 @@ class _Pieces:
         present = matches.any(axis=1)
         if shares @ present < search.reworded and not may_quote:
             return None
+        answer_share = round(self._shares(answer) @ (answer[:, None] == region).any(axis=1), 6)
+        if self.is_short[piece]:
+            starts = self._quotations(piece, region)
+            return (1.0, answer_share, int(starts[0])) if len(starts) else None
         # Run backwards, the subsequence is complete as soon as it reaches its first word.
         overlaps = heaviest_common_subsequence(matches[::-1, ::-1], shares[::-1]).round(6)
         overlap = overlaps[-1]
-        answer_share = round(self._shares(answer) @ (answer[:, None] == region).any(axis=1), 6)
         is_reworded = overlap >= search.reworded and answer_share >= search.answered
         is_reworded &= shares @ present >= search.copied
-        if overlap >= search.copied or is_reworded or self._is_quoted(piece, region):
+        if overlap >= search.copied or is_reworded or len(self._quotations(piece, region)):
             return overlap, answer_share, len(region) - int(overlaps.argmax())
         return None
 
@@ -228,7 +267,9 @@ class _Finder:
     """The latent space of a block of pieces, and the search of a batch of documents in it."""
 
     def __init__(self, pieces: _Pieces, vocabulary: Vocabulary, topics: np.ndarray, min_cosine: float):
-        self._pieces, self._vocabulary, self._min_cosine = pieces, vocabulary, min_cosine
+        self._pieces, self._vocabulary = pieces, vocabulary
+        # A short item counts only word for word, so no cosine makes it a candidate.
+        self._min_cosines = np.where(pieces.is_short, np.inf, min_cosine).astype(np.float32)
         self._runs = [_Runs(pieces, length) for length in np.unique(pieces.run_lengths).tolist()]
         self._word_vectors = np.ascontiguousarray(vocabulary.weights * topics)
         # A piece loses some length in the projection; this scale gives it cosine 1 with itself again.
@@ -271,7 +312,7 @@ class _Finder:
             for runs in self._runs:
                 starts, pieces = runs.hits(words.hashes, edges[0], edges[-1])
                 may_quote[np.searchsorted(edges, starts, "right") - 1, pieces] = True
-            for cell in np.flatnonzero((cosines >= self._min_cosine) | may_quote).tolist():
+            for cell in np.flatnonzero((cosines >= self._min_cosines) | may_quote).tolist():
                 window, piece = divmod(cell, cosines.shape[1])
                 cosine = min(1.0, round(float(cosines[window, piece]), 3))
                 yield owners[first + window], piece, places[first + window], cosine, may_quote[window, piece]

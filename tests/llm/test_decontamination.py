@@ -70,6 +70,25 @@ def test_a_quotation_is_in_order_and_within_one_document_and_one_item(spark):
     assert rows(find_leaks(table, items), "doc_id", "item_id") == [(4, 0)]
 
 
+def test_a_short_item_of_rare_words_is_found_word_for_word(spark):
+    items = [[f"w{length}x{number}" for number in range(length)] for length in range(2, 8)]
+    texts = [f"{prose(n, 13 + n)} {', '.join(item).upper()}? {prose(-n)}" for n, item in enumerate(items)]
+    texts += [" ".join(changed) for item in items for changed in (item[::-1], item[:-1], [item[0], "ba", *item[1:]])]
+    table = documents(spark, [*texts, "ba de", *map(prose, range(200))])
+    leaks = find_leaks(table, benchmark(spark, [*map(" ".join, items), "ba de", "ba", "?!"]))
+    assert rows(leaks, "doc_id", "item_id", "overlap", "first_word") == [(n, n, 1.0, 13 + n) for n in range(6)]
+
+
+def test_a_short_item_of_common_words_counts_only_with_its_answer(spark):
+    asked = [(1, "Ba de?", "Forty kennels"), (2, "Ba de?", "de"), (3, "Ba de?", None)]
+    items = small_table(spark, asked, "item_id long, text string, solution string")
+    answered = ["Ba de? Forty kennels.", f"{prose(1)} Ba de? The answer is forty kennels.", "Forty kennels: ba de"]
+    others = ["ba de", "forty kennels", "de ba forty kennels", f"ba de {'zu ' * 200} forty kennels"]
+    table = documents(spark, [*answered, *others, *map(prose, range(200))])
+    leaks = find_leaks(table, items, answer="solution")
+    assert rows(leaks, "doc_id", "item_id", "answer_share") == [(n, 1, 1.0) for n in range(3)]
+
+
 def test_a_reordered_question_counts_only_with_its_answer(spark):
     parts = [" ".join(f"{letter}{number}" for number in range(10)) for letter in "pq"]
     items = small_table(spark, [(1, " ".join(parts), "Forty kennels")], "item_id long, text string, solution string")
