@@ -16,7 +16,7 @@ from pawledger.llm.decontamination import (
     heaviest_common_subsequence,
 )
 from pawledger.operators.relational import small_table
-from tests.llm.support import by_id, documents, prose, with_clashing, words
+from tests.llm.support import SYLLABLES, by_id, documents, prose, with_clashing, words
 from tests.support import read_records, rows
 
 
@@ -70,6 +70,19 @@ def test_a_quotation_is_in_order_and_within_one_document_and_one_item(spark):
     assert rows(find_leaks(table, items), "doc_id", "item_id") == [(4, 0)]
 
 
+def test_a_quotation_of_common_words_is_found_however_low_its_cosine(spark):
+    common, rare = " ".join(SYLLABLES[:13]), [f"w{number}" for number in range(50)]
+    items = benchmark(spark, [" ".join([*rare[:25], common, *rare[25:]])])
+    # Rare words around the quotation, in the item and in the documents, leave it little of the weight.
+    fillers = [" ".join(f"f{n}x{number}" for number in range(32 + n)) for n in range(16)]
+    texts = [f"{filler} {common} {filler}" for filler in fillers]
+    table = documents(spark, [*texts, *map(prose, range(200))])
+    leaks = rows(find_leaks(table, items), "doc_id", "first_word", "cosine")
+    assert len(leaks) == len(texts)
+    assert {leak[:2] for leak in leaks} == {(n, 32 + n) for n in range(16)}
+    assert max(leak[2] for leak in leaks) < Search().min_cosine
+
+
 def test_a_short_item_of_rare_words_is_found_word_for_word(spark):
     items = [[f"w{length}x{number}" for number in range(length)] for length in range(2, 8)]
     texts = [f"{prose(n, 13 + n)} {', '.join(item).upper()}? {prose(-n)}" for n, item in enumerate(items)]
