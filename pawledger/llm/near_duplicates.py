@@ -8,7 +8,9 @@ share a key are candidates. Their pairs are never listed:
 2. The buckets of ``m`` tables are cut into blocks. There each node picks a few random partners that
    its bitmap cannot rule out. The confirmed ones join nearly all of a group in linear work, as a
    random k-out subgraph leaves few edges between its components (Holm and others, 2019).
-3. In the buckets of all tables that still hold several components, the nodes outside the largest
+3. Where a bucket of more than one block is left with several components, its nodes are tried against
+   the most typical one, and the pairs that their rare shingles rule out are parted (see ``crowds``).
+4. In the buckets of all tables that still hold several components, the nodes outside the largest
    are held against all others, block by block. This finds every link that could change a group.
 """
 
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.quoting import identifier
+from pawledger.llm.crowds import find_hubs, pairs_with_hubs, rare_buckets, set_strays_apart, with_reach
 from pawledger.llm.frames import join_few, map_batches, text_of, with_fields, with_join_key, with_possible_match
 from pawledger.llm.shingles import Similarity, half_keys, least_differences, parity_bitmap, shingle_sets
 from pawledger.llm.words import ODD_MULTIPLIER, scramble, slices_of
@@ -34,6 +37,7 @@ from pawledger.storage.scratch import materialize
 BLOCK_NODES = 256
 FIRST_PARTNERS = 2
 PAIRS_PER_BATCH = 2**16
+NO_TABLE = -1
 
 
 def find_near_duplicates(
@@ -113,7 +117,8 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
 
     def first_pairs() -> DataFrame:
         diagonal = _table_keys(candidates).where(f"table.second - table.first = {similarity.collection_size}")
-        blocks = derive(_open_buckets(diagonal, block_nodes), block="pmod(xxhash64(bucket, node), outer_blocks)")
+        members = join_few(diagonal, _open_buckets(diagonal, block_nodes), "bucket")
+        blocks = derive(members, block="pmod(xxhash64(bucket, node), outer_blocks)")
         proposed = _plausible_pairs(derive(blocks, met="block"), candidates, similarity, exhaustive=False)
         order = "row_number() OVER (PARTITION BY a ORDER BY xxhash64(a, b), b)"
         chosen = derive(proposed.distinct(), choice=order).where(f"choice <= {FIRST_PARTNERS}")
@@ -128,13 +133,44 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
     pairs, texts = together(nodes.sparkSession, first_pairs, own_texts)
     candidates = _merge(candidates, _confirm(pairs, texts, similarity))
 
-    tiles = _covering_tiles(_open_buckets(_table_keys(candidates), block_nodes))
-    pairs = materialize(_plausible_pairs(tiles, candidates, similarity, exhaustive=True))
+    candidates, members = _thin_crowds(candidates, texts, similarity, block_nodes)
+    pairs = materialize(_plausible_pairs(_covering_tiles(members), candidates, similarity, exhaustive=True))
     if not pairs.isEmpty():
-        candidates = _merge(candidates, _confirm(pairs, texts, similarity))
+        candidates = _merge(candidates, _confirm(pairs.distinct(), texts, similarity))
     return candidates.select("node", "origin", "component")
 
 
+def _thin_crowds(
+    candidates: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates once the crowds are linked with their hubs, and the members of the buckets left to compare."""
+    keys = _table_keys(candidates)
+    buckets = _open_buckets(keys, block_nodes)
+    crowded = buckets.where(f"nodes > {block_nodes}")
+    if crowded.isEmpty():
+        return candidates, join_few(keys, buckets, "bucket")
+
+    popular = materialize(summarize(join_few(keys, crowded, "bucket"), ["node"], popularity="sum(nodes)"))
+    rare = rare_buckets(join_few(texts, popular.select("node"), "node"), similarity, block_nodes)
+    traits = popular.join(summarize(rare, ["node"], rarer="sum(shingles)"), "node", "left").fillna({"rarer": 0})
+    crowd = materialize(candidates.join(traits, "node"))
+
+    # Rare shingles are known within the crowd only, so a bucket with any other node stays as it is.
+    crowd_keys = with_reach(_table_keys(crowd, "size", "rarer", "popularity"), similarity)
+    hubs = materialize(find_hubs(crowd_keys).join(buckets, ["bucket", "nodes"], "left_semi"))
+    others = join_few(keys, materialize(buckets.join(hubs, "bucket", "left_anti")), "bucket")
+    candidates = _merge(candidates, _confirm(materialize(pairs_with_hubs(crowd_keys, hubs)), texts, similarity))
+
+    crowd = candidates.join(crowd.select("node", "rarer"), "node")
+    large = materialize(summarize(crowd, ["component"], settled=f"count(*) > {block_nodes}").where("settled"))
+    crowd = materialize(crowd.join(large, "component", "left").fillna({"settled": False}))
+    by_table = _table_keys(crowd, "size", "rarer", "settled")
+    by_shingle = rare.where("holders > 1").join(crowd.drop("rarer"), "node")
+    by_shingle = derive(by_shingle, table=f"struct({NO_TABLE} AS first, {NO_TABLE} AS second)")
+    thinned = set_strays_apart(with_reach(by_table.union(by_shingle.select(by_table.columns)), similarity))
+    return candidates, others.unionByName(join_few(thinned, _open_buckets(thinned, block_nodes), "bucket"))
+
+
 def _with_shared_halves(nodes: DataFrame, collection_size: int) -> DataFrame:
     """The nodes that share a half key in both collections, with the places of those halves.
 
@@ -152,29 +188,30 @@ def _with_shared_halves(nodes: DataFrame, collection_size: int) -> DataFrame:
     return derive(join_few(nodes.drop("digest"), in_both, "node"), component="node")
 
 
-def _table_keys(candidates: DataFrame) -> DataFrame:
+def _table_keys(candidates: DataFrame, *carried: str) -> DataFrame:
     """Each node's ``bucket`` in each ``table``, which is a place in the first collection and one in the second."""
     tables = derive(derive(candidates, first="explode(firsts)"), second="explode(seconds)")
-    return tables.selectExpr(
-        "node", "component", "struct(first, second) AS table", "xxhash64(halves[first], halves[second]) AS bucket"
-    )
+    bucket = "xxhash64(halves[first], halves[second]) AS bucket"
+    return tables.selectExpr("node", "component", "struct(first, second) AS table", bucket, *carried)
 
 
 def _open_buckets(keys: DataFrame, block_nodes: int) -> DataFrame:
-    """The members of the buckets of several components, with the ``largest`` and the blocks in and outside it."""
-    parts = summarize(keys, ["bucket", "table", "component"], nodes="count(*)", company="bit_xor(xxhash64(node))")
+    """The stored buckets of several components: their ``nodes``, the ``largest`` and the blocks in and outside it."""
+    company = "bit_xor(xxhash64(node, component))"
+    parts = summarize(keys, ["bucket", "table", "component"], nodes="count(*)", company=company)
     buckets = summarize(
         parts,
         ["bucket", "table"],
         company="bit_xor(company)",
+        nodes="sum(nodes)",
         largest="max(struct(nodes, component)).component",
         inner_blocks=f"ceil(max(nodes) / {block_nodes})",
         outer_blocks=f"ceil((sum(nodes) - max(nodes)) / {block_nodes})",
     )
     # Near copies meet in many tables; the first bucket of each distinct company is enough.
-    same = ["company", "largest", "inner_blocks", "outer_blocks"]
+    same = ["company", "nodes", "largest", "inner_blocks", "outer_blocks"]
     distinct = summarize(buckets.where("outer_blocks > 0"), same, bucket="min_by(bucket, table)")
-    return join_few(keys, materialize(distinct.drop("company")), "bucket")
+    return materialize(distinct.drop("company"))
 
 
 def _covering_tiles(members: DataFrame) -> DataFrame:
@@ -190,8 +227,8 @@ def _covering_tiles(members: DataFrame) -> DataFrame:
 def _plausible_pairs(tiles: DataFrame, candidates: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
     """Nodes ``a`` and ``b`` of different components, in a tile of two blocks, whose bitmaps allow a link.
 
-    If ``exhaustive``, each such pair is named by the first table in which it meets. Otherwise a
-    tile names one random partner ``b`` for each ``a``.
+    If ``exhaustive``, each such pair is named by the first table in which it meets, and by the
+    buckets of its rare shingles. Otherwise a tile names one random partner ``b`` for each ``a``.
     """
     collection = similarity.collection_size
 
@@ -209,8 +246,9 @@ def _plausible_pairs(tiles: DataFrame, candidates: DataFrame, similarity: Simila
             if exhaustive:
                 side = nodes[own] if tile["low"] == tile["high"] else blocks[own]
                 a, b = first + np.array(np.nonzero(allowed & (side[:, None] < side)))
-                earliest = (halves[a] == halves[b]).argmax(axis=2) + (0, collection)
-                a, b = np.array([a, b])[:, (earliest == (tile["first"], tile["second"])).all(axis=1)]
+                if tile["first"] != NO_TABLE:
+                    earliest = (halves[a] == halves[b]).argmax(axis=2) + (0, collection)
+                    a, b = np.array([a, b])[:, (earliest == (tile["first"], tile["second"])).all(axis=1)]
             else:
                 a = np.flatnonzero(allowed.any(axis=1))
                 lots = (luck[own][a, None] ^ luck[own]) * ODD_MULTIPLIER | 1

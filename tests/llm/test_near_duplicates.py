@@ -1,15 +1,18 @@
 """Near copies, against comparing all pairs."""
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pawledger.llm import queries
+from pawledger.llm import near_duplicates, queries
+from pawledger.llm.crowds import set_strays_apart
 from pawledger.llm.definitions import NEAR_DUPLICATE_GROUPS
 from pawledger.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from pawledger.llm.shingles import Similarity, half_keys, least_differences, parity_bitmap, shingle_sets
+from pawledger.operators.relational import small_table
 from tests.llm.support import documents, prose, with_clashing, words
 from tests.support import assert_equals_sql, groups_by_search, in_order, rows
 
@@ -39,6 +42,30 @@ def family(seed, members, length):
     return list(map(" ".join, texts))
 
 
+def edited(original, places, mark):
+    return " ".join(f"{word}-{mark}" if place in places else word for place, word in enumerate(original.split()))
+
+
+def edited_copies(original, count, most_edits):
+    """Texts that each differ from the original in a few words; those with the most link with nothing."""
+    chance, places = random.Random(count), range(len(original.split()))
+    return [edited(original, chance.sample(places, 1 + copy % most_edits), copy) for copy in range(count)]
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """How many rows each search deals out to be compared block against block."""
+    counts, covering_tiles = [], near_duplicates._covering_tiles
+
+    def counted(members):
+        tiles = covering_tiles(members)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_covering_tiles", counted)
+    return counts
+
+
 @pytest.mark.parametrize(("percent", "block_nodes"), [(85, 256), (80, 4)])
 def test_groups_equal_those_of_all_pairs(spark, percent, block_nodes):
     numbers = list(map(str, range(104)))
@@ -57,6 +84,30 @@ def test_groups_equal_those_of_all_pairs(spark, percent, block_nodes):
     assert rows(found) == by_all_pairs(texts, percent)
 
 
+def test_a_crowd_of_edited_copies_keeps_its_links_without_comparing_all_pairs(spark, tiled_rows):
+    similarity, original = Similarity(85), prose(6, 150)
+    remote = [edited(original, range(first, 150, 40), f"r{first}") for first in range(5, 25)]
+    linked_by_rare_shingles = [edited(text, (35, 75), "again") for text in remote]
+    texts = [original, *edited_copies(original, 500, 4), *remote, *linked_by_rare_shingles]
+    found = find_near_duplicates(documents(spark, texts), similarity, block_nodes=16)
+    assert rows(found) == by_all_pairs(texts, 85)
+    assert tiled_rows[0] < len(texts) * similarity.collection_size**2 / 2
+
+
+def test_strays_meet_just_the_nodes_in_their_reach_and_only_once(spark):
+    nodes = [(size, size + margin) for size in range(120, 136) for margin in (-40, -9, -2, -1, 0, 20)]
+    records = [(node, node, 0, 0, size, reach, False) for node, (size, reach) in enumerate(nodes)]
+    schema = "node long, component long, table int, bucket long, size long, reach long, settled boolean"
+    keys = rows(set_strays_apart(small_table(spark, records, schema)), "node", "component", "bucket")
+    met = [(a[0], b[0]) for a, b in permutations(keys, 2) if a[2] == b[2] and a[1] != b[1]]
+
+    def reaches(a, b):
+        (size_a, reach_a), (size_b, reach_b) = nodes[a], nodes[b]
+        return size_b <= reach_b and min(size_a, size_b) <= reach_a
+
+    assert sorted(met) == [(a, b) for a, b in permutations(range(len(nodes)), 2) if reaches(a, b) or reaches(b, a)]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     table = documents(spark, [prose(1)] * 5 + [None], [7, 7, 9, 9, None, 3])
     table = with_clashing(table, "kept", "size", "word", "doubt")
