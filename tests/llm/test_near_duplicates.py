@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from pawledger.llm import near_duplicates, queries
 from pawledger.llm.crowds import set_strays_apart
 from pawledger.llm.definitions import NEAR_DUPLICATE_GROUPS
@@ -94,6 +95,17 @@ def test_a_crowd_of_edited_copies_keeps_its_links_without_comparing_all_pairs(sp
     assert tiled_rows[0] < len(texts) * similarity.collection_size**2 / 2
 
 
+def test_the_pipeline_does_not_compare_all_pages_of_a_template(spark, tiled_rows, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 16)
+    template = prose(7, 150)
+    pages = [f"{template} {prose(seed, 20 + seed % 50)}" for seed in range(100, 300)]
+    cut_short = " ".join(template.split()[:125])
+    texts = [template, cut_short, *pages, *edited_copies(template, 300, 6)]
+    kept = corpus_pipeline.deduplicate(spark, documents(spark, texts), "")
+    assert rows(kept, "doc_id") == in_order((doc_id,) for doc_id, _, _, stays in by_all_pairs(texts, 80) if stays)
+    assert tiled_rows[0] < len(texts) * Similarity().collection_size ** 2 / 2
+
+
 def test_strays_meet_just_the_nodes_in_their_reach_and_only_once(spark):
     nodes = [(size, size + margin) for size in range(120, 136) for margin in (-40, -9, -2, -1, 0, 20)]
     records = [(node, node, 0, 0, size, reach, False) for node, (size, reach) in enumerate(nodes)]
